@@ -10,6 +10,8 @@ becoming one hot shuffle key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,24 @@ def fx_rate_calendar(fx: DataFrame, through: str = STUDY_END) -> DataFrame:
     )
 
 
+def calendar_rows_bound(fx: DataFrame, through: str = STUDY_END) -> int:
+    """Upper bound on rate-calendar rows: pairs x days from the first rate to the end.
+
+    One small aggregate over the rate table, which does not grow with the
+    number of series.
+    """
+    day = F.col("rate_time").cast("date")
+    row = fx.agg(
+        F.count_distinct("pair").alias("pairs"),
+        F.min(day).alias("first"),
+        F.max(day).alias("last"),
+    ).first()
+    if row is None or not row["pairs"] or row["first"] is None:
+        return 0
+    end = max(dt.date.fromisoformat(through), row["last"])
+    return int(row["pairs"]) * ((end - row["first"]).days + 1)
+
+
 def catalog_series(catalog: DataFrame) -> DataFrame:
     """Catalog rows with the series folder name derived from the index name."""
     return catalog.select(
@@ -100,13 +120,14 @@ def convert_currency(
     pair are kept unchanged when ``keep_unconverted`` and dropped otherwise.
     Volume is never converted.  The result has a ``pair`` column.
     """
-    pairs = broadcast_if_small(series_pairs(catalog))
+    pairs = broadcast_if_small(series_pairs(catalog), bound=catalog)
     how = "left" if keep_unconverted else "inner"
     bars = filled.join(pairs, "series", how)
 
     calendar, last = _conversion_rates(fx, through)
-    bars = bars.join(broadcast_if_small(last), "pair", "left")
-    bars = bars.join(broadcast_if_small(calendar), ["pair", "date"], "left")
+    rows = calendar_rows_bound(fx, through)
+    bars = bars.join(broadcast_if_small(last, known_rows=rows), "pair", "left")
+    bars = bars.join(broadcast_if_small(calendar, known_rows=rows), ["pair", "date"], "left")
 
     def rate(r: str) -> Column:
         beyond = F.col("date") > F.col("_last_day")
@@ -129,7 +150,7 @@ def rate_usage(filled: DataFrame, catalog: DataFrame, fx: DataFrame, through: st
     This is the close-rate as-of lookup behind conversion, exposed so that gaps
     in rate coverage can be reported.
     """
-    pairs = broadcast_if_small(series_pairs(catalog))
+    pairs = broadcast_if_small(series_pairs(catalog), bound=catalog)
     bars = filled.select("series", "date").join(pairs, "series")
     daily = daily_rates(fx).where(F.col("rate_close").isNotNull())
     end = F.lit(through).cast("date")
@@ -149,8 +170,9 @@ def rate_usage(filled: DataFrame, catalog: DataFrame, fx: DataFrame, through: st
         F.col("_max"),
         F.greatest("_max", end).alias("_end"),
     )
-    bars = bars.join(broadcast_if_small(bounds), "pair", "left")
-    bars = bars.join(broadcast_if_small(rate_day), ["pair", "date"], "left")
+    rows = calendar_rows_bound(fx, through)
+    bars = bars.join(broadcast_if_small(bounds, known_rows=rows), "pair", "left")
+    bars = bars.join(broadcast_if_small(rate_day, known_rows=rows), ["pair", "date"], "left")
     final = F.when(F.col("date") > F.col("_end"), F.col("_max"))
     return bars.select(
         "series",

@@ -10,13 +10,24 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``side`` for broadcast when it holds at most ``max_rows`` rows.
+def broadcast_if_small(
+    side: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: DataFrame | None = None,
+    known_rows: int | None = None,
+) -> DataFrame:
+    """Mark ``side`` for broadcast when it provably holds at most ``max_rows`` rows.
 
-    Above the bound the side is returned unchanged, so Spark plans a shuffle
-    join and adaptive execution can still split skewed keys.  The check runs
-    one count over ``side``; only use this for sides that are cheap to count.
+    The proof is, in order of preference, ``known_rows`` (an upper bound the
+    caller computed), the row count of ``bound`` (a cheap input table whose
+    size bounds ``side``, such as the membership table a derived membership
+    comes from), or the row count of ``side`` itself.  Above the limit the
+    side is returned unchanged, so Spark plans a shuffle join and adaptive
+    execution can still split skewed keys.
     """
-    if side.limit(max_rows + 1).count() <= max_rows:
+    if known_rows is None:
+        counted = bound if bound is not None else side
+        known_rows = counted.limit(max_rows + 1).count()
+    if known_rows <= max_rows:
         return F.broadcast(side)
     return side

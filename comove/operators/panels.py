@@ -51,15 +51,19 @@ def _complete_bars(bars: DataFrame) -> DataFrame:
     return bars.where(cond)
 
 
-def member_bars(members: DataFrame, bars: DataFrame) -> DataFrame:
-    """Complete bars of every panel member, with ``panel`` and ``is_target``."""
+def member_bars(members: DataFrame, bars: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Complete bars of every panel member, with ``panel`` and ``is_target``.
+
+    ``bound`` is a table at least as large as the membership (the raw panels
+    table) used to prove that the membership can be broadcast.
+    """
     slim = members.select("panel", "series", "is_target", "n_series")
-    return _complete_bars(bars).join(broadcast_if_small(slim), "series")
+    return _complete_bars(bars).join(broadcast_if_small(slim, bound=bound), "series")
 
 
-def align_series(members: DataFrame, bars: DataFrame) -> DataFrame:
+def align_series(members: DataFrame, bars: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Dates on which every remaining member of a panel has a complete bar."""
-    rows = member_bars(members, bars)
+    rows = member_bars(members, bars, bound)
     counts = rows.groupBy("panel", "date").agg(
         F.count(F.lit(1)).alias("_n"),
         F.first("n_series").alias("n_series"),
@@ -67,13 +71,13 @@ def align_series(members: DataFrame, bars: DataFrame) -> DataFrame:
     return counts.where(F.col("_n") == F.col("n_series")).select("panel", "date", "n_series")
 
 
-def aligned_member_bars(members: DataFrame, bars: DataFrame) -> DataFrame:
+def aligned_member_bars(members: DataFrame, bars: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Member bars restricted to their panel's aligned dates.
 
     Alignment is a window count over ``(panel, date)`` rather than an aggregate
     joined back, which saves one shuffle of the member bars.
     """
-    rows = member_bars(members, bars)
+    rows = member_bars(members, bars, bound)
     w = Window.partitionBy("panel", "date")
     counted = rows.withColumn("_n", F.count(F.lit(1)).over(w))
     return counted.where(F.col("_n") == F.col("n_series")).drop("_n")
@@ -91,13 +95,13 @@ def returns_from_closes(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return with_prev.withColumn("ret", ret).drop("_prev")
 
 
-def daily_returns(members: DataFrame, bars: DataFrame) -> DataFrame:
+def daily_returns(members: DataFrame, bars: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Returns of each panel member over the panel's aligned dates.
 
     ``prev`` is the close on the panel's previous aligned date, so returns bridge
     dates that alignment dropped.
     """
-    rows = aligned_member_bars(members, bars).select("panel", "series", "is_target", "date", "close")
+    rows = aligned_member_bars(members, bars, bound).select("panel", "series", "is_target", "date", "close")
     return returns_from_closes(rows, ("panel", "series")).select(
         "panel", "series", "is_target", "date", "ret"
     )

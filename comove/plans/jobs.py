@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from comove.functions.parsing import abbreviated_number, quote_date, series_slug
 from comove.operators import calendar as C
+from comove.operators import causality as G
 from comove.operators import cleaning as K
 from comove.operators import currency as X
 from comove.operators import panels as P
 from comove.operators import quality as Q
 from comove.operators import statistics as S
+from comove.operators import volatility as VO
 from comove.plans.study import QuoteStudy
 from comove.schemas import MEASURES
 from comove.sources import vendor_rows as V
@@ -166,7 +168,7 @@ def series_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates on which every remaining member of a panel has a complete bar."""
     study = _study(spark, data_dir)
-    return P.align_series(study.members, study.processed)
+    return P.align_series(study.members, study.processed, study.tables.panels)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,3 +320,64 @@ def series_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("missing_rate_days", F.lit(0)).cast("long").alias("missing_rate_days"),
         F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
     )
+
+
+# --- causality ----------------------------------------------------------------------
+
+def granger_causality(spark: SparkSession, data_dir: str, max_lag: int = 25) -> DataFrame:
+    """Granger tests at lags 1..max_lag in both directions for every target and driver."""
+    pairs = P.target_driver_pairs(_study(spark, data_dir).returns)
+    return G.granger_causality(pairs, max_lag)
+
+
+def granger_significance(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Each Granger test marked significant or not at level ``alpha``."""
+    return G.granger_significance(granger_causality(spark, data_dir), alpha)
+
+
+def granger_panel_screen(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Strongest lag, first significant lag and count of significant lags per direction."""
+    return G.granger_panel_screen(granger_significance(spark, data_dir, alpha), alpha)
+
+
+# --- volatility -----------------------------------------------------------------------
+
+def fit_garch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GARCH(1,1) with constant mean fitted to each panel member's model returns."""
+    return VO.fit_garch(_study(spark, data_dir).model_returns)
+
+
+def fit_egarch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symmetric EGARCH(1,1) fitted to each panel member's rescaled daily returns."""
+    return VO.fit_egarch(_study(spark, data_dir).returns)
+
+
+def garch_variance_at_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditional variances of panel members at fixed GARCH(1,1) parameters."""
+    return VO.garch_variance_at_params(_study(spark, data_dir).model_returns)
+
+
+def egarch_variance_at_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log conditional variances of panel members at fixed EGARCH(1,1) parameters."""
+    return VO.egarch_variance_at_params(_study(spark, data_dir).model_returns)
+
+
+def dcc_correlation_at_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member-pair correlations at fixed DCC parameters from fixed-parameter GARCH residuals."""
+    paths = VO.garch_variance_at_params(_study(spark, data_dir).model_returns)
+    return VO.dcc_correlation_at_params(paths)
+
+
+def fit_dcc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DCC correlation model fitted on each panel's GARCH(1,1) margins."""
+    return VO.fit_dcc(_study(spark, data_dir).model_returns)
+
+
+def dcc_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted time-varying correlation of every member pair of every panel."""
+    return VO.dcc_correlations(_study(spark, data_dir).model_returns)
+
+
+def forecast_dcc(spark: SparkSession, data_dir: str, horizon: int = 2) -> DataFrame:
+    """Conditional variance, covariance and correlation forecasts per panel."""
+    return VO.forecast_dcc(_study(spark, data_dir).model_returns, horizon)

@@ -57,11 +57,11 @@ class QuoteStudy:
 
     @cached_property
     def aligned_bars(self) -> DataFrame:
-        return P.aligned_member_bars(self.members, self.processed)
+        return P.aligned_member_bars(self.members, self.processed, self.tables.panels)
 
     @cached_property
     def returns(self) -> DataFrame:
-        return P.daily_returns(self.members, self.processed)
+        return P.daily_returns(self.members, self.processed, self.tables.panels)
 
     @cached_property
     def model_returns(self) -> DataFrame:
