@@ -18,10 +18,15 @@ from comove.operators import cleaning as K
 from comove.operators import currency as X
 from comove.operators import panels as P
 from comove.operators import quality as Q
+from comove.operators import regression as M
 from comove.operators import statistics as S
 from comove.operators import volatility as VO
 from comove.plans.study import QuoteStudy
-from comove.schemas import MEASURES
+from comove.operators.features import assemble_features as assemble_features_op
+from comove.operators.features import chronological_split, min_max_scale_fitted
+from comove.operators.features import lag_features as lag_features_op
+from comove.schemas import FEATURE_ORDER, MEASURES
+from comove.sources.storage import ensure_checkpoint_dir
 from comove.sources import vendor_rows as V
 from comove.sources.tables import load_tables, read_table
 
@@ -381,3 +386,108 @@ def dcc_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_dcc(spark: SparkSession, data_dir: str, horizon: int = 2) -> DataFrame:
     """Conditional variance, covariance and correlation forecasts per panel."""
     return VO.forecast_dcc(_study(spark, data_dir).model_returns, horizon)
+
+
+# --- model inputs -----------------------------------------------------------------------
+
+def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure of every processed series scaled to [0, 1] over its whole history."""
+    scaled = _study(spark, data_dir).scaled
+    return scaled.select("series", "date", *[f"scaled_{m}" for m in FEATURE_ORDER])
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five scaled measures of each processed bar as one feature array."""
+    return _study(spark, data_dir).features
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled close as label with the feature arrays of the three previous days."""
+    return _study(spark, data_dir).training_rows.drop("split")
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible hash-based 80/20 split of every series' training rows."""
+    return _study(spark, data_dir).training_rows.select("series", "date", "split")
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and R-squared per series of a three-day-old close forecast on test rows."""
+    test = _study(spark, data_dir).split_rows("test")
+    scored = test.select("series", "label", F.col("lag_3")[0].alias("prediction"))
+    return M.regression_metrics(scored, ("series",))
+
+
+# --- boosted-tree forecasts ----------------------------------------------------------------
+
+def _models(study: QuoteStudy) -> DataFrame:
+    """Per-series models, checkpointed so that every scoring step reuses one training run."""
+    ensure_checkpoint_dir(study.tables.quotes_numeric.sparkSession)
+    return M.fit_series_models(study.split_rows("train")).checkpoint()
+
+
+def fit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One boosted-tree model per series on lag-3 features, with its fit on the train rows."""
+    models = M.fit_series_models(_study(spark, data_dir).split_rows("train"))
+    return models.select("series", "n_train", "num_trees", "max_depth", "train_rmse", "train_r2")
+
+
+def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' test rows scored by that series' own model."""
+    study = _study(spark, data_dir)
+    scored = M.score(study.split_rows("test"), _models(study))
+    return scored.select("series", "date", "label", "prediction")
+
+
+def _driver_target_pairs(study: QuoteStudy) -> DataFrame:
+    members = study.members
+    targets = members.where("is_target").select("panel", F.col("series").alias("target"))
+    drivers = members.where(~F.col("is_target")).select("panel", F.col("series").alias("driver"))
+    return drivers.join(targets, "panel")
+
+
+def cross_series_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel driver's model scored on its target's test rows and labels."""
+    study = _study(spark, data_dir)
+    pairs = _driver_target_pairs(study)
+    test = study.split_rows("test").select(F.col("series").alias("target"), "date", "label", "lag_3")
+    rows = pairs.join(test, "target")
+    scored = M.score(rows, _models(study), model_key="driver")
+    metrics = M.regression_metrics(scored, ("panel", "driver", "target"))
+    return metrics.select("panel", "driver", "target", F.col("n").alias("n_test"), "rmse", "mae", "r2")
+
+
+def predictive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model series: scores on its own test rows and on each panel target's test rows."""
+    study = _study(spark, data_dir)
+    models = _models(study)
+    test = study.split_rows("test").select("series", "date", "label", "lag_3")
+    own = test.select(F.col("series").alias("model_series"), F.col("series").alias("eval_series"),
+                      "label", "lag_3")
+    pairs = _driver_target_pairs(study).select(
+        F.col("driver").alias("model_series"), F.col("target").alias("eval_series")
+    ).distinct()
+    cross = pairs.join(test.withColumnRenamed("series", "eval_series"), "eval_series").select(
+        "model_series", "eval_series", "label", "lag_3"
+    )
+    scored = M.score(own.unionByName(cross), models, model_key="model_series")
+    metrics = M.regression_metrics(scored, ("model_series", "eval_series"))
+    return metrics.select("model_series", "eval_series", F.col("n").alias("n_test"), "rmse", "mae", "r2")
+
+
+def gbt_chronological_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts without look-ahead: scale on and train with each series' earliest 80% of dates."""
+    study = _study(spark, data_dir)
+    split = chronological_split(study.processed)
+    scaled = min_max_scale_fitted(split, F.col("split") == "train")
+    features = assemble_features_op(scaled).join(split.select("series", "date", "split"), ["series", "date"])
+    rows = lag_features_op(features.select("series", "date", "features")).join(
+        features.select("series", "date", "split"), ["series", "date"]
+    )
+    ensure_checkpoint_dir(spark)
+    models = M.fit_series_models(rows.where(F.col("split") == "train")).checkpoint()
+    scored = M.score(rows.where(F.col("split") == "test"), models)
+    metrics = M.regression_metrics(scored, ("series",))
+    return metrics.join(models.select("series", "n_train"), "series").select(
+        "series", "n_train", F.col("n").alias("n_test"), "rmse", "mae", "r2"
+    )
