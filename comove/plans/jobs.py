@@ -26,7 +26,10 @@ from comove.operators.features import assemble_features as assemble_features_op
 from comove.operators.features import chronological_split, min_max_scale_fitted
 from comove.operators.features import lag_features as lag_features_op
 from comove.schemas import FEATURE_ORDER, MEASURES
-from comove.sources.storage import ensure_checkpoint_dir
+from comove.plans.incremental import replay_deliveries
+from comove.sources.storage import ensure_checkpoint_dir, new_work_dir
+from comove.streaming.quote_stream import current_quotes as current_quotes_from_sink
+from comove.streaming.quote_stream import start_quote_stream
 from comove.sources import vendor_rows as V
 from comove.sources.tables import load_tables, read_table
 
@@ -491,3 +494,25 @@ def gbt_chronological_evaluation(spark: SparkSession, data_dir: str) -> DataFram
     return metrics.join(models.select("series", "n_train"), "series").select(
         "series", "n_train", F.col("n").alias("n_test"), "rmse", "mae", "r2"
     )
+
+
+# --- incremental and streaming ingestion -------------------------------------------------
+
+def preprocess_quotes_incremental(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Quote processing applied run by run as files arrive, replayed in arrival order."""
+    state = new_work_dir(spark, "incremental")
+    return replay_deliveries(spark, load_tables(spark, data_dir), state, runs)
+
+
+def stream_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor rows ingested as a stream into a current-quote table, then read back."""
+    root = new_work_dir(spark, "stream")
+    query = start_quote_stream(
+        spark,
+        f"{data_dir}/quotes_numeric*.parquet",
+        f"{data_dir}/quotes_text*.parquet",
+        f"{root}/sink",
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return current_quotes_from_sink(spark, f"{root}/sink")

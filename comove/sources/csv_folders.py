@@ -49,6 +49,8 @@ def write_series_folders(df: DataFrame, root: str, sort_by: tuple[str, ...] = ("
         .write.mode("overwrite")
         .partitionBy("series")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(root)
     )
 
