@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from comove.functions.parsing import abbreviated_number, quote_date, series_slug
 from comove.operators import calendar as C
 from comove.operators import causality as G
+from comove.operators import comovement as CM
 from comove.operators import cleaning as K
 from comove.operators import currency as X
 from comove.operators import panels as P
@@ -516,3 +517,10 @@ def stream_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return current_quotes_from_sink(spark, f"{root}/sink")
+
+
+def top_correlated_series(spark: SparkSession, data_dir: str, k: int = 5, min_common: int = 250) -> DataFrame:
+    """For every processed series, the ``k`` other series whose returns correlate most with it."""
+    returns = P.series_returns(_study(spark, data_dir).processed)
+    pairs = CM.pairwise_correlation(returns.select("series", "date", F.col("ret").alias("value")))
+    return CM.top_partners(pairs, k, min_common)

@@ -153,3 +153,25 @@ FORWARD_FILL_SQL = _with(RAW_ROWS_CTE, DEDUP_CTE, FILLED_CTE) + "\nSELECT * FROM
 
 PREPROCESS_QUOTES_SQL = _with(RAW_ROWS_CTE, DEDUP_CTE, FILLED_CTE, PROCESSED_CTE) + """
 SELECT series, date, open, high, low, close, volume FROM processed"""
+
+SERIES_RETURNS_CTE = """
+series_returns AS (
+  SELECT series, date,
+         CASE WHEN lag(date) OVER w IS NULL THEN 0.0
+              WHEN lag(close) OVER w = 0 THEN NULL
+              ELSE close / lag(close) OVER w - 1 END AS ret
+  FROM processed WINDOW w AS (PARTITION BY series ORDER BY date)
+)"""
+
+TOP_CORRELATED_SERIES_SQL = _with(RAW_ROWS_CTE, DEDUP_CTE, FILLED_CTE, PROCESSED_CTE, SERIES_RETURNS_CTE) + """,
+pair_stats AS (
+  SELECT a.series AS series, b.series AS partner, count(*) AS n,
+         covar_samp(a.ret, b.ret) AS cv, stddev_samp(a.ret) AS sa, stddev_samp(b.ret) AS sb
+  FROM series_returns a JOIN series_returns b ON a.date = b.date AND a.series <> b.series
+  WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL
+  GROUP BY 1, 2
+),
+usable AS (SELECT series, partner, n, cv / (sa * sb) AS corr FROM pair_stats WHERE n >= 250 AND sa > 0 AND sb > 0)
+SELECT series, CAST(rank AS INTEGER) AS rank, partner, n, corr FROM (
+  SELECT *, row_number() OVER (PARTITION BY series ORDER BY corr DESC, partner ASC) AS rank FROM usable
+) WHERE rank <= 5"""
