@@ -141,3 +141,53 @@ def minimise(
         if v < best_v:
             best_x, best_v, best_ok = x, v, ok
     return best_x, best_v, best_ok
+
+
+def best_starts(
+    f: Callable[[np.ndarray], float],
+    candidates: list[np.ndarray],
+    keep: int = 3,
+    persistent: list[bool] | None = None,
+) -> list[np.ndarray]:
+    """Starting points for local search from a coarse grid scan.
+
+    The ``keep`` candidates with the lowest ``f``, plus the best candidate
+    flagged in ``persistent`` (high-persistence parameters) when it is not
+    among them.  Likelihoods of volatility models often have a
+    high-persistence basin and a low-persistence one; seeding both lets the
+    local search reach the better optimum.
+    """
+    scored = []
+    for i, x in enumerate(candidates):
+        v = f(x)
+        scored.append((v if np.isfinite(v) else np.inf, i, x))
+    ranked = sorted(scored, key=lambda item: (item[0], item[1]))
+    chosen = [i for _, i, _ in ranked[:keep]]
+    if persistent is not None:
+        flagged = [item for item in ranked if persistent[item[1]]]
+        if flagged and flagged[0][1] not in chosen:
+            chosen.append(flagged[0][1])
+    return [candidates[i] for i in chosen]
+
+
+def multi_start(
+    f: Callable[[np.ndarray], float],
+    grid: list[np.ndarray],
+    persistent: list[bool] | None = None,
+    seeds: int = 4,
+    coarse_iter: int = 120,
+    finalists: int = 2,
+) -> tuple[np.ndarray, float, bool]:
+    """Global-then-local minimisation for small, multimodal likelihoods.
+
+    Scan ``grid``; run a short Nelder-Mead (``coarse_iter`` iterations) from
+    the best ``seeds`` points and the best persistent one; finish the best
+    ``finalists`` of those with a full search and a restart.
+    """
+    starts = best_starts(f, grid, keep=seeds, persistent=persistent)
+    coarse = []
+    for x0 in starts:
+        x, v, _ = nelder_mead(f, np.asarray(x0, dtype=float), max_iter=coarse_iter)
+        coarse.append((v, len(coarse), x))
+    coarse.sort(key=lambda item: (item[0], item[1]))
+    return minimise(f, [x for _, _, x in coarse[:finalists]])

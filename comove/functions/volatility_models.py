@@ -22,9 +22,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from comove.functions.numeric import linear_scan, minimise
+from comove.functions.numeric import linear_scan, multi_start
 
 LOG_2PI = math.log(2.0 * math.pi)
+
+# Coarse grids scanned before the local search (persistence near 1 is common).
+GARCH_ALPHA_GRID = (0.01, 0.03, 0.06, 0.12, 0.25)
+GARCH_BETA_GRID = (0.3, 0.6, 0.8, 0.9, 0.95, 0.98)
+EGARCH_ALPHA_GRID = (-0.1, 0.05, 0.1, 0.2, 0.4)
+EGARCH_BETA_GRID = (0.0, 0.5, 0.8, 0.9, 0.95, 0.98, 0.995)
+DCC_A_GRID = (0.002, 0.01, 0.03, 0.06, 0.12)
+DCC_B_GRID = (0.3, 0.7, 0.85, 0.93, 0.97, 0.99)
 ABS_NORMAL_MEAN = math.sqrt(2.0 / math.pi)
 
 
@@ -82,12 +90,16 @@ def fit_garch(r: np.ndarray, min_rows: int = 10) -> GarchFit:
         return -gaussian_loglik(e, h)
 
     mean = float(np.mean(r))
-    starts = []
-    for alpha, beta in ((0.05, 0.90), (0.15, 0.60)):
-        omega = h1 * (1.0 - alpha - beta)
-        rest = 1.0 - alpha - beta
-        starts.append(np.array([mean, math.log(omega), math.log(alpha / rest), math.log(beta / rest)]))
-    theta, value, ok = minimise(negloglik, starts)
+    grid, persistent = [], []
+    for alpha in GARCH_ALPHA_GRID:
+        for beta in GARCH_BETA_GRID:
+            rest = 1.0 - alpha - beta
+            if rest <= 0.005:
+                continue
+            omega = h1 * rest
+            grid.append(np.array([mean, math.log(omega), math.log(alpha / rest), math.log(beta / rest)]))
+            persistent.append(alpha + beta >= 0.95)
+    theta, value, ok = multi_start(negloglik, grid, persistent)
     mu, omega, alpha, beta = _garch_params(theta)
     return GarchFit(n, mu, omega, alpha, beta, -value, ok)
 
@@ -170,10 +182,12 @@ def fit_egarch(ret: np.ndarray, min_rows: int = 10) -> EgarchFit:
         return float(0.5 * np.sum(LOG_2PI + lh + e * e * np.exp(-lh)))
 
     mean = float(np.mean(y))
-    starts = []
-    for alpha, beta in ((0.1, 0.9), (0.2, 0.5)):
-        starts.append(np.array([mean, log_h1 * (1.0 - beta), alpha, math.atanh(beta)]))
-    theta, value, ok = minimise(negloglik, starts)
+    grid, persistent = [], []
+    for alpha in EGARCH_ALPHA_GRID:
+        for beta in EGARCH_BETA_GRID:
+            grid.append(np.array([mean, log_h1 * (1.0 - beta), alpha, math.atanh(beta)]))
+            persistent.append(beta >= 0.95)
+    theta, value, ok = multi_start(negloglik, grid, persistent)
     mu, omega, alpha, tb = theta
     return EgarchFit(n, scale, float(mu), float(omega), float(alpha), math.tanh(tb), -value, ok)
 
@@ -234,11 +248,14 @@ def fit_dcc(z: np.ndarray) -> DccFit:
         a, b = _dcc_params(theta)
         return -dcc_loglik(z, a, b)
 
-    starts = []
-    for a, b in ((0.05, 0.90), (0.01, 0.5)):
-        rest = 1.0 - a - b
-        starts.append(np.array([math.log(a / rest), math.log(b / rest)]))
-    theta, value, ok = minimise(negloglik, starts)
+    grid, persistent = [], []
+    for a in DCC_A_GRID:
+        for b in DCC_B_GRID:
+            rest = 1.0 - a - b
+            if rest > 0.005:
+                grid.append(np.array([math.log(a / rest), math.log(b / rest)]))
+                persistent.append(a + b >= 0.95)
+    theta, value, ok = multi_start(negloglik, grid, persistent)
     a, b = _dcc_params(theta)
     return DccFit(a, b, -value, ok)
 

@@ -74,18 +74,20 @@ def _block_pair_sums(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     return out[keep]
 
 
-def pairwise_correlation(values: DataFrame, block_size: int = 256, date_chunks: int | None = None) -> DataFrame:
+def pairwise_correlation(values: DataFrame, n_series: int, block_size: int = 256,
+                         date_chunks: int | None = None) -> DataFrame:
     """Pearson correlation of every pair of series on their common dates.
 
-    ``values`` has series, date and value (NULL values are ignored).  Returns
+    ``values`` has series, date and value (NULL values are ignored).
+    ``n_series`` is an estimate of the number of series (an upper bound from a
+    cheap source is fine); it only sets the number of blocks.  Returns
     series_a < series_b with n (common dates) and corr (NULL for a zero
     deviation).
     """
     ship_package()
     spark = values.sparkSession
     present = values.where(F.col("value").isNotNull()).select("series", "date", "value")
-    n_series = present.select("series").distinct().count()
-    n_blocks = max(1, -(-n_series // block_size))
+    n_blocks = max(1, -(-max(n_series, 1) // block_size))
     chunks = date_chunks or max(1, spark.sparkContext.defaultParallelism)
     tagged = present.select(
         "*",

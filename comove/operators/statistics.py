@@ -1,15 +1,18 @@
 """Descriptive statistics: summaries, correlations, histograms, quantiles, rolling measures.
 
-All of these are built-in Spark aggregates or window aggregates.  Pearson
+Nearly all of these are built-in Spark aggregates or window aggregates.  Pearson
 correlation is written as ``covar_samp / (sd_x * sd_y)`` with ``try_divide`` so
 that a constant input gives NULL instead of failing under ANSI mode.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comove.functions.shipping import ship_package, spread_groups
 from comove.schemas import MEASURES
 
 
@@ -55,36 +58,47 @@ def summary_stats(long: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _panel_corr_group(group: str, value: str):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        wide = pdf.pivot_table(index="date", columns="series", values=value, aggfunc="first")
+        names = [str(c) for c in wide.columns]
+        x = wide.to_numpy(dtype=float)
+        rows = []
+        for i, a in enumerate(names):
+            for j, b in enumerate(names):
+                both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
+                n = int(both.sum())
+                if i == j:
+                    rows.append((a, b, int((~np.isnan(x[:, i])).sum()), 1.0))
+                    continue
+                corr = None
+                if n >= 2:
+                    xa, xb = x[both, i], x[both, j]
+                    da, db = xa - xa.mean(), xb - xb.mean()
+                    saa, sbb = float(da @ da), float(db @ db)
+                    if saa > 0 and sbb > 0:
+                        corr = float(da @ db) / float(np.sqrt(saa * sbb))
+                rows.append((a, b, n, corr))
+        out = pd.DataFrame(rows, columns=["series_a", "series_b", "n", "corr"])
+        out.insert(0, group, pdf[group].iloc[0])
+        return out
+
+    return run
+
+
 def correlation_matrix(values: DataFrame, group: str = "panel", value: str = "close") -> DataFrame:
     """Full symmetric Pearson matrix of member values per group.
 
-    ``values`` has columns group, series, date and ``value``.  Members of a
-    group are joined on date with ``a < b``; the upper triangle is mirrored and
-    the diagonal is 1 with ``n`` the number of dates.
+    ``values`` has columns group, series, date and ``value``.  Each group (one
+    panel: its members' aligned dates) is one task that forms the dates x
+    members matrix and its centred cross products, so no row is produced per
+    member pair and date.  The diagonal is 1 with ``n`` the number of dates;
+    a pair is NULL with fewer than two common dates or a zero deviation.
     """
-    a = values.select(group, "date", F.col("series").alias("series_a"), F.col(value).alias("_x"))
-    b = values.select(group, "date", F.col("series").alias("series_b"), F.col(value).alias("_y"))
-    upper = (
-        a.join(b, [group, "date"])
-        .where(F.col("series_a") < F.col("series_b"))
-        .groupBy(group, "series_a", "series_b")
-        .agg(F.count(F.lit(1)).alias("n"), pearson("_x", "_y").alias("corr"))
-    )
-    lower = upper.select(
-        group,
-        F.col("series_b").alias("series_a"),
-        F.col("series_a").alias("series_b"),
-        "n",
-        "corr",
-    )
-    diagonal = values.groupBy(group, "series").agg(F.count(F.lit(1)).alias("n")).select(
-        group,
-        F.col("series").alias("series_a"),
-        F.col("series").alias("series_b"),
-        "n",
-        F.lit(1.0).alias("corr"),
-    )
-    return upper.unionByName(lower).unionByName(diagonal)
+    ship_package()
+    schema = f"{group} string, series_a string, series_b string, n long, corr double"
+    rows = spread_groups(values.select(group, "series", "date", value), (group,))
+    return rows.groupBy(group).applyInPandas(_panel_corr_group(group, value), schema)
 
 
 def pair_correlation(pairs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -207,3 +221,30 @@ def quantiles(values: DataFrame, keys: tuple[str, ...], probs: dict[str, float],
     q = F.percentile_approx("value", list(probs.values()), accuracy)
     agg = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)])
+
+
+def measure_panel(aligned_bars: DataFrame, scaled: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """All members' raw and scaled values side by side per panel, date and measure.
+
+    ``raw`` and ``scaled`` map each member series to its value.  A map holds
+    one panel's members, so it is bounded by the panel size.
+    """
+    scaled = scaled.select("series", "date", *[f"scaled_{m}" for m in measures])
+    rows = aligned_bars.select("panel", "series", "date", *measures).join(scaled, ["series", "date"])
+    stacked = rows.select(
+        "panel",
+        "series",
+        "date",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("measure"), F.col(m).alias("raw"), F.col(f"scaled_{m}").alias("scaled"))
+                    for m in measures
+                ]
+            )
+        ).alias("m"),
+    )
+    return stacked.groupBy("panel", "date", F.col("m.measure").alias("measure")).agg(
+        F.map_from_entries(F.collect_list(F.struct("series", F.col("m.raw")))).alias("raw"),
+        F.map_from_entries(F.collect_list(F.struct("series", F.col("m.scaled")))).alias("scaled"),
+    )

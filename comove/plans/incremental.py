@@ -4,9 +4,11 @@ State lives in one folder (on storage every executor can reach):
 
 * ``kept/``       current winning clean row per series and date (Parquet, by series)
 * ``processed/``  processed bars per series (Parquet, by series)
-* ``done/``       file paths already applied, one sub-folder per run
+* ``done/``       deliveries already applied, one sub-folder per run
 
-A run reads the input rows whose ``file_path`` is not in ``done/``, merges
+A delivery is a ``(file_path, file_modified)`` pair: files never change once
+received, and a file re-sent under the same name with a new received time is
+a new delivery.  A run reads the input rows whose delivery is not in ``done/``, merges
 their clean rows with the stored kept rows of the affected series, recomputes
 those series (fill and currency conversion), and replaces only their
 partitions of ``kept/`` and ``processed/``.  Recording the run's file paths in
@@ -33,6 +35,7 @@ from comove.sources.tables import QuoteTables
 from comove.sources.vendor_rows import scan_raw_tree
 
 KEPT_COLUMNS = ("series", "date", *MEASURES, "file_path", "file_modified")
+DELIVERY = ("file_path", "file_modified")
 
 
 class IncrementalQuoteProcessor:
@@ -63,8 +66,10 @@ class IncrementalQuoteProcessor:
             return self.spark.createDataFrame([], schema)
 
     def done_files(self) -> DataFrame:
-        """File paths already applied."""
-        return self._read(self.done_dir, "file_path string, run string").select("file_path")
+        """Deliveries already applied."""
+        return self._read(
+            self.done_dir, "file_path string, file_modified timestamp_ntz, run string"
+        ).select(*DELIVERY)
 
     def kept(self) -> DataFrame:
         schema = (
@@ -80,7 +85,7 @@ class IncrementalQuoteProcessor:
         return self._read(self.processed_dir, schema).select("series", "date", *MEASURES)
 
     def _new_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.done_files(), "file_path", "left_anti")
+        return rows.join(self.done_files(), list(DELIVERY), "left_anti")
 
     def _write_partitions(self, df: DataFrame, path: str) -> None:
         # Replace only the series partitions present in df.
@@ -99,7 +104,7 @@ class IncrementalQuoteProcessor:
         """
         numeric = self._new_rows(tables.quotes_numeric)
         text = self._new_rows(tables.quotes_text)
-        new_files = numeric.select("file_path").unionByName(text.select("file_path")).distinct()
+        new_files = numeric.select(*DELIVERY).unionByName(text.select(*DELIVERY)).distinct()
         run_id = uuid.uuid4().hex
         staging = f"{self.state_dir}/staging/{run_id}"
         new_files.write.parquet(f"{staging}/files")
@@ -108,8 +113,8 @@ class IncrementalQuoteProcessor:
         if n_files == 0:
             return 0
 
-        numeric = tables.quotes_numeric.join(files, "file_path", "left_semi")
-        text = tables.quotes_text.join(files, "file_path", "left_semi")
+        numeric = tables.quotes_numeric.join(files, list(DELIVERY), "left_semi")
+        text = tables.quotes_text.join(files, list(DELIVERY), "left_semi")
         fresh = clean_quotes(scan_raw_tree(numeric, text))
         affected = fresh.select("series").distinct()
         stored = self.kept().join(affected, "series", "left_semi")

@@ -257,25 +257,7 @@ def return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """All members' raw and scaled values side by side per panel, date and measure."""
     study = _study(spark, data_dir)
-    scaled = study.scaled.select("series", "date", *[f"scaled_{m}" for m in MEASURES])
-    rows = study.aligned_bars.select("panel", "series", "date", *MEASURES).join(scaled, ["series", "date"])
-    stacked = rows.select(
-        "panel",
-        "series",
-        "date",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(m).alias("measure"), F.col(m).alias("raw"), F.col(f"scaled_{m}").alias("scaled"))
-                    for m in MEASURES
-                ]
-            )
-        ).alias("m"),
-    )
-    return stacked.groupBy("panel", "date", F.col("m.measure").alias("measure")).agg(
-        F.map_from_entries(F.collect_list(F.struct("series", F.col("m.raw")))).alias("raw"),
-        F.map_from_entries(F.collect_list(F.struct("series", F.col("m.scaled")))).alias("scaled"),
-    )
+    return S.measure_panel(study.aligned_bars, study.scaled)
 
 
 # --- quality reports ----------------------------------------------------------------
@@ -521,6 +503,9 @@ def stream_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_correlated_series(spark: SparkSession, data_dir: str, k: int = 5, min_common: int = 250) -> DataFrame:
     """For every processed series, the ``k`` other series whose returns correlate most with it."""
-    returns = P.series_returns(_study(spark, data_dir).processed)
-    pairs = CM.pairwise_correlation(returns.select("series", "date", F.col("ret").alias("value")))
+    study = _study(spark, data_dir)
+    returns = P.series_returns(study.processed)
+    # The folder count bounds the series count and only reads file paths.
+    n_series = Q.raw_folders(study.tables.quotes_numeric, study.tables.quotes_text).count()
+    pairs = CM.pairwise_correlation(returns.select("series", "date", F.col("ret").alias("value")), n_series)
     return CM.top_partners(pairs, k, min_common)

@@ -42,7 +42,8 @@ def _iso_prefix(expr: str) -> str:
 
 
 def _nan_null(col: str) -> str:
-    return f"(CASE WHEN isnan({col}) THEN NULL ELSE {col} END)"
+    # isfinite is false for NaN (and for infinities, which the inputs do not hold).
+    return f"(CASE WHEN isfinite({col}) THEN {col} END)"
 
 
 _QUALIFYING = r"regexp_matches(file_path, '^raw/[^/]+/[^/]+\.csv$')"
@@ -100,7 +101,7 @@ def _rate_cte(rate: str) -> str:
     return f"""
 valid_{rate} AS (
   SELECT pair, CAST(rate_time AS DATE) AS date, arg_max({rate}, rate_time) AS v
-  FROM fx_daily WHERE {rate} IS NOT NULL AND NOT isnan({rate})
+  FROM fx_daily WHERE isfinite({rate})
   GROUP BY 1, 2
 )"""
 
