@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from comove.plans import jobs
 
@@ -38,8 +39,9 @@ def test_windows_are_partitioned(spark, sf001):
     for job in (jobs.daily_returns, jobs.rolling_volatility, jobs.series_returns, jobs.forward_fill):
         plan = _plan(job(spark, sf001))
         for line in plan.splitlines():
-            if "windowspecdefinition(" in line:
-                assert "windowspecdefinition(panel" in line or "windowspecdefinition(series" in line
+            for spec in re.findall(r"windowspecdefinition\(([^,)]*)", line):
+                # The first element is a partition column, not a sort key or a bare frame.
+                assert " ASC" not in spec and " DESC" not in spec and not spec.startswith("specifiedwindowframe"), spec
         assert "SinglePartition" not in plan
 
 
