@@ -123,23 +123,27 @@ def minimise(
     f: Callable[[np.ndarray], float],
     starts: list[np.ndarray],
     restarts: int = 1,
+    xatol: float = 1e-6,
+    fatol: float = 1e-9,
+    max_iter: int = 3000,
 ) -> tuple[np.ndarray, float, bool]:
-    """Best Nelder-Mead result over several starts, each restarted from its optimum.
+    """Best Nelder-Mead result over several starts; the winner is then restarted.
 
     A restart with a fresh, smaller simplex guards against the simplex
     collapsing early, a known weakness of the method.
     """
     best_x, best_v, best_ok = None, np.inf, False
     for x0 in starts:
-        x, v, ok = nelder_mead(f, np.asarray(x0, dtype=float))
-        for _ in range(restarts):
-            x2, v2, ok2 = nelder_mead(f, x, step=0.1)
-            improved = v2 < v - 1e-12
-            x, v, ok = (x2, v2, ok2) if v2 <= v else (x, v, ok)
-            if not improved:
-                break
-        if v < best_v:
+        x, v, ok = nelder_mead(f, np.asarray(x0, dtype=float), xatol=xatol, fatol=fatol, max_iter=max_iter)
+        if best_x is None or v < best_v:
             best_x, best_v, best_ok = x, v, ok
+    for _ in range(restarts):
+        x2, v2, ok2 = nelder_mead(f, best_x, step=0.1, xatol=xatol, fatol=fatol, max_iter=max_iter)
+        improved = v2 < best_v - 1e-12
+        if v2 <= best_v:
+            best_x, best_v, best_ok = x2, v2, ok2
+        if not improved:
+            break
     return best_x, best_v, best_ok
 
 

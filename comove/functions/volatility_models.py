@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from comove.functions.numeric import linear_scan, multi_start
+from comove.functions.numeric import best_starts, linear_scan, minimise, multi_start
 
 LOG_2PI = math.log(2.0 * math.pi)
 
@@ -159,8 +159,17 @@ def rescale_power(ret: np.ndarray) -> float:
     return 10.0**k
 
 
+# Fixed EGARCH seeds (alpha, beta): persistent and non-persistent regimes.
+EGARCH_SEEDS = ((0.1, 0.9), (0.2, 0.995), (0.4, 0.97), (0.05, 0.5))
+
+
 def fit_egarch(ret: np.ndarray, min_rows: int = 10) -> EgarchFit:
-    """Maximum-likelihood symmetric EGARCH(1,1) on ``scale * ret``, ``|beta| < 1``."""
+    """Maximum-likelihood symmetric EGARCH(1,1) on ``scale * ret``, ``|beta| < 1``.
+
+    The likelihood often has several local optima (persistent and
+    non-persistent regimes), so Nelder-Mead runs from fixed seeds in both
+    regimes plus the best point of a coarse grid, and the best end point wins.
+    """
     ret = np.asarray(ret, dtype=float)
     n = len(ret)
     scale = rescale_power(ret) if n > 1 else None
@@ -182,12 +191,14 @@ def fit_egarch(ret: np.ndarray, min_rows: int = 10) -> EgarchFit:
         return float(0.5 * np.sum(LOG_2PI + lh + e * e * np.exp(-lh)))
 
     mean = float(np.mean(y))
-    grid, persistent = [], []
-    for alpha in EGARCH_ALPHA_GRID:
-        for beta in EGARCH_BETA_GRID:
-            grid.append(np.array([mean, log_h1 * (1.0 - beta), alpha, math.atanh(beta)]))
-            persistent.append(beta >= 0.95)
-    theta, value, ok = multi_start(negloglik, grid, persistent)
+
+    def start(alpha: float, beta: float) -> np.ndarray:
+        return np.array([mean, log_h1 * (1.0 - beta), alpha, math.atanh(beta)])
+
+    grid = [start(a, b) for a in EGARCH_ALPHA_GRID for b in EGARCH_BETA_GRID]
+    starts = [start(a, b) for a, b in EGARCH_SEEDS] + best_starts(negloglik, grid, keep=1)
+    # A likelihood of thousands of units needs no finer tolerance than this.
+    theta, value, ok = minimise(negloglik, starts, xatol=1e-5, fatol=1e-7)
     mu, omega, alpha, tb = theta
     return EgarchFit(n, scale, float(mu), float(omega), float(alpha), math.tanh(tb), -value, ok)
 
