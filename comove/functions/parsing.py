@@ -27,14 +27,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space other than the plain space, mapped to spaces before trimming.
+OTHER_SPACES = "\t\n\r\f\v"
+
+
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind.
+
+    Tabs and line breaks become spaces, then ``trim`` removes the outer ones;
+    both are plain character operations, cheaper than a regular expression.
+    """
+    return F.trim(F.translate(_col(c), OTHER_SPACES, " " * len(OTHER_SPACES)))
 
 
 def number_text(c: Column | str) -> Column:
     """Vendor number text with every comma and the outer white space removed."""
-    return strip_space(F.regexp_replace(_col(c), ",", ""))
+    return strip_space(F.replace(_col(c), F.lit(","), F.lit("")))
 
 
 def number_from_text(text: Column | str) -> Column:

@@ -25,8 +25,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry per-row parsing work worth spreading over all cores.
+ROW_TABLES = ("quotes_numeric", "quotes_text")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than there are cores.
+
+    A single small file (one Parquet row group) is one task, which would run
+    all parsing and partial aggregation on one core.  Large inputs already
+    have many splits and pass through unchanged, so no shuffle is added there.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if name in ROW_TABLES else df
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> QuoteTables:
