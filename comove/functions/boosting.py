@@ -1,8 +1,8 @@
 """Gradient-boosted regression trees for one series, in numpy.
 
-Squared-error boosting: the first tree is fitted to the labels with weight 1,
-each later tree to the current residuals with weight ``step`` (the MLlib
-defaults for ``GBTRegressor``).  Trees are grown level by level to
+Squared-error boosting as in MLlib's ``GBTRegressor``: the first tree is
+fitted to the labels with weight 1, each later tree to the negative gradient
+of the squared error, ``2 (label - prediction)``, with weight ``step``.  Trees are grown level by level to
 ``max_depth`` with splits chosen among at most ``max_bins`` quantile cuts per
 feature, scoring every node of a level at once with ``bincount`` histograms.
 
@@ -115,7 +115,7 @@ def _grow_tree(bins: np.ndarray, cuts: list[np.ndarray], target: np.ndarray, max
 
 
 def fit_boosted_trees(x: np.ndarray, y: np.ndarray, n_trees: int = 50, max_depth: int = 5,
-                      step: float = 0.1, max_bins: int = 32, min_leaf: int = 1) -> TreeEnsemble:
+                      step: float = 0.1, max_bins: int = 64, min_leaf: int = 1) -> TreeEnsemble:
     """Fit ``n_trees`` squared-error regression trees to ``(x, y)``."""
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
@@ -125,7 +125,8 @@ def fit_boosted_trees(x: np.ndarray, y: np.ndarray, n_trees: int = 50, max_depth
     prediction = np.zeros(len(y))
     for t in range(n_trees):
         w = 1.0 if t == 0 else step
-        f, th, v = _grow_tree(bins, cuts, y - prediction, max_depth, min_leaf)
+        target = y if t == 0 else 2.0 * (y - prediction)
+        f, th, v = _grow_tree(bins, cuts, target, max_depth, min_leaf)
         features.append(f)
         thresholds.append(th)
         values.append(v)

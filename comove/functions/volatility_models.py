@@ -99,7 +99,7 @@ def fit_garch(r: np.ndarray, min_rows: int = 10) -> GarchFit:
             omega = h1 * rest
             grid.append(np.array([mean, math.log(omega), math.log(alpha / rest), math.log(beta / rest)]))
             persistent.append(alpha + beta >= 0.95)
-    theta, value, ok = multi_start(negloglik, grid, persistent)
+    theta, value, ok = multi_start(negloglik, grid, persistent, seeds=3)
     mu, omega, alpha, beta = _garch_params(theta)
     return GarchFit(n, mu, omega, alpha, beta, -value, ok)
 
@@ -266,7 +266,7 @@ def fit_dcc(z: np.ndarray) -> DccFit:
             if rest > 0.005:
                 grid.append(np.array([math.log(a / rest), math.log(b / rest)]))
                 persistent.append(a + b >= 0.95)
-    theta, value, ok = multi_start(negloglik, grid, persistent)
+    theta, value, ok = multi_start(negloglik, grid, persistent, seeds=2, coarse_iter=60, finalists=1)
     a, b = _dcc_params(theta)
     return DccFit(a, b, -value, ok)
 

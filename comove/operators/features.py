@@ -107,3 +107,22 @@ def chronological_split(rows: DataFrame, key: str = "series", train_fraction: fl
     return rows.withColumn(
         "split", F.when(F.row_number().over(order) <= n_train, "train").otherwise("test")
     )
+
+
+def to_ml_vector(df: DataFrame, column: str = "features") -> DataFrame:
+    """Convert an array feature column to an MLlib vector, at the MLlib boundary only."""
+    from pyspark.ml.functions import array_to_vector
+
+    return df.withColumn(column, array_to_vector(column))
+
+
+def unpack_vector(df: DataFrame, column: str, names: tuple[str, ...]) -> DataFrame:
+    """Element ``i`` of a vector or array column as its own double column, in the JVM.
+
+    Sparse vectors give their real values (zeros included), never NULL.
+    """
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql.types import ArrayType
+
+    values = F.col(column) if isinstance(df.schema[column].dataType, ArrayType) else vector_to_array(column)
+    return df.select("*", *[values[i].alias(n) for i, n in enumerate(names)])

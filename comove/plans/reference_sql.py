@@ -465,3 +465,140 @@ SELECT coalesce(n.series, f.series) AS series, n.ticker, n.market_group, n.pair,
        CASE WHEN n.ticker IS NULL THEN 'no_catalog' WHEN f.files IS NULL THEN 'no_files' ELSE 'ok' END AS status,
        coalesce(f.files, 0) AS files
 FROM names n FULL OUTER JOIN folders f USING (series)"""
+
+# --- ingestion, validation and quarantine -------------------------------------------
+
+INGEST_QUOTES_SQL = f"""
+WITH rows AS (
+  SELECT ticker, file_modified, file_path, {_iso_prefix('quote_date')} AS date,
+         {_nan_null('adj_close')} AS adj_close, {_nan_null('close')} AS close, {_nan_null('high')} AS high,
+         {_nan_null('low')} AS low, {_nan_null('open')} AS open, CAST(volume AS DOUBLE) AS volume
+  FROM quotes_numeric WHERE ticker IS NOT NULL
+),
+latest AS (
+  SELECT * FROM rows WHERE date >= DATE '2010-01-01' AND date < DATE '2023-12-31'
+  QUALIFY row_number() OVER (
+    PARTITION BY ticker, date
+    ORDER BY file_modified DESC, file_path DESC, adj_close DESC NULLS LAST, close DESC NULLS LAST,
+             high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST) = 1
+)
+SELECT l.ticker, c.index_name, {_SLUG} AS series, l.date, l.adj_close, l.close, l.high, l.low, l.open, l.volume
+FROM latest l JOIN index_catalog c USING (ticker)"""
+
+
+def _blank(expr: str) -> str:
+    return f"({expr} IS NULL OR {_strip(expr)} = '')"
+
+
+_NUMERIC_FILES = f"""
+SELECT file_path, {_SERIES} AS series, 'numeric' AS dialect, NOT {_QUALIFYING} AS ignored,
+       max(file_modified) AS file_modified, count(*) AS rows,
+       count(*) - count(DISTINCT (file_path, file_modified, ticker, quote_date, adj_close, close, high, low, open, volume))
+         AS repeated_rows,
+       count(*) FILTER (WHERE {_iso_prefix('quote_date')} IS NULL OR NOT isfinite(open) OR NOT isfinite(high)
+                          OR NOT isfinite(low) OR NOT isfinite(close) OR open IS NULL OR high IS NULL
+                          OR low IS NULL OR close IS NULL OR volume IS NULL) AS incomplete_rows,
+       count(*) FILTER (WHERE NOT {_blank('quote_date')} AND {_iso_prefix('quote_date')} IS NULL) AS malformed_values,
+       count(*) FILTER (WHERE isfinite(high) AND isfinite(low) AND high < low) AS high_below_low,
+       count(*) FILTER (WHERE isfinite(close) AND close <= 0) AS nonpositive_close,
+       min({_iso_prefix('quote_date')}) AS first_date, max({_iso_prefix('quote_date')}) AS last_date
+FROM quotes_numeric GROUP BY file_path"""
+
+_TEXT_FILES = f"""
+SELECT file_path, {_SERIES} AS series, 'text' AS dialect, NOT {_QUALIFYING} AS ignored,
+       max(file_modified) AS file_modified, count(*) AS rows,
+       count(*) - count(DISTINCT (file_path, file_modified, date_text, price, open, high, low, vol, change_pct))
+         AS repeated_rows,
+       count(*) FILTER (WHERE {_us_date('date_text')} IS NULL OR {_number('open')} IS NULL
+                          OR {_number('high')} IS NULL OR {_number('low')} IS NULL
+                          OR {_number('price')} IS NULL OR {_number('vol')} IS NULL) AS incomplete_rows,
+       sum((CASE WHEN NOT {_blank('date_text')} AND {_us_date('date_text')} IS NULL THEN 1 ELSE 0 END)
+         + (CASE WHEN NOT {_blank('open')} AND {_number('open')} IS NULL THEN 1 ELSE 0 END)
+         + (CASE WHEN NOT {_blank('high')} AND {_number('high')} IS NULL THEN 1 ELSE 0 END)
+         + (CASE WHEN NOT {_blank('low')} AND {_number('low')} IS NULL THEN 1 ELSE 0 END)
+         + (CASE WHEN NOT {_blank('price')} AND {_number('price')} IS NULL THEN 1 ELSE 0 END)
+         + (CASE WHEN NOT {_blank('vol')} AND {_number('vol')} IS NULL THEN 1 ELSE 0 END)) AS malformed_values,
+       count(*) FILTER (WHERE {_number('high')} < {_number('low')}) AS high_below_low,
+       count(*) FILTER (WHERE {_number('price')} <= 0) AS nonpositive_close,
+       min({_us_date('date_text')}) AS first_date, max({_us_date('date_text')}) AS last_date
+FROM quotes_text GROUP BY file_path"""
+
+VALIDATE_QUOTE_FILES_SQL = f"""
+SELECT file_path, series, dialect, ignored, file_modified, rows, repeated_rows, incomplete_rows,
+       CAST(malformed_values AS BIGINT) AS malformed_values, high_below_low, nonpositive_close, first_date, last_date
+FROM ({_NUMERIC_FILES} UNION ALL {_TEXT_FILES})"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT file_path, series, dialect, raw_date, reason FROM (
+  SELECT file_path, {_SERIES} AS series, 'numeric' AS dialect, quote_date AS raw_date,
+         CASE WHEN {_iso_prefix('quote_date')} IS NULL THEN 'bad_date'
+              WHEN NOT (isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close))
+                   OR open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL
+                THEN 'missing_value' END AS reason
+  FROM quotes_numeric WHERE {_QUALIFYING}
+  UNION ALL
+  SELECT file_path, {_SERIES}, 'text', date_text,
+         CASE WHEN {_us_date('date_text')} IS NULL THEN 'bad_date'
+              WHEN {_blank('open')} OR {_blank('high')} OR {_blank('low')} OR {_blank('price')} OR {_blank('vol')}
+                THEN 'missing_value'
+              WHEN {_number('open')} IS NULL OR {_number('high')} IS NULL OR {_number('low')} IS NULL
+                   OR {_number('price')} IS NULL OR {_number('vol')} IS NULL THEN 'bad_number' END
+  FROM quotes_text WHERE {_QUALIFYING}
+) WHERE reason IS NOT NULL"""
+
+# --- model rows -----------------------------------------------------------------
+
+LAG_ROWS_CTE = """
+flagged AS (
+  SELECT series, date, scaled_close,
+         scaled_close IS NOT NULL AND scaled_high IS NOT NULL AND scaled_low IS NOT NULL
+           AND scaled_open IS NOT NULL AND scaled_volume IS NOT NULL AS complete,
+         row_number() OVER (PARTITION BY series ORDER BY date) AS pos
+  FROM scaled
+),
+lag_rows AS (
+  SELECT series, date, scaled_close AS label,
+         lag(scaled_close, 3) OVER w AS lag3_close,
+         lag(complete, 1) OVER w AND lag(complete, 2) OVER w AND lag(complete, 3) OVER w AS lags_complete,
+         pos
+  FROM flagged WINDOW w AS (PARTITION BY series ORDER BY date)
+),
+training AS (
+  SELECT series, date, label, lag3_close,
+         CASE WHEN ('0x' || substr(md5('42|' || series || '|' || strftime(date, '%Y-%m-%d')), 1, 8))::UBIGINT
+                   < 0.2 * 4294967296 THEN 'test' ELSE 'train' END AS split
+  FROM lag_rows WHERE pos > 3 AND label IS NOT NULL AND lags_complete
+)"""
+
+TRAIN_TEST_SPLIT_SQL = _with(*_PROCESSED, SCALED_CTE, LAG_ROWS_CTE) + """
+SELECT series, date, split FROM training"""
+
+REGRESSION_METRICS_SQL = _with(*_PROCESSED, SCALED_CTE, LAG_ROWS_CTE) + """
+SELECT series, count(*) AS n, sqrt(avg((label - lag3_close) ^ 2)) AS rmse, avg(abs(label - lag3_close)) AS mae,
+       CASE WHEN sum((label - m) ^ 2) > 0 THEN 1 - sum((label - lag3_close) ^ 2) / sum((label - m) ^ 2) END AS r2
+FROM (SELECT *, avg(label) OVER (PARTITION BY series) AS m FROM training WHERE split = 'test')
+GROUP BY series"""
+
+# --- fixed-parameter volatility recursions ------------------------------------------
+
+GARCH_VARIANCE_AT_PARAMS_SQL = "WITH RECURSIVE " + ",".join(_PANEL) + """,
+model_rows AS (
+  SELECT panel, series, date, 300 * ret AS r FROM (
+    SELECT *, row_number() OVER (PARTITION BY panel, series ORDER BY date) AS pos FROM panel_returns
+  ) WHERE pos > 1 AND ret IS NOT NULL
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY panel, series ORDER BY date) AS k,
+         count(*) OVER (PARTITION BY panel, series) AS n,
+         var_samp(r) OVER (PARTITION BY panel, series) AS v
+  FROM model_rows
+),
+filter_path(panel, series, k, date, r, n, h) AS (
+  SELECT panel, series, k, date, r, n, v FROM numbered WHERE k = 1
+  UNION ALL
+  SELECT m.panel, m.series, m.k, m.date, m.r, m.n, 0.1 + 0.1 * p.r * p.r + 0.8 * p.h
+  FROM filter_path p JOIN numbered m ON m.panel = p.panel AND m.series = p.series AND m.k = p.k + 1
+)
+SELECT panel, series, date, r AS e, CASE WHEN n >= 2 THEN h END AS h,
+       CASE WHEN n >= 2 THEN r / sqrt(h) END AS z
+FROM filter_path"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from comove.functions.parsing import abbreviated_number, iso_date_prefix, quote_date, series_slug, us_date
 
+# Vendor number and date texts below are made up for the test.
 NUMBERS = [
     ("1,234.5", 1234.5),
     ("950.5K", 950_500.0),

@@ -1,4 +1,7 @@
-"""Worked examples on tiny tables built in the tests, with hand-computed results."""
+"""Worked examples on tiny tables built in the tests, with hand-computed results.
+
+Every quote, rate and file name here is made up for the tests.
+"""
 
 from __future__ import annotations
 
