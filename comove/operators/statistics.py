@@ -16,6 +16,10 @@ from comove.functions.shipping import ship_package, spread_groups
 from comove.schemas import MEASURES
 
 
+# Multiple of double-precision epsilon below which a running-sum variance is noise.
+ROUNDING_GUARD = 64 * 2.220446049250313e-16
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate Pearson correlation; NULL for fewer than two rows or a zero deviation."""
     x = F.col(x) if isinstance(x, str) else x
@@ -155,6 +159,9 @@ def rolling_std(
     over the frame come from running sums of values centred on the key's mean
     (differences of two running sums), so the cost is linear in the rows
     rather than rows x window, and centring keeps the precision of price levels.
+    A window variance smaller than the rounding error the running sums can
+    carry (a few units of double precision times the running sum of squares)
+    is reported as 0, so a flat window gives exactly 0.
     """
     part = Window.partitionBy(*keys)
     order = Window.partitionBy(*keys).orderBy("date")
@@ -177,7 +184,9 @@ def rolling_std(
         s1 = F.col(f"_s1_{m}") - F.coalesce(F.lag(f"_s1_{m}", window).over(order), F.lit(0.0))
         s2 = F.col(f"_s2_{m}") - F.coalesce(F.lag(f"_s2_{m}", window).over(order), F.lit(0.0))
         var = (s2 - s1 * s1 / window) / (window - 1)
-        out.append(F.when(F.col("_pos") >= window, F.sqrt(F.greatest(var, F.lit(0.0)))).alias(f"{m}{suffix}"))
+        resolution = F.lit(ROUNDING_GUARD) * F.col(f"_s2_{m}") / (window - 1)
+        std = F.when(var > resolution, F.sqrt(var)).otherwise(F.lit(0.0))
+        out.append(F.when(F.col("_pos") >= window, std).alias(f"{m}{suffix}"))
     return sums.select(*keys, "date", *out)
 
 
