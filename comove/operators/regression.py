@@ -2,19 +2,20 @@
 
 Training is grouped by series (one model per series, each group bounded by the
 series' calendar), so thousands of models train in parallel instead of one
-MLlib fit after another from the driver.  A model is one row of flat arrays;
-scoring walks the trees with Spark SQL higher-order functions, so prediction
-stays in the JVM and joins test rows to models by series.
+MLlib fit after another from the driver.  A model is one row of flat arrays.
+Scoring co-groups rows with their model by series and walks the trees with
+numpy, so a model's arrays travel once per task rather than once per row.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from comove.functions.boosting import fit_boosted_trees
+from comove.functions.boosting import TreeEnsemble, fit_boosted_trees
 from comove.functions.shipping import ship_package, spread_groups
 
 MODEL_SCHEMA = (
@@ -63,36 +64,48 @@ def fit_series_models(train_rows: DataFrame, features: str = "lag_3", label: str
     return rows.groupBy("series").applyInPandas(_train_group(n_trees, max_depth, features, label), MODEL_SCHEMA)
 
 
-def tree_prediction(x: Column, feature: Column, threshold: Column, value: Column, weight: Column,
-                    n_trees: Column, max_depth: Column) -> Column:
-    """Sum over trees of ``weight[t] * value[t][leaf(x)]``, walking each tree in SQL."""
-    nodes = F.pow(F.lit(2), max_depth + 1).cast("int") - 1
-
-    def one_tree(acc: Column, t: Column) -> Column:
-        base = t * nodes
+def _ensemble(model: pd.Series) -> TreeEnsemble:
+    depth = int(model["max_depth"])
+    n_trees = int(model["num_trees"])
+    nodes = 2 ** (depth + 1) - 1
+    return TreeEnsemble(
+        depth,
+        np.asarray(model["feature"], dtype=np.int64).reshape(n_trees, nodes),
+        np.asarray(model["threshold"], dtype=float).reshape(n_trees, nodes),
+        np.asarray(model["value"], dtype=float).reshape(n_trees, nodes),
+        np.asarray(model["weight"], dtype=float),
+    )
 
-        def step(node: Column, _level: Column) -> Column:
-            f = F.get(feature, base + node)
-            left = F.get(x, f) <= F.get(threshold, base + node)
-            return F.when(f < 0, node).when(left, 2 * node + 1).otherwise(2 * node + 2)
 
-        leaf = F.aggregate(F.sequence(F.lit(1), max_depth), F.lit(0), step)
-        return acc + F.get(weight, t) * F.get(value, base + leaf)
+def _score_group(features: str, columns: list[str]):
+    def run(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        out = rows[columns].copy()
+        if len(rows) == 0 or len(model) == 0:
+            out["prediction"] = pd.Series(dtype=float)
+            return out.iloc[0:0]
+        x = np.stack([np.asarray(v, dtype=float) for v in rows[features]])
+        out["prediction"] = _ensemble(model.iloc[0]).predict(x)
+        return out
 
-    return F.aggregate(F.sequence(F.lit(0), n_trees - 1), F.lit(0.0), one_tree)
+    return run
 
 
 def score(rows: DataFrame, models: DataFrame, model_key: str = "series", features: str = "lag_3") -> DataFrame:
-    """Add ``prediction`` to ``rows`` using the model whose series equals ``model_key``."""
-    m = models.select(
-        F.col("series").alias("_model_series"), "num_trees", "max_depth", *MODEL_COLUMNS
-    )
-    joined = rows.join(m, rows[model_key] == m["_model_series"])
-    pred = tree_prediction(
-        F.col(features), F.col("feature"), F.col("threshold"), F.col("value"), F.col("weight"),
-        F.col("num_trees"), F.col("max_depth"),
-    )
-    return joined.withColumn("prediction", pred).drop("_model_series", "num_trees", "max_depth", *MODEL_COLUMNS)
+    """Add ``prediction`` to ``rows`` using the model whose series equals ``model_key``.
+
+    Rows and models are co-grouped by model series: a task receives one
+    model's rows and its single model row and walks the trees with numpy, so
+    the model arrays are never copied onto every row.  Rows without a model
+    are dropped; the feature column is not returned.
+    """
+    ship_package()
+    columns = [c for c in rows.columns if c != features]
+    schema = StructType([f for f in rows.schema.fields if f.name != features] + [StructField("prediction", DoubleType())])
+    keyed = rows.withColumn("_model_series", F.col(model_key))
+    model_rows = models.select(F.col("series").alias("_model_series"), "num_trees", "max_depth", *MODEL_COLUMNS)
+    left = spread_groups(keyed, ("_model_series",)).groupBy("_model_series")
+    right = spread_groups(model_rows, ("_model_series",)).groupBy("_model_series")
+    return left.cogroup(right).applyInPandas(_score_group(features, columns), schema)
 
 
 def regression_metrics(scored: DataFrame, keys: tuple[str, ...], label: str = "label",
