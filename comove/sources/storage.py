@@ -7,6 +7,8 @@ because executors on other machines must see the same files.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,12 +17,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when none is configured: a machine-local temporary folder would not
-    be visible to executors on other hosts.
+    Where none is configured, a session in local mode gets a new temporary folder.
+    On a cluster that is an error: executors on other hosts would not see it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[[^-]*\])?$", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="comove-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or "
