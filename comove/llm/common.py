@@ -60,7 +60,8 @@ def ranked_within(df: DataFrame, key: str, rank: str) -> DataFrame:
         "_part AS _in", f"{key} AS _key", f"sum(_n) OVER (PARTITION BY {key} ORDER BY _part) - _n AS _start"
     )
     fields = here.schema.fields + [T.StructField("_local", T.LongType())]
-    at = here.columns.index(key)
+    names = [*here.columns, "_local"]
+    at = names.index(key)
 
     def number(batches):
         seen: dict = {}
@@ -70,9 +71,7 @@ def ranked_within(df: DataFrame, key: str, rank: str) -> DataFrame:
                 n = seen.get(value, 0)
                 local.append(n)
                 seen[value] = n + 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(local, pa.int64())], [*here.columns, "_local"]
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(local, pa.int64())], names)
 
     numbered = map_batches(here, number, T.StructType(fields))
     return (

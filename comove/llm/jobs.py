@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.llm import line_dedup, quality_rules, simhash
+from comove.llm import line_dedup, packing, quality_rules, repeated_text, simhash
 from comove.llm.common import read_documents
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 byte-level tokens."""
+    return packing.pack_documents(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
+
+
+def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document after passages of 100 bytes seen earlier are removed."""
+    cut = repeated_text.remove_repeated_text(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_rules_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the rule table for every document."""
     return quality_rules.apply_quality_rules(read_documents(spark, data_dir))
