@@ -87,8 +87,23 @@ def _parts(batch: pa.RecordBatch, length: int) -> Iterator[list[tuple[int, int,
         yield group
 
 
+def _seen_nearby(gram: np.ndarray, whole: np.ndarray, doc_id: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which anchors have the whole string of an earlier place among the given ones."""
+    order = np.lexsort((at, doc_id, whole, gram))
+    leader = np.maximum.accumulate(np.where(_starts_group(gram[order], whole[order]), np.arange(len(order)), 0))
+    first = order[leader]
+    seen = np.zeros(len(order), bool)
+    seen[order] = (doc_id[order] != doc_id[first]) | (at[order] != at[first])
+    return seen
+
+
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
-    """``gram``, ``whole`` (hashes), ``doc_id``, ``at`` (first start) and ``more`` (later starts)."""
+    """``gram``, ``whole`` (hashes), ``doc_id``, ``at`` (first start) and ``more`` (later starts).
+
+    Anchors that a task already finds to be repeats have a negative ``more`` (its
+    complement) and a scattered gram, so that a very common passage does not meet
+    in one task.
+    """
 
     def rows(batches):
         for batch in batches:
@@ -103,7 +118,11 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
                 owner = np.searchsorted(ends, first, side="right")
                 at = first - (ends - sizes)[owner] + np.array([start for _, start, _ in group])[owner]
                 doc_id = np.array([doc_id for doc_id, _, _ in group], np.int64)[owner]
-                columns = [gram.view(np.int64), whole.view(np.int64), doc_id, at, (last - first).astype(np.int32)]
+                more = (last - first).astype(np.int32)
+                seen = _seen_nearby(gram, whole, doc_id, at)
+                more[seen] = ~more[seen]
+                gram[seen] ^= (doc_id[seen] * 1_000_003 + at[seen]).view(np.uint64) * MIX
+                columns = [gram.view(np.int64), whole.view(np.int64), doc_id, at, more]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["gram", "whole", "doc_id", "at", "more"])
 
     return map_batches(docs, rows, "gram long, whole long, doc_id long, at long, more int")
@@ -133,18 +152,20 @@ def _rank_anchors(anchors: DataFrame) -> DataFrame:
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
+        names = ["gram", "doc_id", "at", "more", "repeat"]
         gram, whole, doc_id, at, more = _whole_partition(batches)
-        order = np.lexsort((at, doc_id, whole, gram))
-        gram, whole, doc_id, at, more = (x[order] for x in (gram, whole, doc_id, at, more))
-        first = _starts_group(gram, whole)
-        leader = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-        same_place = (doc_id == doc_id[leader]) & (at == at[leader])
-        group = np.cumsum(_starts_group(gram)) - 1
-        kinds = np.bincount(group, first)
-        repeat = ~same_place
-        keep = repeat | (first & (kinds[group] > 1))
-        columns = [x[keep] for x in (gram, doc_id, at, more, repeat)]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["gram", "doc_id", "at", "more", "repeat"])
+        known = more < 0
+        columns = [gram[known], doc_id[known], at[known], ~more[known], np.ones(known.sum(), bool)]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
+        gram, whole, doc_id, at, more = (x[~known] for x in (gram, whole, doc_id, at, more))
+        seen = _seen_nearby(gram, whole, doc_id, at)
+        order = np.lexsort((whole, gram))
+        kinds = np.cumsum(_starts_group(gram[order])) - 1
+        several = np.empty(len(order), bool)
+        several[order] = (np.bincount(kinds, _starts_group(gram[order], whole[order])) > 1)[kinds]
+        keep = seen | several
+        columns = [x[keep] for x in (gram, doc_id, at, more, seen)]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
 
     return map_batches(anchors.repartition("gram"), rank, "gram long, doc_id long, at long, more int, repeat boolean")
 
@@ -154,11 +175,15 @@ def _strings_of(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     wanted = anchors.groupBy(F.col("doc_id").alias("_owner")).agg(
         F.collect_list(F.struct("gram", "at", "more")).alias("_anchors")
     )
-    joined = docs.join(wanted, F.col("doc_id") == F.col("_owner")).select("doc_id", "text", "_anchors")
+    # A left join on all columns, as the last step has it: Spark then shuffles the texts only once.
+    joined = docs.join(wanted, F.col("doc_id") == F.col("_owner"), "left")
+    at_id, at_text = ([c.lower() for c in docs.columns].index(c) for c in ("doc_id", "text"))
 
     def read(batches):
         for batch in batches:
-            for doc_id, text, anchors in zip(batch.column(0), batch.column(1), batch.column(2)):
+            batch = batch.filter(batch.column(batch.num_columns - 1).is_valid())
+            anchor_lists = batch.column(batch.num_columns - 1)
+            for doc_id, text, anchors in zip(batch.column(at_id), batch.column(at_text), anchor_lists):
                 data, places = text.as_py().encode("utf-8", "surrogatepass"), anchors.values
                 at, more = (places.field(i).to_numpy() for i in (1, 2))
                 strings = [data[a : a + m + length] for a, m in zip(at.tolist(), more.tolist())]
@@ -198,9 +223,7 @@ def _repeats_inside(strings: DataFrame, length: int) -> DataFrame:
             windows[here] = hashes.of(place[here] - base, place[here] - base + length)
             done = upto
         start, owner = at[row] + shift, doc_id[row]
-        order = np.lexsort((start, owner, windows, gram[row]))
-        first = _starts_group(gram[row][order], windows[order])
-        again = np.sort(order[~first])
+        again = np.flatnonzero(_seen_nearby(gram[row], windows, owner, start))
         if len(again):
             new = np.ones(len(again), bool)
             new[1:] = (np.diff(again) != 1) | (row[again][1:] != row[again][:-1])
@@ -224,7 +247,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         f"doc_id IS NOT NULL AND octet_length(text) >= {length}"
     )
     ranked = saved(_rank_anchors(_anchor_rows(texts, length)))
-    inside = _repeats_inside(_strings_of(texts, ranked.where("NOT repeat"), length), length)
+    inside = _repeats_inside(_strings_of(docs, ranked.where("NOT repeat"), length), length)
     found = ranked.where("repeat").select("doc_id", "at", "more").unionByName(inside)
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "more")).alias("spans"))
 
@@ -244,7 +267,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}
     columns = [c for c in docs.columns if c.lower() not in added]
-    spans = repeated_spans(docs, length).withColumnRenamed("doc_id", "_owner").withColumnRenamed("spans", "_spans")
+    spans = repeated_spans(docs.select(columns), length).withColumnRenamed("doc_id", "_owner").withColumnRenamed("spans", "_spans")
     joined = docs.select(columns).join(spans, F.col("doc_id") == F.col("_owner"), "left").select(*columns, "_spans")
     schema = with_new_columns(docs, added)
     at_text = [c.lower() for c in columns].index("text")
