@@ -7,8 +7,46 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.llm import line_dedup, packing, quality_rules, repeated_text, simhash
-from comove.llm.common import read_documents
+from comove.llm import line_dedup, packing, quality_classifier, quality_rules, repeated_text, simhash, toxicity
+from comove.llm.common import labelled_sample, read_documents
+from comove.sources.tables import table_path
+
+
+# Classifiers learn from at most about this many labelled documents.
+MOST_LABELLED = 40_000
+# A document belongs to class 1 from this score on.
+LEAST_SCORE = 0.3
+
+
+def _held_out(parts: int, part: int):
+    """Which documents serve only for testing, by a hash of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def _with_verdict(scores: DataFrame, held_out) -> DataFrame:
+    verdict = (F.col("score") >= LEAST_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", verdict.alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is kept back for testing."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(5, 0)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    model = quality_classifier.fit_quality(labelled_sample(docs, labels, "quality", MOST_LABELLED))
+    return _with_verdict(quality_classifier.score_quality(docs, model), held_out)
+
+
+def toxicity_of(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Toxicity score of ``docs``, learnt from three quarters of the labels of the folder's tables."""
+    held_out = _held_out(4, 2)
+    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    model = toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", MOST_LABELLED))
+    return _with_verdict(toxicity.score_toxicity(docs, model), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity_of(read_documents(spark, data_dir), data_dir)
 
 
 def tokenizer_file(name: str) -> str:
