@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.llm import line_dedup, packing, quality_classifier, quality_rules, repeated_text, simhash, toxicity
+from comove.llm import (
+    line_dedup,
+    packing,
+    piece_tokens,
+    quality_classifier,
+    quality_rules,
+    repeated_text,
+    sharding,
+    simhash,
+    toxicity,
+)
 from comove.llm.common import labelled_sample, read_documents
 from comove.sources.tables import table_path
 
@@ -80,3 +90,16 @@ def shared_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document's SentencePiece ids and of the text decoded from them."""
+    encoded = piece_tokens.encode_documents(read_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document."""
+    return sharding.shard_documents(read_documents(spark, data_dir))
