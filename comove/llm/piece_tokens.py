@@ -113,22 +113,28 @@ class PieceCodec:
         return known
 
     def _encode_word(self, word: str) -> list[int]:
-        last: list[int] = [0] * (len(word) + 1)  # the last token of every prefix; below 0: a character without piece
-        size = [1] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            last[end] = -1
+        last = [-1] * (len(word) + 1)  # the last token of every prefix; below 0: a character without piece
+        fits = self.fits
         for at, (token, length) in self.automaton.iter(word):
-            before = at + 1 - length
-            if before == 0 or last[before] < 0 or self.compatible(last[before], token):
-                last[at + 1], size[at + 1] = token, length
-        ids, end = [], len(word)
+            if last[at + 1] >= 0:
+                continue
+            left = last[at + 1 - length] if at + 1 > length else -1
+            if left >= 0:
+                fit = fits.get((left, token))
+                if fit is None:
+                    fit = self.compatible(left, token)
+                if not fit:
+                    continue
+            last[at + 1] = token
+        ids, end, pieces = [], len(word), self.table.pieces
         while end:
             if last[end] >= 0:
                 ids.append(last[end])
+                end -= len(pieces[last[end]])
             else:
                 data = word[end - 1].encode("utf-8", "surrogatepass")
                 ids.extend(self.table.first_byte + b for b in reversed(data))
-            end -= size[end]
+                end -= 1
         return ids[::-1]
 
     def encode(self, unit: str) -> list[int]:
