@@ -17,6 +17,7 @@ from comove.llm import (
     sharding,
     simhash,
     toxicity,
+    vector_dedup,
 )
 from comove.llm.common import labelled_sample, read_documents
 from comove.sources.tables import table_path
@@ -103,3 +104,8 @@ def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return sharding.shard_documents(read_documents(spark, data_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return vector_dedup.link_near_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
