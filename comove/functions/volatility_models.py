@@ -129,9 +129,7 @@ def egarch_log_variance(e: np.ndarray, omega: float, alpha: float, beta: float,
     c = ABS_NORMAL_MEAN
     for t in range(n):
         out[t] = lh
-        if lh > 700.0 or lh < -700.0:
-            return np.full(n, np.inf)
-        z = values[t] * exp(-0.5 * lh)
+        z = values[t] * exp(min(-0.5 * lh, 700.0))
         lh = omega + alpha * ((z if z >= 0.0 else -z) - c) + beta * lh
     return np.array(out)
 
@@ -159,8 +157,8 @@ def rescale_power(ret: np.ndarray) -> float:
     return 10.0**k
 
 
-# Fixed EGARCH seeds (alpha, beta): persistent and non-persistent regimes.
-EGARCH_SEEDS = ((0.1, 0.9), (0.2, 0.995), (0.4, 0.97), (0.05, 0.5))
+# Fixed EGARCH seeds (alpha, beta): persistent, non-persistent and alternating regimes.
+EGARCH_SEEDS = ((0.1, 0.9), (0.2, 0.995), (0.4, 0.97), (0.05, 0.5), (0.2, -0.7))
 
 
 def fit_egarch(ret: np.ndarray, min_rows: int = 10) -> EgarchFit:
@@ -186,7 +184,7 @@ def fit_egarch(ret: np.ndarray, min_rows: int = 10) -> EgarchFit:
         beta = math.tanh(tb)
         e = y - mu
         lh = egarch_log_variance(e, omega, alpha, beta, log_h1)
-        if not np.all(np.isfinite(lh)):
+        if not np.all(np.abs(lh) < 700.0):
             return np.inf
         return float(0.5 * np.sum(LOG_2PI + lh + e * e * np.exp(-lh)))
 

@@ -23,22 +23,24 @@ from comove.functions.shipping import ship_package, spread_groups
 GRANGER_SCHEMA = "panel string, cause string, effect string, lag int, n long, chi2 double, p_value double"
 
 
-def _solve_ssr(gram: np.ndarray, cols: np.ndarray, yty: float, n_rows: int) -> float | None:
-    """Residual sum of squares of ``y`` on the columns ``cols`` from Gram blocks.
+# Least eigenvalue of a design's scaled Gram matrix that is not rounding noise.
+LEAST_EIGENVALUE = 1e-10
 
-    ``gram`` is the Gram matrix of ``[y, regressors...]``; rank deficiency is
-    judged on the regressor block with the same tolerance as a matrix rank of
-    the design (largest singular value x rows x machine epsilon).
+
+def _solve_ssr(gram: np.ndarray, cols: np.ndarray, yty: float) -> float | None:
+    """Residual sum of squares of ``y`` on the columns ``cols``; None if these are dependent.
+
+    ``gram`` is the Gram matrix of ``[y, regressors...]``.  Columns are scaled to
+    length 1 first, so that the test does not depend on their units.
     """
-    xtx = gram[np.ix_(cols, cols)]
-    xty = gram[cols, 0]
-    eig = np.linalg.eigvalsh(xtx)
-    top = max(float(eig[-1]), 0.0)
-    tol = (np.sqrt(top) * max(n_rows, len(cols)) * np.finfo(float).eps) ** 2
-    if top <= 0 or float(eig[0]) <= tol:
+    length = np.sqrt(np.diag(gram)[cols])
+    if not (length > 0).all():
+        return None
+    xtx = gram[np.ix_(cols, cols)] / np.outer(length, length)
+    xty = gram[cols, 0] / length
+    if np.linalg.eigvalsh(xtx)[0] < LEAST_EIGENVALUE:
         return None
-    coef = np.linalg.solve(xtx, xty)
-    return float(yty - coef @ xty)
+    return float(yty - np.linalg.solve(xtx, xty) @ xty)
 
 
 def granger_tests(x: np.ndarray, y: np.ndarray, max_lag: int) -> list[tuple[int, int, float | None, float | None]]:
@@ -77,8 +79,8 @@ def granger_tests(x: np.ndarray, y: np.ndarray, max_lag: int) -> list[tuple[int,
         restricted = np.concatenate([[1], y_cols])
         unrestricted = np.concatenate([[1], y_cols, x_cols])
         yty = float(gram[0, 0])
-        ssr_r = _solve_ssr(gram, restricted, yty, n)
-        ssr_u = _solve_ssr(gram, unrestricted, yty, n)
+        ssr_r = _solve_ssr(gram, restricted, yty)
+        ssr_u = _solve_ssr(gram, unrestricted, yty)
         if ssr_r is None or ssr_u is None or ssr_u <= 0:
             out.append((p, n, None, None))
             continue

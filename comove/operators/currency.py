@@ -34,15 +34,15 @@ def daily_rates(fx: DataFrame) -> DataFrame:
     return fx.groupBy("pair", day.alias("date")).agg(*aggs)
 
 
-def fx_rate_calendar(fx: DataFrame, through: str = STUDY_END) -> DataFrame:
-    """A rate for every pair and day, from its first date to ``through``.
+def fx_rate_calendar(fx: DataFrame, through: str | None = STUDY_END) -> DataFrame:
+    """A rate for every pair and day, from its first date to ``through`` (None: its own last date).
 
     Each column is carried forward separately from the latest valid value on or
     before the day; NULL before the first one.  Repeated rows change nothing.
     """
     daily = daily_rates(fx)
-    end = F.lit(through).cast("date")
-    firsts = daily.groupBy("pair").agg(F.min("date").alias("_first"))
+    firsts = daily.groupBy("pair").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    end = F.lit(through).cast("date") if through else F.col("_last")
     days = firsts.select(
         "pair",
         F.explode(F.when(F.col("_first") <= end, F.sequence("_first", end))).alias("date"),
@@ -95,9 +95,9 @@ def series_pairs(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _conversion_rates(fx: DataFrame, through: str) -> tuple[DataFrame, DataFrame]:
-    """Rate calendar plus the pair's last calendar values for days beyond it."""
-    calendar = fx_rate_calendar(fx, through)
+def _conversion_rates(fx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rate calendar up to each pair's last rate, plus these last values for the days after it."""
+    calendar = fx_rate_calendar(fx, through=None)
     w = Window.partitionBy("pair").orderBy(F.col("date").desc())
     last = (
         calendar.withColumn("_rn", F.row_number().over(w))
@@ -112,20 +112,20 @@ def convert_currency(
     catalog: DataFrame,
     fx: DataFrame,
     keep_unconverted: bool = True,
-    through: str = STUDY_END,
 ) -> DataFrame:
     """Multiply each price by its same-named rate: open by rate_open, and so on.
 
     The pair comes from the catalog row whose series matches; series without a
     pair are kept unchanged when ``keep_unconverted`` and dropped otherwise.
+    A rate is the pair's latest valid one on or before the day, whatever the date.
     Volume is never converted.  The result has a ``pair`` column.
     """
     pairs = broadcast_if_small(series_pairs(catalog), bound=catalog)
     how = "left" if keep_unconverted else "inner"
     bars = filled.join(pairs, "series", how)
 
-    calendar, last = _conversion_rates(fx, through)
-    rows = calendar_rows_bound(fx, through)
+    calendar, last = _conversion_rates(fx)
+    rows = calendar_rows_bound(fx)
     bars = bars.join(broadcast_if_small(last, known_rows=rows), "pair", "left")
     bars = bars.join(broadcast_if_small(calendar, known_rows=rows), ["pair", "date"], "left")
 

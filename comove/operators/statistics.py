@@ -16,9 +16,6 @@ from comove.functions.shipping import ship_package, spread_groups
 from comove.schemas import MEASURES
 
 
-# Multiple of double-precision epsilon below which a running-sum variance is noise.
-ROUNDING_GUARD = 64 * 2.220446049250313e-16
-
 
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate Pearson correlation; NULL for fewer than two rows or a zero deviation."""
@@ -155,38 +152,36 @@ def rolling_std(
 ) -> DataFrame:
     """Trailing sample standard deviation of each measure over ``window`` rows.
 
-    NULL while fewer than ``window`` rows exist up to the current one.  Sums
-    over the frame come from running sums of values centred on the key's mean
-    (differences of two running sums), so the cost is linear in the rows
-    rather than rows x window, and centring keeps the precision of price levels.
-    A window variance smaller than the rounding error the running sums can
-    carry (a few units of double precision times the running sum of squares)
-    is reported as 0, so a flat window gives exactly 0.
+    NULL while fewer than ``window`` rows exist up to the current one.  Every key
+    is cut into blocks of ``window`` rows.  A window is the end of one block and the
+    start of the next, whose squared deviations are merged.  The cost is linear in
+    the rows, and a large value affects only the windows that hold it.
     """
-    part = Window.partitionBy(*keys)
     order = Window.partitionBy(*keys).orderBy("date")
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
-    pos = F.row_number().over(order)
-    centred = rows.select(
-        *keys,
-        "date",
-        *[(F.col(m) - F.avg(m).over(part)).alias(f"_d_{m}") for m in measures],
-    )
-    sums = centred.select(
+    placed = rows.select(*keys, "date", *measures, (F.row_number().over(order) - 1).alias("_pos"))
+    placed = placed.withColumn("_block", F.floor(F.col("_pos") / window))
+    block = Window.partitionBy(*keys, "_block")
+    head = block.orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    tail = block.orderBy("_pos").rowsBetween(0, Window.unboundedFollowing)
+    sums = placed.select(
         *keys,
         "date",
-        pos.alias("_pos"),
-        *[F.sum(f"_d_{m}").over(running).alias(f"_s1_{m}") for m in measures],
-        *[F.sum(F.col(f"_d_{m}") * F.col(f"_d_{m}")).over(running).alias(f"_s2_{m}") for m in measures],
+        "_pos",
+        *[f(m).over(w).alias(f"_{part}_{name}_{m}") for m in measures for part, w in (("head", head), ("tail", tail))
+          for name, f in (("mean", F.avg), ("var", F.var_pop))],
     )
+    in_head = F.col("_pos") % window + 1
+    in_tail = window - in_head
     out = []
     for m in measures:
-        s1 = F.col(f"_s1_{m}") - F.coalesce(F.lag(f"_s1_{m}", window).over(order), F.lit(0.0))
-        s2 = F.col(f"_s2_{m}") - F.coalesce(F.lag(f"_s2_{m}", window).over(order), F.lit(0.0))
-        var = (s2 - s1 * s1 / window) / (window - 1)
-        resolution = F.lit(ROUNDING_GUARD) * F.col(f"_s2_{m}") / (window - 1)
-        std = F.when(var > resolution, F.sqrt(var)).otherwise(F.lit(0.0))
-        out.append(F.when(F.col("_pos") >= window, std).alias(f"{m}{suffix}"))
+        before = lambda name: F.coalesce(F.lag(f"_tail_{name}_{m}", window - 1).over(order), F.lit(0.0))
+        mean = F.col(f"_head_mean_{m}")
+        apart = mean - before("mean")
+        # Means of equal values can differ in their last digits.
+        apart = F.when(F.abs(apart) > 1e-14 * F.abs(mean), apart).otherwise(0.0)
+        squares = in_head * F.col(f"_head_var_{m}") + in_tail * before("var") + apart * apart * in_head * in_tail / window
+        std = F.sqrt(F.when(in_tail == 0, window * F.col(f"_head_var_{m}")).otherwise(squares) / (window - 1))
+        out.append(F.when(F.col("_pos") >= window - 1, std).alias(f"{m}{suffix}"))
     return sums.select(*keys, "date", *out)
 
 
