@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from comove.functions.numeric import best_starts, linear_scan, minimise, multi_start
+from comove.functions.numeric import linear_scan, multi_start, nelder_mead
 
 LOG_2PI = math.log(2.0 * math.pi)
 
@@ -30,7 +30,7 @@ LOG_2PI = math.log(2.0 * math.pi)
 GARCH_ALPHA_GRID = (0.01, 0.03, 0.06, 0.12, 0.25)
 GARCH_BETA_GRID = (0.3, 0.6, 0.8, 0.9, 0.95, 0.98)
 EGARCH_ALPHA_GRID = (-0.1, 0.05, 0.1, 0.2, 0.4)
-EGARCH_BETA_GRID = (0.0, 0.5, 0.8, 0.9, 0.95, 0.98, 0.995)
+EGARCH_BETA_GRID = (-0.95, -0.7, -0.3, 0.0, 0.5, 0.8, 0.9, 0.95, 0.98, 0.995)
 DCC_A_GRID = (0.002, 0.01, 0.03, 0.06, 0.12)
 DCC_B_GRID = (0.3, 0.7, 0.85, 0.93, 0.97, 0.99)
 ABS_NORMAL_MEAN = math.sqrt(2.0 / math.pi)
@@ -157,16 +157,77 @@ def rescale_power(ret: np.ndarray) -> float:
     return 10.0**k
 
 
-# Fixed EGARCH seeds (alpha, beta): persistent, non-persistent and alternating regimes.
-EGARCH_SEEDS = ((0.1, 0.9), (0.2, 0.995), (0.4, 0.97), (0.05, 0.5), (0.2, -0.7))
+# Fixed EGARCH starts (alpha, beta): persistent, short-lived and alternating volatility.
+EGARCH_SEEDS = ((0.1, 0.9), (0.2, 0.995), (0.4, 0.97), (0.05, 0.5), (0.2, -0.7), (0.4, -0.95), (-0.1, 0.9), (0.3, 0.0))
+EGARCH_GRID_STARTS = 4
+EGARCH_STEPS = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.01])
+
+
+def _egarch_daily_losses(y: np.ndarray, points: np.ndarray, log_h1: float) -> np.ndarray:
+    """Negative log-likelihood of every day (rows) at many parameter points (columns).
+
+    ``points`` has one row ``(mu, omega, alpha, atanh beta)`` each.  Days follow one
+    another, so the loop runs over days once and numpy over all points together.
+    """
+    mu, omega, alpha, tb = points.T
+    beta = np.tanh(tb)
+    size = np.abs(y[:, None] - mu)
+    # With g = -ln(h) / 2 a day needs few operations: g' = beta g + level - alpha / 2 |e| exp(g).
+    level = 0.5 * (alpha * ABS_NORMAL_MEAN - omega)
+    reaction = -0.5 * alpha * size
+    g = np.empty_like(size)
+    g[0] = -0.5 * log_h1
+    shock = np.empty(len(points))
+    with np.errstate(all="ignore"):
+        for now, following, factor in zip(g[:-1], g[1:], reaction):
+            np.exp(now, shock)
+            np.multiply(shock, factor, shock)
+            np.multiply(now, beta, following)
+            np.add(following, level, following)
+            np.add(following, shock, following)
+        losses = 0.5 * (LOG_2PI + (size * np.exp(g)) ** 2) - g
+    # A path that overflows on any day is no candidate.
+    losses[:, ~np.isfinite(losses).all(axis=0)] = np.inf
+    return losses
+
+
+def _egarch_ascent(y: np.ndarray, starts: np.ndarray, log_h1: float, rounds: int = 16) -> np.ndarray:
+    """The best point reached from ``starts`` by Berndt-Hall-Hall-Hausman (1974) steps, all starts together."""
+    points = starts.copy()
+    values = _egarch_daily_losses(y, points, log_h1).sum(axis=0)
+    points, values = points[np.isfinite(values)], values[np.isfinite(values)]
+    offsets = 1e-5 * np.vstack([np.eye(4), -np.eye(4)])
+    active = np.arange(len(points))
+    for _ in range(rounds):
+        if len(active) == 0:
+            break
+        around = (points[active, None, :] + offsets).reshape(-1, 4)
+        near = _egarch_daily_losses(y, around, log_h1).reshape(len(y), len(active), 8)
+        usable = np.isfinite(near[0]).all(axis=1)
+        active, near = active[usable], near[:, usable]
+        scores = ((near[..., :4] - near[..., 4:]) / 2e-5).transpose(1, 0, 2)
+        gradient = scores.sum(axis=1)
+        curvature = scores.transpose(0, 2, 1) @ scores
+        curvature += 1e-8 * np.trace(curvature, axis1=1, axis2=2)[:, None, None] * np.eye(4) + 1e-12 * np.eye(4)
+        direction = -np.linalg.solve(curvature, gradient[..., None])[..., 0]
+        tried = points[active, None, :] + EGARCH_STEPS[:, None] * direction[:, None, :]
+        reached = _egarch_daily_losses(y, tried.reshape(-1, 4), log_h1).sum(axis=0).reshape(len(active), -1)
+        best = reached.argmin(axis=1)
+        gain = values[active] - reached[np.arange(len(active)), best]
+        better = gain > 0
+        moved = active[better]
+        points[moved] = tried[better, best[better]]
+        values[moved] = reached[better, best[better]]
+        active = active[gain > 1e-2]
+    return points[values.argmin()]
 
 
 def fit_egarch(ret: np.ndarray, min_rows: int = 10) -> EgarchFit:
     """Maximum-likelihood symmetric EGARCH(1,1) on ``scale * ret``, ``|beta| < 1``.
 
-    The likelihood often has several local optima (persistent and
-    non-persistent regimes), so Nelder-Mead runs from fixed seeds in both
-    regimes plus the best point of a coarse grid, and the best end point wins.
+    The likelihood often has several local optima (persistent, short-lived and
+    alternating volatility).  Fixed starts in each regime and the best points of a
+    coarse grid climb together; Nelder-Mead then refines the highest end point.
     """
     ret = np.asarray(ret, dtype=float)
     n = len(ret)
@@ -181,22 +242,22 @@ def fit_egarch(ret: np.ndarray, min_rows: int = 10) -> EgarchFit:
 
     def negloglik(theta: np.ndarray) -> float:
         mu, omega, alpha, tb = theta
-        beta = math.tanh(tb)
         e = y - mu
-        lh = egarch_log_variance(e, omega, alpha, beta, log_h1)
+        lh = egarch_log_variance(e, omega, alpha, math.tanh(tb), log_h1)
         if not np.all(np.abs(lh) < 700.0):
             return np.inf
         return float(0.5 * np.sum(LOG_2PI + lh + e * e * np.exp(-lh)))
 
     mean = float(np.mean(y))
 
-    def start(alpha: float, beta: float) -> np.ndarray:
-        return np.array([mean, log_h1 * (1.0 - beta), alpha, math.atanh(beta)])
+    def start(alpha: float, beta: float) -> list[float]:
+        return [mean, log_h1 * (1.0 - beta), alpha, math.atanh(beta)]
 
-    grid = [start(a, b) for a in EGARCH_ALPHA_GRID for b in EGARCH_BETA_GRID]
-    starts = [start(a, b) for a, b in EGARCH_SEEDS] + best_starts(negloglik, grid, keep=1)
-    # A likelihood of thousands of units needs no finer tolerance than this.
-    theta, value, ok = minimise(negloglik, starts, xatol=1e-5, fatol=1e-7)
+    grid = np.array([start(a, b) for a in EGARCH_ALPHA_GRID for b in EGARCH_BETA_GRID])
+    order = np.argsort(_egarch_daily_losses(y, grid, log_h1).sum(axis=0), kind="stable")
+    starts = np.vstack([[start(a, b) for a, b in EGARCH_SEEDS], grid[order[:EGARCH_GRID_STARTS]]])
+    # A likelihood of thousands of units needs no finer tolerance.
+    theta, value, ok = nelder_mead(negloglik, _egarch_ascent(y, starts, log_h1), step=0.02, xatol=1e-3, fatol=1e-4)
     mu, omega, alpha, tb = theta
     return EgarchFit(n, scale, float(mu), float(omega), float(alpha), math.tanh(tb), -value, ok)
 
