@@ -5,11 +5,10 @@ the sums of x, y, x^2, y^2 and xy over the dates where both have a value.
 With a values matrix X (dates x series, zero where missing) and its mask M,
 these are the matrix products M'M, X'M, (X^2)'M and X'X.
 
-Series are hashed into blocks and dates into chunks.  Each row is sent to the
-block pairs its block takes part in; a task then holds one date chunk of two
-blocks and computes their partial sums with numpy products, emitting one row
-per series pair.  Spark sums the partials across chunks.  Nothing emits one
-row per pair and date, and no task holds more than a chunk of two blocks.
+Series are hashed into blocks.  Each row is sent to the block pairs its block
+takes part in; a task then holds all dates of two blocks, bounded by the calendar,
+and emits only the best partners of every series in the other block.  Output thus
+grows with series times blocks, not with pairs of series.
 """
 
 from __future__ import annotations
@@ -21,9 +20,7 @@ from pyspark.sql import functions as F
 
 from comove.functions.shipping import ship_package, spread_groups
 
-PARTIAL_SCHEMA = (
-    "series_a string, series_b string, n long, sx double, sy double, sxx double, syy double, sxy double"
-)
+PARTNER_SCHEMA = "series string, partner string, n long, corr double"
 
 
 def _matrix(part: pd.DataFrame, dates: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -35,101 +32,79 @@ def _matrix(part: pd.DataFrame, dates: pd.Index) -> tuple[np.ndarray, np.ndarray
     return names, np.where(mask, values, 0.0), mask.astype(float)
 
 
-def _block_pair_sums(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    _, lo, hi = key
-    left = pdf[pdf["_side"] == 0]
-    right = pdf[pdf["_side"] == 1] if lo != hi else left
-    if len(left) == 0 or len(right) == 0:
-        return pd.DataFrame(columns=["series_a", "series_b", "n", "sx", "sy", "sxx", "syy", "sxy"])
-    dates = pd.Index(sorted(set(left["date"]) | set(right["date"])))
-    la, xa, ma = _matrix(left, dates)
-    lb, xb, mb = _matrix(right, dates)
-    n = (ma.T @ mb).ravel()
-    sx = (xa.T @ mb).ravel()
-    sy = (ma.T @ xb).ravel()
-    sxx = ((xa * xa).T @ mb).ravel()
-    syy = (ma.T @ (xb * xb)).ravel()
-    sxy = (xa.T @ xb).ravel()
-    ia, ib = np.meshgrid(np.arange(len(la)), np.arange(len(lb)), indexing="ij")
-    a, b = la[ia.ravel()], lb[ib.ravel()]
-    if lo == hi:
-        keep = a < b
-        swap = np.zeros(len(a), dtype=bool)
-    else:
-        keep = np.ones(len(a), dtype=bool)
-        swap = a > b
-    keep &= n > 0
-    out = pd.DataFrame(
-        {
-            "series_a": np.where(swap, b, a),
-            "series_b": np.where(swap, a, b),
-            "n": n.astype(np.int64),
-            "sx": np.where(swap, sy, sx),
-            "sy": np.where(swap, sx, sy),
-            "sxx": np.where(swap, syy, sxx),
-            "syy": np.where(swap, sxx, syy),
-            "sxy": sxy,
-        }
+def _correlations(xa: np.ndarray, ma: np.ndarray, xb: np.ndarray, mb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Common dates and correlation of every column pair; NaN where a deviation is zero."""
+    n = ma.T @ mb
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sx, sy = xa.T @ mb, ma.T @ xb
+        var_x = (xa * xa).T @ mb - sx * sx / n
+        var_y = ma.T @ (xb * xb) - sy * sy / n
+        corr = (xa.T @ xb - sx * sy / n) / np.sqrt(var_x * var_y)
+    return n, np.where((var_x > 0) & (var_y > 0), corr, np.nan)
+
+
+def _best_columns(names: np.ndarray, partners: np.ndarray, n: np.ndarray, corr: np.ndarray, k: int,
+                  min_common: int) -> pd.DataFrame:
+    """The ``k`` best partners (columns, sorted by name) of every row."""
+    usable = (n >= min_common) & np.isfinite(corr) & (names[:, None] != partners[None, :])
+    ranked = np.argsort(np.where(usable, -corr, np.inf), axis=1, kind="stable")[:, :k]
+    row = np.repeat(np.arange(len(names)), ranked.shape[1])
+    col = ranked.ravel()
+    row, col = row[usable[row, col]], col[usable[row, col]]
+    return pd.DataFrame(
+        {"series": names[row], "partner": partners[col], "n": n[row, col].astype(np.int64), "corr": corr[row, col]}
     )
-    return out[keep]
 
 
-def pairwise_correlation(values: DataFrame, n_series: int, block_size: int = 256,
-                         date_chunks: int | None = None) -> DataFrame:
-    """Pearson correlation of every pair of series on their common dates.
+def _block_pair_partners(k: int, min_common: int):
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        lo, hi = key
+        left = pdf[pdf["_side"] == 0]
+        right = pdf[pdf["_side"] == 1] if lo != hi else left
+        if len(left) == 0 or len(right) == 0:
+            return pd.DataFrame(columns=["series", "partner", "n", "corr"])
+        dates = pd.Index(np.union1d(left["date"].unique(), right["date"].unique()))
+        la, xa, ma = _matrix(left, dates)
+        lb, xb, mb = _matrix(right, dates)
+        n, corr = _correlations(xa, ma, xb, mb)
+        found = [_best_columns(la, lb, n, corr, k, min_common)]
+        if lo != hi:
+            found.append(_best_columns(lb, la, n.T, corr.T, k, min_common))
+        return pd.concat(found, ignore_index=True)
+
+    return run
+
+
+def top_partners(values: DataFrame, n_series: int, k: int = 5, min_common: int = 250,
+                 block_size: int = 128) -> DataFrame:
+    """For each series, the ``k`` partners of highest correlation (ties: smaller name).
 
     ``values`` has series, date and value (NULL values are ignored).
     ``n_series`` is an estimate of the number of series (an upper bound from a
-    cheap source is fine); it only sets the number of blocks.  Returns
-    series_a < series_b with n (common dates) and corr (NULL for a zero
-    deviation).
+    cheap source is fine); it only sets the number of blocks.  A pair counts with
+    at least ``min_common`` common dates and some variation on both sides.
     """
     ship_package()
-    spark = values.sparkSession
     present = values.where(F.col("value").isNotNull()).select("series", "date", "value")
-    n_blocks = max(1, -(-max(n_series, 1) // block_size))
-    chunks = date_chunks or max(1, spark.sparkContext.defaultParallelism)
-    tagged = present.select(
-        "*",
-        F.pmod(F.xxhash64("series"), F.lit(n_blocks)).cast("int").alias("_block"),
-        F.pmod(F.xxhash64("date"), F.lit(chunks)).cast("int").alias("_chunk"),
-    )
+    cores = values.sparkSession.sparkContext.defaultParallelism
+    # Few series still make enough block pairs for all cores.
+    n_blocks = max(-(-max(n_series, 1) // block_size), min(n_series, int((2 * cores) ** 0.5)), 1)
+    block = F.pmod(F.xxhash64("series"), F.lit(n_blocks)).cast("int")
     # Send each row to every block pair (lo, hi) containing its block.
-    others = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    routed = tagged.select(
-        "series", "date", "value", "_chunk", "_block", F.explode(others).alias("_other")
+    routed = present.select(
+        "*", block.alias("_block"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_other")
     ).select(
         "series",
         "date",
         "value",
-        "_chunk",
         F.least("_block", "_other").alias("_lo"),
         F.greatest("_block", "_other").alias("_hi"),
-        F.when((F.col("_block") == F.col("_other")) | (F.col("_block") < F.col("_other")), 0)
-        .otherwise(1)
-        .alias("_side"),
-    )
-    keys = ("_chunk", "_lo", "_hi")
-    partial = spread_groups(routed, keys).groupBy(*keys).applyInPandas(_block_pair_sums, PARTIAL_SCHEMA)
-    sums = partial.groupBy("series_a", "series_b").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
+        F.when(F.col("_block") <= F.col("_other"), 0).otherwise(1).alias("_side"),
     )
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    var_a = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    var_b = F.col("syy") - F.col("sy") * F.col("sy") / n
-    corr = F.when((var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
-    return sums.select("series_a", "series_b", F.col("n").cast("long").alias("n"), corr.alias("corr"))
-
-
-def top_partners(pairs: DataFrame, k: int = 5, min_common: int = 250) -> DataFrame:
-    """For each series, the ``k`` partners of highest correlation (ties: smaller name)."""
-    usable = pairs.where((F.col("n") >= min_common) & F.col("corr").isNotNull())
-    both = usable.select(
-        F.col("series_a").alias("series"), F.col("series_b").alias("partner"), "n", "corr"
-    ).unionByName(
-        usable.select(F.col("series_b").alias("series"), F.col("series_a").alias("partner"), "n", "corr")
+    keys = ("_lo", "_hi")
+    candidates = spread_groups(routed, keys).groupBy(*keys).applyInPandas(
+        _block_pair_partners(k, min_common), PARTNER_SCHEMA
     )
     w = Window.partitionBy("series").orderBy(F.col("corr").desc(), F.col("partner").asc())
-    ranked = both.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = candidates.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("series", "rank", "partner", "n", "corr")

@@ -45,12 +45,13 @@ def min_max_scale_fitted(bars: DataFrame, fit_rows: Column, key: str = "series",
     return bars.select("*", *cols)
 
 
-def assemble_features(scaled_bars: DataFrame, key: str = "series") -> DataFrame:
-    """Pack the five scaled measures into ``features`` in a fixed order, by name."""
+def assemble_features(scaled_bars: DataFrame, key: str = "series", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pack the five scaled measures into ``features`` in a fixed order, by name; ``keep`` names columns to carry."""
     return scaled_bars.select(
         key,
         "date",
         F.array(*[F.col(f"scaled_{m}") for m in FEATURE_ORDER]).alias("features"),
+        *keep,
     )
 
 
@@ -58,11 +59,12 @@ def _has_null(arr: Column) -> Column:
     return arr.isNull() | F.exists(arr, lambda v: v.isNull())
 
 
-def lag_features(features: DataFrame, key: str = "series", lags: int = 3) -> DataFrame:
+def lag_features(features: DataFrame, key: str = "series", lags: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label (scaled close) with the feature arrays of the previous ``lags`` rows.
 
     Rows without a ``lags``-th previous row, or with a NULL label or lag
-    element, are dropped.  Calendar features are added as model inputs.
+    element, are dropped.  Calendar features are added as model inputs; ``keep``
+    names further columns to carry.
     """
     w = Window.partitionBy(key).orderBy("date")
     lagged = features.select(
@@ -70,11 +72,12 @@ def lag_features(features: DataFrame, key: str = "series", lags: int = 3) -> Dat
         "date",
         F.col("features")[0].alias("label"),
         *[F.lag("features", k).over(w).alias(f"lag_{k}") for k in range(1, lags + 1)],
+        *keep,
     )
-    keep = F.col("label").isNotNull()
+    complete = F.col("label").isNotNull()
     for k in range(1, lags + 1):
-        keep = keep & ~_has_null(F.col(f"lag_{k}"))
-    return lagged.where(keep).select(
+        complete = complete & ~_has_null(F.col(f"lag_{k}"))
+    return lagged.where(complete).select(
         "*",
         F.year("date").cast("int").alias("year"),
         F.month("date").cast("int").alias("month"),

@@ -90,24 +90,37 @@ def _score_group(features: str, columns: list[str]):
     return run
 
 
-def score(rows: DataFrame, models: DataFrame, model_key: str = "series", features: str = "lag_3") -> DataFrame:
-    """Add ``prediction`` to ``rows`` using the model whose series equals ``model_key``.
-
-    Rows and models are co-grouped by model series: a task receives one
-    model's rows and its single model row and walks the trees with numpy, so
-    the model arrays are never copied onto every row.  Rows without a model
-    are dropped; the feature column is not returned.
+def score(rows: DataFrame, models: DataFrame, keys: tuple[str, ...] = ("series",),
+          features: str = "lag_3") -> DataFrame:
+    """Add ``prediction`` to ``rows`` from the model with the same ``keys`` (one model each).
+
+    Rows and models are co-grouped: a task receives one key's rows and its
+    single model row and walks the trees with numpy, so the model arrays are
+    never copied onto every row.  Rows without a model are dropped; the feature
+    column is not returned.
     """
     ship_package()
     columns = [c for c in rows.columns if c != features]
     schema = StructType([f for f in rows.schema.fields if f.name != features] + [StructField("prediction", DoubleType())])
-    keyed = rows.withColumn("_model_series", F.col(model_key))
-    model_rows = models.select(F.col("series").alias("_model_series"), "num_trees", "max_depth", *MODEL_COLUMNS)
-    left = spread_groups(keyed, ("_model_series",)).groupBy("_model_series")
-    right = spread_groups(model_rows, ("_model_series",)).groupBy("_model_series")
+    model_rows = models.select(*keys, "num_trees", "max_depth", *MODEL_COLUMNS)
+    left = spread_groups(rows, keys).groupBy(*keys)
+    right = spread_groups(model_rows, keys).groupBy(*keys)
     return left.cogroup(right).applyInPandas(_score_group(features, columns), schema)
 
 
+def evaluate_pairs(rows: DataFrame, models: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Metrics of one series' model on another series' rows, for every pair.
+
+    ``pairs`` has model_series and eval_series, each pair once.  A group is one pair,
+    so a model that is wanted for many series is spread over many tasks.
+    Pairs without a model or without rows are left out.
+    """
+    keys = ("model_series", "eval_series")
+    wanted = rows.select(F.col("series").alias("eval_series"), "label", "lag_3").join(pairs, "eval_series")
+    copies = models.withColumnRenamed("series", "model_series").join(pairs, "model_series")
+    return regression_metrics(score(wanted, copies, keys), keys)
+
+
 def regression_metrics(scored: DataFrame, keys: tuple[str, ...], label: str = "label",
                        prediction: str = "prediction") -> DataFrame:
     """Row count, RMSE, MAE and R-squared per key; R-squared NULL for constant labels."""

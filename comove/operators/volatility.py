@@ -46,7 +46,7 @@ def _none(v):
 
 # --- fixed parameters ------------------------------------------------------------
 
-def _garch_path_group(mu: float, omega: float, alpha: float, beta: float):
+def _garch_path_group(mu: float, omega: float, alpha: float, beta: float, keep_missing: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = _clean(pdf, "r")
         r = rows["r"].to_numpy(dtype=float)
@@ -58,22 +58,26 @@ def _garch_path_group(mu: float, omega: float, alpha: float, beta: float):
         else:
             h = np.full(len(r), np.nan)
             z = np.full(len(r), np.nan)
-        return pd.DataFrame(
+        path = pd.DataFrame(
             {"panel": rows["panel"], "series": rows["series"], "date": rows["date"], "e": e, "h": h, "z": z}
         )
+        if keep_missing:
+            path = pd.concat([path, pdf.loc[pdf["r"].isna(), ["panel", "series", "date"]]])
+        return path
 
     return run
 
 
 def garch_variance_at_params(returns: DataFrame, mu: float = 0.0, omega: float = 0.1,
-                             alpha: float = 0.1, beta: float = 0.8) -> DataFrame:
+                             alpha: float = 0.1, beta: float = 0.8, keep_missing: bool = False) -> DataFrame:
     """Conditional variances and standardised residuals at fixed GARCH(1,1) parameters.
 
-    ``returns`` has panel, series, date and ``r``; NULL ``r`` rows are dropped.
+    ``returns`` has panel, series, date and ``r``.  Rows with a NULL ``r`` take no part;
+    ``keep_missing`` returns them with NULL values instead of dropping them.
     """
     ship_package()
     return spread_groups(returns, ("panel", "series")).groupBy("panel", "series").applyInPandas(
-        _garch_path_group(mu, omega, alpha, beta), GARCH_PATH_SCHEMA
+        _garch_path_group(mu, omega, alpha, beta, keep_missing), GARCH_PATH_SCHEMA
     )
 
 
@@ -127,8 +131,11 @@ def _pair_rows(panel: str, names: list[str], dates, r_t: np.ndarray) -> pd.DataF
 
 
 def _wide(pdf: pd.DataFrame, value: str) -> tuple[list[str], pd.Index, np.ndarray]:
-    """Members' values side by side on the dates where all are present."""
-    wide = pdf.pivot_table(index="date", columns="series", values=value, aggfunc="first").sort_index()
+    """Members' values side by side on the dates where all are present.
+
+    A member without any value leaves no such date; it is never left out.
+    """
+    wide = pdf.groupby(["date", "series"])[value].first().unstack("series").sort_index()
     wide = wide.dropna(how="any")
     names = sorted(str(c) for c in wide.columns)
     wide = wide[names]
@@ -138,7 +145,7 @@ def _wide(pdf: pd.DataFrame, value: str) -> tuple[list[str], pd.Index, np.ndarra
 def _dcc_path_group(a: float, b: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         panel = pdf["panel"].iloc[0]
-        names, dates, z = _wide(pdf[pdf["z"].notna()], "z")
+        names, dates, z = _wide(pdf, "z")
         if len(dates) == 0 or len(names) < 2:
             return _pair_rows(panel, [], [], np.zeros((0, 0, 0)))
         _, q = VM.dcc_q(z, a, b)
@@ -151,7 +158,8 @@ def dcc_correlation_at_params(garch_paths: DataFrame, a: float = 0.05, b: float
     """Correlations of each panel's member pairs at fixed DCC parameters.
 
     ``garch_paths`` holds members' standardised residuals ``z``; only dates
-    where every member has one are used.
+    where every member has one are used.  A member that has none on any date must
+    still have rows (with NULL ``z``), so that its panel gives no correlations.
     """
     ship_package()
     return spread_groups(garch_paths.select("panel", "series", "date", "z"), ("panel",)).groupBy("panel").applyInPandas(
@@ -214,32 +222,56 @@ def fit_egarch(returns: DataFrame) -> DataFrame:
     return spread_groups(returns, ("panel", "series")).groupBy("panel", "series").applyInPandas(_egarch_fit_group, EGARCH_FIT_SCHEMA)
 
 
+MARGIN_SCHEMA = (
+    "panel string, series string, date date, r double, e double, h double, z double, "
+    "omega double, alpha double, beta double"
+)
+
+
+def _garch_margin_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    out = pdf[["panel", "series", "date", "r"]].sort_values("date").reset_index(drop=True)
+    present = out["r"].notna().to_numpy()
+    r = out["r"].to_numpy(dtype=float)[present]
+    fit = VM.fit_garch(r)
+    fitted = fit.mu is not None
+    for name in ("e", "h", "z"):
+        out[name] = np.nan
+    for name in ("omega", "alpha", "beta"):
+        out[name] = getattr(fit, name) if fitted else np.nan
+    if fitted:
+        e = r - fit.mu
+        h = VM.garch_variance(e, fit.omega, fit.alpha, fit.beta, float(np.var(r, ddof=1)))
+        out.loc[present, "e"], out.loc[present, "h"], out.loc[present, "z"] = e, h, e / np.sqrt(h)
+    return out
+
+
+def garch_margins(returns: DataFrame) -> DataFrame:
+    """Every return row with its member's fitted GARCH(1,1) state and parameters.
+
+    Members are fitted in parallel.  All rows stay: a member that cannot be fitted
+    (too short or without variation) has NULL states.
+    """
+    ship_package()
+    rows = spread_groups(returns.select("panel", "series", "date", "r"), ("panel", "series"))
+    return rows.groupBy("panel", "series").applyInPandas(_garch_margin_group, MARGIN_SCHEMA)
+
+
 class _PanelDcc:
-    """GARCH margins and the DCC fit of one panel, from its long return rows."""
+    """The DCC fit of one panel from its members' GARCH margins.
+
+    A panel with a member that has no margin has no fit: leaving the member out
+    would describe another panel.
+    """
 
     def __init__(self, pdf: pd.DataFrame):
         self.panel = pdf["panel"].iloc[0]
-        self.margins = {}
-        paths = []
-        for series, rows in pdf.groupby("series", sort=True):
-            rows = _clean(rows, "r")
-            r = rows["r"].to_numpy(dtype=float)
-            fit = VM.fit_garch(r)
-            self.margins[str(series)] = fit
-            if fit.mu is None:
-                continue
-            e = r - fit.mu
-            h = VM.garch_variance(e, fit.omega, fit.alpha, fit.beta, float(np.var(r, ddof=1)))
-            paths.append(pd.DataFrame({"series": str(series), "date": rows["date"].to_numpy(), "e": e, "h": h,
-                                       "z": e / np.sqrt(h)}))
-        self.paths = pd.concat(paths, ignore_index=True) if paths else pd.DataFrame(
-            columns=["series", "date", "e", "h", "z"]
-        )
-        self.names, self.dates, self.z = _wide(self.paths, "z") if len(self.paths) else ([], [], None)
-        if self.z is not None and len(self.dates) >= 2 and len(self.names) >= 2:
-            self.fit = VM.fit_dcc(self.z)
-        else:
-            self.fit = VM.DccFit(None, None, None, None)
+        self.names, self.dates, _ = _wide(pdf, "r")
+        self.margins = pdf
+        self.fit = VM.DccFit(None, None, None, None)
+        if len(self.dates) >= 2 and len(self.names) >= 2:
+            _, dates, self.z = _wide(pdf, "z")
+            if len(dates) == len(self.dates):
+                self.fit = VM.fit_dcc(self.z)
 
     def fit_row(self) -> pd.DataFrame:
         f = self.fit
@@ -272,13 +304,11 @@ class _PanelDcc:
         z_last = self.z[-1]
         q_next = (1.0 - a - b) * qbar + a * np.outer(z_last, z_last) + b * q[-1]
         corr = VM.dcc_forecast_corr(qbar, q_next, a, b, horizon)
+        # Every state is taken on the panel's last common date.
         h = {}
-        for name in self.names:
-            m = self.margins[name]
-            path = self.paths[self.paths["series"] == name].sort_values("date")
-            e_last, h_last = float(path["e"].iloc[-1]), float(path["h"].iloc[-1])
-            h_next = m.omega + m.alpha * e_last**2 + m.beta * h_last
-            h[name] = VM.garch_forecast(h_next, m.omega, m.alpha, m.beta, horizon)
+        for m in self.margins[self.margins["date"] == self.dates[-1]].itertuples():
+            h_next = m.omega + m.alpha * m.e**2 + m.beta * m.h
+            h[m.series] = VM.garch_forecast(h_next, m.omega, m.alpha, m.beta, horizon)
         rows = []
         for k in range(horizon):
             for i, na in enumerate(self.names):
@@ -303,8 +333,7 @@ def _dcc_group(output: str, horizon: int):
 
 
 def _panel_apply(returns: DataFrame, output: str, schema: str, horizon: int = 2) -> DataFrame:
-    ship_package()
-    return spread_groups(returns.select("panel", "series", "date", "r"), ("panel",)).groupBy("panel").applyInPandas(
+    return spread_groups(garch_margins(returns), ("panel",)).groupBy("panel").applyInPandas(
         _dcc_group(output, horizon), schema
     )
 

@@ -1,22 +1,23 @@
 """Incremental quote processing: new vendor files update only the series they touch.
 
-State lives in one folder (on storage every executor can reach):
+State lives in one folder (on storage every executor can reach).  Every run writes
+below ``run=<name>`` in each of these tables and never touches an earlier run's files:
 
-* ``kept/``       current winning clean row per series and date (Parquet, by series)
-* ``processed/``  processed bars per series (Parquet, by series)
-* ``done/``       deliveries already applied, one sub-folder per run
+* ``kept/``        winning clean row per series and date, of the series the run changed
+* ``processed/``   processed bars of those series
+* ``deliveries/``  the deliveries the run applied
+* ``changed/``     the series the run changed
+* ``commits/``     the run's name, written last as one small file
+
+Only runs named in ``commits/`` count, and the latest of them that changed a series
+holds that series' rows.  A run stopped at any point therefore leaves the earlier
+state as it was and can simply be started again.
 
 A delivery is a ``(file_path, file_modified)`` pair: files never change once
 received, and a file re-sent under the same name with a new received time is
-a new delivery.  A run reads the input rows whose delivery is not in ``done/``, merges
-their clean rows with the stored kept rows of the affected series, recomputes
-those series (fill and currency conversion), and replaces only their
-partitions of ``kept/`` and ``processed/``.  Recording the run's file paths in
-``done/`` is the last step.  The merge keeps, per series and date, the row of
-the latest received file, which is idempotent: applying a file twice changes
-nothing.  A run stopped at any point can therefore simply be started again;
-files not yet recorded are re-applied and files recorded are skipped, so none
-is lost or counted twice.
+a new delivery.  A run reads the input rows of deliveries not applied yet, merges
+their clean rows with the stored kept rows of the affected series and recomputes
+those series (fill and currency conversion).  One run at a time may work on a folder.
 """
 
 from __future__ import annotations
@@ -25,17 +26,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from comove.operators.calendar import forward_fill
 from comove.operators.cleaning import clean_quotes, dedup_quotes
 from comove.operators.currency import convert_currency
 from comove.schemas import MEASURES
+from comove.sources.storage import folder_exists
 from comove.sources.tables import QuoteTables
 from comove.sources.vendor_rows import scan_raw_tree
 
 KEPT_COLUMNS = ("series", "date", *MEASURES, "file_path", "file_modified")
 DELIVERY = ("file_path", "file_modified")
+BARS_SCHEMA = "series string, date date, " + ", ".join(f"{m} double" for m in MEASURES)
+STATE_SCHEMAS = {
+    "kept": BARS_SCHEMA + ", file_path string, file_modified timestamp_ntz",
+    "processed": BARS_SCHEMA,
+    "deliveries": "file_path string, file_modified timestamp_ntz",
+    "changed": "series string",
+}
 
 
 class IncrementalQuoteProcessor:
@@ -45,100 +53,75 @@ class IncrementalQuoteProcessor:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
 
-    @property
-    def kept_dir(self) -> str:
-        return f"{self.state_dir}/kept"
-
-    @property
-    def processed_dir(self) -> str:
-        return f"{self.state_dir}/processed"
-
-    @property
-    def done_dir(self) -> str:
-        return f"{self.state_dir}/done"
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        # A declared schema keeps the series partition a string; Parquet binds
-        # columns by name, so declaring it is safe.
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+    def _runs(self) -> list[str]:
+        """Names of the finished runs, oldest first."""
+        path = f"{self.state_dir}/commits"
+        if not folder_exists(self.spark, path):
+            return []
+        return sorted(row.run for row in self.spark.read.schema("run string").parquet(path).collect())
+
+    def _read(self, table: str) -> DataFrame:
+        """A state table's rows of finished runs, with ``run``."""
+        schema = f"{STATE_SCHEMAS[table]}, run string"
+        runs = self._runs()
+        if not runs:
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.state_dir}/{table}").where(F.col("run").isin(runs))
 
-    def done_files(self) -> DataFrame:
-        """Deliveries already applied."""
-        return self._read(
-            self.done_dir, "file_path string, file_modified timestamp_ntz, run string"
-        ).select(*DELIVERY)
+    def _write(self, df: DataFrame, table: str, run: str) -> DataFrame:
+        path = f"{self.state_dir}/{table}/run={run}"
+        df.write.parquet(path)
+        return self.spark.read.schema(STATE_SCHEMAS[table]).parquet(path)
+
+    def _current(self, table: str) -> DataFrame:
+        """Every series' rows from the last run that changed it."""
+        latest = self._read("changed").groupBy("series").agg(F.max("run").alias("run"))
+        return self._read(table).join(latest, ["series", "run"], "left_semi").drop("run")
 
     def kept(self) -> DataFrame:
-        schema = (
-            "series string, date date, "
-            + ", ".join(f"{m} double" for m in MEASURES)
-            + ", file_path string, file_modified timestamp_ntz"
-        )
-        return self._read(self.kept_dir, schema).select(*KEPT_COLUMNS)
+        """The current winning clean row per series and date."""
+        return self._current("kept")
 
     def processed(self) -> DataFrame:
         """The processed bars of every series applied so far."""
-        schema = "series string, date date, " + ", ".join(f"{m} double" for m in MEASURES)
-        return self._read(self.processed_dir, schema).select("series", "date", *MEASURES)
-
-    def _new_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.done_files(), list(DELIVERY), "left_anti")
-
-    def _write_partitions(self, df: DataFrame, path: str) -> None:
-        # Replace only the series partitions present in df.
-        (
-            df.repartition("series")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("series")
-            .parquet(path)
-        )
+        return self._current("processed")
 
     def run(self, tables: QuoteTables) -> int:
-        """Apply every not-yet-applied file of ``tables``; returns the number of new files.
+        """Apply every not-yet-applied delivery of ``tables``; returns their number.
 
         Rate rows and the catalog are read in full on every run.
         """
-        numeric = self._new_rows(tables.quotes_numeric)
-        text = self._new_rows(tables.quotes_text)
-        new_files = numeric.select(*DELIVERY).unionByName(text.select(*DELIVERY)).distinct()
-        run_id = uuid.uuid4().hex
-        staging = f"{self.state_dir}/staging/{run_id}"
-        new_files.write.parquet(f"{staging}/files")
-        files = self.spark.read.parquet(f"{staging}/files")
-        n_files = files.count()
-        if n_files == 0:
+        run = f"{len(self._runs()):08d}-{uuid.uuid4().hex}"
+        received = tables.quotes_numeric.select(*DELIVERY).unionByName(tables.quotes_text.select(*DELIVERY))
+        done = self._read("deliveries").select(*DELIVERY)
+        deliveries = self._write(received.distinct().join(done, list(DELIVERY), "left_anti"), "deliveries", run)
+        n_deliveries = deliveries.count()
+        if n_deliveries == 0:
             return 0
 
-        numeric = tables.quotes_numeric.join(files, list(DELIVERY), "left_semi")
-        text = tables.quotes_text.join(files, list(DELIVERY), "left_semi")
-        fresh = clean_quotes(scan_raw_tree(numeric, text))
-        affected = fresh.select("series").distinct()
-        stored = self.kept().join(affected, "series", "left_semi")
-        merged = dedup_quotes(
-            fresh.select(*KEPT_COLUMNS).unionByName(stored.select(*KEPT_COLUMNS))
-        ).select(
-            "series", "date", *MEASURES,
-            F.col("source_file").alias("file_path"),
-            F.col("source_modified").alias("file_modified"),
+        numeric = tables.quotes_numeric.join(deliveries, list(DELIVERY), "left_semi")
+        text = tables.quotes_text.join(deliveries, list(DELIVERY), "left_semi")
+        fresh = dedup_quotes(clean_quotes(scan_raw_tree(numeric, text))).withColumnsRenamed(
+            {"source_file": "file_path", "source_modified": "file_modified"}
+        ).select(*KEPT_COLUMNS).persist()
+        changed = self._write(fresh.select("series").distinct(), "changed", run)
+        stored = self.kept().join(changed, "series", "left_semi").select(*KEPT_COLUMNS)
+        merged = dedup_quotes(fresh.unionByName(stored)).withColumnsRenamed(
+            {"source_file": "file_path", "source_modified": "file_modified"}
         )
-        # Stage the merged rows first: the live kept/ folder is read above and
-        # must not be overwritten by the same plan.
-        merged.write.parquet(f"{staging}/kept")
-        merged = self.spark.read.parquet(f"{staging}/kept")
-        bars = forward_fill(merged.select("series", "date", *MEASURES))
-        processed = convert_currency(bars, tables.index_catalog, tables.fx_daily).select(
-            "series", "date", *MEASURES
+        kept = self._write(merged.select(*KEPT_COLUMNS), "kept", run)
+        fresh.unpersist()
+        bars = forward_fill(kept.select("series", "date", *MEASURES))
+        processed = convert_currency(bars, tables.index_catalog, tables.fx_daily)
+        self._write(processed.select("series", "date", *MEASURES), "processed", run)
+        self._commit(run)
+        return n_deliveries
+
+    def _commit(self, run: str) -> None:
+        """Make ``run`` count: one row in one file, which appears whole or not at all."""
+        self.spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(
+            f"{self.state_dir}/commits"
         )
-        processed.write.parquet(f"{staging}/processed")
-
-        self._write_partitions(merged, self.kept_dir)
-        self._write_partitions(self.spark.read.parquet(f"{staging}/processed"), self.processed_dir)
-        files.withColumn("run", F.lit(run_id)).write.mode("append").parquet(self.done_dir)
-        return n_files
 
 
 def replay_deliveries(spark: SparkSession, tables: QuoteTables, state_dir: str, runs: int = 3) -> DataFrame:

@@ -104,9 +104,11 @@ def quotes_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Data
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row that cleaning drops, with the first reason it fails."""
+    """Every raw row that cleaning drops, with the first reason it fails, written to a table of its own."""
     t = load_tables(spark, data_dir)
-    return K.quarantine_bad_rows(t.quotes_numeric, t.quotes_text)
+    path = new_work_dir(spark, "quarantine")
+    K.quarantine_bad_rows(t.quotes_numeric, t.quotes_text).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- calendar ---------------------------------------------------------------------
@@ -355,7 +357,7 @@ def egarch_variance_at_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dcc_correlation_at_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member-pair correlations at fixed DCC parameters from fixed-parameter GARCH residuals."""
-    paths = VO.garch_variance_at_params(_study(spark, data_dir).model_returns)
+    paths = VO.garch_variance_at_params(_study(spark, data_dir).model_returns, keep_missing=True)
     return VO.dcc_correlation_at_params(paths)
 
 
@@ -406,22 +408,31 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- boosted-tree forecasts ----------------------------------------------------------------
 
-def _models(study: QuoteStudy) -> DataFrame:
-    """Per-series models, checkpointed so that every scoring step reuses one training run."""
-    ensure_checkpoint_dir(study.tables.quotes_numeric.sparkSession)
-    return M.fit_series_models(study.split_rows("train")).checkpoint()
+def _models(spark: SparkSession, study: QuoteStudy, models_dir: str | None) -> DataFrame:
+    """The models stored in ``models_dir``, or newly trained ones stored in a new folder."""
+    if models_dir is None:
+        models_dir = new_work_dir(spark, "models")
+        M.fit_series_models(study.split_rows("train")).write.parquet(models_dir)
+    return spark.read.parquet(models_dir)
 
 
-def fit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One boosted-tree model per series on lag-3 features, with its fit on the train rows."""
-    models = M.fit_series_models(_study(spark, data_dir).split_rows("train"))
-    return models.select("series", "n_train", "num_trees", "max_depth", "train_rmse", "train_r2")
+def fit_gbt(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """One boosted-tree model per series on lag-3 features, with its fit on the train rows.
+
+    The models are written to ``models_dir`` (a new folder; by default one below the
+    shared folder), from where the scoring jobs can load them.
+    """
+    models_dir = models_dir or new_work_dir(spark, "models")
+    M.fit_series_models(_study(spark, data_dir).split_rows("train")).write.parquet(models_dir)
+    return spark.read.parquet(models_dir).select(
+        "series", "n_train", "num_trees", "max_depth", "train_rmse", "train_r2"
+    )
 
 
-def predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' test rows scored by that series' own model."""
+def predict(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Every series' test rows scored by that series' own model (stored or newly trained)."""
     study = _study(spark, data_dir)
-    scored = M.score(study.split_rows("test"), _models(study))
+    scored = M.score(study.split_rows("test"), _models(spark, study, models_dir))
     return scored.select("series", "date", "label", "prediction")
 
 
@@ -432,32 +443,24 @@ def _driver_target_pairs(study: QuoteStudy) -> DataFrame:
     return drivers.join(targets, "panel")
 
 
-def cross_series_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_series_evaluation(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Each panel driver's model scored on its target's test rows and labels."""
     study = _study(spark, data_dir)
     pairs = _driver_target_pairs(study)
-    test = study.split_rows("test").select(F.col("series").alias("target"), "date", "label", "lag_3")
-    rows = pairs.join(test, "target")
-    scored = M.score(rows, _models(study), model_key="driver")
-    metrics = M.regression_metrics(scored, ("panel", "driver", "target"))
-    return metrics.select("panel", "driver", "target", F.col("n").alias("n_test"), "rmse", "mae", "r2")
+    wanted = pairs.select(F.col("driver").alias("model_series"), F.col("target").alias("eval_series")).distinct()
+    metrics = M.evaluate_pairs(study.split_rows("test"), _models(spark, study, models_dir), wanted)
+    return pairs.join(
+        metrics.withColumnsRenamed({"model_series": "driver", "eval_series": "target"}), ["driver", "target"]
+    ).select("panel", "driver", "target", F.col("n").alias("n_test"), "rmse", "mae", "r2")
 
 
-def predictive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictive_report(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Per model series: scores on its own test rows and on each panel target's test rows."""
     study = _study(spark, data_dir)
-    models = _models(study)
-    test = study.split_rows("test").select("series", "date", "label", "lag_3")
-    own = test.select(F.col("series").alias("model_series"), F.col("series").alias("eval_series"),
-                      "label", "lag_3")
-    pairs = _driver_target_pairs(study).select(
-        F.col("driver").alias("model_series"), F.col("target").alias("eval_series")
-    ).distinct()
-    cross = pairs.join(test.withColumnRenamed("series", "eval_series"), "eval_series").select(
-        "model_series", "eval_series", "label", "lag_3"
-    )
-    scored = M.score(own.unionByName(cross), models, model_key="model_series")
-    metrics = M.regression_metrics(scored, ("model_series", "eval_series"))
+    models = _models(spark, study, models_dir)
+    own = models.select(F.col("series").alias("model_series"), F.col("series").alias("eval_series"))
+    cross = _driver_target_pairs(study).select("driver", "target")
+    metrics = M.evaluate_pairs(study.split_rows("test"), models, own.union(cross).distinct())
     return metrics.select("model_series", "eval_series", F.col("n").alias("n_test"), "rmse", "mae", "r2")
 
 
@@ -466,10 +469,7 @@ def gbt_chronological_evaluation(spark: SparkSession, data_dir: str) -> DataFram
     study = _study(spark, data_dir)
     split = chronological_split(study.processed)
     scaled = min_max_scale_fitted(split, F.col("split") == "train")
-    features = assemble_features_op(scaled).join(split.select("series", "date", "split"), ["series", "date"])
-    rows = lag_features_op(features.select("series", "date", "features")).join(
-        features.select("series", "date", "split"), ["series", "date"]
-    )
+    rows = lag_features_op(assemble_features_op(scaled, keep=("split",)), keep=("split",))
     ensure_checkpoint_dir(spark)
     models = M.fit_series_models(rows.where(F.col("split") == "train")).checkpoint()
     scored = M.score(rows.where(F.col("split") == "test"), models)
@@ -481,15 +481,22 @@ def gbt_chronological_evaluation(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- incremental and streaming ingestion -------------------------------------------------
 
-def preprocess_quotes_incremental(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
-    """Quote processing applied run by run as files arrive, replayed in arrival order."""
-    state = new_work_dir(spark, "incremental")
+def preprocess_quotes_incremental(spark: SparkSession, data_dir: str, runs: int = 3,
+                                  state_dir: str | None = None) -> DataFrame:
+    """Quote processing applied run by run as files arrive, replayed in arrival order.
+
+    With the ``state_dir`` of an earlier call, only deliveries new since then are processed.
+    """
+    state = state_dir or new_work_dir(spark, "incremental")
     return replay_deliveries(spark, load_tables(spark, data_dir), state, runs)
 
 
-def stream_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor rows ingested as a stream into a current-quote table, then read back."""
-    root = new_work_dir(spark, "stream")
+def stream_quote_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Vendor rows ingested as a stream into a current-quote table, then read back.
+
+    With the ``state_dir`` of an earlier call, the stream resumes where that one ended.
+    """
+    root = state_dir or new_work_dir(spark, "stream")
     query = start_quote_stream(
         spark,
         f"{data_dir}/quotes_numeric*.parquet",
@@ -507,5 +514,4 @@ def top_correlated_series(spark: SparkSession, data_dir: str, k: int = 5, min_co
     returns = P.series_returns(study.processed)
     # The folder count bounds the series count and only reads file paths.
     n_series = Q.raw_folders(study.tables.quotes_numeric, study.tables.quotes_text).count()
-    pairs = CM.pairwise_correlation(returns.select("series", "date", F.col("ret").alias("value")), n_series)
-    return CM.top_partners(pairs, k, min_common)
+    return CM.top_partners(returns.select("series", "date", F.col("ret").alias("value")), n_series, k, min_common)

@@ -73,31 +73,31 @@ def read_raw_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the catalog's tickers and write one raw folder per series.
+def ingest_quotes_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the catalog's tickers and write ``raw/<series>/`` below ``output_dir``.
 
-    Returns the written folders read back.
+    Returns the written folders read back.  The default is a new folder below the shared one.
     """
     t = load_tables(spark, data_dir)
-    root = new_work_dir(spark, "raw")
+    root = f"{output_dir or new_work_dir(spark, 'ingested')}/raw"
     write_raw_folders(ingest_quotes(t.quotes_numeric, t.index_catalog), root)
     return read_raw_folders(spark, root)
 
 
-def write_processed(spark: SparkSession, data_dir: str) -> str:
-    """Run quote processing and write one date-sorted CSV folder per series.
+def write_processed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
+    """Run quote processing and write one date-sorted CSV to each ``processed/<series>/``.
 
     Returns the root folder of the written tree.
     """
     processed = QuoteStudy.from_folder(spark, data_dir).processed
-    root = new_work_dir(spark, "processed")
+    root = f"{output_dir or new_work_dir(spark, 'bars')}/processed"
     write_series_folders(processed, root)
     return root
 
 
-def preprocess_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocess_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, de-duplicated, filled and converted bars, written per series and read back."""
-    return load_processed(spark, write_processed(spark, data_dir))
+    return load_processed(spark, write_processed(spark, data_dir, output_dir))
 
 
 def load_processed_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ class QuoteStudy:
     # --- panels -------------------------------------------------------------
     @cached_property
     def members(self) -> DataFrame:
-        return P.panel_members(self.tables.panels, self.tables.index_catalog, self.processed)
+        # A series has processed bars when it has a clean row, which is cheaper to find out.
+        return P.panel_members(self.tables.panels, self.tables.index_catalog, self.clean)
 
     @cached_property
     def aligned_bars(self) -> DataFrame:

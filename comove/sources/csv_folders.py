@@ -1,38 +1,30 @@
 """Per-series CSV folders: writing raw and processed quotes, reading them back.
 
-Output is written with Spark's partitioned writer, one headered CSV folder per
-series (``<root>/series=<name>/part-*.csv``), so the commit is atomic and task
-retries are safe.  Readers accept that layout and the plain ``<root>/<name>/``
-layout of vendor drops.  The series name is always taken from the folder as
-text, never inferred as a number, and values are cast by column name.
+Each series has one folder with one headered file, ``<root>/<series>/quotes.csv``.
+Spark writes all files to a staging folder first; only after its commit are they
+moved into place, each replacing the file of an earlier run.  The series name is
+always taken from the folder as text, never inferred as a number, and values are
+cast by column name.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from comove.schemas import BARS, MEASURES
+from comove.sources.storage import move_file, remove_own_folder
 
 PARTITION_PREFIX = "series="
 
 
-def _decode(segment: Column) -> Column:
-    # Paths are percent-encoded; a literal '+' must survive URL decoding.
-    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-
-
-def folder_series(path: Column) -> Column:
-    """The series named by the parent folder of a file path.
-
-    Handles ``series=<name>`` folders (whose values Spark escapes once more) and
-    plain ``<name>`` folders.
-    """
-    folder = _decode(F.element_at(F.split(path, "/"), -2))
-    partitioned = folder.startswith(PARTITION_PREFIX)
-    value = F.substring(folder, len(PARTITION_PREFIX) + 1, 1_000_000)
-    return F.when(partitioned, _decode(value)).otherwise(folder)
+def decode_path(path: Column) -> Column:
+    """A percent-encoded path as text; a literal '+' survives."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def write_series_folders(df: DataFrame, root: str, sort_by: tuple[str, ...] = ("date",)) -> None:
@@ -42,17 +34,25 @@ def write_series_folders(df: DataFrame, root: str, sort_by: tuple[str, ...] = ("
     file; a series holds at most one row per day, which bounds the task.
     """
     data_columns = [c for c in df.columns if c != "series"]
+    staging = f"{root}-staging-{uuid.uuid4().hex}"
     (
         df.repartition("series")
         .sortWithinPartitions("series", *sort_by)
         .select("series", *data_columns)
-        .write.mode("overwrite")
+        .write
         .partitionBy("series")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(root)
+        .csv(staging)
     )
+    spark = df.sparkSession
+    written = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
+    # One path per series reaches the driver, as when Spark commits the files of a job.
+    for row in written.load(staging).select("path").toLocalIterator():
+        folder = row.path.rsplit("/", 2)[-2].removeprefix(PARTITION_PREFIX)
+        move_file(spark, row.path, f"{root}/{unquote(folder)}", "quotes.csv")
+    remove_own_folder(spark, staging)
 
 
 def read_series_folders(spark: SparkSession, root: str) -> DataFrame | None:
@@ -67,14 +67,13 @@ def read_series_folders(spark: SparkSession, root: str) -> DataFrame | None:
             spark.read.option("header", True)
             .option("enforceSchema", False)
             .option("inferSchema", False)
-            .option("basePath", root)
             .csv(f"{root}/*/*.csv")
         )
     except AnalysisException:
         return None
     data_columns = [c for c in raw.columns if c != "series"]
     return raw.select(
-        folder_series(F.col("_metadata.file_path")).alias("series"),
+        decode_path(F.element_at(F.split("_metadata.file_path", "/"), -2)).alias("series"),
         *data_columns,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_modification_time").alias("_modified"),

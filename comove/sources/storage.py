@@ -43,3 +43,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def move_file(spark: SparkSession, source: str, folder: str, name: str) -> None:
+    """Move a file to ``folder/name``, replacing the file there in one step."""
+    jvm = spark._jvm
+    hadoop, conf = jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source_path, folder_path = hadoop.Path(source), hadoop.Path(folder)
+    file_system = folder_path.getFileSystem(conf)
+    file_system.mkdirs(folder_path)
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), conf).rename(
+        source_path, hadoop.Path(folder_path, name), options
+    )
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -1,99 +1,92 @@
-"""Vendor CSV files on disk: header unification and typed reading.
+"""Vendor CSV files on disk, read by each file's own header.
 
-Vendors name columns differently (``Price`` or ``Close``, ``Vol.`` or
-``Volume``, decorated headers such as ``('Close', '^X')``).  Files are read as
-text with their own header, columns are renamed to the canonical names by
-substring and then cast by name, never by position.  Files with different
-header layouts are read separately and unioned by name.
+The two dialects name their columns differently, some files decorate the names with
+a ticker (``('Close', '^X')``), and the column order varies.  Lines are therefore
+split into cells first and each cell is looked up by its name in the header of
+its own file.  The result has the columns that :mod:`comove.sources.vendor_rows` scans.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from comove.functions.parsing import abbreviated_number, quote_date
+from comove.operators.cleaning import clean_quotes
 from comove.schemas import MEASURES
-from comove.sources.csv_folders import folder_series
-
-# Vendor column markers and the canonical name each maps to, in matching order
-# (case-sensitive substring, first match wins).
-CANONICAL_MARKERS = (
-    ("Close", "close"),
-    ("High", "high"),
-    ("Low", "low"),
-    ("Open", "open"),
-    ("Volume", "volume"),
-    ("Vol.", "volume"),
-    ("Price", "close"),
-    ("Date", "date"),
-)
-
-# Vendor columns that carry no information the pipeline keeps.
-DROPPED_EXACT = ("Change %",)
-DROPPED_CONTAINING = ("Adj Close",)
-
-
-def canonical_name(name: str) -> str | None:
-    """The canonical name for a vendor header, or None when no marker matches."""
-    for marker, canonical in CANONICAL_MARKERS:
-        if marker in name:
-            return canonical
-    return None
-
-
-def unify_vendor_columns(df: DataFrame) -> DataFrame:
-    """Drop vendor-only columns and rename the rest to canonical names.
-
-    ``Adj Close`` (by substring) and ``Change %`` (exactly) are dropped first;
-    other columns without a marker pass through unchanged.  Two columns that
-    map to the same name (``Price`` next to ``Close``) raise instead of
-    silently shadowing each other.
+from comove.sources.csv_folders import decode_path
+from comove.sources.vendor_rows import scan_raw_tree
+
+# Header names of each dialect and the columns they become.
+NUMERIC_HEADER = {
+    "Date": "quote_date",
+    "Adj Close": "adj_close",
+    "Close": "close",
+    "High": "high",
+    "Low": "low",
+    "Open": "open",
+    "Volume": "volume",
+}
+TEXT_HEADER = {
+    "Date": "date_text",
+    "Price": "price",
+    "Open": "open",
+    "High": "high",
+    "Low": "low",
+    "Vol.": "vol",
+    "Change %": "change_pct",
+}
+# Room for a few columns that no dialect names.
+MAX_CELLS = 16
+DECORATED_NAME = r"^\(\s*'([^']*)'"
+
+
+def _cells(line: str) -> Column:
+    schema = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
+    parsed = F.from_csv(F.col(line), schema, {"escape": '"'})
+    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CELLS)])
+
+
+def _column_name(cell: Column) -> Column:
+    decorated = F.regexp_extract(cell, DECORATED_NAME, 1)
+    return F.when(decorated != "", decorated).otherwise(F.trim(cell))
+
+
+def _named(rows: DataFrame, header: dict[str, str]) -> DataFrame:
+    """The rows of files whose header has every name of ``header``, with a column for each."""
+    names = F.array(*[F.lit(name) for name in header])
+    known = rows.where(F.size(F.array_except(names, "header")) == 0)
+    values = [
+        F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(column)
+        for name, column in header.items()
+    ]
+    return known.select("file_path", "file_modified", *values)
+
+
+def read_vendor_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """All vendor CSV files below ``root`` as numeric-dialect and text-dialect rows.
+
+    ``file_path`` is relative to ``root``.  A line is a header when one of its cells
+    is named ``Date``.  Files without the full header of a dialect are left out.
     """
-    keep = [c for c in df.columns if c not in DROPPED_EXACT and not any(d in c for d in DROPPED_CONTAINING)]
-    renamed = [canonical_name(c) or c for c in keep]
-    duplicates = {n for n in renamed if renamed.count(n) > 1}
-    if duplicates:
-        raise ValueError(f"vendor columns collide after renaming: {sorted(duplicates)}")
-    return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(keep, renamed)])
-
-
-def prefix_columns(df: DataFrame, prefix: str, keep: tuple[str, ...] = ("date",)) -> DataFrame:
-    """Rename every column except ``keep`` to ``<prefix>_<name>`` (wide, per-series layout)."""
-    return df.select(*[F.col(c).alias(c if c in keep else f"{prefix}_{c}") for c in df.columns])
-
-
-def cast_measures(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
-    """Parse text measures by name into doubles; unreadable text becomes NULL."""
-    return df.select(*[abbreviated_number(c).alias(c) if c in measures else F.col(c) for c in df.columns])
-
-
-def read_vendor_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Vendor CSV files of one header layout as typed canonical quotes.
-
-    Columns: series (from the parent folder), file_path, file_modified, date,
-    open, high, low, close, volume.  Every value is read as text and parsed
-    with the same expressions as the row tables.
-    """
-    try:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "series string, file_path string, file_modified timestamp, date date, "
-            + ", ".join(f"{m} double" for m in MEASURES)
-        )
-    meta_path = F.col("_metadata.file_path")
-    meta_time = F.col("_metadata.file_modification_time")
-    unified = unify_vendor_columns(raw.select("*", meta_path.alias("_path"), meta_time.alias("_mtime")))
-    missing = [m for m in ("date",) + MEASURES if m not in unified.columns]
-    if missing:
-        raise ValueError(f"vendor files lack columns: {missing}")
-    typed = cast_measures(unified.select("date", *MEASURES, "_path", "_mtime"))
-    return typed.select(
-        folder_series(F.col("_path")).alias("series"),
-        F.col("_path").alias("file_path"),
-        F.col("_mtime").alias("file_modified"),
-        quote_date("date").alias("date"),
-        *MEASURES,
+    # The parts of the path below root, however the file system writes root itself.
+    path = decode_path(F.col("_metadata.file_path"))
+    folder = root.rstrip("/").rsplit("/", 1)[-1]
+    lines = spark.read.option("recursiveFileLookup", True).text(root).select(
+        F.element_at(F.split(path, f"/\\Q{folder}\\E/", 2), 2).alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
+        _cells("value").alias("cells"),
+    )
+    named = lines.withColumn("header", F.transform("cells", _column_name))
+    is_header = F.coalesce(F.array_contains("header", "Date"), F.lit(False))
+    headers = named.where(is_header).groupBy("file_path").agg(F.min("header").alias("header"))
+    rows = named.where(~is_header).drop("header").join(headers, "file_path")
+    numeric, text = _named(rows, NUMERIC_HEADER), _named(rows, TEXT_HEADER)
+    prices = [c for c in NUMERIC_HEADER.values() if c != "quote_date"]
+    return numeric.withColumns({c: F.col(c).try_cast("double") for c in prices}), text
+
+
+def read_clean_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Complete typed quotes of all vendor CSV files below ``root``, repeats kept."""
+    return clean_quotes(scan_raw_tree(*read_vendor_files(spark, root))).select(
+        "series", "dialect", "file_path", "date", *MEASURES
     )

@@ -38,34 +38,39 @@ class _Stop(RuntimeError):
     pass
 
 
-def test_incremental_runs_with_interruption_equal_one_full_run(spark, sf0001, monkeypatch):
+@pytest.mark.parametrize("stopped_at", ["changed", "kept", "processed", "commits"])
+def test_incremental_runs_with_interruption_equal_one_full_run(spark, sf0001, monkeypatch, stopped_at):
     tables = load_tables(spark, sf0001)
-    state = tempfile.mkdtemp(prefix="incremental-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="incremental-")
     processor = INC.IncrementalQuoteProcessor(spark, state)
-    batches = _batches(tables, ["2024-01-05 00:00:00", "2024-04-01 00:00:00"])
-    assert processor.run(batches[0]) > 0
-
-    # Stop the second run after it replaced the kept rows but before it
-    # recorded its files as done.
-    original = processor._write_partitions
-    calls = {"n": 0}
-
-    def failing(df, path):
-        calls["n"] += 1
-        original(df, path)
-        if calls["n"] == 1:
+    first, rest = _batches(tables, ["2024-01-05 00:00:00"])
+    assert processor.run(first) > 0
+    before = processor.processed().toPandas()
+
+    # Stop the second run while it writes a table: half of the rows are there.
+    write = processor._write
+
+    def failing(df, table, run):
+        if table == stopped_at:
+            write(df.where(F.xxhash64("series") % 2 == 0), table, run)
             raise _Stop("stopped")
+        return write(df, table, run)
+
+    def no_commit(run):
+        raise _Stop("stopped")
 
-    monkeypatch.setattr(processor, "_write_partitions", failing)
+    monkeypatch.setattr(processor, "_write", failing)
+    if stopped_at == "commits":
+        monkeypatch.setattr(processor, "_commit", no_commit)
     with pytest.raises(_Stop):
-        processor.run(batches[1])
-    monkeypatch.setattr(processor, "_write_partitions", original)
-
-    assert processor.run(batches[1]) > 0
-    processor.run(batches[2])
-    assert processor.run(tables) == 0
-    actual = processor.processed().toPandas()
-    assert_frames_match(actual, duckdb_frame(R.PREPROCESS_QUOTES_SQL, sf0001))
+        processor.run(rest)
+    monkeypatch.undo()
+    assert_frames_match(processor.processed().toPandas(), before)
+
+    resumed = INC.IncrementalQuoteProcessor(spark, state)
+    assert resumed.run(rest) > 0
+    assert resumed.run(tables) == 0
+    assert_frames_match(resumed.processed().toPandas(), duckdb_frame(R.PREPROCESS_QUOTES_SQL, sf0001))
 
 
 def test_untouched_series_keep_their_rows(spark, sf0001):

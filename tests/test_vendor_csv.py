@@ -6,12 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 from pyspark.ml.linalg import SparseVector
-from pyspark.sql import functions as F
 
 from comove.operators.features import to_ml_vector, unpack_vector
-from comove.sources.vendor_csv import prefix_columns, read_vendor_csv, unify_vendor_columns
+from comove.sources.vendor_csv import read_clean_quotes
 
 # Quotes below are made up for the test.
 NUMERIC = """Date,Adj Close,Close,High,Low,Open,Volume
@@ -35,28 +33,32 @@ def _write(root, rel, text):
     return path
 
 
-def test_both_vendor_layouts_read_to_the_same_quotes(spark):
-    root = tempfile.mkdtemp(prefix="vendor-", dir="/tmp")
-    numeric = _write(root, "raw/s&p_500/a.csv", NUMERIC)
-    text = _write(root, "raw/s&p_500/S&P 500 Historical Data.csv", TEXT)
-    a = read_vendor_csv(spark, numeric).where(F.col("volume").isNotNull())
-    b = read_vendor_csv(spark, text).where(F.col("volume").isNotNull())
-    ra = sorted((r["date"], r["open"], r["high"], r["low"], r["close"], r["volume"]) for r in a.collect())
-    rb = sorted((r["date"], r["open"], r["high"], r["low"], r["close"], r["volume"]) for r in b.collect())
-    assert [r[0] for r in ra] == [dt.date(2020, 1, 2), dt.date(2020, 1, 6)]
-    for x, y in zip(ra, rb):
-        assert x == pytest.approx(y)
-    assert {r["series"] for r in a.collect()} == {"s&p_500"}
+# The same three days with a ticker in the header (its letters spell a column name) and another column order.
+DECORATED = """"('Volume', '^Open')","('Open', '^Open')","('Low', '^Open')","('High', '^Open')","('Close', '^Open')","('Adj Close', '^Open')","('Date', '')"
+31880000,1095.0,1090.0,1110.0,1100.5,1.0,2020-01-02
+,1100.5,1099.0,1125.0,1120.0,1.0,2020-01-03
+950500,1120.0,1080.0,1121.0,1089.0,1.0,2020-01-06
+"""
 
 
-def test_unify_renames_by_substring_and_rejects_collisions(spark):
-    df = spark.createDataFrame([("1", "2", "3", "4")], ["('Close', '^X')", "Adj Close", "Vol.", "Extra"])
-    assert unify_vendor_columns(df).columns == ["close", "volume", "Extra"]
-    clash = spark.createDataFrame([("1", "2")], ["Price", "Close"])
-    with pytest.raises(ValueError):
-        unify_vendor_columns(clash)
-    wide = prefix_columns(spark.createDataFrame([(dt.date(2020, 1, 2), 1.0)], ["date", "close"]), "s&p_500")
-    assert wide.columns == ["date", "s&p_500_close"]
+def test_files_with_other_headers_and_column_orders_read_to_the_same_quotes(spark):
+    root = tempfile.mkdtemp(prefix="vendor-")
+    _write(root, "raw/s&p_500/a.csv", NUMERIC)
+    _write(root, "raw/s&p_500/b+é.csv", DECORATED)
+    _write(root, "raw/s&p_500/S&P 500 Historical Data.csv", TEXT)
+    _write(root, "raw/s&p_500/backup/old.csv", NUMERIC)
+    _write(root, "raw/s&p_500/notes.csv", "Date,Remark\n2020-01-02,none\n")
+    found = {}
+    for r in read_clean_quotes(spark, root).collect():
+        assert r["series"] == "s&p_500"
+        found.setdefault(r["file_path"], []).append(tuple(r)[3:])
+    assert set(found) == {f"raw/s&p_500/{n}.csv" for n in ("a", "b+é", "S&P 500 Historical Data")}
+    expected = [
+        (dt.date(2020, 1, 2), 1095.0, 1110.0, 1090.0, 1100.5, 31880000.0),
+        (dt.date(2020, 1, 6), 1120.0, 1121.0, 1080.0, 1089.0, 950500.0),
+    ]
+    for rows in found.values():
+        assert sorted(rows) == expected
 
 
 def test_vectors_round_trip_with_real_values(spark):
