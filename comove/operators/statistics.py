@@ -7,6 +7,8 @@ that a constant input gives NULL instead of failing under ANSI mode.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +18,6 @@ from comove.functions.shipping import ship_package, spread_groups
 from comove.schemas import MEASURES
 
 
-
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate Pearson correlation; NULL for fewer than two rows or a zero deviation."""
     x = F.col(x) if isinstance(x, str) else x
@@ -29,33 +30,37 @@ def _pearson_over(x: str, y: str, w: Window) -> Column:
     return F.try_divide(F.covar_samp(x, y).over(w), sd)
 
 
-def long_measures(bars: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
-    """Unpivot measure columns into ``(keys..., measure, value)`` rows."""
-    return bars.unpivot(list(keys), list(measures), "measure", "value")
+def _per_measure(bars: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...],
+                 statistics: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """One row per key and measure; bars are aggregated as they are and only the results are unpivoted."""
+    wide = bars.groupBy(*keys).agg(
+        *[F.struct(*[f(F.col(m)).alias(name) for name, f in statistics.items()]).alias(m) for m in measures]
+    )
+    rows = [F.struct(F.lit(m).alias("measure"), *[F.col(m)[name].alias(name) for name in statistics]) for m in measures]
+    return wide.select(*keys, F.inline(F.array(*rows)))
 
 
-def describe(long: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def describe(bars: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
     """Count, mean, sample standard deviation, min and max per key and measure."""
-    v = F.col("value")
-    return long.groupBy(*keys, "measure").agg(
-        F.count(v).alias("count"),
-        F.mean(v).alias("mean"),
-        F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
+    return _per_measure(
+        bars, keys, measures, {"count": F.count, "mean": F.mean, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
     )
 
 
-def summary_stats(long: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def summary_stats(bars: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
     """Mean, sample deviation, range and population skewness per key and measure."""
-    v = F.col("value")
-    return long.groupBy(*keys, "measure").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.mean(v).alias("mean"),
-        F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        F.skewness(v).alias("skewness"),
+    return _per_measure(
+        bars,
+        keys,
+        measures,
+        {
+            "n": lambda _: F.count(F.lit(1)),
+            "mean": F.mean,
+            "stddev": F.stddev_samp,
+            "min": F.min,
+            "max": F.max,
+            "skewness": F.skewness,
+        },
     )
 
 

@@ -198,14 +198,13 @@ def describe_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, min and max of raw and scaled measures per series."""
     scaled = _study(spark, data_dir).scaled
     names = list(MEASURES) + [f"scaled_{m}" for m in MEASURES]
-    return S.describe(S.long_measures(scaled, ("series",), tuple(names)), ("series",))
+    return S.describe(scaled, ("series",), tuple(names))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation, range and skewness per panel member on aligned dates."""
     rows = _study(spark, data_dir).aligned_bars
-    long = S.long_measures(rows, ("panel", "series"), MEASURES)
-    return S.summary_stats(long, ("panel", "series"))
+    return S.summary_stats(rows, ("panel", "series"), MEASURES)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,8 +156,7 @@ def test_two_short_series(spark):
     dow = {r["date"]: r["day_of_week"] for r in C.calendar_features(bars).where("series = 'A'").collect()}
     assert [dow[D(2020, 1, d)] for d in range(2, 7)] == [5, 6, 7, 1, 2]
 
-    long = S.long_measures(bars.where("series = 'A'"), ("series",), ("close",))
-    stats = S.summary_stats(long, ("series",)).collect()[0]
+    stats = S.summary_stats(bars.where("series = 'A'"), ("series",), ("close",)).collect()[0]
     assert stats["mean"] == pytest.approx(105.8)
     assert stats["stddev"] == pytest.approx(5.761944, abs=1e-6)
     assert stats["skewness"] == pytest.approx(-0.419752, abs=1e-6)
