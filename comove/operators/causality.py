@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions.numeric import chi2_sf
 from comove.functions.shipping import ship_package, spread_groups
 
 GRANGER_SCHEMA = "panel string, cause string, effect string, lag int, n long, chi2 double, p_value double"
+PREDICTOR_SCHEMA = "target string, driver string, n long, chi2 double, p_value double"
+INFLUENCE_SCHEMA = "panel string, series string, source string, n long, share double"
 
 
 # Least eigenvalue of a design's scaled Gram matrix that is not rounding noise.
@@ -171,3 +173,149 @@ def granger_panel_screen(significance: DataFrame, alpha: float = 0.05) -> DataFr
         F.col("first_significant_lag").cast("int"),
         F.coalesce(F.col("n_significant"), F.lit(0)).cast("int").alias("n_significant"),
     )
+
+
+# --- choice of drivers ---------------------------------------------------------------
+
+def _lagged(values: np.ndarray, lags: int) -> np.ndarray:
+    """Columns of ``values`` 1 to ``lags`` rows earlier; NaN where there is no such row."""
+    out = np.full((len(values), lags), np.nan)
+    for k in range(1, min(lags, len(values) - 1) + 1):
+        out[k:, k - 1] = values[:-k]
+    return out
+
+
+def predictive_power(x_lags: np.ndarray, y: np.ndarray, y_lags: np.ndarray) -> tuple[int, float, float] | None:
+    """``(n, chi2, p_value)`` of the test that the past of x helps predict y, over complete rows.
+
+    None when a design is rank-deficient or nothing is left to explain.
+    """
+    lags = x_lags.shape[1]
+    rows = np.column_stack([y, np.ones(len(y)), y_lags, x_lags])
+    rows = rows[~np.isnan(rows).any(axis=1)]
+    gram = rows.T @ rows
+    ssr_u = _solve_ssr(gram, np.arange(1, 2 + 2 * lags), gram[0, 0])
+    ssr_r = _solve_ssr(gram, np.arange(1, 2 + lags), gram[0, 0])
+    if ssr_u is None or ssr_r is None or ssr_u <= 0:
+        return None
+    chi2 = len(rows) * (ssr_r - ssr_u) / ssr_u
+    return len(rows), float(chi2), chi2_sf(chi2, lags)
+
+
+def _best_predictors_group(lags: int, k: int, min_rows: int, alpha: float):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Calendar days as rows, so that a lag is a number of days even where a series has gaps.
+        days = (pd.to_datetime(pdf["date"]) - pd.Timestamp(0)).dt.days.to_numpy()
+        first, length = days.min(), days.max() - days.min() + 1
+        targets, drivers = {}, {}
+        for (is_target, series), at in pdf.groupby(["is_target", "series"]).indices.items():
+            values = np.full(length, np.nan)
+            values[days[at] - first] = pdf["ret"].to_numpy(dtype=float, na_value=np.nan)[at]
+            (targets if is_target else drivers)[series] = values
+        found = []
+        past = {name: _lagged(x, lags) for name, x in drivers.items()}
+        for target, y in targets.items():
+            y_lags, tests = _lagged(y, lags), []
+            for driver, x_lags in past.items():
+                test = predictive_power(x_lags, y, y_lags)
+                if test and test[0] >= min_rows and test[2] < alpha:
+                    tests.append((target, driver, *test))
+            found += sorted(tests, key=lambda t: (-t[3], t[1]))[:k]
+        return pd.DataFrame(found, columns=["target", "driver", "n", "chi2", "p_value"])
+
+    return run
+
+
+def best_predictors(returns: DataFrame, roles: DataFrame, n_series: int, k: int = 4, lags: int = 25,
+                    min_rows: int = 250, alpha: float = 0.05, block_size: int = 16) -> DataFrame:
+    """For every target series, the ``k`` drivers whose past returns predict it best.
+
+    ``returns`` has series, date and ``ret``; ``roles`` has series and ``is_target``, each
+    pair once.  Drivers rank by the Granger statistic at ``lags`` lags (ties: smaller
+    name) over the days where all values exist; pairs with fewer than ``min_rows`` such
+    days or a p-value of ``alpha`` or more are left out.
+
+    Targets and drivers are hashed into blocks of about ``block_size`` series.  A task
+    tests one block of targets against one of drivers and emits at most ``k`` rows per target.
+    """
+    ship_package()
+    blocks = max(1, -(-n_series // block_size))
+    block = F.pmod(F.xxhash64("series"), F.lit(blocks)).cast("int")
+    routed = (
+        returns.join(roles, "series")
+        .select("series", "date", "ret", "is_target", block.alias("_own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other"))
+        .withColumn("_target_block", F.when(F.col("is_target"), F.col("_own")).otherwise(F.col("_other")))
+        .withColumn("_driver_block", F.when(F.col("is_target"), F.col("_other")).otherwise(F.col("_own")))
+        .drop("_own", "_other")
+    )
+    keys = ("_target_block", "_driver_block")
+    candidates = spread_groups(routed, keys).groupBy(*keys).applyInPandas(
+        _best_predictors_group(lags, k, min_rows, alpha), PREDICTOR_SCHEMA
+    )
+    w = Window.partitionBy("target").orderBy(F.col("chi2").desc(), "driver")
+    ranked = candidates.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("target", "rank", "driver", "n", "chi2", "p_value")
+
+
+# --- influence between markets ---------------------------------------------------------
+
+def _full_rank(gram: np.ndarray) -> bool:
+    """Whether the columns behind a Gram matrix are independent, whatever their units."""
+    length = np.sqrt(np.diag(gram))
+    return bool((length > 0).all()) and np.linalg.eigvalsh(gram / np.outer(length, length))[0] >= LEAST_EIGENVALUE
+
+
+def influence_shares(r: np.ndarray, lags: int = 5, horizon: int = 10) -> tuple[int, np.ndarray | None]:
+    """Rows used and, per series (row), the share of its forecast variance due to each series' shocks.
+
+    ``r`` holds one column per series, with NaN for missing returns.  The shares are
+    those of Pesaran and Shin's (1998) generalised decomposition, which does not depend on
+    the order of the series, scaled to sum to 1.  None when there are too few rows
+    or the series are linearly dependent.
+    """
+    size = r.shape[1]
+    past = [np.vstack([np.full((k, size), np.nan), r[:-k]])[: len(r)] for k in range(1, lags + 1)]
+    rows = np.column_stack([r, np.ones(len(r)), *past])
+    rows = rows[~np.isnan(rows).any(axis=1)]
+    y, x = rows[:, :size], rows[:, size:]
+    if len(rows) < (lags + 1) * size + 1 or not _full_rank(x.T @ x):
+        return len(rows), None
+    length = np.linalg.norm(x, axis=0)
+    coefficients = np.linalg.lstsq(x / length, y, rcond=None)[0] / length[:, None]
+    shocks = y - x @ coefficients
+    cov = shocks.T @ shocks / len(rows)
+    # Shocks that are rounding noise beside the returns count as none.
+    if not _full_rank(cov) or (np.diag(cov) <= LEAST_EIGENVALUE * np.mean(y * y, axis=0)).any():
+        return len(rows), None
+    a = [coefficients[1 + k * size : 1 + (k + 1) * size].T for k in range(lags)]
+    responses = [np.eye(size)]
+    for h in range(1, horizon):
+        responses.append(sum(a[i - 1] @ responses[h - i] for i in range(1, min(h, lags) + 1)))
+    weight = sum((f @ cov) ** 2 for f in responses) / np.diag(cov)
+    return len(rows), weight / weight.sum(axis=1, keepdims=True)
+
+
+def _influence_group(lags: int, horizon: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        wide = pdf.pivot_table(index="date", columns="series", values="r", aggfunc="first", dropna=False).sort_index()
+        names = list(wide.columns)
+        n, shares = influence_shares(wide.to_numpy(dtype=float), lags, horizon)
+        rows = [
+            (pdf["panel"].iloc[0], a, b, n, None if shares is None else float(shares[i, j]))
+            for i, a in enumerate(names)
+            for j, b in enumerate(names)
+        ]
+        return pd.DataFrame(rows, columns=["panel", "series", "source", "n", "share"])
+
+    return run
+
+
+def variance_decomposition(returns: DataFrame, lags: int = 5, horizon: int = 10) -> DataFrame:
+    """How much of each panel member's forecast variance comes from shocks in each member.
+
+    ``returns`` has panel, series, date and ``r``.  One row per ordered pair of members, a
+    member with itself included.  A group is one panel, bounded by its members and the calendar.
+    """
+    ship_package()
+    rows = spread_groups(returns.select("panel", "series", "date", "r"), ("panel",))
+    return rows.groupBy("panel").applyInPandas(_influence_group(lags, horizon), INFLUENCE_SCHEMA)

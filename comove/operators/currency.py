@@ -181,3 +181,45 @@ def rate_usage(filled: DataFrame, catalog: DataFrame, fx: DataFrame, through: st
         F.coalesce(F.col("rate_date"), final).alias("rate_date"),
         "first_rate_date",
     )
+
+
+def sharp_rate_moves(fx: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Days on which a pair's close rate moves by ``threshold`` or more, up or down.
+
+    A day without a valid rate keeps the one before it, so only days with a rate of
+    their own can move.  ``rate_change`` is relative to the day before; a pair's
+    first rate and a rate after zero have none.
+    """
+    w = Window.partitionBy("pair").orderBy("date")
+    valid = daily_rates(fx.where(F.col("pair").isNotNull())).where(F.col("rate_close").isNotNull())
+    moves = valid.select(
+        "pair", "date", F.lag("rate_close").over(w).alias("rate_before"), F.col("rate_close").alias("rate_after")
+    )
+    change = F.try_divide("rate_after", "rate_before") - 1
+    return moves.withColumn("rate_change", change).where(F.abs("rate_change") >= threshold)
+
+
+def devaluation_events(filled: DataFrame, catalog: DataFrame, fx: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Sharp rate moves with what they did to every series converted at that rate.
+
+    ``filled`` holds daily bars in local currency.  A series shows with its return
+    on the day before and after conversion; where the close before is 0 both are NULL.
+    An event without a series gives one row with NULL series and returns.
+    """
+    events = sharp_rate_moves(fx, threshold)
+    closes = filled.select("series", "date", *MEASURES, F.col("close").alias("local_close"))
+    w = Window.partitionBy("series").orderBy("date")
+    before = lambda c: F.lag(c).over(w)
+    bars = convert_currency(closes, catalog, fx, keep_unconverted=False).select(
+        "series",
+        "pair",
+        "date",
+        before("date").alias("_day_before"),
+        (F.try_divide("local_close", before("local_close")) - 1).alias("local_return"),
+        (F.try_divide("close", before("close")) - 1).alias("converted_return"),
+    )
+    days = broadcast_if_small(events.select("pair", "date"), known_rows=calendar_rows_bound(fx))
+    hits = bars.where(F.col("_day_before") == F.date_sub("date", 1)).join(days, ["pair", "date"], "left_semi")
+    return events.join(hits, ["pair", "date"], "left").select(
+        "pair", "date", "rate_before", "rate_after", "rate_change", "series", "local_return", "converted_return"
+    )

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from comove.functions.boosting import TreeEnsemble, fit_boosted_trees
 from comove.functions.shipping import ship_package, spread_groups
+from comove.schemas import FEATURE_ORDER
 
 MODEL_SCHEMA = (
     "series string, n_train long, num_trees int, max_depth int, train_rmse double, train_r2 double, "
@@ -139,3 +140,27 @@ def regression_metrics(scored: DataFrame, keys: tuple[str, ...], label: str = "l
         "mae",
         (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"),
     )
+
+
+def forecast_closes(scaled_bars: DataFrame, models: DataFrame, lag: int = 3) -> DataFrame:
+    """Each series' close on the ``lag`` days after its last bar, from its own model.
+
+    The models predict the scaled close from the features of ``lag`` days before, so the last
+    ``lag`` days of ``scaled_bars`` give one forecast each.  Days with an incomplete bar and
+    series without a model give none.
+    """
+    w = Window.partitionBy("series")
+    last = F.max("date").over(w)
+    recent = scaled_bars.select(
+        "series",
+        (F.datediff("date", last) + lag).alias("horizon"),
+        F.date_add("date", lag).alias("date"),
+        F.max(F.struct("date", "close")).over(w)["close"].alias("last_close"),
+        F.min("close").over(w).alias("_lo"),
+        F.max("close").over(w).alias("_hi"),
+        F.array(*[F.col(f"scaled_{m}") for m in FEATURE_ORDER]).alias("features"),
+    ).where((F.col("horizon") >= 1) & ~F.exists("features", lambda v: v.isNull()))
+    forecast = F.col("_lo") + F.col("prediction") * (F.col("_hi") - F.col("_lo"))
+    return score(recent, models, features="features").select(
+        "series", "horizon", "date", "last_close", F.col("prediction").alias("forecast_scaled"), forecast.alias("forecast_close")
+    )

@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions import volatility_models as VM
@@ -224,7 +224,7 @@ def fit_egarch(returns: DataFrame) -> DataFrame:
 
 MARGIN_SCHEMA = (
     "panel string, series string, date date, r double, e double, h double, z double, "
-    "omega double, alpha double, beta double"
+    "mu double, omega double, alpha double, beta double"
 )
 
 
@@ -236,7 +236,7 @@ def _garch_margin_group(pdf: pd.DataFrame) -> pd.DataFrame:
     fitted = fit.mu is not None
     for name in ("e", "h", "z"):
         out[name] = np.nan
-    for name in ("omega", "alpha", "beta"):
+    for name in ("mu", "omega", "alpha", "beta"):
         out[name] = getattr(fit, name) if fitted else np.nan
     if fitted:
         e = r - fit.mu
@@ -351,3 +351,66 @@ def dcc_correlations(returns: DataFrame) -> DataFrame:
 def forecast_dcc(returns: DataFrame, horizon: int = 2) -> DataFrame:
     """Variance, covariance and correlation forecasts ``1..horizon`` days ahead per panel."""
     return _panel_apply(returns, "forecast", FORECAST_SCHEMA, horizon)
+
+
+# --- uses of fitted volatility -------------------------------------------------------
+
+def stress_periods(returns: DataFrame, members: DataFrame, multiple: float = 2.0) -> DataFrame:
+    """Dates on which a panel member's GARCH variance exceeds ``multiple`` times its long-run level.
+
+    ``members`` has panel and ``n_series``.  ``n_stressed`` counts the panel's members under
+    stress on the date.  Members that cannot be fitted have no rows.
+    """
+    long_run = F.col("omega") / (1 - F.col("alpha") - F.col("beta"))
+    together = Window.partitionBy("panel", "date")
+    stressed = (
+        garch_margins(returns)
+        .withColumn("long_run", long_run)
+        .where(F.col("h") > multiple * F.col("long_run"))
+        .withColumn("n_stressed", F.count(F.lit(1)).over(together).cast("int"))
+    )
+    sizes = members.groupBy("panel").agg(F.first("n_series").cast("int").alias("n_series"))
+    return stressed.join(sizes, "panel").select(
+        "panel", "series", "date", "h", "long_run", "n_stressed", "n_series", "mu", "omega", "alpha", "beta"
+    )
+
+
+BACKTEST_SCHEMA = (
+    "panel string, series string, n_train long, n_test long, mu double, omega double, alpha double, beta double, "
+    "breaches long, breach_rate double, score double, constant_score double"
+)
+# A normal variable falls below minus this many standard deviations in 5% of cases.
+LOSS_QUANTILE = 1.645
+
+
+def _backtest_group(parts: int, min_rows: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        r = _clean(pdf, "r")["r"].to_numpy(dtype=float)
+        n_test = -(-len(r) // parts)
+        train, test = r[: len(r) - n_test], r[len(r) - n_test :]
+        row = {"panel": pdf["panel"].iloc[0], "series": pdf["series"].iloc[0], "n_train": len(train), "n_test": n_test}
+        if len(train) >= min_rows and np.ptp(train) > 0:
+            fit, v = VM.fit_garch(train, min_rows), float(np.var(train, ddof=1))
+            h = VM.garch_variance(r - fit.mu, fit.omega, fit.alpha, fit.beta, v)[len(train) :]
+            breaches = int(np.sum(test < fit.mu - LOSS_QUANTILE * np.sqrt(h)))
+            row |= {"mu": fit.mu, "omega": fit.omega, "alpha": fit.alpha, "beta": fit.beta}
+            row |= {"breaches": breaches, "breach_rate": breaches / n_test}
+            row["score"] = float(np.mean(np.log(h) + (test - fit.mu) ** 2 / h))
+            row["constant_score"] = float(np.mean(np.log(v) + (test - train.mean()) ** 2 / v))
+        columns = [field.split()[0] for field in BACKTEST_SCHEMA.split(", ")]
+        return pd.DataFrame([row]).reindex(columns=columns)
+
+    return run
+
+
+def backtest_garch(returns: DataFrame, parts: int = 5, min_rows: int = 10) -> DataFrame:
+    """Test each member's GARCH forecasts on its last ``1 / parts`` of days, fitted on the days before.
+
+    ``breaches`` counts test days with a loss beyond the 5% limit.  ``score`` is the mean of
+    ``ln h + e^2 / h`` (lower is better), ``constant_score`` the same for constant variance.
+    With fewer than ``min_rows`` training days, or none that differ, only the counts are given.
+    """
+    ship_package()
+    return spread_groups(returns, ("panel", "series")).groupBy("panel", "series").applyInPandas(
+        _backtest_group(parts, min_rows), BACKTEST_SCHEMA
+    )

@@ -162,6 +162,13 @@ def fx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.fx_coverage(X.rate_usage(filled, t.index_catalog, t.fx_daily))
 
 
+def rate_devaluation_events(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Days of sharp rate moves, with the returns of the series converted at that rate."""
+    t = load_tables(spark, data_dir)
+    filled = C.forward_fill(QuoteStudy(t).current.select("series", "date", *MEASURES))
+    return X.devaluation_events(filled, t.index_catalog, t.fx_daily, threshold)
+
+
 # --- processed bars -------------------------------------------------------------
 
 def processed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,6 +339,19 @@ def granger_panel_screen(spark: SparkSession, data_dir: str, alpha: float = 0.05
     return G.granger_panel_screen(granger_significance(spark, data_dir, alpha), alpha)
 
 
+def choose_panel_drivers(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """For every local index, the ``k`` global indices whose past returns predict it best."""
+    study = _study(spark, data_dir)
+    catalog = X.catalog_series(study.tables.index_catalog).where(F.col("market_group").isin("local", "global"))
+    roles = catalog.select("series", (F.col("market_group") == "local").alias("is_target")).distinct()
+    return G.best_predictors(P.series_returns(study.processed), roles, roles.count(), k)
+
+
+def variance_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each panel member's forecast variance comes from shocks in each other one."""
+    return G.variance_decomposition(_study(spark, data_dir).model_returns)
+
+
 # --- volatility -----------------------------------------------------------------------
 
 def fit_garch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,6 +395,17 @@ def forecast_dcc(spark: SparkSession, data_dir: str, horizon: int = 2) -> DataFr
     return VO.forecast_dcc(_study(spark, data_dir).model_returns, horizon)
 
 
+def panel_volatility_regimes(spark: SparkSession, data_dir: str, multiple: float = 2.0) -> DataFrame:
+    """Stress dates: a member's fitted variance exceeds ``multiple`` times its long-run level."""
+    study = _study(spark, data_dir)
+    return VO.stress_periods(study.model_returns, study.members, multiple)
+
+
+def garch_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GARCH loss limits and variance forecasts tested on each member's last fifth of days."""
+    return VO.backtest_garch(_study(spark, data_dir).model_returns)
+
+
 # --- model inputs -----------------------------------------------------------------------
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,6 +466,12 @@ def predict(spark: SparkSession, data_dir: str, models_dir: str | None = None) -
     return scored.select("series", "date", "label", "prediction")
 
 
+def forecast_next_closes(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Every series' close on the three days after its last bar, from its stored or newly trained model."""
+    study = _study(spark, data_dir)
+    return M.forecast_closes(study.scaled, _models(spark, study, models_dir))
+
+
 def _driver_target_pairs(study: QuoteStudy) -> DataFrame:
     members = study.members
     targets = members.where("is_target").select("panel", F.col("series").alias("target"))

@@ -21,8 +21,12 @@ from comove.schemas import MEASURES
 from comove.sources.storage import ensure_checkpoint_dir, new_work_dir
 
 
-def write_descriptive_tables(study: QuoteStudy, root: str) -> dict[str, DataFrame]:
-    """Compute and write every table of the descriptive study; return them read back."""
+# The tables that the one-row-per-panel overview is computed from.
+OVERVIEW_TABLES = ("aligned_dates", "granger", "target_correlation", "rolling_volatility", "egarch", "dcc_forecast")
+
+
+def write_descriptive_tables(study: QuoteStudy, root: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """Compute and write the named tables of the descriptive study (all by default); return them read back."""
     spark = study.tables.quotes_numeric.sparkSession
     ensure_checkpoint_dir(spark)
     returns = study.returns.checkpoint()
@@ -40,7 +44,8 @@ def write_descriptive_tables(study: QuoteStudy, root: str) -> dict[str, DataFram
         "dcc_forecast": VO.forecast_dcc(P.prepare_model_returns(returns)),
     }
     out = {}
-    for name, df in tables.items():
+    for name in names or tables:
+        df = tables[name]
         df.write.mode("overwrite").parquet(f"{root}/{name}")
         out[name] = spark.read.parquet(f"{root}/{name}")
     return out
@@ -116,3 +121,53 @@ def descriptive_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     summary = panel_summary(tables, spark.read.parquet(f"{root}/members"))
     summary.write.mode("overwrite").parquet(f"{root}/summary")
     return spark.read.parquet(f"{root}/summary")
+
+
+def _map_of(rows: DataFrame, keys: DataFrame, value: str, name: str) -> DataFrame:
+    """One map per panel from every series in ``keys`` to its ``value`` in ``rows``, NULL where it has none."""
+    entries = keys.select("panel", "series").distinct().join(rows.select("panel", "series", value), ["panel", "series"], "left")
+    return entries.groupBy("panel").agg(F.map_from_entries(F.collect_list(F.struct("series", value))).alias(name))
+
+
+def panel_overview(t: dict[str, DataFrame], members: DataFrame) -> DataFrame:
+    """One line per panel with aligned dates, from the written study tables.
+
+    The maps hold every remaining driver (``egarch_persistence``: every member), with
+    NULL where a statistic or model has no value; so no panel is lost to a failed fit.
+    """
+    target = members.where("is_target").select("panel", F.col("series").alias("target"))
+    drivers = members.where("NOT is_target")
+    dates = t["aligned_dates"].groupBy("panel").agg(
+        F.count(F.lit(1)).alias("n_dates"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    screen = G.granger_panel_screen(t["granger"]).join(target, "panel").where("effect = target")
+    last = t["rolling_volatility"].withColumnRenamed("series", "target").join(
+        dates.select("panel", F.col("last_date").alias("date")), ["panel", "date"]
+    )
+    forecast = (
+        t["dcc_forecast"]
+        .join(target, "panel")
+        .where("horizon = 1 AND series_a <> series_b AND target IN (series_a, series_b)")
+        .withColumn("series", F.when(F.col("series_a") == F.col("target"), F.col("series_b")).otherwise(F.col("series_a")))
+    )
+    out = dates.join(target, "panel").join(
+        last.select("panel", "target", F.col("close_vol").alias("target_volatility")), ["panel", "target"], "left"
+    )
+    for rows, keys, value, name in (
+        (t["target_correlation"], drivers, "corr", "driver_corr"),
+        (screen.withColumnRenamed("cause", "series"), drivers, "n_significant", "granger_lags"),
+        (t["egarch"], members, "beta", "egarch_persistence"),
+        (forecast, drivers, "corr", "dcc_corr"),
+    ):
+        out = out.join(_map_of(rows, keys, value, name), "panel", "left")
+    return out.select(
+        "panel", "target", "n_dates", "first_date", "last_date",
+        "driver_corr", "granger_lags", "target_volatility", "egarch_persistence", "dcc_corr",
+    )
+
+
+def descriptive_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptive study in one row per panel, with the values of every member in maps."""
+    study = QuoteStudy.from_folder(spark, data_dir)
+    tables = write_descriptive_tables(study, new_work_dir(spark, "overview"), OVERVIEW_TABLES)
+    return panel_overview(tables, study.members.select("panel", "series", "is_target").distinct())
