@@ -81,6 +81,27 @@ def quotes_as_of(clean: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     return dedup_quotes(clean.where(F.col("file_modified") <= bound))
 
 
+def deliveries_by_date(clean: DataFrame) -> DataFrame:
+    """Per series and date: clean rows, files, distinct value tuples, earliest and current delivery.
+
+    The distinct values of a date are few, so they are gathered as sets, which Spark
+    builds before the shuffle; two distinct counts would triple every row instead.
+    """
+    earliest = F.struct(F.col("file_modified"), F.col("file_path"), F.col("close"))
+    # Adding 0.0 makes -0.0 equal to 0.0 in a set.
+    values = F.struct(*[(F.col(m) + 0.0).alias(m) for m in MEASURES])
+    return clean.groupBy("series", "date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.size(F.collect_set("file_path")).cast("long").alias("n_files"),
+        F.size(F.collect_set(values)).cast("long").alias("n_versions"),
+        F.min(earliest).alias("first"),
+        F.max(_latest_delivery()).alias("current"),
+    )
+
+
+IS_REVISED = "n_files > 1 AND n_versions > 1"
+
+
 def revision_log(clean: DataFrame) -> DataFrame:
     """Series and dates whose clean rows disagree between deliveries.
 
@@ -89,14 +110,7 @@ def revision_log(clean: DataFrame) -> DataFrame:
     is the close that :func:`dedup_quotes` keeps.  With at least two files and
     two versions, some pair of rows from different files always disagrees.
     """
-    earliest = F.struct(F.col("file_modified"), F.col("file_path"), F.col("close"))
-    grouped = clean.groupBy("series", "date").agg(
-        F.count_distinct("file_path").alias("n_files"),
-        F.count_distinct(*[F.col(m) for m in MEASURES]).alias("n_versions"),
-        F.min(earliest).alias("first"),
-        F.max(_latest_delivery()).alias("current"),
-    )
-    return grouped.where((F.col("n_files") > 1) & (F.col("n_versions") > 1)).select(
+    return deliveries_by_date(clean).where(IS_REVISED).select(
         "series",
         "date",
         "n_files",

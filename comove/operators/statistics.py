@@ -232,15 +232,13 @@ def quantiles(values: DataFrame, keys: tuple[str, ...], probs: dict[str, float],
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)])
 
 
-def measure_panel(aligned_bars: DataFrame, scaled: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+def measure_panel(aligned_bars: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """All members' raw and scaled values side by side per panel, date and measure.
 
-    ``raw`` and ``scaled`` map each member series to its value.  A map holds
+    ``aligned_bars`` has both, the scaled ones as ``scaled_<measure>``.  ``raw`` and ``scaled`` map each member series to its value.  A map holds
     one panel's members, so it is bounded by the panel size.
     """
-    scaled = scaled.select("series", "date", *[f"scaled_{m}" for m in measures])
-    rows = aligned_bars.select("panel", "series", "date", *measures).join(scaled, ["series", "date"])
-    stacked = rows.select(
+    stacked = aligned_bars.select(
         "panel",
         "series",
         "date",

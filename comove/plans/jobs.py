@@ -265,7 +265,7 @@ def return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """All members' raw and scaled values side by side per panel, date and measure."""
     study = _study(spark, data_dir)
-    return S.measure_panel(study.aligned_bars, study.scaled)
+    return S.measure_panel(study.aligned_scaled_bars)
 
 
 # --- quality reports ----------------------------------------------------------------
@@ -289,12 +289,13 @@ def series_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_rows = study.raw.groupBy("series").agg(
         F.count_distinct("file_path").alias("files"), F.count(F.lit(1)).alias("raw_rows")
     )
-    clean = study.clean.groupBy("series").agg(
-        F.count(F.lit(1)).alias("clean_rows"), F.count_distinct("date").alias("dates")
-    )
-    revised = K.revision_log(study.clean).groupBy("series").agg(F.count(F.lit(1)).alias("revised_dates"))
-    filled = study.processed_with_flags.groupBy("series").agg(
-        F.sum(F.col("is_filled").cast("long")).alias("filled_days")
+    by_date = K.deliveries_by_date(study.clean)
+    days = F.datediff(F.max("date"), F.min("date")) + 1
+    clean = by_date.groupBy("series").agg(
+        F.sum("n_rows").alias("clean_rows"),
+        F.count(F.lit(1)).alias("dates"),
+        F.count_if(F.expr(K.IS_REVISED)).alias("revised_dates"),
+        (days - F.count(F.lit(1))).alias("filled_days"),
     )
     fill_rows = C.forward_fill(study.current.select("series", "date", *MEASURES))
     missing = Q.fx_coverage(X.rate_usage(fill_rows, t.index_catalog, t.fx_daily)).select(
@@ -303,8 +304,6 @@ def series_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = X.catalog_series(t.index_catalog).select("series").distinct().withColumn("in_catalog", F.lit(True))
     out = (
         raw_rows.join(clean, "series", "left")
-        .join(revised, "series", "left")
-        .join(filled, "series", "left")
         .join(missing, "series", "left")
         .join(catalog, "series", "left")
     )

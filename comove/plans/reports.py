@@ -38,7 +38,7 @@ def write_descriptive_tables(study: QuoteStudy, root: str, names: tuple[str, ...
         "granger": G.granger_significance(G.granger_causality(pairs)),
         "target_correlation": S.pair_correlation(pairs, ("panel", "series")),
         "correlation_matrix": S.correlation_matrix(aligned.select("panel", "series", "date", "close")),
-        "trend_panels": S.measure_panel(aligned, study.scaled),
+        "trend_panels": S.measure_panel(study.aligned_scaled_bars),
         "rolling_volatility": S.rolling_std(aligned, ("panel", "series"), MEASURES, 700),
         "egarch": VO.fit_egarch(returns),
         "dcc_forecast": VO.forecast_dcc(P.prepare_model_returns(returns)),

@@ -73,6 +73,10 @@ class QuoteStudy:
     def scaled(self) -> DataFrame:
         return min_max_scale(self.processed)
 
+    @cached_property
+    def aligned_scaled_bars(self) -> DataFrame:
+        return P.aligned_member_bars(self.members, self.scaled, self.tables.panels)
+
     @cached_property
     def features(self) -> DataFrame:
         return assemble_features(self.scaled)
