@@ -51,6 +51,15 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly inside ``path``; none if it does not exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not file_system.exists(target):
+        return []
+    return [s.getPath().toString() for s in file_system.listStatus(target) if s.isDirectory()]
+
+
 def move_file(spark: SparkSession, source: str, folder: str, name: str) -> None:
     """Move a file to ``folder/name``, replacing the file there in one step."""
     jvm = spark._jvm

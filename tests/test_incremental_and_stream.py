@@ -93,7 +93,8 @@ def _write_batch(df, folder, name):
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
 
 
-def test_stream_restart_and_late_older_file(spark, sf0001):
+@pytest.mark.parametrize("snapshot_every, last", [(1, 1), (2, 1), (20, -1)])
+def test_stream_restart_and_late_older_file(spark, sf0001, snapshot_every, last):
     tables = load_tables(spark, sf0001)
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     numeric_src, text_src = os.path.join(root, "numeric"), os.path.join(root, "text")
@@ -102,11 +103,12 @@ def test_stream_restart_and_late_older_file(spark, sf0001):
     _write_batch(tables.quotes_numeric.where(F.col("file_modified") > cut), numeric_src, "batch=1")
     _write_batch(tables.quotes_text.where(F.col("file_modified") > cut), text_src, "batch=1")
     sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "ckpt")
-    QS.start_quote_stream(spark, numeric_src, text_src, sink, ckpt).awaitTermination()
+    QS.start_quote_stream(spark, numeric_src, text_src, sink, ckpt, snapshot_every=snapshot_every).awaitTermination()
     _write_batch(tables.quotes_numeric.where(F.col("file_modified") <= cut), numeric_src, "batch=2")
     _write_batch(tables.quotes_text.where(F.col("file_modified") <= cut), text_src, "batch=2")
     # A restart from the same checkpoint picks up only the new files.
-    QS.start_quote_stream(spark, numeric_src, text_src, sink, ckpt).awaitTermination()
-    QS.start_quote_stream(spark, numeric_src, text_src, sink, ckpt).awaitTermination()
+    QS.start_quote_stream(spark, numeric_src, text_src, sink, ckpt, snapshot_every=snapshot_every).awaitTermination()
+    QS.start_quote_stream(spark, numeric_src, text_src, sink, ckpt, snapshot_every=snapshot_every).awaitTermination()
+    assert QS.last_snapshot(spark, sink) == last
     actual = QS.current_quotes(spark, sink).toPandas()
     assert_frames_match(actual, duckdb_frame(R.DEDUP_QUOTES_SQL, sf0001))
