@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +47,18 @@ def with_new_columns(df: DataFrame, columns: dict[str, str]) -> T.StructType:
     return T.StructType(kept + [T.StructField(c, T._parse_datatype_string(t)) for c, t in columns.items()])
 
 
-def ranked_within(df: DataFrame, key: str, rank: str) -> DataFrame:
+def ranked_within(df: DataFrame, key: str, rank: str, weight: str | None = None) -> DataFrame:
     """Number the rows of every ``key`` value from 0 without gaps, in column ``rank``.
 
+    With ``weight``, a row's number is the sum of that column over the rows before it.
+
     ``df`` must come from :func:`saved`, because its partitions are read twice.
     ``key`` holds few distinct values (shards, lengths).  Each task numbers its
     own rows; the start of a task's numbers is the count of that key in the
     partitions before it.  So no key's rows ever meet in one task.
     """
     here = df.withColumn("_part", F.spark_partition_id())
-    counts = here.groupBy("_part", key).agg(F.count("*").alias("_n"))
+    counts = here.groupBy("_part", key).agg((F.sum(weight) if weight else F.count("*")).alias("_n"))
     starts = counts.selectExpr(
         "_part AS _in", f"{key} AS _key", f"sum(_n) OVER (PARTITION BY {key} ORDER BY _part) - _n AS _start"
     )
@@ -67,10 +70,11 @@ def ranked_within(df: DataFrame, key: str, rank: str) -> DataFrame:
         seen: dict = {}
         for batch in batches:
             local = []
-            for value in batch.column(at).to_pylist():
+            steps = batch.column(names.index(weight)).to_pylist() if weight else repeat(1)
+            for value, step in zip(batch.column(at).to_pylist(), steps):
                 n = seen.get(value, 0)
                 local.append(n)
-                seen[value] = n + 1
+                seen[value] = n + step
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(local, pa.int64())], names)
 
     numbered = map_batches(here, number, T.StructType(fields))

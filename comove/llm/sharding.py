@@ -10,28 +10,68 @@ from pyspark.sql import functions as F
 from comove.llm.common import map_batches, ranked_within, saved
 
 GROUP = ["text_hash", "text_crc32", "size"]
+# Groups with more than this part of a shard are dealt one by one; there are few of them, whatever the corpus size.
+LARGE = 64
 
 
-def _propagate(blocks: DataFrame, quota: int, turn: int) -> DataFrame:
-    """Move blocks of linked documents to the shard where most of their group is, while there is room."""
-    load = blocks.groupBy("shard").agg(F.sum("n").alias("load"))
-    votes = blocks.groupBy(*GROUP, "shard").agg(F.sum("n").alias("votes"))
-    open_votes = votes.join(F.broadcast(load), "shard").where(F.col("load") < quota)
-    best = open_votes.groupBy(*GROUP).agg(F.max(F.struct("votes", "shard")).alias("best"))
-    own = blocks.join(votes, [*GROUP, "shard"]).join(best, GROUP, "left")
-    wishes = own.withColumn("target", F.when(F.col("best") > F.struct("votes", "shard"), F.col("best.shard")))
-    demand = wishes.where("target IS NOT NULL").groupBy("target").agg(F.sum("n").alias("demand"))
-    room = demand.join(load.withColumnRenamed("shard", "target"), "target").select(
-        "target", ((quota - F.col("load")) / F.col("demand")).alias("share")
-    )
-    luck = F.pmod(F.xxhash64(*GROUP, "start", F.lit(turn)), F.lit(1000)) / 1000
-    moved = wishes.join(F.broadcast(room), "target", "left").withColumn(
-        "shard", F.when(luck < F.col("share"), F.col("target")).otherwise(F.col("shard"))
-    )
-    return moved.select(*GROUP, "start", "n", "shard")
+def deal_large_groups(members: list[int], room: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Deal groups, largest first, to as few shards each as the free room allows.
+
+    A group goes to the fullest shard that holds it.  If none does, it fills the
+    shard with most room, and its rest goes on in the same way.  Returns rows (group,
+    first member, number of members, shard) and takes their places from ``room``.
+    """
+    dealt = []
+    for group in sorted(range(len(members)), key=lambda g: -members[g]):
+        first, left = 0, members[group]
+        while left:
+            fits = np.flatnonzero(room >= left)
+            shard = int(fits[room[fits].argmin()] if len(fits) else room.argmax())
+            taken = min(left, int(room[shard]))
+            dealt.append((group, first, taken, shard))
+            room[shard] -= taken
+            first, left = first + taken, left - taken
+    return dealt
+
+
+def _move_whole_groups(groups: DataFrame, room: np.ndarray) -> DataFrame:
+    """Move groups from shards without room for them to those with most room, until all have room.
+
+    When moves no longer help, the few groups that are still too many lose their shard (-1).
+    """
+    before, at = None, groups.columns.index("shard")
+    while True:
+        held = np.zeros(len(room), np.int64)
+        for row in groups.groupBy("shard").agg(F.sum("members").alias("n")).collect():
+            held[row["shard"]] = row["n"]
+        surplus, free = np.maximum(held - room, 0), np.maximum(room - held, 0)
+        if not surplus.any():
+            return groups
+        last = before is not None and surplus.sum() >= before
+        by_room = np.argsort(-free, kind="stable")
+        surplus_start, free_end = np.cumsum(surplus) - surplus, np.cumsum(free[by_room])
+
+        def move(batches, last=last, by_room=by_room, surplus_start=surplus_start, free_end=free_end):
+            for batch in batches:
+                shard, members, ahead = (
+                    batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False).copy()
+                    for c in ("shard", "members", "ahead")
+                )
+                over = ahead + members > room[shard]
+                number = (surplus_start[shard] + np.maximum(ahead - room[shard], 0))[over]
+                shard[over] = -1 if last else by_room[np.searchsorted(free_end, number, side="right")]
+                columns = batch.columns[:-1]
+                columns[at] = pa.array(shard, pa.int32())
+                yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
+        queued = ranked_within(groups, "shard", "ahead", "members").select(*groups.columns, "ahead")
+        groups = saved(map_batches(queued, move, groups.schema))
+        if last:
+            return groups
+        before = surplus.sum()
 
-def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataFrame:
+
+def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Put every document into one of ``shards`` shards whose counts differ by one at most.
 
     Returns ``doc_id``, ``size`` (bytes of the text plus 16), ``text_crc32``, ``law``
@@ -39,11 +79,12 @@ def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataF
     ``grown_shard`` (null under this law).
 
     Documents with equal texts are linked; a null text equals an empty one.  They
-    start where a hash puts them.  In each round the members of a group that sit in
-    one shard move together towards the shard with most of the group, as far as that
-    shard has room; a group larger than a shard fills several.  Documents without
-    links then even out the counts.  Rows without doc_id and repeated rows are
-    placed like others.
+    start where a hash puts them, and all members of a group take on the shard that
+    most of them have.  Large groups are dealt first, over several shards at once if
+    they are larger than one.  Other groups then move as a whole from overfull shards
+    to free ones until every shard has room for its groups.  Documents without
+    links even out the counts.  Rows without doc_id and repeated rows are placed like
+    others.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
@@ -55,37 +96,65 @@ def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataF
     )
     rows = saved(rows)
     total = rows.count()
-    blocks = rows.groupBy(*GROUP, "start").agg(F.count("*").alias("n"))
-    linked = blocks.groupBy(*GROUP).agg(F.sum("n").alias("members")).where("members > 1").select(GROUP)
-    blocks = saved(blocks.join(linked, GROUP).withColumn("shard", F.col("start")))
-    for turn in range(rounds):
-        blocks = saved(_propagate(blocks, total // shards, turn))
-    home = blocks.select(*GROUP, "start", F.col("shard").alias("moved"))
-    placed = rows.join(home, [*GROUP, "start"], "left").select(
-        "doc_id", "size", "text_crc32",
-        (2 * F.coalesce("moved", "start") + F.col("moved").isNull().cast("int")).cast("int").alias("place"),
+    quota = total // shards + (np.arange(shards) < total % shards)
+    votes = rows.groupBy(*GROUP, "start").agg(F.count("*").alias("n"))
+    most = F.max(F.struct("n", F.xxhash64(*GROUP, "start"), "start"))["start"]  # equal votes: by a hash
+    groups = votes.groupBy(*GROUP).agg(
+        F.sum("n").alias("members"), most.alias("shard"), F.collect_list("start").alias("starts")
+    )
+    groups = saved(groups.where("members > 1"))
+
+    # Places: the groups of every shard, then the single documents of every shard, then every large group.
+    is_large = F.col("members") > total // shards // LARGE
+    large = groups.where(is_large).select(*GROUP, "members").orderBy(*GROUP).collect()
+    room = quota.copy()
+    runs = [(2 * shards + g, first, n, shard) for g, first, n, shard in deal_large_groups([r["members"] for r in large], room)]
+    numbers = docs.sparkSession.createDataFrame(
+        [(*r[:3], 2 * shards + g) for g, r in enumerate(large)], "text_hash long, text_crc32 long, size long, place int"
+    )
+    small = _move_whole_groups(saved(groups.where(~is_large)), room)
+    homes = small.where("shard >= 0").select(*GROUP, "starts", F.col("shard").alias("place")).unionByName(
+        groups.where(is_large).join(F.broadcast(numbers), GROUP).select(*GROUP, "starts", "place")
+    )
+    homes = homes.select(*GROUP, F.explode("starts").alias("start"), "place")
+    placed = rows.join(homes, [*GROUP, "start"], "left").select(
+        "doc_id", "size", "text_crc32", F.coalesce("place", F.col("start") + shards).alias("place")
     )
     placed = saved(placed)
+
     counts = np.zeros(2 * shards, np.int64)
-    for row in placed.groupBy("place").count().collect():
+    for row in placed.where(F.col("place") < 2 * shards).groupBy("place").count().collect():
         counts[row["place"]] = row["count"]
-    linked_in, held = counts[::2], counts.reshape(-1, 2).sum(1)
-    quota = total // shards + (np.arange(shards) < total % shards)
-    surplus, free = np.maximum(held - quota, 0), np.maximum(quota - held, 0)
-    surplus_start, free_end = np.cumsum(surplus) - surplus, np.cumsum(free)
+    runs += [(shard, 0, int(counts[shard]), shard) for shard in range(shards)]
+    room -= counts[:shards]
+    stay = np.minimum(counts[shards:], room)
+    runs += [(shards + shard, 0, int(stay[shard]), shard) for shard in range(shards)]
+    room -= stay
+    for shard in range(shards):
+        first = int(stay[shard])
+        while first < counts[shards + shard]:
+            target = int(room.argmax())
+            taken = min(int(counts[shards + shard]) - first, int(room[target]))
+            runs.append((shards + shard, first, taken, target))
+            room[target] -= taken
+            first += taken
+    table = np.array([run for run in runs if run[2]], np.int64).reshape(-1, 4)
+    slots, filled = np.zeros(len(table), np.int64), np.zeros(shards, np.int64)
+    for i, (_, _, n, shard) in enumerate(table):
+        slots[i] = filled[shard]
+        filled[shard] += n
+    key = (table[:, 0] << 44) + table[:, 1]
+    by_key = np.argsort(key)
+    key, table, slots = key[by_key], table[by_key], slots[by_key]
 
     def settle(batches):
         for batch in batches:
-            place, rank = (batch.column(i).to_numpy(zero_copy_only=False) for i in (3, 4))
-            shard = place // 2
-            slot = rank + np.where(place % 2 == 1, linked_in[shard], 0)  # linked documents come first and stay
-            over = slot >= quota[shard]
-            number = (surplus_start[shard] + slot - quota[shard])[over]
-            target = np.searchsorted(free_end, number, side="right")
-            slot[over] = held[target] + number - (free_end - free)[target]
-            shard[over] = target
+            place, rank = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (3, 4))
+            run = np.searchsorted(key, (place << 44) + rank, side="right") - 1
+            slot = slots[run] + rank - table[run, 1]
             law = pa.array(["rows"] * len(slot), pa.string())
-            columns = [*batch.columns[:3], law, pa.array(shard, pa.int32()), pa.array(slot, pa.int64()), pa.nulls(len(slot), pa.int32())]
+            shard = pa.array(table[run, 3], pa.int32())
+            columns = [*batch.columns[:3], law, shard, pa.array(slot, pa.int64()), pa.nulls(len(slot), pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]

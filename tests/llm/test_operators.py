@@ -175,6 +175,20 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(homes[f"copy {k}"]) for k in range(3)) <= 6
 
 
+def test_groups_larger_than_a_shard_fill_as_few_as_possible(spark):
+    """A third of all rows has one text, four texts fill a shard and a third each, and 600 texts occur twice."""
+    texts = ["third"] * 2000 + [f"large {i % 4}" for i in range(1600)] + [f"pair {i % 600}" for i in range(1200)]
+    texts += [f"single {i}" for i in range(1200)]
+    frame = spark.createDataFrame([(i, text, None, "x") for i, text in enumerate(texts)], SCHEMA)
+    slots, homes = collections.defaultdict(list), collections.defaultdict(set)
+    for r in sharding.shard_documents(frame, shards=20).collect():
+        slots[r.shard].append(r.slot)
+        homes[texts[r.doc_id]].add(r.shard)
+    assert all(sorted(s) == list(range(300)) for s in slots.values()) and len(slots) == 20
+    assert len(homes["third"]) == 7 and [len(homes[f"large {i}"]) for i in range(4)] == [2] * 4
+    assert all(len(homes[f"pair {i}"]) == 1 for i in range(600))
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 16))
