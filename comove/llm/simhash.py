@@ -163,11 +163,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2, last: bool = False) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows without doc_id stay.
+    With ``last``, the one with the largest.  Rows without doc_id stay.
     """
     groups = near_duplicate_groups(docs, shingle, radius)
-    losers = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    if last:
+        groups = saved(groups.where("doc_id IS NOT NULL").select("doc_id", "component_id"))
+        keepers = groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")).select("doc_id")
+        losers = groups.select("doc_id").distinct().join(keepers, "doc_id", "left_anti")
+    else:
+        losers = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(losers, "doc_id", "left_anti").select(docs.columns)

@@ -36,8 +36,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return simhash.keep_one_of_each_group(docs)
+    """Keep the last document of each near-duplicate group, as shared lines are kept in the last one too."""
+    return simhash.keep_one_of_each_group(docs, last=True)
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

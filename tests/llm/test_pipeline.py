@@ -56,14 +56,27 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(texts[0]) == everything - toxic
     # The line that six documents share stays in the last of them.
     assert [texts[1][i].count("\n") for i in range(405, 411)] == [1] * 5 + [2] and set(texts[1]) == set(texts[0])
-    # Copies and texts without words leave their first document.
-    assert set(texts[1]) - set(texts[2]) >= {400, 403, 404} and {1, 2, 402} <= set(texts[2])
+    # Copies and texts without words leave their last document.
+    assert set(texts[1]) - set(texts[2]) >= {1, 402, 403} and {400, 401, 404} <= set(texts[2])
     assert len(texts[2]) > 0.95 * len(texts[1])
     # The passage stays in the first of its two documents.
     assert texts[3][411] == texts[2][411] and len(texts[2][412]) - len(texts[3][412]) > 250
     assert {r.doc_id for r in current.collect()} == set(texts[3])
 
 
+def test_shared_lines_outlive_near_duplicates(spark):
+    """The last document with the shared line is a copy of an earlier one, which has lost the line."""
+    rng = random.Random(9)
+    sentence = lambda n: " ".join(rng.choice("ka lo mi tu ne ra shi ox".split()) + rng.choice("abcdefgh") for _ in range(n))
+    line, body = sentence(12), sentence(4000)
+    texts = [f"{sentence(50)}\n{line}" for _ in range(5)] + [f"{body}\n{line}"] * 2
+    current = spark.createDataFrame([(i, t, None, len(t), None, None, None) for i, t in enumerate(texts)], DOCUMENTS)
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        current = stage(spark, current, "")
+    kept = {r.doc_id: r.text for r in current.collect()}
+    assert set(kept) == {0, 1, 2, 3, 4, 6} and [i for i in kept if line in kept[i]] == [6]
+
+
 @pytest.mark.parametrize("documents", [[], [(None, None, None, None, None, None, None)] * 3])
 def test_tables_without_content(spark, tmp_path, documents):
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents, []))
