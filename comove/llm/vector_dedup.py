@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.functions.shipping import ship_package
-from comove.llm.common import map_batches, saved
+from comove.llm.common import in_rows_of, map_batches, saved
 from comove.llm.graph import connected_components
 
 SUBSPACES = 8
@@ -40,18 +40,36 @@ class Quantiser:
 
     def __init__(self, sample: np.ndarray, lists: int):
         self.centres = k_means(sample, lists)
+        self.apart = np.sqrt(np.maximum(((self.centres[:, None, :] - self.centres) ** 2).sum(2), 1e-24))
         rest = sample - self.centres[_nearest(sample, self.centres)]
         self.splits = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [k_means(rest[:, s], CODES) for s in self.splits]
 
-    def probes(self, x: np.ndarray, margin: float) -> list[np.ndarray]:
-        """For every row its own list first, then those whose border lies within ``margin``."""
+    def borders(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every row its own list and how far it is from the border to each other list."""
         distance = (x**2).sum(1)[:, None] - 2 * x @ self.centres.T + (self.centres**2).sum(1)
         home = distance.argmin(1)
-        apart = np.sqrt(((self.centres[home][:, None] - self.centres) ** 2).sum(2))
-        border = (distance - distance.min(1)[:, None]) / (2 * np.maximum(apart, 1e-12))
+        border = (distance - distance.min(1)[:, None]) / (2 * self.apart[home])
         border[np.arange(len(x)), home] = np.inf
-        return [np.concatenate([[h], np.flatnonzero(b <= margin)]) for h, b in zip(home, border)]
+        return home, border
+
+    def gaps(self, x: np.ndarray) -> np.ndarray:
+        """At (i, j), how near the rows of list i come to the border with list j."""
+        home, border = self.borders(x)
+        nearest = np.full(self.apart.shape, np.inf)
+        for at in np.unique(home):
+            nearest[at] = border[home == at].min(0)
+        return nearest
+
+    def probes(self, x: np.ndarray, gaps: np.ndarray, radius: float) -> list[np.ndarray]:
+        """For every row its own list first, then all lists before it that may hold a row within ``radius``.
+
+        Rows on two sides of a border are at least as far apart as their distances to it
+        add up to.  Of two lists only the later one's rows visit the other.
+        """
+        home, border = self.borders(x)
+        near = (border + gaps.T[home] <= radius + 1e-6) & (np.arange(len(gaps)) < home[:, None])
+        return [np.concatenate([[h], np.flatnonzero(n)]) for h, n in zip(home, near)]
 
     def near(self, queries: np.ndarray, stored: np.ndarray, at: int, radius: float) -> np.ndarray:
         """Pairs (query, stored) of list ``at`` that may lie within ``radius``.
@@ -92,7 +110,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def link_near_vectors(
-    vectors: DataFrame, least_cosine: float = 0.98, sample_rows: int = 20_000, margin: float = 0.08
+    vectors: DataFrame, least_cosine: float = 0.98, sample_rows: int = 20_000, lists: int | None = None
 ) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least_cosine``.
 
@@ -100,10 +118,11 @@ def link_near_vectors(
     ``component_id`` (least vec_id reachable) and ``kept`` (whether that is the row itself).
 
     The quantiser is fitted on about ``sample_rows`` rows at most; every row is indexed.
-    Unit vectors of a pair are at most ``sqrt(2 - 2 * least_cosine)`` apart, and only the
-    part of this across a border between two lists matters, which is far smaller in
-    many dimensions: lists within ``margin`` of a row are searched.  Candidates are
-    checked by their cosine in double precision.  Equal vectors are compared once.
+    Unit vectors of a pair are at most ``sqrt(2 - 2 * least_cosine)`` apart.  Every list
+    that may hold a vector so near is searched, so no link is lost; a list is passed
+    over only if its vectors stay too far from the border.  Candidates are checked by
+    their cosine in double precision.  Equal vectors are compared once.  ``lists`` is
+    the number of lists; without it, it grows with the table up to 1024.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, and
     rows without label or id, link with nothing.  Rows that repeat an id count as copies.
@@ -113,7 +132,7 @@ def link_near_vectors(
     distinct = saved(_usable(vectors).withColumn("width", F.size("embedding")))
     total = distinct.count()
     widths = [r["width"] for r in distinct.groupBy("width").count().orderBy(F.desc("count"), "width").collect()]
-    found = [_links_of_width(distinct.where(F.col("width") == w), total, w, least_cosine, sample_rows, margin) for w in widths]
+    found = [_links_of_width(distinct.where(F.col("width") == w), total, w, least_cosine, sample_rows, lists) for w in widths]
     own = distinct.select("label", "embedding", "node", "n")
     if found:
         links = found[0]
@@ -137,7 +156,37 @@ def link_near_vectors(
     )
 
 
-def _links_of_width(rows: DataFrame, total: int, width: int, least_cosine: float, sample_rows: int, margin: float) -> DataFrame:
+def _gaps(source: DataFrame, quantiser: Quantiser, width: int) -> np.ndarray:
+    """The quantiser's ``gaps`` over all rows; only one row per list leaves the executors."""
+
+    def measure(batches):
+        nearest = np.full(quantiser.apart.shape, np.inf)
+        for batch in batches:
+            for part in in_rows_of(batch, 500):
+                np.minimum(nearest, quantiser.gaps(_unit_rows(part, width)), out=nearest)
+        used = np.flatnonzero(np.isfinite(nearest).any(1))
+        gaps = pa.array([nearest[at].tobytes() for at in used], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), gaps], ["list", "gaps"])
+
+    def least(group: pd.DataFrame) -> pd.DataFrame:
+        nearest = np.min([np.frombuffer(g) for g in group["gaps"]], axis=0)
+        return pd.DataFrame({"list": group["list"].iloc[:1], "gaps": [nearest.tobytes()]})
+
+    found = map_batches(source, measure, "list int, gaps binary").groupBy("list").applyInPandas(least, "list int, gaps binary")
+    gaps = np.full(quantiser.apart.shape, np.inf)
+    for row in found.collect():
+        gaps[row["list"]] = np.frombuffer(row["gaps"])
+    return gaps
+
+
+def _unit_rows(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    x = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _links_of_width(
+    rows: DataFrame, total: int, width: int, least_cosine: float, sample_rows: int, lists: int | None
+) -> DataFrame:
     """``node`` with either ``links`` (rows linked in one block) or ``root`` (a node it is connected to)."""
     share = int(1_000_000 * min(1.0, sample_rows / max(total, 1)))
     sample = rows.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < max(share, 1)).select("embedding").toPandas()
@@ -145,15 +194,15 @@ def _links_of_width(rows: DataFrame, total: int, width: int, least_cosine: float
     if not len(points):
         points = np.eye(1, width)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    quantiser = Quantiser(points, int(min(1024, max(1, math.sqrt(total) / 2))))
+    quantiser = Quantiser(points, lists or int(min(1024, max(1, math.sqrt(total) / 2))))
     radius = math.sqrt(2 - 2 * least_cosine)
 
     def index(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                x = part.column(1).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
-                probes = quantiser.probes(x / np.linalg.norm(x, axis=1, keepdims=True), margin)
+                x = _unit_rows(part, width)
+                probes = quantiser.probes(x, gaps, radius)
                 row = pa.array(np.repeat(np.arange(len(x)), list(map(len, probes))))
                 own = np.concatenate([np.arange(len(p)) == 0 for p in probes]) if len(x) else np.zeros(0, bool)
                 lists = np.concatenate(probes) if len(x) else np.zeros(0)
@@ -163,6 +212,7 @@ def _links_of_width(rows: DataFrame, total: int, width: int, least_cosine: float
     names = ["label", "embedding", "node", "n", "list", "own"]
     schema = f"label {rows.schema['label'].dataType.simpleString()}, embedding array<double>, node long, n long, list int, own boolean"
     source = rows.select("label", F.col("embedding").cast("array<double>"), F.col("node").cast("long"), "n")
+    gaps = _gaps(source, quantiser, width)
     indexed = map_batches(source, index, schema)
     # Long lists are cut into blocks of stored rows and blocks of queries, which meet in separate tasks.
     sizes = indexed.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -188,13 +238,18 @@ def _links_of_width(rows: DataFrame, total: int, width: int, least_cosine: float
         if not len(pairs):
             return empty
         links = np.bincount(pairs[:, 0], stored["n"].to_numpy()[pairs[:, 1]], len(a))
+        # Rows of the list itself meet in both directions; a visitor's links count for both ends here.
+        visits = pairs[~asked["own"].to_numpy(bool)[pairs[:, 0]]]
+        back = np.bincount(visits[:, 1], asked["n"].to_numpy()[visits[:, 0]], len(b))
         nodes, roots = _component_of_pairs(a[pairs[:, 0]], b[pairs[:, 1]])
-        counted = pd.DataFrame({"node": a[links > 0], "links": links[links > 0]})
+        counted = pd.DataFrame(
+            {"node": np.concatenate([a[links > 0], b[back > 0]]), "links": np.concatenate([links[links > 0], back[back > 0]])}
+        )
         return pd.concat([counted, pd.DataFrame({"node": nodes, "root": roots})])[["node", "links", "root"]]
 
     def typed(group: pd.DataFrame) -> pd.DataFrame:
         return compare(group).astype({"node": "int64", "links": "Int64", "root": "Int64"})
 
     ship_package()
-    blocks = asked.unionByName(stored).select("label", "list", "q", "s", "stored", "node", "n", "embedding")
+    blocks = asked.unionByName(stored).select("label", "list", "q", "s", "stored", "own", "node", "n", "embedding")
     return blocks.groupBy("label", "list", "q", "s").applyInPandas(typed, "node long, links long, root long")

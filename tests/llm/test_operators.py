@@ -224,6 +224,18 @@ def test_classifiers_on_held_out_texts(spark):
     train, test = frame.where("doc_id < 400"), frame.where("doc_id >= 400")
     scores = {r.doc_id: r for r in toxicity.score_toxicity(test, toxicity.fit_toxicity(train)).collect()}
     assert sum((scores[i].score >= 0.3) == rows[i][2] for i in scores) > 0.98 * len(scores)
+def test_no_link_is_lost_between_many_lists(spark):
+    """A third of the vectors is one tight group that differs in eight dimensions and spreads over many lists."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1200, 64))
+    vectors[:400] = vectors[0] / np.linalg.norm(vectors[0])
+    vectors[:400, :8] += 0.05 * rng.normal(size=(400, 8))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vector_dedup.link_near_vectors(frame, lists=200).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [found[i] for i in range(1200)] == ((unit @ unit.T >= 0.98).sum(1) - 1).tolist()
+
+
     assert all(any(p.start <= 12 and p.end >= 11 for p in scores[i].passages) for i in scores if rows[i][2])
     model = quality_classifier.fit_quality(train)
     good = {r.doc_id: r.score for r in quality_classifier.score_quality(test, model).collect()}
