@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from bisect import bisect_left, insort
 
@@ -11,11 +12,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from comove.llm.common import map_batches, ranked_within, saved
 
 # How the byte-level tokenizer cuts a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# tiktoken fails on runs of white space of about a million characters; longer runs than this are not given to it.
+LONGEST_SPACE = 100_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -33,6 +37,28 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in word): i for word, i in vocabulary if word not in special}
 
 
+class ByteTokenizer:
+    """Ids of a byte-level BPE tokenizer file, as the tokenizers library gives them.
+
+    tiktoken makes them several times faster.  Texts that it would encode otherwise or
+    not at all, with the string of an added token or a very long run of white space,
+    go through the library itself.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self.library = Tokenizer.from_str(tokenizer_json)
+        self.added = [token["content"] for token in json.loads(tokenizer_json).get("added_tokens", [])]
+        self.fast = tiktoken.Encoding(
+            "bytes", pat_str=WORD_PATTERN, mergeable_ranks=byte_ranks(tokenizer_json), special_tokens={}
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        spaces = re.finditer(r"\s+", text) if len(text) > LONGEST_SPACE else ()
+        if any(token in text for token in self.added) or any(s.end() - s.start() > LONGEST_SPACE for s in spaces):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text, disallowed_special=())
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Tokenise every text and cut it into pieces of at most ``capacity`` ids.
 
@@ -44,14 +70,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def cut(batches):
-        encoding = tiktoken.Encoding(
-            "bytes", pat_str=WORD_PATTERN, mergeable_ranks=byte_ranks(shared.value), special_tokens={}
-        )
+        tokenizer = ByteTokenizer(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
-                ids = np.append(encoding.encode_to_numpy(text, disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(tokenizer.encode(text), end_id).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 if len(ids) < capacity:
                     edges = [0, len(ids)]

@@ -157,6 +157,18 @@ def test_piece_encoding_equals_the_library(docs, texts):
         assert row.ids == " ".join(map(str, ids)) and row.decoded == library.decode(ids)
     codec = piece_tokens.PieceCodec(piece_tokens.read_piece_table(PIECE_MODEL))
     parts = ["a", "the", "ing", " ", " " * 15, " " * 33, "\n", "▁", "é", "漢", "😀", "<s>", "12", "===="]
+def test_added_tokens_and_long_white_space_are_encoded_as_by_the_library(spark):
+    """Made-up texts: the string of an added token, and runs of over a million blanks."""
+    odd = ["one <|endoftext|> two", " " * 1_000_001 + "x", "a" + "\n" * 1_000_001 + "b"]
+    tokenizer, frame = Tokenizer.from_file(BYTE_MODEL), spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(odd)], SCHEMA)
+    pieces = packing.token_pieces(frame, BYTE_MODEL, capacity=1 << 21).collect()
+    ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in odd]
+    assert 50256 in ids[0]
+    assert {p.doc_id: (p.length, p.ids_crc32) for p in pieces} == {
+        i: (len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in enumerate(ids)
+    }
+
+
     rng = random.Random(2)
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 8)))
