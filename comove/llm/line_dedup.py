@@ -81,7 +81,7 @@ def line_references(docs: DataFrame, min_chars: int, filters: dict[int, bytes] |
 
 def _widespread(references: DataFrame, min_docs: int) -> DataFrame:
     counts = references.groupBy("key_hi", "key_lo").agg(
-        F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")
+        F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper")
     )
     return counts.where(F.col("n_docs") >= min_docs)
 

@@ -97,6 +97,13 @@ def test_shared_lines_stay_in_one_document_and_deletion_brings_them_back(spark,
     assert {r.doc_id: r.text for r in line_dedup.drop_widespread_lines(docs, again).collect()} == without_lines(texts)
 
 
+def test_rows_that_repeat_a_document_count_once_per_line(spark):
+    line = "a line that two documents have, one of them in four rows"
+    frame = spark.createDataFrame([(i, line, None, "x") for i in (1, 1, 1, 1, 2)], SCHEMA)
+    cleaned = line_dedup.drop_widespread_lines(frame, line_dedup.build_line_index(frame))
+    assert [r.text for r in cleaned.collect()] == [line] * 5
+
+
 def test_linked_groups_equal_brute_force():
     rng = random.Random(1)
     codes = [rng.getrandbits(64) for _ in range(20)]
@@ -150,13 +157,6 @@ def test_packing_is_gapless_and_keeps_every_token(docs, texts):
     assert len(by_sequence) <= least + 1
 
 
-def test_piece_encoding_equals_the_library(docs, texts):
-    library = sentencepiece.SentencePieceProcessor(model_file=PIECE_MODEL)
-    for row in piece_tokens.encode_documents(docs, PIECE_MODEL).collect():
-        ids = library.encode(texts[row.doc_id], add_eos=True)
-        assert row.ids == " ".join(map(str, ids)) and row.decoded == library.decode(ids)
-    codec = piece_tokens.PieceCodec(piece_tokens.read_piece_table(PIECE_MODEL))
-    parts = ["a", "the", "ing", " ", " " * 15, " " * 33, "\n", "▁", "é", "漢", "😀", "<s>", "12", "===="]
 def test_added_tokens_and_long_white_space_are_encoded_as_by_the_library(spark):
     """Made-up texts: the string of an added token, and runs of over a million blanks."""
     odd = ["one <|endoftext|> two", " " * 1_000_001 + "x", "a" + "\n" * 1_000_001 + "b"]
@@ -169,6 +169,13 @@ def test_added_tokens_and_long_white_space_are_encoded_as_by_the_library(spark):
     }
 
 
+def test_piece_encoding_equals_the_library(docs, texts):
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECE_MODEL)
+    for row in piece_tokens.encode_documents(docs, PIECE_MODEL).collect():
+        ids = library.encode(texts[row.doc_id], add_eos=True)
+        assert row.ids == " ".join(map(str, ids)) and row.decoded == library.decode(ids)
+    codec = piece_tokens.PieceCodec(piece_tokens.read_piece_table(PIECE_MODEL))
+    parts = ["a", "the", "ing", " ", " " * 15, " " * 33, "\n", "▁", "é", "漢", "😀", "<s>", "12", "===="]
     rng = random.Random(2)
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 8)))
@@ -217,6 +224,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(200, 206))
 
 
+def test_no_link_is_lost_between_many_lists(spark):
+    """A third of the vectors is one tight group that differs in eight dimensions and spreads over many lists."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1200, 64))
+    vectors[:400] = vectors[0] / np.linalg.norm(vectors[0])
+    vectors[:400, :8] += 0.05 * rng.normal(size=(400, 8))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vector_dedup.link_near_vectors(frame, lists=200).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [found[i] for i in range(1200)] == ((unit @ unit.T >= 0.98).sum(1) - 1).tolist()
+
+
 def test_maximal_segments_of_a_known_sequence():
     scores = np.array([4, np.nan, 3, np.nan, np.nan, np.nan, 1, 2, np.nan, 2], float)
     assert toxicity.maximal_segments(scores, -2.0) == [(0, 3, 5.0), (6, 8, 3.0), (9, 10, 2.0)]
@@ -236,18 +255,6 @@ def test_classifiers_on_held_out_texts(spark):
     train, test = frame.where("doc_id < 400"), frame.where("doc_id >= 400")
     scores = {r.doc_id: r for r in toxicity.score_toxicity(test, toxicity.fit_toxicity(train)).collect()}
     assert sum((scores[i].score >= 0.3) == rows[i][2] for i in scores) > 0.98 * len(scores)
-def test_no_link_is_lost_between_many_lists(spark):
-    """A third of the vectors is one tight group that differs in eight dimensions and spreads over many lists."""
-    rng = np.random.default_rng(6)
-    vectors = rng.normal(size=(1200, 64))
-    vectors[:400] = vectors[0] / np.linalg.norm(vectors[0])
-    vectors[:400, :8] += 0.05 * rng.normal(size=(400, 8))
-    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
-    found = {r.vec_id: r.n_links for r in vector_dedup.link_near_vectors(frame, lists=200).collect()}
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    assert [found[i] for i in range(1200)] == ((unit @ unit.T >= 0.98).sum(1) - 1).tolist()
-
-
     assert all(any(p.start <= 12 and p.end >= 11 for p in scores[i].passages) for i in scores if rows[i][2])
     model = quality_classifier.fit_quality(train)
     good = {r.doc_id: r.score for r in quality_classifier.score_quality(test, model).collect()}
