@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 from comove.llm import (
     line_dedup,
     packing,
+    periodic_runs,
     piece_tokens,
     quality_classifier,
     quality_rules,
     repeated_text,
     sharding,
     simhash,
+    token_alignment,
+    token_files,
     toxicity,
     vector_dedup,
 )
 from comove.llm.common import labelled_sample, read_documents
+from comove.sources.storage import new_work_dir
 from comove.sources.tables import table_path
 
-
 # Classifiers learn from at most about this many labelled documents.
 MOST_LABELLED = 40_000
 # A document belongs to class 1 from this score on.
@@ -109,3 +112,39 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector."""
     return vector_dedup.link_near_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in every document."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(read_documents(spark, data_dir), *paths)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links")
+    return token_alignment.rate_links(aligned, *token_alignment.vocabulary_sizes(*paths))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number and digest of every text's periodic runs, and the run that repeats most often."""
+    found = periodic_runs.find_periodic_runs(docs)
+    # More periods first; of equals the earlier run, then the shorter period.  Compared without rounding.
+    more = "CAST(sign(b.length * a.period - a.length * b.period) AS INT)"
+    then = "CASE WHEN a.start <> b.start THEN CAST(sign(a.start - b.start) AS INT) ELSE CAST(sign(a.period - b.period) AS INT) END"
+    best = F.expr(f"get(array_sort(runs, (a, b) -> CASE WHEN {more} <> 0 THEN {more} ELSE {then} END), 0)")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.select("*", best.alias("best")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as files of token ids in ascending doc_id order; their places, read from the files."""
+    folder = new_work_dir(spark, "token-ids")
+    token_files.write_token_files(read_documents(spark, data_dir), folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(spark, folder)

@@ -42,12 +42,13 @@ class ByteTokenizer:
 
     tiktoken makes them several times faster.  Texts that it would encode otherwise or
     not at all, with the string of an added token or a very long run of white space,
-    go through the library itself.
+    go through the library itself.  With ``plain``, strings of added tokens are ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, plain: bool = False):
         self.library = Tokenizer.from_str(tokenizer_json)
-        self.added = [token["content"] for token in json.loads(tokenizer_json).get("added_tokens", [])]
+        self.library.encode_special_tokens = plain
+        self.added = [] if plain else [token["content"] for token in json.loads(tokenizer_json).get("added_tokens", [])]
         self.fast = tiktoken.Encoding(
             "bytes", pat_str=WORD_PATTERN, mergeable_ranks=byte_ranks(tokenizer_json), special_tokens={}
         )
