@@ -54,8 +54,8 @@ def test_token_files_hold_every_id_in_order(spark, docs, tmp_path):
         for number in reversed(range(len(file))):
             sequence, mask = file.sequence(number)
             assert len(sequence) == len(mask) == 64 and not sequence.flags.owndata
-            assert mask.all() or number == len(file) - 1
-        stored += [i for n in range(len(file)) for i in file.sequence(n)[0][file.sequence(n)[1] > 0].tolist()]
+            assert mask.true_count == 64 or number == len(file) - 1
+        stored += [i for n in range(len(file)) for i in file.sequence(n)[0][: file.sequence(n)[1].true_count].tolist()]
         with pytest.raises(IndexError):
             file.sequence(len(file))
     assert zlib.crc32(np.array(stored[: found[0].n_tokens], "<u4").tobytes()) == found[0].ids_crc32
