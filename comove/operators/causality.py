@@ -25,33 +25,39 @@ PREDICTOR_SCHEMA = "target string, driver string, n long, chi2 double, p_value d
 INFLUENCE_SCHEMA = "panel string, series string, source string, n long, share double"
 
 
-# Least eigenvalue of a design's scaled Gram matrix that is not rounding noise.
-LEAST_EIGENVALUE = 1e-10
+def _rounding(rows: np.ndarray) -> float:
+    """Part of a column's length below which a value is rounding noise."""
+    return max(rows.shape) * np.finfo(float).eps
 
 
-def _solve_ssr(gram: np.ndarray, cols: np.ndarray, yty: float) -> float | None:
-    """Residual sum of squares of ``y`` on the columns ``cols``; None if these are dependent.
+def _full_rank(columns: np.ndarray, noise: float) -> bool:
+    """Whether columns are independent, whatever their units, given the noise in columns of length 1."""
+    length = np.linalg.norm(columns, axis=0)
+    if not (length > 0).all():
+        return False
+    values = np.linalg.svd(np.linalg.qr(columns / length, mode="r"), compute_uv=False)
+    return len(values) == columns.shape[1] and values[-1] > values[0] * noise
+
 
-    ``gram`` is the Gram matrix of ``[y, regressors...]``.  Columns are scaled to
-    length 1 first, so that the test does not depend on their units.
+def _residual_squares(rows: np.ndarray, noise: float) -> float | None:
+    """Squared residuals of the last column's least-squares fit on the others; None if these are dependent.
+
+    Rows may be replaced by the triangular factor of their QR decomposition.
     """
-    length = np.sqrt(np.diag(gram)[cols])
-    if not (length > 0).all():
+    if not _full_rank(rows[:, :-1], noise):
         return None
-    xtx = gram[np.ix_(cols, cols)] / np.outer(length, length)
-    xty = gram[cols, 0] / length
-    if np.linalg.eigvalsh(xtx)[0] < LEAST_EIGENVALUE:
-        return None
-    return float(yty - np.linalg.solve(xtx, xty) @ xty)
+    length = np.linalg.norm(rows, axis=0)
+    factor = np.linalg.qr(rows / np.where(length > 0, length, 1.0), mode="r")
+    left = abs(factor[-1, -1]) if len(factor) == rows.shape[1] else 0.0
+    return float((left * length[-1]) ** 2) if left > noise else 0.0
 
 
 def granger_tests(x: np.ndarray, y: np.ndarray, max_lag: int) -> list[tuple[int, int, float | None, float | None]]:
     """``(lag, n, chi2, p_value)`` for lags 1..max_lag: does ``x`` help predict ``y``?
 
-    For lag ``p`` the rows are ``t = p..T-1``.  The Gram matrix of
-    ``[y_t, 1, y_{t-1..t-L}, x_{t-1..t-L}]`` summed over a suffix of rows serves
-    every lag: lag ``p`` uses rows from ``p`` on and the columns of its first
-    ``p`` lags, so one pass over the data builds all of them.  NULL statistics
+    For lag ``p`` the rows are ``t = p..T-1`` of ``[1, y_{t-1..t-p}, x_{t-1..t-p}, y_t]``.
+    All lags share the rows from the largest lag on, which one QR decomposition turns
+    into a small triangle; every lag adds its own first rows to that.  NULL statistics
     when ``n <= 2p + 1``, a design is rank-deficient, the unrestricted SSR is
     0, or an input holds a missing value.
     """
@@ -59,34 +65,22 @@ def granger_tests(x: np.ndarray, y: np.ndarray, max_lag: int) -> list[tuple[int,
     lags = max(1, min(max_lag, t_len - 1))
     if np.isnan(x).any() or np.isnan(y).any() or t_len < 2:
         return [(p, max(t_len - p, 0), None, None) for p in range(1, max_lag + 1)]
-    cols = [y, np.ones(t_len)]
-    for k in range(1, lags + 1):
-        cols.append(np.concatenate([np.zeros(k), y[:-k]]))
-    for k in range(1, lags + 1):
-        cols.append(np.concatenate([np.zeros(k), x[:-k]]))
-    z = np.column_stack(cols)
-    # suffix[p] = Gram of rows p..T-1, built from the largest lag downwards.
-    suffix = {lags: z[lags:].T @ z[lags:]}
-    for p in range(lags - 1, 0, -1):
-        suffix[p] = suffix[p + 1] + np.outer(z[p], z[p])
+    z = np.column_stack([np.ones(t_len), np.nan_to_num(_lagged(y, lags)), np.nan_to_num(_lagged(x, lags)), y])
+    shared, noise = np.linalg.qr(z[lags:], mode="r"), _rounding(z)
     out = []
     for p in range(1, max_lag + 1):
         n = t_len - p
         if p > lags or n <= 2 * p + 1:
             out.append((p, max(n, 0), None, None))
             continue
-        gram = suffix[p]
-        y_cols = np.arange(2, 2 + p)
-        x_cols = np.arange(2 + lags, 2 + lags + p)
-        restricted = np.concatenate([[1], y_cols])
-        unrestricted = np.concatenate([[1], y_cols, x_cols])
-        yty = float(gram[0, 0])
-        ssr_r = _solve_ssr(gram, restricted, yty)
-        ssr_u = _solve_ssr(gram, unrestricted, yty)
-        if ssr_r is None or ssr_u is None or ssr_u <= 0:
+        own, other = np.arange(1, 1 + p), np.arange(1 + lags, 1 + lags + p)
+        rows = np.vstack([shared, z[p:lags]])
+        ssr_r = _residual_squares(rows[:, [0, *own, -1]], noise)
+        ssr_u = _residual_squares(rows[:, [0, *own, *other, -1]], noise)
+        if ssr_r is None or not ssr_u:
             out.append((p, n, None, None))
             continue
-        chi2 = n * (ssr_r - ssr_u) / ssr_u
+        chi2 = max(0.0, n * (ssr_r - ssr_u) / ssr_u)
         out.append((p, n, float(chi2), chi2_sf(chi2, p)))
     return out
 
@@ -191,12 +185,12 @@ def predictive_power(x_lags: np.ndarray, y: np.ndarray, y_lags: np.ndarray) -> t
     None when a design is rank-deficient or nothing is left to explain.
     """
     lags = x_lags.shape[1]
-    rows = np.column_stack([y, np.ones(len(y)), y_lags, x_lags])
+    rows = np.column_stack([np.ones(len(y)), y_lags, x_lags, y])
     rows = rows[~np.isnan(rows).any(axis=1)]
-    gram = rows.T @ rows
-    ssr_u = _solve_ssr(gram, np.arange(1, 2 + 2 * lags), gram[0, 0])
-    ssr_r = _solve_ssr(gram, np.arange(1, 2 + lags), gram[0, 0])
-    if ssr_u is None or ssr_r is None or ssr_u <= 0:
+    factor, noise = np.linalg.qr(rows, mode="r"), _rounding(rows)
+    ssr_u = _residual_squares(factor, noise)
+    ssr_r = _residual_squares(factor[:, [*range(1 + lags), -1]], noise)
+    if not ssr_u or ssr_r is None:
         return None
     chi2 = len(rows) * (ssr_r - ssr_u) / ssr_u
     return len(rows), float(chi2), chi2_sf(chi2, lags)
@@ -259,12 +253,6 @@ def best_predictors(returns: DataFrame, roles: DataFrame, n_series: int, k: int
 
 # --- influence between markets ---------------------------------------------------------
 
-def _full_rank(gram: np.ndarray) -> bool:
-    """Whether the columns behind a Gram matrix are independent, whatever their units."""
-    length = np.sqrt(np.diag(gram))
-    return bool((length > 0).all()) and np.linalg.eigvalsh(gram / np.outer(length, length))[0] >= LEAST_EIGENVALUE
-
-
 def influence_shares(r: np.ndarray, lags: int = 5, horizon: int = 10) -> tuple[int, np.ndarray | None]:
     """Rows used and, per series (row), the share of its forecast variance due to each series' shocks.
 
@@ -278,14 +266,16 @@ def influence_shares(r: np.ndarray, lags: int = 5, horizon: int = 10) -> tuple[i
     rows = np.column_stack([r, np.ones(len(r)), *past])
     rows = rows[~np.isnan(rows).any(axis=1)]
     y, x = rows[:, :size], rows[:, size:]
-    if len(rows) < (lags + 1) * size + 1 or not _full_rank(x.T @ x):
+    noise = _rounding(rows)
+    if len(rows) < (lags + 1) * size + 1 or not _full_rank(x, noise):
         return len(rows), None
     length = np.linalg.norm(x, axis=0)
     coefficients = np.linalg.lstsq(x / length, y, rcond=None)[0] / length[:, None]
     shocks = y - x @ coefficients
     cov = shocks.T @ shocks / len(rows)
-    # Shocks that are rounding noise beside the returns count as none.
-    if not _full_rank(cov) or (np.diag(cov) <= LEAST_EIGENVALUE * np.mean(y * y, axis=0)).any():
+    # Shocks carry the rounding noise of the returns, which is larger beside smaller shocks.
+    size_of = np.linalg.norm(shocks, axis=0), np.linalg.norm(y, axis=0)
+    if (size_of[0] <= noise * size_of[1]).any() or not _full_rank(shocks, noise * (size_of[1] / size_of[0]).max()):
         return len(rows), None
     a = [coefficients[1 + k * size : 1 + (k + 1) * size].T for k in range(lags)]
     responses = [np.eye(size)]

@@ -23,24 +23,31 @@ from comove.functions.shipping import ship_package, spread_groups
 PARTNER_SCHEMA = "series string, partner string, n long, corr double"
 
 
-def _matrix(part: pd.DataFrame, dates: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names, zero-filled values and 0/1 mask of one block over ``dates``."""
-    wide = part.pivot_table(index="date", columns="series", values="value", aggfunc="first").reindex(dates)
+def value_matrix(part: pd.DataFrame, dates: pd.Index, value: str = "value") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names, zero-filled values and 0/1 mask of one block over ``dates``.
+
+    Values are counted from each series' least one.  That changes no correlation, keeps
+    digits that products of large values would lose, and makes a constant series zero.
+    """
+    wide = part.pivot_table(index="date", columns="series", values=value, aggfunc="first", dropna=False).reindex(dates)
+    wide = wide - wide.min()
     names = np.array([str(c) for c in wide.columns], dtype=object)
     values = wide.to_numpy(dtype=float)
     mask = ~np.isnan(values)
     return names, np.where(mask, values, 0.0), mask.astype(float)
 
 
-def _correlations(xa: np.ndarray, ma: np.ndarray, xb: np.ndarray, mb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def correlations(xa: np.ndarray, ma: np.ndarray, xb: np.ndarray, mb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Common dates and correlation of every column pair; NaN where a deviation is zero."""
     n = ma.T @ mb
     with np.errstate(divide="ignore", invalid="ignore"):
-        sx, sy = xa.T @ mb, ma.T @ xb
-        var_x = (xa * xa).T @ mb - sx * sx / n
-        var_y = ma.T @ (xb * xb) - sy * sy / n
+        sx, sy, xx, yy = xa.T @ mb, ma.T @ xb, (xa * xa).T @ mb, ma.T @ (xb * xb)
+        var_x, var_y = xx - sx * sx / n, yy - sy * sy / n
         corr = (xa.T @ xb - sx * sy / n) / np.sqrt(var_x * var_y)
-    return n, np.where((var_x > 0) & (var_y > 0), corr, np.nan)
+        # What is left of a series that is constant on the common dates is rounding noise.
+        noise = n * np.finfo(float).eps
+        varies = (var_x > noise * xx) & (var_y > noise * yy) & (n >= 2)
+    return n, np.where(varies, corr, np.nan)
 
 
 def _best_columns(names: np.ndarray, partners: np.ndarray, n: np.ndarray, corr: np.ndarray, k: int,
@@ -64,9 +71,9 @@ def _block_pair_partners(k: int, min_common: int):
         if len(left) == 0 or len(right) == 0:
             return pd.DataFrame(columns=["series", "partner", "n", "corr"])
         dates = pd.Index(np.union1d(left["date"].unique(), right["date"].unique()))
-        la, xa, ma = _matrix(left, dates)
-        lb, xb, mb = _matrix(right, dates)
-        n, corr = _correlations(xa, ma, xb, mb)
+        la, xa, ma = value_matrix(left, dates)
+        lb, xb, mb = value_matrix(right, dates)
+        n, corr = correlations(xa, ma, xb, mb)
         found = [_best_columns(la, lb, n, corr, k, min_common)]
         if lo != hi:
             found.append(_best_columns(lb, la, n.T, corr.T, k, min_common))

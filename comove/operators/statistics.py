@@ -15,19 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions.shipping import ship_package, spread_groups
+from comove.operators.comovement import correlations, value_matrix
 from comove.schemas import MEASURES
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
-    """Aggregate Pearson correlation; NULL for fewer than two rows or a zero deviation."""
+    """Aggregate Pearson correlation; NULL for fewer than two rows or a constant input."""
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)))
 
 
 def _pearson_over(x: str, y: str, w: Window) -> Column:
     sd = F.stddev_samp(x).over(w) * F.stddev_samp(y).over(w)
-    return F.try_divide(F.covar_samp(x, y).over(w), sd)
+    varies = (F.min(x).over(w) < F.max(x).over(w)) & (F.min(y).over(w) < F.max(y).over(w))
+    return F.when(varies, F.try_divide(F.covar_samp(x, y).over(w), sd))
 
 
 def _per_measure(bars: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...],
@@ -64,60 +67,64 @@ def summary_stats(bars: DataFrame, keys: tuple[str, ...], measures: tuple[str, .
     )
 
 
-def _panel_corr_group(group: str, value: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        wide = pdf.pivot_table(index="date", columns="series", values=value, aggfunc="first")
-        names = [str(c) for c in wide.columns]
-        x = wide.to_numpy(dtype=float)
-        rows = []
-        for i, a in enumerate(names):
-            for j, b in enumerate(names):
-                both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
-                n = int(both.sum())
-                if i == j:
-                    rows.append((a, b, int((~np.isnan(x[:, i])).sum()), 1.0))
-                    continue
-                corr = None
-                if n >= 2:
-                    xa, xb = x[both, i], x[both, j]
-                    da, db = xa - xa.mean(), xb - xb.mean()
-                    saa, sbb = float(da @ da), float(db @ db)
-                    if saa > 0 and sbb > 0:
-                        corr = float(da @ db) / float(np.sqrt(saa * sbb))
-                rows.append((a, b, n, corr))
-        out = pd.DataFrame(rows, columns=["series_a", "series_b", "n", "corr"])
-        out.insert(0, group, pdf[group].iloc[0])
-        return out
+def _block_correlations(group: str, value: str):
+    """Correlations of every series of one block with every series of another, in both orders."""
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        sides = [pdf[pdf["_left"]], pdf[~pdf["_left"]] if key[1] != key[2] else pdf]
+        dates = pd.Index(pdf["date"].unique())
+        (a, xa, ma), (b, xb, mb) = (value_matrix(side, dates, value) for side in sides)
+        n, corr = correlations(xa, ma, xb, mb)
+        i, j = np.indices(n.shape).reshape(2, -1)
+        rows = pd.DataFrame({group: key[0], "series_a": a[i], "series_b": b[j], "n": n[i, j].astype(np.int64), "corr": corr[i, j]})
+        rows.loc[rows["series_a"] == rows["series_b"], "corr"] = 1.0
+        if key[1] != key[2]:
+            rows = pd.concat([rows, rows.rename(columns={"series_a": "series_b", "series_b": "series_a"})])
+        rows["corr"] = rows["corr"].astype(object).where(rows["corr"].notna(), None)
+        return rows
 
     return run
 
 
-def correlation_matrix(values: DataFrame, group: str = "panel", value: str = "close") -> DataFrame:
+def correlation_matrix(values: DataFrame, group: str = "panel", value: str = "close", block_size: int = 128) -> DataFrame:
     """Full symmetric Pearson matrix of member values per group.
 
-    ``values`` has columns group, series, date and ``value``.  Each group (one
-    panel: its members' aligned dates) is one task that forms the dates x
-    members matrix and its centred cross products, so no row is produced per
-    member pair and date.  The diagonal is 1 with ``n`` the number of dates;
-    a pair is NULL with fewer than two common dates or a zero deviation.
+    ``values`` has columns group, series, date and ``value``.  Each group's members are hashed
+    into blocks of about ``block_size`` series.  A task multiplies the dates x series matrices
+    of two blocks, so no row is produced per member pair and date, and a large
+    group is spread over many tasks.  The diagonal is 1 with ``n`` the number of dates; a
+    pair is NULL with fewer than two common dates or where a member is constant on them.
     """
     ship_package()
+    rows = values.select(group, "series", "date", F.col(value).cast("double").alias(value))
+    blocks = rows.groupBy(group, "series").count().groupBy(group).agg(F.ceil(F.count("*") / block_size).cast("int").alias("_blocks"))
+    block = F.expr("CAST(pmod(xxhash64(series), _blocks) AS INT)")
+    routed = (
+        rows.join(blocks, group)
+        .select("*", block.alias("_block"), F.explode(F.expr("sequence(0, _blocks - 1)")).alias("_other"))
+        .select(
+            group, "series", "date", value, (F.col("_block") <= F.col("_other")).alias("_left"),
+            F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"),
+        )
+    )
     schema = f"{group} string, series_a string, series_b string, n long, corr double"
-    rows = spread_groups(values.select(group, "series", "date", value), (group,))
-    return rows.groupBy(group).applyInPandas(_panel_corr_group(group, value), schema)
+    keys = (group, "_low", "_high")
+    return spread_groups(routed, keys).groupBy(*keys).applyInPandas(_block_correlations(group, value), schema)
 
 
 def pair_correlation(pairs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Pearson correlation of ``x`` and ``y`` per key over rows where both are present."""
-    both = pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return both.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), pearson("x", "y").alias("corr"))
+    """Pearson correlation of ``x`` and ``y`` per key over rows where both are present; ``n`` counts these."""
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = (F.when(both, F.col(c)) for c in ("x", "y"))
+    return pairs.groupBy(*keys).agg(F.count(x).alias("n"), pearson(x, y).alias("corr"))
 
 
 def lead_lag_pairs(returns: DataFrame, max_lag: int = 5) -> DataFrame:
     """Target return on aligned date ``i`` beside each driver's on date ``i - k``.
 
     Positions come from a row number over the panel member's aligned dates,
-    which all members of a panel share.  Columns: panel, driver, lag, x, y.
+    which all members of a panel share.  ``y`` is NULL where the target has no such
+    date, so that every lag is there.  Columns: panel, driver, lag, x, y.
     """
     w = Window.partitionBy("panel", "series").orderBy("date")
     ranked = returns.withColumn("_i", F.row_number().over(w))
@@ -130,7 +137,7 @@ def lead_lag_pairs(returns: DataFrame, max_lag: int = 5) -> DataFrame:
         F.col("ret").alias("x"),
     )
     shifted = drivers.withColumn("_i", F.col("_i") + F.col("lag"))
-    return shifted.join(target, ["panel", "_i"]).select("panel", "driver", F.col("lag").cast("int"), "x", "y")
+    return shifted.join(target, ["panel", "_i"], "left").select("panel", "driver", F.col("lag").cast("int"), "x", "y")
 
 
 def rolling_correlation(pairs: DataFrame, keys: tuple[str, ...], window: int = 30) -> DataFrame:
@@ -167,7 +174,8 @@ def rolling_std(
     placed = placed.withColumn("_block", F.floor(F.col("_pos") / window))
     block = Window.partitionBy(*keys, "_block")
     head = block.orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    tail = block.orderBy("_pos").rowsBetween(0, Window.unboundedFollowing)
+    # From the end of the block backwards, so that each row adds to the frame of the one before.
+    tail = block.orderBy(F.desc("_pos")).rowsBetween(Window.unboundedPreceding, 0)
     sums = placed.select(
         *keys,
         "date",

@@ -9,7 +9,7 @@ import pytest
 
 from comove.functions import volatility_models as VM
 from comove.functions.parsing import quote_date
-from comove.operators import currency, statistics
+from comove.operators import comovement, currency, statistics
 from comove.operators.causality import granger_tests
 
 
@@ -54,3 +54,42 @@ def test_only_a_time_may_follow_a_date(spark):
     texts = ["2020-01-01 junk", "2020-01-01 00:00:00", "2020-01-01T09:30", "2020-01-01"]
     frame = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in frame.select(quote_date("t")).collect()] == [None] + [dt.date(2020, 1, 1)] * 3
+
+
+def test_nearly_equal_series_have_a_granger_statistic():
+    """The design has full rank, so the statistic is that of least squares."""
+    rng = np.random.default_rng(4)
+    effect = rng.normal(size=300) * 0.01
+    cause = effect * (1 + 1e-5 * rng.normal(size=300))
+    for lag, n, chi2, _ in granger_tests(cause, effect, 4):
+        own, other = (np.column_stack([s[lag - k : 300 - k] for k in range(1, lag + 1)]) for s in (effect, cause))
+        y, ones = effect[lag:], np.ones((n, 1))
+        design = np.hstack([ones, own]), np.hstack([ones, own, (other - own) * 1e5])
+        left = [np.sum((y - x @ np.linalg.lstsq(x, y, rcond=None)[0]) ** 2) for x in design]
+        assert chi2 == pytest.approx(n * (left[0] - left[1]) / left[1], rel=1e-5)
+
+
+def test_constant_series_have_no_correlation(spark):
+    rng = np.random.default_rng(5)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(int(d)) for d in range(60)]
+    series = {"flat": np.full(60, 100.1), "tiny": np.full(60, 0.01)} | {f"s{i}": 1e4 + rng.normal(size=60) for i in range(7)}
+    rows = [("p", name, day, float(v)) for name, values in series.items() for day, v in zip(days, values)]
+    closes = spark.createDataFrame(rows, "panel string, series string, date date, close double")
+    for block_size in (2, 128):
+        found = {(r.series_a, r.series_b): (r.n, r.corr) for r in statistics.correlation_matrix(closes, block_size=block_size).collect()}
+        assert len(found) == len(series) ** 2
+        for (a, b), (n, corr) in found.items():
+            expected = 1.0 if a == b else None if {a, b} & {"flat", "tiny"} else pytest.approx(np.corrcoef(series[a], series[b])[0, 1], abs=1e-9)
+            assert n == 60 and corr == expected
+    partners = comovement.top_partners(closes.withColumnRenamed("close", "value"), len(series), k=20, min_common=10).collect()
+    assert {r.series for r in partners} == {f"s{i}" for i in range(7)} and len(partners) == 42
+    pairs = closes.where("series = 'flat'").selectExpr("panel", "close AS x", "day(date) / 7 AS y")
+    assert statistics.pair_correlation(pairs, ("panel",)).first().corr is None
+
+
+def test_every_lag_of_a_short_panel_is_there(spark):
+    rows = [("p", s, dt.date(2020, 1, d), s == "t", float(d * d)) for s in ("t", "d") for d in (1, 2, 3)]
+    returns = spark.createDataFrame(rows, "panel string, series string, date date, is_target boolean, ret double")
+    found = statistics.pair_correlation(statistics.lead_lag_pairs(returns), ("panel", "driver", "lag")).orderBy("lag").collect()
+    assert [(r.lag, r.n) for r in found] == [(0, 3), (1, 2), (2, 1), (3, 0), (4, 0), (5, 0)]
+    assert [r.corr is None for r in found] == [False, False, True, True, True, True]
