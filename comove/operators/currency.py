@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions.parsing import is_valid_number, series_slug
@@ -95,18 +95,6 @@ def series_pairs(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _conversion_rates(fx: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rate calendar up to each pair's last rate, plus these last values for the days after it."""
-    calendar = fx_rate_calendar(fx, through=None)
-    w = Window.partitionBy("pair").orderBy(F.col("date").desc())
-    last = (
-        calendar.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select("pair", F.col("date").alias("_last_day"), *[F.col(r).alias(f"_final_{r}") for r in RATES])
-    )
-    return calendar, last
-
-
 def convert_currency(
     filled: DataFrame,
     catalog: DataFrame,
@@ -120,23 +108,20 @@ def convert_currency(
     A rate is the pair's latest valid one on or before the day, whatever the date.
     Volume is never converted.  The result has a ``pair`` column.
     """
-    pairs = broadcast_if_small(series_pairs(catalog), bound=catalog)
+    # The last day with a rate comes along with each series, so that no join has the pair
+    # alone as its key: a third of all bars may share one.
+    last_days = fx.groupBy("pair").agg(F.max(F.col("rate_time").cast("date")).alias("_last_day"))
+    pairs = broadcast_if_small(series_pairs(catalog).join(last_days, "pair", "left"), bound=catalog)
     how = "left" if keep_unconverted else "inner"
-    bars = filled.join(pairs, "series", how)
+    bars = filled.join(pairs, "series", how).withColumn("_rate_day", F.least("date", "_last_day"))
 
-    calendar, last = _conversion_rates(fx)
-    rows = calendar_rows_bound(fx)
-    bars = bars.join(broadcast_if_small(last, known_rows=rows), "pair", "left")
-    bars = bars.join(broadcast_if_small(calendar, known_rows=rows), ["pair", "date"], "left")
-
-    def rate(r: str) -> Column:
-        beyond = F.col("date") > F.col("_last_day")
-        return F.coalesce(F.col(r), F.when(beyond, F.col(f"_final_{r}")))
+    calendar = fx_rate_calendar(fx, through=None).withColumnRenamed("date", "_rate_day")
+    bars = bars.join(broadcast_if_small(calendar, known_rows=calendar_rows_bound(fx)), ["pair", "_rate_day"], "left")
 
     out = []
     for m in MEASURES:
         if m in RATE_FOR_PRICE:
-            converted = F.col(m) * rate(RATE_FOR_PRICE[m])
+            converted = F.col(m) * F.col(RATE_FOR_PRICE[m])
             out.append(F.when(F.col("pair").isNull(), F.col(m)).otherwise(converted).alias(m))
         else:
             out.append(F.col(m))
@@ -150,8 +135,6 @@ def rate_usage(filled: DataFrame, catalog: DataFrame, fx: DataFrame, through: st
     This is the close-rate as-of lookup behind conversion, exposed so that gaps
     in rate coverage can be reported.
     """
-    pairs = broadcast_if_small(series_pairs(catalog), bound=catalog)
-    bars = filled.select("series", "date").join(pairs, "series")
     daily = daily_rates(fx).where(F.col("rate_close").isNotNull())
     end = F.lit(through).cast("date")
     firsts = daily.groupBy("pair").agg(F.min("date").alias("_first"), F.max("date").alias("_max"))
@@ -171,7 +154,8 @@ def rate_usage(filled: DataFrame, catalog: DataFrame, fx: DataFrame, through: st
         F.greatest("_max", end).alias("_end"),
     )
     rows = calendar_rows_bound(fx, through)
-    bars = bars.join(broadcast_if_small(bounds, known_rows=rows), "pair", "left")
+    pairs = broadcast_if_small(series_pairs(catalog).join(bounds, "pair", "left"), bound=catalog)
+    bars = filled.select("series", "date").join(pairs, "series")
     bars = bars.join(broadcast_if_small(rate_day, known_rows=rows), ["pair", "date"], "left")
     final = F.when(F.col("date") > F.col("_end"), F.col("_max"))
     return bars.select(

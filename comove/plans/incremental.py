@@ -13,6 +13,11 @@ Only runs named in ``commits/`` count, and the latest of them that changed a ser
 holds that series' rows.  A run stopped at any point therefore leaves the earlier
 state as it was and can simply be started again.
 
+Runs are merged like the levels of a log-structured store: whenever ``FAN_IN`` runs of a level
+stand at the end, one run of the next level takes over their current rows, and its commit
+names them as replaced.  So a read opens a number of runs that grows with the logarithm of
+all runs, and every row is rewritten once a level.  Replaced files stay until you remove them.
+
 A delivery is a ``(file_path, file_modified)`` pair: files never change once
 received, and a file re-sent under the same name with a new received time is
 a new delivery.  A run reads the input rows of deliveries not applied yet, merges
@@ -37,6 +42,8 @@ from comove.sources.vendor_rows import scan_raw_tree
 
 KEPT_COLUMNS = ("series", "date", *MEASURES, "file_path", "file_modified")
 DELIVERY = ("file_path", "file_modified")
+# Runs of a level that are merged into one of the next.
+FAN_IN = 8
 BARS_SCHEMA = "series string, date date, " + ", ".join(f"{m} double" for m in MEASURES)
 STATE_SCHEMAS = {
     "kept": BARS_SCHEMA + ", file_path string, file_modified timestamp_ntz",
@@ -53,12 +60,18 @@ class IncrementalQuoteProcessor:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
 
-    def _runs(self) -> list[str]:
-        """Names of the finished runs, oldest first."""
+    def _commits(self) -> list[tuple[str, int, list[str]]]:
+        """Finished runs that no later one replaces, oldest first: name, level, runs it replaced."""
         path = f"{self.state_dir}/commits"
         if not folder_exists(self.spark, path):
             return []
-        return sorted(row.run for row in self.spark.read.schema("run string").parquet(path).collect())
+        rows = self.spark.read.schema("run string, level int, replaced array<string>").parquet(path).collect()
+        replaced = {run for row in rows for run in row.replaced or ()}
+        return sorted((row.run, row.level or 0, row.replaced or []) for row in rows if row.run not in replaced)
+
+    def _runs(self) -> list[str]:
+        """Names of the runs that hold the state, oldest first."""
+        return [run for run, _, _ in self._commits()]
 
     def _read(self, table: str) -> DataFrame:
         """A state table's rows of finished runs, with ``run``."""
@@ -66,7 +79,9 @@ class IncrementalQuoteProcessor:
         runs = self._runs()
         if not runs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.state_dir}/{table}").where(F.col("run").isin(runs))
+        # Naming the folders keeps Spark from listing those of replaced runs.
+        root = f"{self.state_dir}/{table}"
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/run={run}" for run in runs])
 
     def _write(self, df: DataFrame, table: str, run: str) -> DataFrame:
         path = f"{self.state_dir}/{table}/run={run}"
@@ -91,7 +106,7 @@ class IncrementalQuoteProcessor:
 
         Rate rows and the catalog are read in full on every run.
         """
-        run = f"{len(self._runs()):08d}-{uuid.uuid4().hex}"
+        run = self._new_name()
         received = tables.quotes_numeric.select(*DELIVERY).unionByName(tables.quotes_text.select(*DELIVERY))
         done = self._read("deliveries").select(*DELIVERY)
         deliveries = self._write(received.distinct().join(done, list(DELIVERY), "left_anti"), "deliveries", run)
@@ -115,13 +130,35 @@ class IncrementalQuoteProcessor:
         processed = convert_currency(bars, tables.index_catalog, tables.fx_daily)
         self._write(processed.select("series", "date", *MEASURES), "processed", run)
         self._commit(run)
+        self._merge_runs()
         return n_deliveries
 
-    def _commit(self, run: str) -> None:
+    def _new_name(self) -> str:
+        """A name that sorts after those of all finished runs."""
+        last = max((int(run.split("-")[0]) for run in self._runs()), default=-1)
+        return f"{last + 1:08d}-{uuid.uuid4().hex}"
+
+    def _commit(self, run: str, level: int = 0, replaced: list[str] | None = None) -> None:
         """Make ``run`` count: one row in one file, which appears whole or not at all."""
-        self.spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(
-            f"{self.state_dir}/commits"
-        )
+        row = self.spark.createDataFrame([(run, level, replaced or [])], "run string, level int, replaced array<string>")
+        row.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/commits")
+
+    def _merge_runs(self) -> None:
+        """Merge the newest runs while ``FAN_IN`` of one level stand at the end."""
+        while True:
+            commits = self._commits()
+            last = commits[-FAN_IN:]
+            if len(last) < FAN_IN or len({level for _, level, _ in last}) > 1:
+                return
+            old, run = [name for name, _, _ in last], self._new_name()
+            of_these = F.col("run").isin(old)
+            latest = self._read("changed").where(of_these).groupBy("series").agg(F.max("run").alias("run"))
+            for table in ("kept", "processed"):
+                current = self._read(table).where(of_these).join(latest, ["series", "run"], "left_semi")
+                self._write(current.drop("run"), table, run)
+            self._write(latest.select("series"), "changed", run)
+            self._write(self._read("deliveries").where(of_these).drop("run"), "deliveries", run)
+            self._commit(run, last[0][1] + 1, old)
 
 
 def replay_deliveries(spark: SparkSession, tables: QuoteTables, state_dir: str, runs: int = 3) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -60,21 +62,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in file_system.listStatus(target) if s.isDirectory()]
 
 
-def move_file(spark: SparkSession, source: str, folder: str, name: str) -> None:
-    """Move a file to ``folder/name``, replacing the file there in one step."""
-    jvm = spark._jvm
-    hadoop, conf = jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    source_path, folder_path = hadoop.Path(source), hadoop.Path(folder)
-    file_system = folder_path.getFileSystem(conf)
-    file_system.mkdirs(folder_path)
-    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
-    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
-    hadoop.FileContext.getFileContext(file_system.getUri(), conf).rename(
-        source_path, hadoop.Path(folder_path, name), options
-    )
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller itself created in this run."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI and the path on it, for tasks that write files themselves."""
+    if "://" not in path:
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    scheme, rest = path.split("://", 1)
+    return fs.FileSystem.from_uri(f"{scheme}://{quote(rest)}")

@@ -93,3 +93,19 @@ def test_every_lag_of_a_short_panel_is_there(spark):
     found = statistics.pair_correlation(statistics.lead_lag_pairs(returns), ("panel", "driver", "lag")).orderBy("lag").collect()
     assert [(r.lag, r.n) for r in found] == [(0, 3), (1, 2), (2, 1), (3, 0), (4, 0), (5, 0)]
     assert [r.corr is None for r in found] == [False, False, True, True, True, True]
+
+
+def test_no_join_has_the_currency_pair_alone_as_key(spark, monkeypatch):
+    """A third of all bars may share a pair, also where nothing is small enough to be sent to all executors."""
+    monkeypatch.setattr(currency, "broadcast_if_small", lambda side, **_: side)
+    fx = spark.createDataFrame([("P", dt.datetime(2024, 1, 1), 2.0, 2.0, 2.0, 2.0)],
+                               "pair string, rate_time timestamp_ntz, rate_open double, rate_high double, rate_low double, rate_close double")
+    catalog = spark.createDataFrame([("A", "a", "local", "P")], "ticker string, index_name string, market_group string, pair string")
+    bars = spark.createDataFrame([("a", dt.date(2025, 1, 1), 1.0, 1.0, 1.0, 1.0, 5.0)],
+                                 "series string, date date, open double, high double, low double, close double, volume double")
+    converted = currency.convert_currency(bars, catalog, fx)
+    assert converted.first().close == 2.0
+    plan = converted._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "pair" in line]
+    assert any("_rate_day" in line for line in joins)
+    assert not any("volume" in line for line in joins if "_rate_day" not in line)

@@ -112,3 +112,16 @@ def test_stream_restart_and_late_older_file(spark, sf0001, snapshot_every, last)
     assert QS.last_snapshot(spark, sink) == last
     actual = QS.current_quotes(spark, sink).toPandas()
     assert_frames_match(actual, duckdb_frame(R.DEDUP_QUOTES_SQL, sf0001))
+
+
+def test_old_runs_are_merged(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(INC, "FAN_IN", 2)
+    tables = load_tables(spark, sf0001)
+    processor = INC.IncrementalQuoteProcessor(spark, tempfile.mkdtemp(prefix="incremental-"))
+    held = []
+    for batch in _batches(tables, ["2023-12-01 00:00:00", "2024-01-05 00:00:00", "2024-02-01 00:00:00"]):
+        assert processor.run(batch) > 0
+        held.append([level for _, level, _ in processor._commits()])
+    assert held == [[0], [1], [1, 0], [2]]
+    assert processor.run(tables) == 0
+    assert_frames_match(processor.processed().toPandas(), duckdb_frame(R.PREPROCESS_QUOTES_SQL, sf0001))

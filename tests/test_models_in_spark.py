@@ -150,10 +150,17 @@ def test_series_folders_hold_one_sorted_file_and_are_overwritten(spark):
 
     write_series_folders(bars(1.0), root)
     write_series_folders(bars(2.0), root)
-    assert sorted(os.listdir(root)) == ["007", "é_&_b"]
+    assert sorted(os.listdir(root)) == ["007", "_files", "é_&_b"] and os.listdir(f"{root}/007") == ["quotes.csv"]
     assert os.listdir(os.path.dirname(root)) == ["processed"]
     text = open(f"{root}/é_&_b/quotes.csv", encoding="utf-8").read().splitlines()
     assert text[0] == "date,open,high,low,close,volume"
     assert [line[:10] for line in text[1:]] == ["2020-01-01", "2020-01-02", "2020-01-03"]
     back = load_processed(spark, root).toPandas()
     assert len(back) == 6 and (back["close"] == 2.0).all() and set(back["series"]) == {"007", "é_&_b"}
+    # A series that the last write does not have, or a file that it did not write, no longer counts.
+    with open(f"{root}/007/old.csv", "w") as file:
+        file.write("date,open,high,low,close,volume\n2020-01-01,1,1,1,1,1\n")
+    write_series_folders(bars(3.0).where("series = '007'"), root)
+    assert [(r.series, r.close) for r in load_processed(spark, root).collect()] == [("007", 3.0)] * 3
+    write_series_folders(bars(3.0).where("false"), root)
+    assert load_processed(spark, root).count() == 0
