@@ -88,10 +88,10 @@ def ranked_within(df: DataFrame, key: str, rank: str, weight: str | None = None)
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int) -> DataFrame:
     """About ``most_rows`` labelled documents at most, chosen by a hash of their id: doc_id, text, label.
 
-    Rows without id or label are left out, and each document counts once.
+    Rows without id or label are left out, and each document counts once; of two labels the higher one holds.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias(label)).where(f"doc_id IS NOT NULL AND {label} IN (0, 1)")
-    known = known.dropDuplicates(["doc_id"])
+    known = known.groupBy("doc_id").agg(F.max(label).alias(label))
     share = min(1.0, most_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

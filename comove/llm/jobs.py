@@ -50,17 +50,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_verdict(quality_classifier.score_quality(docs, model), held_out)
 
 
-def toxicity_of(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Toxicity score of ``docs``, learnt from three quarters of the labels of the folder's tables."""
-    held_out = _held_out(4, 2)
-    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels")).where(~held_out)
-    model = toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", MOST_LABELLED))
-    return _with_verdict(toxicity.score_toxicity(docs, model), held_out)
+def learn_toxicity(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of toxicity from three quarters of the labels of the folder's tables."""
+    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels")).where(~_held_out(4, 2))
+    return toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", MOST_LABELLED))
+
+
+def toxicity_verdicts(docs: DataFrame, model: toxicity.ToxicityModel) -> DataFrame:
+    """Toxicity score and verdict of ``docs``."""
+    return _with_verdict(toxicity.score_toxicity(docs, model), _held_out(4, 2))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document."""
-    return toxicity_of(read_documents(spark, data_dir), data_dir)
+    docs = read_documents(spark, data_dir)
+    return toxicity_verdicts(docs, learn_toxicity(docs, data_dir))
 
 
 def tokenizer_file(name: str) -> str:

@@ -9,7 +9,7 @@ and deletions: a line whose references fall below the limit comes back.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -151,6 +151,23 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     return _with_references(index, index.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti"))
 
 
+def without_keepers(index: LineIndex) -> LineIndex:
+    """The index with no document that keeps a widespread line."""
+    return replace(index, widespread=index.widespread.withColumn("keeper", F.lit(None).cast("long")))
+
+
+def prefer_keepers(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
+    """The index with every widespread line in the largest of the given documents that holds it.
+
+    Lines that none of them holds stay where they were.
+    """
+    keys = ["key_hi", "key_lo"]
+    holders = index.references.join(index.widespread.select(*keys), keys, "left_semi").join(doc_ids.select("doc_id"), "doc_id", "left_semi")
+    better = holders.groupBy(*keys).agg(F.max("doc_id").alias("_better"))
+    chosen = index.widespread.join(better, keys, "left").withColumn("keeper", F.coalesce("_better", "keeper")).drop("_better")
+    return replace(index, widespread=saved(chosen))
+
+
 def drop_widespread_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """``docs`` without the lines that the index finds widespread, except in the document that keeps each.
 
@@ -165,7 +182,7 @@ def drop_widespread_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     likely = line_references(docs, index.min_chars, held)
     lost = (
         likely.join(index.widespread, ["key_hi", "key_lo"])
-        .where("doc_id <> keeper")
+        .where("NOT doc_id <=> keeper")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("key_hi", "key_lo")).alias("_lost"))
         .withColumnRenamed("doc_id", "_owner")

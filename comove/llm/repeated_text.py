@@ -252,6 +252,15 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "more")).alias("spans"))
 
 
+def _number_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_number``, which is equal for equal texts of a doc_id and rises with doc_id."""
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    ordered = texts.distinct().repartitionByRange("_id", "_hash").sortWithinPartitions("_id", "_hash")
+    numbers = saved(ordered.withColumn("_number", F.monotonically_increasing_id()))
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return saved(docs.join(numbers, same, "left").drop("_id", "_hash"))
+
+
 def remove_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` without the bytes covered by a string of ``length`` bytes that occurs earlier.
 
@@ -262,13 +271,18 @@ def remove_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Strings are judged on the input and never cross texts.  A null text is empty;
     texts shorter than ``length`` stay.  A row without doc_id stays whole and removes
-    nothing elsewhere.  Rows that repeat a doc_id are one document: what is removed
-    for it is removed in each of them.
+    nothing elsewhere.  Rows that repeat a doc_id and its text are one document and are cut
+    alike.  Different texts of a doc_id are documents of their own, ordered by a hash.
     """
     added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}
     columns = [c for c in docs.columns if c.lower() not in added]
-    spans = repeated_spans(docs.select(columns), length).withColumnRenamed("doc_id", "_owner").withColumnRenamed("spans", "_spans")
-    joined = docs.select(columns).join(spans, F.col("doc_id") == F.col("_owner"), "left").select(*columns, "_spans")
+    texts, key = docs.select(columns), "doc_id"
+    n_rows, n_ids = docs.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
+    if n_rows > n_ids:
+        texts, key = _number_texts(texts), "_number"
+    found = repeated_spans(texts if key == "doc_id" else texts.select(F.col(key).alias("doc_id"), "text"), length)
+    spans = found.withColumnRenamed("doc_id", "_owner").withColumnRenamed("spans", "_spans")
+    joined = texts.join(spans, F.col(key) == F.col("_owner"), "left").select(*columns, "_spans")
     schema = with_new_columns(docs, added)
     at_text = [c.lower() for c in columns].index("text")
 

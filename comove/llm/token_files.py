@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from comove.llm.common import in_rows_of, map_batches
+from comove.sources.storage import file_system
 
 # Sequences in a record batch; all batches of a file but the last are full.
 BATCH = 64
@@ -101,7 +102,7 @@ class _SequenceWriter:
 
     def __init__(self, path: str, length: int, id_type: np.dtype):
         self.length, self.n_ids, self.n_docs = length, 0, 0
-        system, place = fs.FileSystem.from_uri(path)
+        system, place = file_system(path)
         system.create_dir(place.rsplit("/", 1)[0])
         self.schema = pa.schema([
             ("ids", pa.list_(pa.from_numpy_dtype(id_type), length)), ("mask", pa.list_(pa.bool_(), length)),
@@ -145,7 +146,7 @@ class TokenFile:
     """One file of sequences, opened for random access."""
 
     def __init__(self, path: str):
-        system, place = fs.FileSystem.from_uri(path)
+        system, place = file_system(path)
         local = isinstance(system, fs.LocalFileSystem)
         self.file = pa.ipc.open_file(pa.memory_map(place) if local else system.open_input_file(place))
 

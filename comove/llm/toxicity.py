@@ -87,24 +87,31 @@ def maximal_segments(scores: np.ndarray, other: float) -> list[tuple[int, int, f
     The pass visits only the other tokens: what lies between two of them lowers the
     running total by their distance.
     """
-    stack: list[list[float]] = []  # start, end, total before, total after
+    done: list[tuple[int, int, float]] = []
+    # Segments that may still grow: start, end, total before, total after, and the place of the
+    # nearest one to the left with a lower total before it (-1: none, so all to the left are final).
+    open_: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for i in np.flatnonzero(~np.isnan(scores)).tolist():
         before = total + other * (i - at)
         total, at = before + float(scores[i]), i + 1
         if total <= before:
             continue
-        new = [i, i + 1, before, total]
+        start, low, j = i, before, len(open_) - 1
         while True:
-            j = len(stack) - 1
-            while j >= 0 and stack[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or stack[j][3] >= new[3]:
-                stack.append(new)
-                break
-            new = [stack[j][0], new[1], stack[j][2], new[3]]
-            del stack[j:]
-    return [(int(a), int(b), after - before) for a, b, before, after in stack]
+            while j >= 0 and open_[j][2] >= low:
+                j = open_[j][4]
+            if j < 0:
+                done += [(a, b, top - bottom) for a, b, bottom, top, _ in open_]
+                open_ = []
+            elif open_[j][3] < total:  # the segment found and all after it become one
+                start, low, link = open_[j][0], open_[j][2], open_[j][4]
+                del open_[j:]
+                j = link
+                continue
+            open_.append((start, i + 1, low, total, j))
+            break
+    return done + [(a, b, top - bottom) for a, b, bottom, top, _ in open_]
 
 
 class _Scorer:
@@ -171,11 +178,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn token scores and their calibration from ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
-    Without rows of both classes every text gets the score 0.5.
+    Without rows of both classes nothing is known to be toxic, and every text gets a score near 0.
     """
     log_odds, decay = token_log_odds(labelled)
     raw = ToxicityModel(log_odds, decay)
-    rated = saved(score_toxicity(labelled, raw).join(labelled.select("doc_id", "toxic"), "doc_id"))
+    rated = saved(score_toxicity(labelled, raw).join(labelled.select("doc_id", "toxic").distinct(), "doc_id"))
     clean = rated.where("toxic = 0").agg(F.sum("n_segments"), F.sum("n_words")).first()
     rate = ((clean[0] or 0) + 0.5) / ((clean[1] or 0) + 1.0)
     surprise = F.when(F.col("n_segments") > 0, F.greatest(F.lit(0), F.col("best") - F.log(F.lit(rate) * F.greatest("n_words", F.lit(1)))))
@@ -188,6 +195,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         .count()
         .collect()
     )
+    if len({r["toxic"] for r in table}) < 2:
+        return ToxicityModel({}, bias=-10.0)
     bias, slope = fit_logistic(*(np.array([float(r[c]) for r in table]) for c in ("x", "toxic", "count")))
     return ToxicityModel(log_odds, decay, rate, bias, slope)
 

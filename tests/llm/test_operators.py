@@ -241,6 +241,37 @@ def test_maximal_segments_of_a_known_sequence():
     assert toxicity.maximal_segments(scores, -2.0) == [(0, 3, 5.0), (6, 8, 3.0), (9, 10, 2.0)]
 
 
+def test_maximal_segments_by_definition():
+    """The best segment comes first, then those left and right of it."""
+
+    def by_definition(scores: list[float], first: int = 0) -> list[tuple[int, int]]:
+        ends = [(sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        best = max(ends, default=(0,))
+        if best[0] <= 0:
+            return []
+        a, b = best[2:]
+        return by_definition(scores[:a], first) + [(first + a, first + b)] + by_definition(scores[b:], first + b)
+
+    rng = random.Random(4)
+    for _ in range(500):
+        scores = [rng.choice([np.nan, rng.uniform(0.1, 2), rng.uniform(-2, -0.1)]) for _ in range(rng.randint(1, 14))]
+        found = toxicity.maximal_segments(np.array(scores), -0.3)
+        assert [segment[:2] for segment in found] == by_definition([-0.3 if np.isnan(s) else s for s in scores])
+    falling = np.resize([1.0, -1.5], 1_000_000)
+    assert len(toxicity.maximal_segments(falling, -0.3)) == 500_000
+
+
+def test_repeated_ids_with_different_texts(spark):
+    rng = random.Random(5)
+    sentence = lambda n: " ".join(rng.choice(["ba", "lo", "mi"]) + rng.choice("abcdefgh") for _ in range(n))
+    first, other, shared = sentence(80), sentence(80), sentence(60)
+    # In the second text, document 3 has the same places as in the first, but nothing that occurs earlier.
+    rows = [(1, shared), (3, shared + first), (3, other), (3, "short"), (3, None), (3, other), (4, other), (None, other)]
+    found = repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = collections.Counter((r.doc_id, r.text) for r in found)
+    assert kept == collections.Counter([(1, shared), (3, first), (3, other), (3, "short"), (3, ""), (3, other), (4, ""), (None, other)])
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Made-up words stand for insults; symbols mark bad texts."""
     rng = random.Random(3)

@@ -77,6 +77,28 @@ def test_shared_lines_outlive_near_duplicates(spark):
     assert set(kept) == {0, 1, 2, 3, 4, 6} and [i for i in kept if line in kept[i]] == [6]
 
 
+def test_shared_lines_stay_out_of_copies_that_go(spark):
+    """The last document with the shared line is a copy of a later one that never had it."""
+    rng = random.Random(10)
+    sentence = lambda n: " ".join(rng.choice("ka lo mi tu ne ra shi ox".split()) + rng.choice("abcdefgh") for _ in range(n))
+    line, body = sentence(12), sentence(4000)
+    texts = [f"{sentence(50)}\n{line}" for _ in range(4)] + [f"{body}\n{line}", body]
+    current = spark.createDataFrame([(i, t, None, len(t), None, None, None) for i, t in enumerate(texts)], DOCUMENTS)
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        current = stage(spark, current, "")
+    kept = {r.doc_id: r.text for r in current.collect()}
+    assert set(kept) == {0, 1, 2, 3, 5} and [i for i in kept if line in kept[i]] == [3]
+
+
+def test_toxic_rows_without_id_go(spark, tmp_path):
+    documents, labels = invented_documents()
+    toxic = documents[5][1]
+    folder = write_tables(spark, tmp_path, documents + [(None, toxic, None, 1, None, None, None)], labels)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    left = corpus_pipeline.drop_toxic_documents(spark, docs, folder)
+    assert left.where("doc_id IS NULL").count() == 2
+
+
 @pytest.mark.parametrize("documents", [[], [(None, None, None, None, None, None, None)] * 3])
 def test_tables_without_content(spark, tmp_path, documents):
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents, []))
