@@ -24,15 +24,26 @@ def _with_new_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents judged toxic; a row without doc_id stays."""
-    rejected = jobs.toxicity_of(docs, sf_dir).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Remove documents judged toxic; rows without doc_id are told apart by a hash of their text."""
+    model = jobs.learn_toxicity(docs, sf_dir)
+    rejected = lambda rows: jobs.toxicity_verdicts(rows, model).where("predicted = 1").select("doc_id").distinct()
+    known, nameless = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    text = F.xxhash64("text")
+    bad_texts = rejected(nameless.select(text.alias("doc_id"), "text")).withColumnRenamed("doc_id", "_text")
+    clean = known.join(rejected(known), "doc_id", "left_anti").select(docs.columns)
+    return clean.unionByName(nameless.join(bad_texts, text == F.col("_text"), "left_anti"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep lines found in many documents in one of them."""
+    """Keep lines found in many documents in one of them that will outlive the search for near duplicates.
+
+    Near duplicates are foreseen on the texts without any shared line, which is what all
+    documents but the lines' keepers will have.
+    """
     index = line_dedup.build_line_index(docs)
-    return _with_new_text(docs, line_dedup.drop_widespread_lines(docs, index))
+    bare = line_dedup.drop_widespread_lines(docs.select("doc_id", "text"), line_dedup.without_keepers(index))
+    lasting = simhash.keep_one_of_each_group(bare.select("doc_id", "text"), last=True)
+    return _with_new_text(docs, line_dedup.drop_widespread_lines(docs, line_dedup.prefer_keepers(index, lasting)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
