@@ -85,3 +85,22 @@ def first_rows(bars: DataFrame, n: int = 5, key: str = "series") -> DataFrame:
     w = Window.partitionBy(key).orderBy("date")
     ranked = bars.withColumn("pos", F.row_number().over(w))
     return ranked.where(F.col("pos") <= n).select(key, F.col("pos").cast("int"), *[c for c in bars.columns if c != key])
+
+
+def resample_bars(bars: DataFrame, key: str = "series") -> DataFrame:
+    """Weekly (from Monday) and monthly bars of the trading days in ``bars``, with returns.
+
+    Days on which a price is NULL don't count.  ``ret`` compares a close with that of the row
+    before, however long ago; NULL where there is none or it is 0.  A series' rows are
+    aggregated before they are shuffled.
+    """
+    prices = ("open", "high", "low", "close")
+    days = bars.where(" AND ".join(f"{p} IS NOT NULL" for p in prices))
+    starts = [F.struct(F.lit(p).alias("period"), F.trunc("date", p).alias("period_start")) for p in ("week", "month")]
+    periods = days.select(key, "date", *MEASURES, F.inline(F.array(*starts)))
+    merged = periods.groupBy(key, "period", "period_start").agg(
+        F.min_by("open", "date").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"), F.sum("volume").alias("volume"), F.count("*").cast("int").alias("n_days"),
+    )
+    before = F.lag("close").over(Window.partitionBy(key, "period").orderBy("period_start"))
+    return merged.withColumn("ret", F.try_divide("close", before) - 1)

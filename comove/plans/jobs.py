@@ -26,6 +26,7 @@ from comove.plans.study import QuoteStudy
 from comove.operators.features import assemble_features as assemble_features_op
 from comove.operators.features import chronological_split, min_max_scale_fitted
 from comove.operators.features import lag_features as lag_features_op
+from comove.operators.features import unpack_vector as unpack_vector_op
 from comove.schemas import FEATURE_ORDER, MEASURES
 from comove.plans.incremental import replay_deliveries
 from comove.sources.storage import ensure_checkpoint_dir, new_work_dir
@@ -423,6 +424,19 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).training_rows.drop("split")
 
 
+def unpack_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows' feature arrays as flat columns, such as ``lag_2_low``."""
+    rows = _study(spark, data_dir).training_rows.drop("split")
+    for lag in ("lag_1", "lag_2", "lag_3"):
+        rows = unpack_vector_op(rows, lag, tuple(f"{lag}_{m}" for m in FEATURE_ORDER)).drop(lag)
+    return rows
+
+
+def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly bars and returns of every series from its real trading days."""
+    return C.resample_bars(_study(spark, data_dir).processed_with_flags.where("NOT is_filled"))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible hash-based 80/20 split of every series' training rows."""
     return _study(spark, data_dir).training_rows.select("series", "date", "split")

@@ -235,3 +235,19 @@ def test_histogram_bins_and_constant_series(spark):
     assert h[("s", 20)]["count"] == 2 and h[("s", 1)]["count"] == 1
     assert h[("c", 1)]["count"] == 2 and h[("c", 1)]["bin_lo"] == 3.0 and ("c", 2) not in h
     assert not any(k == "n" for k, _ in h)
+
+
+def test_weekly_and_monthly_bars(spark):
+    # Friday, Monday and Tuesday across a month's end, then a day without a price and one two weeks later.
+    days = [(D(2024, 5, 31), 1, 9, 1, 4, 10), (D(2024, 6, 3), 5, 6, 4, 5, 1), (D(2024, 6, 4), 6, 7, 2, 6, 2),
+            (D(2024, 6, 5), None, 99, 0, 99, 99), (D(2024, 6, 17), 3, 3, 3, 3, 3)]
+    bars = spark.createDataFrame([("a", d, *[None if v is None else float(v) for v in values]) for d, *values in days],
+                                 "series string, date date, open double, high double, low double, close double, volume double")
+    found = {tuple(r)[1:3]: tuple(r)[3:] for r in C.resample_bars(bars).collect()}
+    assert found == {
+        ("week", D(2024, 5, 27)): (1, 9, 1, 4, 10, 1, None),
+        ("week", D(2024, 6, 3)): (5, 7, 2, 6, 3, 2, 0.5),
+        ("week", D(2024, 6, 17)): (3, 3, 3, 3, 3, 1, -0.5),
+        ("month", D(2024, 5, 1)): (1, 9, 1, 4, 10, 1, None),
+        ("month", D(2024, 6, 1)): (5, 7, 2, 3, 6, 3, -0.25),
+    }
