@@ -35,15 +35,16 @@ TEXT_HEADER = {
     "Vol.": "vol",
     "Change %": "change_pct",
 }
-# Room for a few columns that no dialect names.
-MAX_CELLS = 16
+# A cell behind its comma: in quotes, where a doubled quote stands for one, or plain.
+CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 DECORATED_NAME = r"^\(\s*'([^']*)'"
 
 
 def _cells(line: str) -> Column:
-    schema = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
-    parsed = F.from_csv(F.col(line), schema, {"escape": '"'})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CELLS)])
+    """All cells of a CSV line, however many; NULL for an empty one."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), F.col(line)), F.lit(CELL), 1)
+    inner = lambda cell: F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(cells, lambda cell: F.when(cell.startswith('"'), inner(cell)).otherwise(F.nullif(cell, F.lit(""))))
 
 
 def _column_name(cell: Column) -> Column:

@@ -61,6 +61,14 @@ def test_files_with_other_headers_and_column_orders_read_to_the_same_quotes(spar
         assert sorted(rows) == expected
 
 
+def test_columns_far_to_the_right_are_read(spark):
+    root = tempfile.mkdtemp(prefix="vendor-")
+    extra = lambda value: ",".join([value] * 40)
+    lines = [f'{extra("More") if i == 0 else extra(chr(34) + "a, ""b""" + chr(34))},{line}' for i, line in enumerate(NUMERIC.splitlines())]
+    _write(root, "raw/wide/a.csv", "\n".join(lines))
+    assert sorted(r.close for r in read_clean_quotes(spark, root).collect()) == [1089.0, 1100.5]
+
+
 def test_vectors_round_trip_with_real_values(spark):
     df = spark.createDataFrame([([0.0, 0.0, 0.0, 0.0, 0.5],)], ["features"])
     vec = to_ml_vector(df)
