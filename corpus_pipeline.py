@@ -42,7 +42,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     index = line_dedup.build_line_index(docs)
     bare = line_dedup.drop_widespread_lines(docs.select("doc_id", "text"), line_dedup.without_keepers(index))
-    lasting = simhash.keep_one_of_each_group(bare.select("doc_id", "text"), last=True)
+    groups = simhash.near_duplicate_groups(bare.select("doc_id", "text")).where("doc_id IS NOT NULL")
+    lasting = groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
     return _with_new_text(docs, line_dedup.drop_widespread_lines(docs, line_dedup.prefer_keepers(index, lasting)))
 
 
