@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from comove.functions.least_squares import full_rank, lagged, residual_squares, rounding
 from comove.functions.numeric import chi2_sf
 from comove.functions.shipping import ship_package, spread_groups
 
@@ -25,33 +26,6 @@ PREDICTOR_SCHEMA = "target string, driver string, n long, chi2 double, p_value d
 INFLUENCE_SCHEMA = "panel string, series string, source string, n long, share double"
 
 
-def _rounding(rows: np.ndarray) -> float:
-    """Part of a column's length below which a value is rounding noise."""
-    return max(rows.shape) * np.finfo(float).eps
-
-
-def _full_rank(columns: np.ndarray, noise: float) -> bool:
-    """Whether columns are independent, whatever their units, given the noise in columns of length 1."""
-    length = np.linalg.norm(columns, axis=0)
-    if not (length > 0).all():
-        return False
-    values = np.linalg.svd(np.linalg.qr(columns / length, mode="r"), compute_uv=False)
-    return len(values) == columns.shape[1] and values[-1] > values[0] * noise
-
-
-def _residual_squares(rows: np.ndarray, noise: float) -> float | None:
-    """Squared residuals of the last column's least-squares fit on the others; None if these are dependent.
-
-    Rows may be replaced by the triangular factor of their QR decomposition.
-    """
-    if not _full_rank(rows[:, :-1], noise):
-        return None
-    length = np.linalg.norm(rows, axis=0)
-    factor = np.linalg.qr(rows / np.where(length > 0, length, 1.0), mode="r")
-    left = abs(factor[-1, -1]) if len(factor) == rows.shape[1] else 0.0
-    return float((left * length[-1]) ** 2) if left > noise else 0.0
-
-
 def granger_tests(x: np.ndarray, y: np.ndarray, max_lag: int) -> list[tuple[int, int, float | None, float | None]]:
     """``(lag, n, chi2, p_value)`` for lags 1..max_lag: does ``x`` help predict ``y``?
 
@@ -65,8 +39,8 @@ def granger_tests(x: np.ndarray, y: np.ndarray, max_lag: int) -> list[tuple[int,
     lags = max(1, min(max_lag, t_len - 1))
     if np.isnan(x).any() or np.isnan(y).any() or t_len < 2:
         return [(p, max(t_len - p, 0), None, None) for p in range(1, max_lag + 1)]
-    z = np.column_stack([np.ones(t_len), np.nan_to_num(_lagged(y, lags)), np.nan_to_num(_lagged(x, lags)), y])
-    shared, noise = np.linalg.qr(z[lags:], mode="r"), _rounding(z)
+    z = np.column_stack([np.ones(t_len), np.nan_to_num(lagged(y, lags)), np.nan_to_num(lagged(x, lags)), y])
+    shared, noise = np.linalg.qr(z[lags:], mode="r"), rounding(z)
     out = []
     for p in range(1, max_lag + 1):
         n = t_len - p
@@ -75,8 +49,8 @@ def granger_tests(x: np.ndarray, y: np.ndarray, max_lag: int) -> list[tuple[int,
             continue
         own, other = np.arange(1, 1 + p), np.arange(1 + lags, 1 + lags + p)
         rows = np.vstack([shared, z[p:lags]])
-        ssr_r = _residual_squares(rows[:, [0, *own, -1]], noise)
-        ssr_u = _residual_squares(rows[:, [0, *own, *other, -1]], noise)
+        ssr_r = residual_squares(rows[:, [0, *own, -1]], noise)
+        ssr_u = residual_squares(rows[:, [0, *own, *other, -1]], noise)
         if ssr_r is None or not ssr_u:
             out.append((p, n, None, None))
             continue
@@ -171,14 +145,6 @@ def granger_panel_screen(significance: DataFrame, alpha: float = 0.05) -> DataFr
 
 # --- choice of drivers ---------------------------------------------------------------
 
-def _lagged(values: np.ndarray, lags: int) -> np.ndarray:
-    """Columns of ``values`` 1 to ``lags`` rows earlier; NaN where there is no such row."""
-    out = np.full((len(values), lags), np.nan)
-    for k in range(1, min(lags, len(values) - 1) + 1):
-        out[k:, k - 1] = values[:-k]
-    return out
-
-
 def predictive_power(x_lags: np.ndarray, y: np.ndarray, y_lags: np.ndarray) -> tuple[int, float, float] | None:
     """``(n, chi2, p_value)`` of the test that the past of x helps predict y, over complete rows.
 
@@ -187,9 +153,9 @@ def predictive_power(x_lags: np.ndarray, y: np.ndarray, y_lags: np.ndarray) -> t
     lags = x_lags.shape[1]
     rows = np.column_stack([np.ones(len(y)), y_lags, x_lags, y])
     rows = rows[~np.isnan(rows).any(axis=1)]
-    factor, noise = np.linalg.qr(rows, mode="r"), _rounding(rows)
-    ssr_u = _residual_squares(factor, noise)
-    ssr_r = _residual_squares(factor[:, [*range(1 + lags), -1]], noise)
+    factor, noise = np.linalg.qr(rows, mode="r"), rounding(rows)
+    ssr_u = residual_squares(factor, noise)
+    ssr_r = residual_squares(factor[:, [*range(1 + lags), -1]], noise)
     if not ssr_u or ssr_r is None:
         return None
     chi2 = len(rows) * (ssr_r - ssr_u) / ssr_u
@@ -207,9 +173,9 @@ def _best_predictors_group(lags: int, k: int, min_rows: int, alpha: float):
             values[days[at] - first] = pdf["ret"].to_numpy(dtype=float, na_value=np.nan)[at]
             (targets if is_target else drivers)[series] = values
         found = []
-        past = {name: _lagged(x, lags) for name, x in drivers.items()}
+        past = {name: lagged(x, lags) for name, x in drivers.items()}
         for target, y in targets.items():
-            y_lags, tests = _lagged(y, lags), []
+            y_lags, tests = lagged(y, lags), []
             for driver, x_lags in past.items():
                 test = predictive_power(x_lags, y, y_lags)
                 if test and test[0] >= min_rows and test[2] < alpha:
@@ -266,8 +232,8 @@ def influence_shares(r: np.ndarray, lags: int = 5, horizon: int = 10) -> tuple[i
     rows = np.column_stack([r, np.ones(len(r)), *past])
     rows = rows[~np.isnan(rows).any(axis=1)]
     y, x = rows[:, :size], rows[:, size:]
-    noise = _rounding(rows)
-    if len(rows) < (lags + 1) * size + 1 or not _full_rank(x, noise):
+    noise = rounding(rows)
+    if len(rows) < (lags + 1) * size + 1 or not full_rank(x, noise):
         return len(rows), None
     length = np.linalg.norm(x, axis=0)
     coefficients = np.linalg.lstsq(x / length, y, rcond=None)[0] / length[:, None]
@@ -275,7 +241,7 @@ def influence_shares(r: np.ndarray, lags: int = 5, horizon: int = 10) -> tuple[i
     cov = shocks.T @ shocks / len(rows)
     # Shocks carry the rounding noise of the returns, which is larger beside smaller shocks.
     size_of = np.linalg.norm(shocks, axis=0), np.linalg.norm(y, axis=0)
-    if (size_of[0] <= noise * size_of[1]).any() or not _full_rank(shocks, noise * (size_of[1] / size_of[0]).max()):
+    if (size_of[0] <= noise * size_of[1]).any() or not full_rank(shocks, noise * (size_of[1] / size_of[0]).max()):
         return len(rows), None
     a = [coefficients[1 + k * size : 1 + (k + 1) * size].T for k in range(lags)]
     responses = [np.eye(size)]

@@ -134,15 +134,15 @@ def prepare_model_returns(returns: DataFrame, scale: float = 300.0) -> DataFrame
     )
 
 
-def target_driver_pairs(returns: DataFrame) -> DataFrame:
-    """Each driver's returns beside its panel target's on the same date.
+def target_driver_pairs(returns: DataFrame, value: str = "ret") -> DataFrame:
+    """Each driver's returns, or other ``value``, beside its panel target's on the same date.
 
-    Columns: panel, series (the driver), target, date, x (driver ret), y (target ret).
+    Columns: panel, series (the driver), target, date, x (of the driver), y (of the target).
     """
     target = returns.where("is_target").select(
-        "panel", F.col("series").alias("target"), "date", F.col("ret").alias("y")
+        "panel", F.col("series").alias("target"), "date", F.col(value).alias("y")
     )
     drivers = returns.where(~F.col("is_target")).select(
-        "panel", "series", "date", F.col("ret").alias("x")
+        "panel", "series", "date", F.col(value).alias("x")
     )
     return drivers.join(target, ["panel", "date"])

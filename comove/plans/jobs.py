@@ -21,6 +21,7 @@ from comove.operators import panels as P
 from comove.operators import quality as Q
 from comove.operators import regression as M
 from comove.operators import statistics as S
+from comove.operators import transmission as T
 from comove.operators import volatility as VO
 from comove.plans.study import QuoteStudy
 from comove.operators.features import assemble_features as assemble_features_op
@@ -352,6 +353,24 @@ def variance_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.variance_decomposition(_study(spark, data_dir).model_returns)
 
 
+def shock_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each panel target does in the days after a driver crashes or surges."""
+    study = _study(spark, data_dir)
+    return T.shock_responses(study.aligned_bars, study.members)
+
+
+def cointegration_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each panel target's price level is tied to a driver's in the long run."""
+    study = _study(spark, data_dir)
+    return T.cointegration_tests(P.target_driver_pairs(study.aligned_bars, "close"), study.members)
+
+
+def driver_forecast_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each panel's drivers help forecast its target's returns in years not yet seen."""
+    study = _study(spark, data_dir)
+    return T.driver_forecast_gain(study.model_returns, study.members, study.current)
+
+
 # --- volatility -----------------------------------------------------------------------
 
 def fit_garch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,6 +420,12 @@ def panel_volatility_regimes(spark: SparkSession, data_dir: str, multiple: float
     return VO.stress_periods(study.model_returns, study.members, multiple)
 
 
+def volatility_transmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether turbulence in one market is followed by turbulence in another, by lags 1 to 25."""
+    study = _study(spark, data_dir)
+    return T.volatility_transmission(VO.garch_margins(study.model_returns), study.members, study.current)
+
+
 def garch_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """GARCH loss limits and variance forecasts tested on each member's last fifth of days."""
     return VO.backtest_garch(_study(spark, data_dir).model_returns)
