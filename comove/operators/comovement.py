@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions.shipping import ship_package, spread_groups
+from comove.sources.storage import ensure_checkpoint_dir
 
 PARTNER_SCHEMA = "series string, partner string, n long, corr double"
+LINK_SCHEMA = "series_a string, series_b string, n long, corr double"
 
 
 def value_matrix(part: pd.DataFrame, dates: pd.Index, value: str = "value") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,23 +84,15 @@ def _block_pair_partners(k: int, min_common: int):
     return run
 
 
-def top_partners(values: DataFrame, n_series: int, k: int = 5, min_common: int = 250,
-                 block_size: int = 128) -> DataFrame:
-    """For each series, the ``k`` partners of highest correlation (ties: smaller name).
-
-    ``values`` has series, date and value (NULL values are ignored).
-    ``n_series`` is an estimate of the number of series (an upper bound from a
-    cheap source is fine); it only sets the number of blocks.  A pair counts with
-    at least ``min_common`` common dates and some variation on both sides.
-    """
-    ship_package()
+def _block_pairs(values: DataFrame, n_series: int, block_size: int) -> DataFrame:
+    """Every row of ``values`` once per pair of blocks (``_lo``, ``_hi``) that its series' block is in."""
     present = values.where(F.col("value").isNotNull()).select("series", "date", "value")
     cores = values.sparkSession.sparkContext.defaultParallelism
     # Few series still make enough block pairs for all cores.
     n_blocks = max(-(-max(n_series, 1) // block_size), min(n_series, int((2 * cores) ** 0.5)), 1)
     block = F.pmod(F.xxhash64("series"), F.lit(n_blocks)).cast("int")
     # Send each row to every block pair (lo, hi) containing its block.
-    routed = present.select(
+    return present.select(
         "*", block.alias("_block"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_other")
     ).select(
         "series",
@@ -108,6 +102,19 @@ def top_partners(values: DataFrame, n_series: int, k: int = 5, min_common: int =
         F.greatest("_block", "_other").alias("_hi"),
         F.when(F.col("_block") <= F.col("_other"), 0).otherwise(1).alias("_side"),
     )
+
+
+def top_partners(values: DataFrame, n_series: int, k: int = 5, min_common: int = 250,
+                 block_size: int = 128) -> DataFrame:
+    """For each series, the ``k`` partners of highest correlation (ties: smaller name).
+
+    ``values`` has series, date and value (NULL values are ignored).
+    ``n_series`` is an estimate of the number of series (an upper bound from a
+    cheap source is fine); it only sets the number of blocks.  A pair counts with
+    at least ``min_common`` common dates and some variation on both sides.
+    """
+    ship_package()
+    routed = _block_pairs(values, n_series, block_size)
     keys = ("_lo", "_hi")
     candidates = spread_groups(routed, keys).groupBy(*keys).applyInPandas(
         _block_pair_partners(k, min_common), PARTNER_SCHEMA
@@ -115,3 +122,95 @@ def top_partners(values: DataFrame, n_series: int, k: int = 5, min_common: int =
     w = Window.partitionBy("series").orderBy(F.col("corr").desc(), F.col("partner").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("series", "rank", "partner", "n", "corr")
+
+
+# --- the tree of strongest links ---------------------------------------------------------
+
+def spanning_links(a: np.ndarray, b: np.ndarray, corr: np.ndarray) -> list[int]:
+    """Places of the pairs that link what earlier pairs do not, from the highest correlation down."""
+    group: dict[str, str] = {}
+
+    def find(name: str) -> str:
+        while (above := group.setdefault(name, name)) != name:
+            group[name] = group[above]
+            name = above
+        return name
+
+    found = []
+    for i in sorted(range(len(a)), key=lambda i: (-corr[i], a[i], b[i])):
+        x, y = find(a[i]), find(b[i])
+        if x != y:
+            group[x] = y
+            found.append(i)
+    return found
+
+
+def _block_pair_links(min_common: int):
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        # All series of both blocks together, so that links within them rule out weaker ones across.
+        names, x, mask = value_matrix(pdf, pd.Index(pdf["date"].unique()))
+        n, corr = correlations(x, mask, x, mask)
+        first, second = np.nonzero(np.triu((n >= min_common) & np.isfinite(corr), 1))
+        pairs = pd.DataFrame(
+            {
+                "series_a": names[first], "series_b": names[second],
+                "n": n[first, second].astype(np.int64), "corr": corr[first, second],
+            }
+        )
+        return pairs.iloc[spanning_links(*(pairs[c].to_numpy() for c in ("series_a", "series_b", "corr")))]
+
+    return run
+
+
+def _merged_groups(pointers: DataFrame) -> DataFrame:
+    """Follow every group's pointer to the end of its chain; ends point to themselves."""
+    while True:
+        ahead = pointers.select(F.col("group").alias("_from"), F.col("target").alias("_next"))
+        pointers = pointers.join(ahead, F.col("target") == F.col("_from")).select(
+            "group", F.col("_next").alias("target"), (F.col("_next") != F.col("target")).alias("moved")
+        ).checkpoint()
+        if not pointers.where("moved").take(1):
+            return pointers.select("group", "target")
+        pointers = pointers.drop("moved")
+
+
+def strongest_links(values: DataFrame, n_series: int, min_common: int = 52, block_size: int = 128) -> DataFrame:
+    """The highest correlations that connect all series without loops: a maximum spanning forest.
+
+    ``values`` and ``n_series`` are as for :func:`top_partners`.  Of equal correlations the
+    smaller pair of names goes first.  Returns ``series_a`` < ``series_b``, ``n`` and ``corr``.
+
+    A link that closes a loop of stronger ones among a few series does so among all, so each
+    task keeps only the spanning links of its two blocks.  Among these, every group of linked
+    series then takes its strongest link to another group, and the groups merge, until none
+    is left (Boruvka's method); the number of groups at least halves each time.
+    """
+    ship_package()
+    spark = values.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = ("_lo", "_hi")
+    routed = spread_groups(_block_pairs(values, n_series, block_size), keys)
+    links = routed.groupBy(*keys).applyInPandas(_block_pair_links(min_common), LINK_SCHEMA)
+    # Two series of one block meet in many tasks.
+    links = links.groupBy("series_a", "series_b").agg(F.first("n").alias("n"), F.max("corr").alias("corr"))
+    left = links.select("*", F.col("series_a").alias("x"), F.col("series_b").alias("y")).checkpoint()
+    chosen = spark.createDataFrame([], LINK_SCHEMA)
+    while left.take(1):
+        ends = F.explode(F.array(F.struct(F.col("x").alias("group"), F.col("y").alias("target")),
+                                 F.struct(F.col("y").alias("group"), F.col("x").alias("target"))))
+        rank = F.struct((-F.col("corr")).alias("order"), "series_a", "series_b", "n", "corr", "end.target")
+        best = left.withColumn("end", ends).groupBy("end.group").agg(F.min(rank).alias("link")).checkpoint()
+        chosen = chosen.union(best.select("link.series_a", "link.series_b", "link.n", "link.corr").distinct())
+        # Two groups that chose each other would point in a circle: the smaller name becomes the end.
+        pointers = best.select("group", F.col("link.target").alias("target"))
+        back = pointers.select(F.col("group").alias("_other"), F.col("target").alias("_back"))
+        is_end = (F.col("_back") == F.col("group")) & (F.col("group") < F.col("target"))
+        pointers = pointers.join(back, F.col("target") == F.col("_other")).select(
+            "group", F.when(is_end, F.col("group")).otherwise(F.col("target")).alias("target")
+        )
+        merged = _merged_groups(pointers)
+        for side in ("x", "y"):
+            moved = merged.select(F.col("group").alias(side), F.col("target").alias("_new"))
+            left = left.join(moved, side).drop(side).withColumnRenamed("_new", side)
+        left = left.where("x != y").checkpoint()
+    return chosen

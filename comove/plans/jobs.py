@@ -589,3 +589,12 @@ def top_correlated_series(spark: SparkSession, data_dir: str, k: int = 5, min_co
     # The folder count bounds the series count and only reads file paths.
     n_series = Q.raw_folders(study.tables.quotes_numeric, study.tables.quotes_text).count()
     return CM.top_partners(returns.select("series", "date", F.col("ret").alias("value")), n_series, k, min_common)
+
+
+def market_tree(spark: SparkSession, data_dir: str, min_weeks: int = 52) -> DataFrame:
+    """The strongest weekly co-movements that connect all series without loops: blocs and their centres."""
+    tables = load_tables(spark, data_dir)
+    weekly = resample_bars(spark, data_dir).where("period = 'week'")
+    n_series = Q.raw_folders(tables.quotes_numeric, tables.quotes_text).count()
+    values = weekly.select("series", F.col("period_start").alias("date"), F.col("ret").alias("value"))
+    return CM.strongest_links(values, n_series, min_weeks)
