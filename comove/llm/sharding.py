@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,41 +36,38 @@ def deal_large_groups(members: list[int], room: np.ndarray) -> list[tuple[int, i
     return dealt
 
 
-def _move_whole_groups(groups: DataFrame, room: np.ndarray) -> DataFrame:
-    """Move groups from shards without room for them to those with most room, until all have room.
+def propagate_shards(blocks: DataFrame, room: np.ndarray) -> DataFrame:
+    """Move groups of linked documents towards the shards of their members, as far as ``room`` allows.
 
-    When moves no longer help, the few groups that are still too many lose their shard (-1).
+    ``blocks`` says how many members (``n``) of a group of ``members`` documents are in
+    which ``shard``.  In every round each group that has no place yet asks for the
+    shard where most of its members are, among those with room for all of them; if
+    none has, it asks for any shard with room, the freest most often.  Shards take
+    groups in order until they are full; the others ask again.  It ends when all
+    groups have a place or no shard takes one.  Returns the groups with their shard,
+    without those that fit nowhere, and takes their places from ``room``.
     """
-    before, at = None, groups.columns.index("shard")
+    spark, settled, waiting = blocks.sparkSession, [], blocks
     while True:
-        held = np.zeros(len(room), np.int64)
-        for row in groups.groupBy("shard").agg(F.sum("members").alias("n")).collect():
-            held[row["shard"]] = row["n"]
-        surplus, free = np.maximum(held - room, 0), np.maximum(room - held, 0)
-        if not surplus.any():
-            return groups
-        last = before is not None and surplus.sum() >= before
-        by_room = np.argsort(-free, kind="stable")
-        surplus_start, free_end = np.cumsum(surplus) - surplus, np.cumsum(free[by_room])
-
-        def move(batches, last=last, by_room=by_room, surplus_start=surplus_start, free_end=free_end):
-            for batch in batches:
-                shard, members, ahead = (
-                    batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False).copy()
-                    for c in ("shard", "members", "ahead")
-                )
-                over = ahead + members > room[shard]
-                number = (surplus_start[shard] + np.maximum(ahead - room[shard], 0))[over]
-                shard[over] = -1 if last else by_room[np.searchsorted(free_end, number, side="right")]
-                columns = batch.columns[:-1]
-                columns[at] = pa.array(shard, pa.int32())
-                yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
-
-        queued = ranked_within(groups, "shard", "ahead", "members").select(*groups.columns, "ahead")
-        groups = saved(map_batches(queued, move, groups.schema))
-        if last:
-            return groups
-        before = surplus.sum()
+        shards = spark.createDataFrame([(s, int(r)) for s, r in enumerate(room)], "shard int, room long")
+        fits = F.when(F.col("room") >= F.col("members"), F.struct("n", F.xxhash64(*GROUP, "shard"), "shard"))
+        wishes = waiting.join(F.broadcast(shards), "shard").groupBy(*GROUP).agg(
+            F.max("members").alias("members"), F.max(fits)["shard"].alias("shard")
+        )
+        ends = F.array(*(F.lit(int(end)) for end in np.cumsum(room)))
+        point = F.pmod(F.xxhash64(*GROUP, F.lit(len(settled))), F.lit(max(1, int(room.sum()))))
+        anywhere = F.size(F.filter(ends, lambda end: end <= point)).cast("int")
+        wishes = saved(wishes.withColumn("shard", F.coalesce("shard", F.least(anywhere, F.lit(len(room) - 1)))))
+        asked = ranked_within(wishes, "shard", "ahead", "members").join(F.broadcast(shards), "shard")
+        asked = saved(asked.select(*GROUP, "shard", "members", (F.col("ahead") + F.col("members") <= F.col("room")).alias("taken")))
+        settled.append(asked.where("taken").select(*GROUP, "shard"))
+        result = asked.groupBy("taken", "shard").agg(F.sum("members").alias("n")).collect()
+        for row in result:
+            if row["taken"]:
+                room[row["shard"]] -= row["n"]
+        if len({row["taken"] for row in result}) < 2:  # all have a place, or none was taken
+            return reduce(DataFrame.unionByName, settled)
+        waiting = saved(waiting.join(asked.where("NOT taken").select(*GROUP), GROUP, "left_semi"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
@@ -79,10 +78,9 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     ``grown_shard`` (null under this law).
 
     Documents with equal texts are linked; a null text equals an empty one.  They
-    start where a hash puts them, and all members of a group take on the shard that
-    most of them have.  Large groups are dealt first, over several shards at once if
-    they are larger than one.  Other groups then move as a whole from overfull shards
-    to free ones until every shard has room for its groups.  Documents without
+    start where a hash puts them.  Large groups are dealt first, over several shards at
+    once if they are larger than one.  The others move, round by round, to shards that
+    hold their members and have room (:func:`propagate_shards`).  Documents without
     links even out the counts.  Rows without doc_id and repeated rows are placed like
     others.
     """
@@ -97,26 +95,21 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     rows = saved(rows)
     total = rows.count()
     quota = total // shards + (np.arange(shards) < total % shards)
-    votes = rows.groupBy(*GROUP, "start").agg(F.count("*").alias("n"))
-    most = F.max(F.struct("n", F.xxhash64(*GROUP, "start"), "start"))["start"]  # equal votes: by a hash
-    groups = votes.groupBy(*GROUP).agg(
-        F.sum("n").alias("members"), most.alias("shard"), F.collect_list("start").alias("starts")
-    )
-    groups = saved(groups.where("members > 1"))
+    blocks = rows.groupBy(*GROUP, F.col("start").alias("shard")).agg(F.count("*").alias("n"))
+    groups = blocks.groupBy(*GROUP).agg(F.sum("n").alias("members"), F.collect_list(F.struct("shard", "n")).alias("blocks"))
+    blocks = saved(groups.where("members > 1").select(*GROUP, "members", F.inline("blocks")))
 
     # Places: the groups of every shard, then the single documents of every shard, then every large group.
     is_large = F.col("members") > total // shards // LARGE
-    large = groups.where(is_large).select(*GROUP, "members").orderBy(*GROUP).collect()
+    large = blocks.where(is_large).select(*GROUP, "members").distinct().orderBy(*GROUP).collect()
     room = quota.copy()
     runs = [(2 * shards + g, first, n, shard) for g, first, n, shard in deal_large_groups([r["members"] for r in large], room)]
     numbers = docs.sparkSession.createDataFrame(
         [(*r[:3], 2 * shards + g) for g, r in enumerate(large)], "text_hash long, text_crc32 long, size long, place int"
     )
-    small = _move_whole_groups(saved(groups.where(~is_large)), room)
-    homes = small.where("shard >= 0").select(*GROUP, "starts", F.col("shard").alias("place")).unionByName(
-        groups.where(is_large).join(F.broadcast(numbers), GROUP).select(*GROUP, "starts", "place")
-    )
-    homes = homes.select(*GROUP, F.explode("starts").alias("start"), "place")
+    homes = propagate_shards(blocks.where(~is_large), room.copy()).withColumnRenamed("shard", "place")
+    homes = homes.unionByName(numbers.select(*GROUP, "place"))
+    homes = blocks.select(*GROUP, F.col("shard").alias("start")).join(homes, GROUP)
     placed = rows.join(homes, [*GROUP, "start"], "left").select(
         "doc_id", "size", "text_crc32", F.coalesce("place", F.col("start") + shards).alias("place")
     )
