@@ -5,22 +5,34 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from bisect import bisect_left, insort
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from comove.llm.common import map_batches, ranked_within, saved
+from comove.llm.common import map_batches, saved
 
 # How the byte-level tokenizer cuts a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # tiktoken fails on runs of white space of about a million characters; longer runs than this are not given to it.
 LONGEST_SPACE = 100_000
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_COLUMNS = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids_crc32": "long"}
+PIECE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PIECE_COLUMNS.items())
+# Pieces and gaps while they are matched.  ``size`` is a piece's length or a gap's width.
+SWEEP_COLUMNS = PIECE_COLUMNS | {
+    "sequence_id": "long", "offset": "long", "size": "long", "is_gap": "boolean", "run": "int", "part": "int", "nth": "long"
+}
+SWEEP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SWEEP_COLUMNS.items())
+ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+SWEEP_FIELDS = [(name, ARROW_TYPES[kind]) for name, kind in SWEEP_COLUMNS.items()]
+# Pieces shorter than this part of a sequence are placed together, as the last class.
+SHORT = 8
 
 
 def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
@@ -90,47 +102,88 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     return map_batches(docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text"), cut, PIECE_SCHEMA)
 
 
-def match_runs(counts: dict[int, int], capacity: int) -> np.ndarray:
-    """Match runs of equally long pieces with runs of equally wide gaps, longest pieces first.
+def sweep(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Let every gap of a partition take the longest free pieces that fit, narrow gaps first.
 
-    ``counts`` says how many pieces have each length.  A run of pieces takes the
-    narrowest gaps that hold it.  Where there are more pieces than such gaps, the
-    pieces of lower rank win and the others go on to the next wider gaps, then to
-    new sequences; the gaps shrink, and the round repeats.
-
-    Returns rows (length, first rank, count, first sequence, offset): the pieces of a
-    length with these ranks lie at ``offset`` in consecutive sequences.  The number
-    of rows depends on ``capacity``, not on the number of documents.
+    Rows come sorted by ``run`` and ``size``, pieces before gaps of equal size, so the
+    pieces passed so far fit into the next gap, and the last of them fits best.  What
+    finds no partner in its run is numbered in ``nth``, gaps and pieces apart.
+    """
+    schema = pa.schema(SWEEP_FIELDS)
+    table = pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=schema) for b in batches], schema)
+    size, sequence = table["size"].to_pylist(), table["sequence_id"].to_pylist()
+    is_gap, offset = table["is_gap"].to_numpy(), [None] * len(size)
+    free, current = [], None
+    idle = np.ones(len(size), bool)
+    for i, (gap, run) in enumerate(zip(is_gap.tolist(), table["run"].to_pylist())):
+        if run != current:
+            free, current = [], run
+        if not gap:
+            free.append(i)
+            continue
+        while free and size[free[-1]] <= size[i]:
+            piece = free.pop()
+            sequence[piece], offset[piece] = sequence[i], capacity - size[i]
+            size[i] -= size[piece]
+            idle[piece] = idle[i] = False
+    nth = np.where(is_gap, np.cumsum(idle & is_gap), np.cumsum(idle & ~is_gap)) - 1
+    new = {
+        "sequence_id": pa.array(sequence, pa.int64()),
+        "offset": pa.array(offset, pa.int64()),
+        "size": pa.array(size, pa.int64()),
+        "part": pa.array(np.full(len(size), TaskContext.get().partitionId()), pa.int32()),
+        "nth": pa.array(nth, pa.int64(), mask=~idle),
+    }
+    for name, values in new.items():
+        table = table.set_column(table.schema.get_field_index(name), name, values)
+    yield from table.to_batches()
+
+
+def partner_runs(left: list[tuple[int, int, int, int]], longest: int) -> list[tuple[int, int, bool, int, int]]:
+    """Which pieces left in one partition go to which gaps left in a later one.
+
+    ``left`` has for every partition, in order of size: its number, the gaps and pieces
+    left in it, and the narrowest of these gaps.  Gaps turn to the nearest partition before
+    them that still has pieces, and get no more than surely fit.  Returns rows
+    (run, partition, is_gap, first, end) with the ``nth`` of the rows that meet in a run.
     """
-    gaps: dict[int, list[tuple[int, int]]] = {}
-    widths: list[int] = []
-    placed, sequences = [], 0
-
-    def open_gap(width: int, first: int, count: int) -> None:
-        if width and count:
-            if width not in gaps:
-                gaps[width] = []
-                insort(widths, width)
-            gaps[width].append((first, count))
-
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
-            at = bisect_left(widths, length)
-            if at < len(widths):
-                width = widths[at]
-                first, count = gaps[width].pop()
-                if not gaps[width]:
-                    del gaps[width], widths[at]
-            else:
-                width, first, count = capacity, sequences, max(1, left // (capacity // length))
-                sequences += count
-            taken = min(left, count)
-            placed.append((length, rank, taken, first, capacity - width))
-            open_gap(width, first + taken, count - taken)
-            open_gap(width - length, first, taken)
-            rank, left = rank + taken, left - taken
-    return np.array(placed, np.int64).reshape(-1, 5)
+    runs, free, number = [], [], 0
+    for part, gaps, pieces, narrowest in left:
+        each, first = max(1, narrowest // longest), 0
+        while first < gaps and free:
+            source, count = free.pop()
+            taken = min(count, (gaps - first) * each)
+            used = -(-taken // each)
+            runs += [(number, source, False, count - taken, count), (number, part, True, first, first + used)]
+            number, first = number + 1, first + used
+            if count > taken:
+                free.append((source, count - taken))
+        if pieces:
+            free.append((part, pieces))
+    return runs
+
+
+def _match_once(waiting: DataFrame, gaps: DataFrame, capacity: int, longest: int) -> DataFrame:
+    """One round: sort pieces and gaps together by size, match within partitions, then between them."""
+    matched = lambda rows: map_batches(rows, lambda batches: sweep(batches, capacity), SWEEP_SCHEMA)
+    tie = F.xxhash64("doc_id", "piece", "ids_crc32", "sequence_id")
+    order = ["size", "is_gap", tie]
+    rows = waiting.unionByName(gaps).withColumn("run", F.lit(0).cast("int"))
+    swept = saved(matched(rows.repartitionByRange(*order).sortWithinPartitions("size", "is_gap")))
+    idle = swept.where("nth IS NOT NULL")
+    left = idle.groupBy("part").agg(
+        F.count_if("is_gap"), F.count_if(~F.col("is_gap")), F.coalesce(F.min(F.when(F.col("is_gap"), F.col("size"))), F.lit(0))
+    )
+    runs = partner_runs(sorted(tuple(row) for row in left.collect()), longest)
+    if not runs:
+        return swept
+    # At most a few rows per partition.
+    runs = waiting.sparkSession.createDataFrame(runs, "to_run int, in_part int, of_gaps boolean, first long, end long")
+    here = (F.col("part") == F.col("in_part")) & (F.col("is_gap") == F.col("of_gaps"))
+    sent = idle.join(F.broadcast(runs), here & (F.col("nth") >= F.col("first")) & (F.col("nth") < F.col("end")), "left")
+    sent = sent.withColumn("run", F.col("to_run")).select(swept.columns)
+    met = saved(matched(sent.where("run IS NOT NULL").repartition("run").sortWithinPartitions("run", "size", "is_gap")))
+    return swept.where("nth IS NULL").unionByName(met).unionByName(sent.where("run IS NULL"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -141,27 +194,39 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     sequence.  Only documents longer than a sequence are cut.  A null or empty text
     is its end id alone; rows without doc_id and repeated rows are packed like others.
 
-    Pieces are sorted by range of length and ranked among those as long, so equal
-    pieces are interchangeable and whole runs of them are matched with runs of equal
-    gaps.  Only the number of pieces of each length (at most ``capacity`` numbers)
-    leaves the executors.
+    As many sequences are opened as the tokens need at least.  Pieces are placed from
+    long to short, in classes that halve in length.  A round sorts the class's pieces
+    and all gaps by size over the cluster, and every gap takes the longest pieces that
+    fit it.  The gaps shrink, and rounds go on until the class is placed; new
+    sequences are opened when no gap holds what is left.
     """
     pieces = saved(token_pieces(docs, tokenizer_path, capacity, end_id))
-    ordered = saved(pieces.repartitionByRange(F.desc("length"), "doc_id", "piece"))
-    counts = {r["length"]: r["count"] for r in ordered.groupBy("length").count().collect()}
-    runs = match_runs(counts, capacity)
-    key = (runs[:, 0] << 44) + runs[:, 1]
-    by_key = np.argsort(key)
-    key, runs = key[by_key], runs[by_key]
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-
-    def place(batches):
-        for batch in batches:
-            length, rank = (batch.column(i).to_numpy(zero_copy_only=False) for i in (3, 5))
-            run = runs[np.searchsorted(key, (length << 44) + rank, side="right") - 1]
-            sequence, offset = run[:, 3] + rank - run[:, 1], run[:, 4]
-            columns = [*batch.columns[:5], pa.array(sequence), pa.array(offset)]
-            yield pa.RecordBatch.from_arrays(columns, [*names, "sequence_id", "offset"])
-
-    ranked = ranked_within(ordered, "length", "rank").select(*names, "rank")
-    return map_batches(ranked, place, f"{PIECE_SCHEMA}, sequence_id long, offset long")
+    total = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count_if(F.col("length") > capacity // 2)).first()
+    opened, placed = 0, []
+
+    def new_gaps(count: int) -> DataFrame:
+        ids = docs.sparkSession.range(opened, opened + count)
+        gap = {"sequence_id": "id", "size": f"{capacity}L", "is_gap": "true"}
+        return ids.selectExpr(*(f"CAST({gap.get(c, 'NULL')} AS {t}) AS {c}" for c, t in SWEEP_COLUMNS.items()))
+
+    count = max(-(-total[0] // capacity), total[1])
+    gaps, opened = new_gaps(count), count
+    longest = capacity
+    while longest:
+        shortest = longest // 2 if longest > capacity // SHORT else 0
+        piece = {c: c for c in PIECE_COLUMNS} | {"size": "length", "is_gap": "false"}
+        waiting = pieces.where((F.col("length") <= longest) & (F.col("length") > shortest)).selectExpr(
+            *(f"CAST({piece.get(c, 'NULL')} AS {t}) AS {c}" for c, t in SWEEP_COLUMNS.items())
+        )
+        left, before = waiting.agg(F.count("*"), F.sum("length")).first(), None
+        while left[0]:
+            if left == before:
+                count = -(-left[1] // capacity)
+                gaps, opened = gaps.unionByName(new_gaps(count)), opened + count
+            rows = _match_once(waiting, gaps, capacity, longest)
+            placed.append(rows.where("NOT is_gap AND sequence_id IS NOT NULL"))
+            waiting, gaps = rows.where("NOT is_gap AND sequence_id IS NULL"), rows.where("is_gap AND size > 0")
+            left, before = waiting.agg(F.count("*"), F.sum("length")).first(), left
+        longest = shortest
+    result = reduce(DataFrame.unionByName, placed) if placed else new_gaps(0)
+    return result.select(*PIECE_COLUMNS, "sequence_id", "offset")
