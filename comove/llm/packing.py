@@ -31,8 +31,8 @@ SWEEP_COLUMNS = PIECE_COLUMNS | {
 SWEEP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SWEEP_COLUMNS.items())
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
 SWEEP_FIELDS = [(name, ARROW_TYPES[kind]) for name, kind in SWEEP_COLUMNS.items()]
-# Pieces shorter than this part of a sequence are placed together, as the last class.
-SHORT = 8
+# Pieces are placed in this many classes of length, each half as long as the one before; the last has all shorter ones.
+LENGTH_CLASSES = 4
 
 
 def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
@@ -177,13 +177,13 @@ def _match_once(waiting: DataFrame, gaps: DataFrame, capacity: int, longest: int
     runs = partner_runs(sorted(tuple(row) for row in left.collect()), longest)
     if not runs:
         return swept
-    # At most a few rows per partition.
+    # At most a few rows per partition.  What meets nothing stays with the rest of its partition.
     runs = waiting.sparkSession.createDataFrame(runs, "to_run int, in_part int, of_gaps boolean, first long, end long")
     here = (F.col("part") == F.col("in_part")) & (F.col("is_gap") == F.col("of_gaps"))
     sent = idle.join(F.broadcast(runs), here & (F.col("nth") >= F.col("first")) & (F.col("nth") < F.col("end")), "left")
-    sent = sent.withColumn("run", F.col("to_run")).select(swept.columns)
-    met = saved(matched(sent.where("run IS NOT NULL").repartition("run").sortWithinPartitions("run", "size", "is_gap")))
-    return swept.where("nth IS NULL").unionByName(met).unionByName(sent.where("run IS NULL"))
+    sent = sent.withColumn("run", F.coalesce("to_run", -1 - F.col("part"))).select(swept.columns)
+    met = saved(matched(sent.repartition("run").sortWithinPartitions("run", "size", "is_gap")))
+    return swept.where("nth IS NULL").unionByName(met)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -201,32 +201,31 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     sequences are opened when no gap holds what is left.
     """
     pieces = saved(token_pieces(docs, tokenizer_path, capacity, end_id))
-    total = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count_if(F.col("length") > capacity // 2)).first()
-    opened, placed = 0, []
-
-    def new_gaps(count: int) -> DataFrame:
-        ids = docs.sparkSession.range(opened, opened + count)
+    edges = [capacity >> i for i in range(LENGTH_CLASSES)] + [0]
+    classes = list(zip(edges, edges[1:]))
+    within = [(F.col("length") <= longest) & (F.col("length") > shortest) for longest, shortest in classes]
+    tokens, *counts = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), *map(F.count_if, within)).first()
+    placed = []
+
+    def new_gaps(first: int, end: int) -> DataFrame:
+        ids = docs.sparkSession.range(first, end)
         gap = {"sequence_id": "id", "size": f"{capacity}L", "is_gap": "true"}
         return ids.selectExpr(*(f"CAST({gap.get(c, 'NULL')} AS {t}) AS {c}" for c, t in SWEEP_COLUMNS.items()))
 
-    count = max(-(-total[0] // capacity), total[1])
-    gaps, opened = new_gaps(count), count
-    longest = capacity
-    while longest:
-        shortest = longest // 2 if longest > capacity // SHORT else 0
-        piece = {c: c for c in PIECE_COLUMNS} | {"size": "length", "is_gap": "false"}
-        waiting = pieces.where((F.col("length") <= longest) & (F.col("length") > shortest)).selectExpr(
-            *(f"CAST({piece.get(c, 'NULL')} AS {t}) AS {c}" for c, t in SWEEP_COLUMNS.items())
-        )
-        left, before = waiting.agg(F.count("*"), F.sum("length")).first(), None
-        while left[0]:
-            if left == before:
-                count = -(-left[1] // capacity)
-                gaps, opened = gaps.unionByName(new_gaps(count)), opened + count
+    opened = max(-(-tokens // capacity), counts[0])
+    gaps = new_gaps(0, opened)
+    piece = {c: c for c in PIECE_COLUMNS} | {"size": "length", "is_gap": "false"}
+    for (longest, _), here, left in zip(classes, within, counts):
+        waiting = pieces.where(here).selectExpr(*(f"CAST({piece.get(c, 'NULL')} AS {t}) AS {c}" for c, t in SWEEP_COLUMNS.items()))
+        while left:
             rows = _match_once(waiting, gaps, capacity, longest)
             placed.append(rows.where("NOT is_gap AND sequence_id IS NOT NULL"))
             waiting, gaps = rows.where("NOT is_gap AND sequence_id IS NULL"), rows.where("is_gap AND size > 0")
-            left, before = waiting.agg(F.count("*"), F.sum("length")).first(), left
-        longest = shortest
-    result = reduce(DataFrame.unionByName, placed) if placed else new_gaps(0)
+            left, tokens, least, widest = rows.where("is_gap OR sequence_id IS NULL").agg(
+                F.count_if(~F.col("is_gap")), F.sum("length"), F.min("length"), F.coalesce(F.max(F.when(F.col("is_gap"), F.col("size"))), F.lit(0))
+            ).first()
+            if left and widest < least:
+                more = -(-tokens // capacity)
+                gaps, opened = gaps.unionByName(new_gaps(opened, opened + more)), opened + more
+    result = reduce(DataFrame.unionByName, placed) if placed else new_gaps(0, 0)
     return result.select(*PIECE_COLUMNS, "sequence_id", "offset")

@@ -157,6 +157,23 @@ def test_packing_is_gapless_and_keeps_every_token(docs, texts):
     assert len(by_sequence) <= least + 1
 
 
+def test_pieces_left_over_meet_gaps_that_hold_them():
+    """Random numbers of pieces and gaps per partition: each gap gets one partner run, of pieces before it."""
+    rng = random.Random(8)
+    for _ in range(200):
+        left = [(part, rng.randint(0, 9), rng.randint(0, 9), 10 * part + 10) for part in range(rng.randint(1, 8))]
+        met = collections.defaultdict(dict)
+        used = collections.Counter()
+        for run, part, is_gap, first, end in packing.partner_runs(left, longest=20):
+            met[run][is_gap] = part, end - first
+            used.update((part, is_gap, nth) for nth in range(first, end))
+            assert 0 <= first < end <= left[part][1 if is_gap else 2]
+        assert not used or max(used.values()) == 1
+        for pair in met.values():
+            (source, pieces), (target, gaps) = pair[False], pair[True]
+            assert source < target and gaps <= pieces <= gaps * max(1, left[target][3] // 20)
+
+
 def test_added_tokens_and_long_white_space_are_encoded_as_by_the_library(spark):
     """Made-up texts: the string of an added token, and runs of over a million blanks."""
     odd = ["one <|endoftext|> two", " " * 1_000_001 + "x", "a" + "\n" * 1_000_001 + "b"]
