@@ -31,6 +31,8 @@ GARCH_ALPHA_GRID = (0.01, 0.03, 0.06, 0.12, 0.25)
 GARCH_BETA_GRID = (0.3, 0.6, 0.8, 0.9, 0.95, 0.98)
 EGARCH_ALPHA_GRID = (-0.1, 0.05, 0.1, 0.2, 0.4)
 EGARCH_BETA_GRID = (-0.95, -0.7, -0.3, 0.0, 0.5, 0.8, 0.9, 0.95, 0.98, 0.995)
+# The largest alpha + beta of a fit, so that every fit has a finite long-run variance.
+MOST_PERSISTENCE = 1.0 - 1e-9
 DCC_A_GRID = (0.002, 0.01, 0.03, 0.06, 0.12)
 DCC_B_GRID = (0.3, 0.7, 0.85, 0.93, 0.97, 0.99)
 ABS_NORMAL_MEAN = math.sqrt(2.0 / math.pi)
@@ -63,7 +65,8 @@ class GarchFit:
 def _garch_params(theta: np.ndarray) -> tuple[float, float, float, float]:
     mu, log_omega, ta, tb = theta
     ea, eb = math.exp(min(ta, 700.0)), math.exp(min(tb, 700.0))
-    denom = 1.0 + ea + eb
+    # Beside large ea or eb the 1 is lost to rounding; alpha + beta still stays below 1.
+    denom = (1.0 + ea + eb) / MOST_PERSISTENCE
     return mu, math.exp(min(log_omega, 700.0)), ea / denom, eb / denom
 
 

@@ -155,3 +155,11 @@ def test_boosted_trees_fit_a_persistent_level():
     assert model.n_trees == 50 and model.max_depth == 5
     assert r2 > 0.95
     assert np.mean((pred - y) ** 2) < np.mean((y - y.mean()) ** 2)
+
+
+def test_garch_search_keeps_persistence_below_one():
+    # A search may wander to where the part left beside alpha and beta is lost to rounding.
+    for ta, tb in ((-800.0, 60.0), (60.0, -800.0), (900.0, 900.0)):
+        _, omega, alpha, beta = VM._garch_params(np.array([0.0, 0.0, ta, tb]))
+        assert 1.0 - alpha - beta > 0.0
+        assert math.isfinite(omega / (1.0 - alpha - beta))
