@@ -5,10 +5,9 @@ the sums of x, y, x^2, y^2 and xy over the dates where both have a value.
 With a values matrix X (dates x series, zero where missing) and its mask M,
 these are the matrix products M'M, X'M, (X^2)'M and X'X.
 
-Series are hashed into blocks.  Each row is sent to the block pairs its block
-takes part in; a task then holds all dates of two blocks, bounded by the calendar,
-and emits only the best partners of every series in the other block.  Output thus
-grows with series times blocks, not with pairs of series.
+Series are hashed into blocks, which are stored once.  A task reads all dates of two
+blocks, bounded by the calendar, and emits only the best partners of every series in
+the other block.  Output thus grows with series times blocks, not with pairs of series.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comove.functions.shipping import ship_package, spread_groups
+from comove.operators.blocks import map_block_pairs
 from comove.sources.storage import ensure_checkpoint_dir
 
 PARTNER_SCHEMA = "series string, partner string, n long, corr double"
@@ -66,46 +65,31 @@ def _best_columns(names: np.ndarray, partners: np.ndarray, n: np.ndarray, corr:
 
 
 def _block_pair_partners(k: int, min_common: int):
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = key
-        left = pdf[pdf["_side"] == 0]
-        right = pdf[pdf["_side"] == 1] if lo != hi else left
-        if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame(columns=["series", "partner", "n", "corr"])
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         dates = pd.Index(np.union1d(left["date"].unique(), right["date"].unique()))
         la, xa, ma = value_matrix(left, dates)
         lb, xb, mb = value_matrix(right, dates)
         n, corr = correlations(xa, ma, xb, mb)
         found = [_best_columns(la, lb, n, corr, k, min_common)]
-        if lo != hi:
+        if left is not right:
             found.append(_best_columns(lb, la, n.T, corr.T, k, min_common))
         return pd.concat(found, ignore_index=True)
 
     return run
 
 
-def _block_pairs(values: DataFrame, n_series: int, block_size: int) -> DataFrame:
-    """Every row of ``values`` once per pair of blocks (``_lo``, ``_hi``) that its series' block is in."""
-    present = values.where(F.col("value").isNotNull()).select("series", "date", "value")
+def _present(values: DataFrame) -> DataFrame:
+    return values.where(F.col("value").isNotNull()).select("series", "date", "value")
+
+
+def _block_count(values: DataFrame, n_series: int, block_size: int) -> int:
     cores = values.sparkSession.sparkContext.defaultParallelism
     # Few series still make enough block pairs for all cores.
-    n_blocks = max(-(-max(n_series, 1) // block_size), min(n_series, int((2 * cores) ** 0.5)), 1)
-    block = F.pmod(F.xxhash64("series"), F.lit(n_blocks)).cast("int")
-    # Send each row to every block pair (lo, hi) containing its block.
-    return present.select(
-        "*", block.alias("_block"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_other")
-    ).select(
-        "series",
-        "date",
-        "value",
-        F.least("_block", "_other").alias("_lo"),
-        F.greatest("_block", "_other").alias("_hi"),
-        F.when(F.col("_block") <= F.col("_other"), 0).otherwise(1).alias("_side"),
-    )
+    return max(-(-max(n_series, 1) // block_size), min(n_series, int((2 * cores) ** 0.5)), 1)
 
 
 def top_partners(values: DataFrame, n_series: int, k: int = 5, min_common: int = 250,
-                 block_size: int = 128) -> DataFrame:
+                 block_size: int = 256) -> DataFrame:
     """For each series, the ``k`` partners of highest correlation (ties: smaller name).
 
     ``values`` has series, date and value (NULL values are ignored).
@@ -113,11 +97,9 @@ def top_partners(values: DataFrame, n_series: int, k: int = 5, min_common: int =
     cheap source is fine); it only sets the number of blocks.  A pair counts with
     at least ``min_common`` common dates and some variation on both sides.
     """
-    ship_package()
-    routed = _block_pairs(values, n_series, block_size)
-    keys = ("_lo", "_hi")
-    candidates = spread_groups(routed, keys).groupBy(*keys).applyInPandas(
-        _block_pair_partners(k, min_common), PARTNER_SCHEMA
+    candidates = map_block_pairs(
+        _present(values), _block_count(values, n_series, block_size), False,
+        _block_pair_partners(k, min_common), PARTNER_SCHEMA,
     )
     w = Window.partitionBy("series").orderBy(F.col("corr").desc(), F.col("partner").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -146,7 +128,8 @@ def spanning_links(a: np.ndarray, b: np.ndarray, corr: np.ndarray) -> list[int]:
 
 
 def _block_pair_links(min_common: int):
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        pdf = left if left is right else pd.concat([left, right], ignore_index=True)
         # All series of both blocks together, so that links within them rule out weaker ones across.
         names, x, mask = value_matrix(pdf, pd.Index(pdf["date"].unique()))
         n, corr = correlations(x, mask, x, mask)
@@ -174,7 +157,7 @@ def _merged_groups(pointers: DataFrame) -> DataFrame:
         pointers = pointers.drop("moved")
 
 
-def strongest_links(values: DataFrame, n_series: int, min_common: int = 52, block_size: int = 128) -> DataFrame:
+def strongest_links(values: DataFrame, n_series: int, min_common: int = 52, block_size: int = 256) -> DataFrame:
     """The highest correlations that connect all series without loops: a maximum spanning forest.
 
     ``values`` and ``n_series`` are as for :func:`top_partners`.  Of equal correlations the
@@ -185,12 +168,11 @@ def strongest_links(values: DataFrame, n_series: int, min_common: int = 52, bloc
     series then takes its strongest link to another group, and the groups merge, until none
     is left (Boruvka's method); the number of groups at least halves each time.
     """
-    ship_package()
     spark = values.sparkSession
     ensure_checkpoint_dir(spark)
-    keys = ("_lo", "_hi")
-    routed = spread_groups(_block_pairs(values, n_series, block_size), keys)
-    links = routed.groupBy(*keys).applyInPandas(_block_pair_links(min_common), LINK_SCHEMA)
+    links = map_block_pairs(
+        _present(values), _block_count(values, n_series, block_size), False, _block_pair_links(min_common), LINK_SCHEMA
+    )
     # Two series of one block meet in many tasks.
     links = links.groupBy("series_a", "series_b").agg(F.first("n").alias("n"), F.max("corr").alias("corr"))
     left = links.select("*", F.col("series_a").alias("x"), F.col("series_b").alias("y")).checkpoint()
