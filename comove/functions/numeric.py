@@ -40,25 +40,47 @@ def chi2_sf(x: float, df: int) -> float:
     return min(max(total, 0.0), 1.0)
 
 
+# Steps that one matrix product solves in :func:`linear_scan`.
+SCAN_BLOCK = 32
+
+
+def scan_rows(inputs: np.ndarray, coef: float) -> np.ndarray:
+    """Solve ``y[t] = coef * y[t-1] + inputs[t]`` along the last axis, from ``y[-1] = 0``.
+
+    A scan over the last steps of all blocks gives what each block passes on to the
+    next one; all blocks are then solved by one matrix product.
+    """
+    n = inputs.shape[-1]
+    size = min(n, SCAN_BLOCK)
+    powers = np.zeros(2 * size)
+    powers[size:] = coef ** np.arange(size)
+    # Row j holds what input j adds to the steps of its block: 0 before j, then 1, coef, coef^2, ...
+    shares = np.ndarray((size, size), buffer=powers, offset=8 * size, strides=(-8, 8)).copy()
+    if n == size:
+        return inputs @ shares
+    blocks = -(-n // size)
+    padded = np.zeros((*inputs.shape[:-1], blocks * size))
+    padded[..., :n] = inputs
+    steps = padded.reshape(*inputs.shape[:-1], blocks, size)
+    ends = (padded.reshape(-1, size) @ shares[:, -1].copy()).reshape(steps.shape[:-1])
+    steps[..., 1:, 0] += coef * scan_rows(ends[..., :-1], coef**size)
+    return (padded.reshape(-1, size) @ shares).reshape(padded.shape)[..., :n]
+
+
 def linear_scan(first: np.ndarray, inputs: np.ndarray, coef: float) -> np.ndarray:
     """Solve ``y[0] = first; y[t] = coef * y[t-1] + inputs[t]`` for all t at once.
 
     ``inputs[0]`` is ignored.  Works on arrays of any trailing shape (for
-    example T x N x N matrices) with a log-depth doubling scan, which adds
-    the same terms as the sequential loop.
+    example T x N x N matrices).
     """
     y = np.array(inputs, dtype=float, copy=True)
+    if len(y) == 0:
+        return y
     y[0] = first
-    k = 1
-    power = coef
-    n = y.shape[0]
-    while k < n:
-        if power == 0.0:
-            break
-        y[k:] = y[k:] + power * y[:-k]
-        power = power * power
-        k *= 2
-    return y
+    if y.ndim == 1:
+        return scan_rows(y, coef)
+    rows = np.ascontiguousarray(y.reshape(len(y), -1).T)
+    return np.ascontiguousarray(scan_rows(rows, coef).T).reshape(y.shape)
 
 
 def nelder_mead(

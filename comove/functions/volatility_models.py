@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from comove.functions.numeric import linear_scan, multi_start, nelder_mead
+from comove.functions.numeric import linear_scan, multi_start, nelder_mead, scan_rows
 
 LOG_2PI = math.log(2.0 * math.pi)
 
@@ -287,15 +287,44 @@ def unit_diagonal(q: np.ndarray) -> np.ndarray:
     return q / (d[..., :, None] * d[..., None, :])
 
 
+class DccLikelihood:
+    """``-0.5 * sum_t (ln det R[t] + z' R[t]^-1 z - z' z)`` of one panel at any ``a`` and ``b``.
+
+    Days lie on the last axis and a Cholesky decomposition runs over all of them together.
+    """
+
+    def __init__(self, z: np.ndarray):
+        self.z = np.ascontiguousarray(z.T)
+        self.size, self.days = self.z.shape
+        self.row, self.col = np.tril_indices(self.size)
+        self.outer = self.z[self.row] * self.z[self.col]
+        self.qbar = self.outer.mean(axis=1, keepdims=True)
+        self.squares = float(np.sum(self.z * self.z))
+
+    def __call__(self, a: float, b: float) -> float:
+        inputs = np.empty_like(self.outer)
+        inputs[:, :1] = self.qbar
+        inputs[:, 1:] = (1.0 - a - b) * self.qbar + a * self.outer[:, :-1]
+        # Q[t] with the rescaled z as one more row, whose factor is L^-1 z.
+        factor = np.zeros((self.size + 1, self.size, self.days))
+        factor[self.row, self.col] = scan_rows(inputs, b)
+        variance = factor[range(self.size), range(self.size)]
+        with np.errstate(all="ignore"):
+            factor[-1] = self.z * np.sqrt(variance)
+            pivots = np.empty_like(variance)
+            for j in range(self.size):
+                if j:
+                    factor[j:, j] -= np.einsum("ikt,kt->it", factor[j:, :j], factor[j, :j])
+                pivots[j] = factor[j, j]
+                factor[j:, j] /= np.sqrt(pivots[j])
+            if not np.all(pivots > 0):
+                return -np.inf
+            return float(-0.5 * (np.sum(np.log(pivots / variance)) + np.sum(factor[-1] ** 2) - self.squares))
+
+
 def dcc_loglik(z: np.ndarray, a: float, b: float) -> float:
-    """``-0.5 * sum_t (ln det R[t] + z' R[t]^-1 z - z' z)``."""
-    _, q = dcc_q(z, a, b)
-    r = unit_diagonal(q)
-    sign, logdet = np.linalg.slogdet(r)
-    if np.any(sign <= 0):
-        return -np.inf
-    quad = np.einsum("ti,ti->t", z, np.linalg.solve(r, z[..., None])[..., 0])
-    return float(-0.5 * np.sum(logdet + quad - np.einsum("ti,ti->t", z, z)))
+    """The correlation part of the log-likelihood at ``a`` and ``b``, see :class:`DccLikelihood`."""
+    return DccLikelihood(z)(a, b)
 
 
 def _dcc_params(theta: np.ndarray) -> tuple[float, float]:
@@ -317,9 +346,10 @@ def fit_dcc(z: np.ndarray) -> DccFit:
     if z.shape[0] < 2 or z.shape[1] < 2:
         return DccFit(None, None, None, None)
 
+    loglik = DccLikelihood(z)
+
     def negloglik(theta: np.ndarray) -> float:
-        a, b = _dcc_params(theta)
-        return -dcc_loglik(z, a, b)
+        return -loglik(*_dcc_params(theta))
 
     grid, persistent = [], []
     for a in DCC_A_GRID:

@@ -163,3 +163,16 @@ def test_garch_search_keeps_persistence_below_one():
         _, omega, alpha, beta = VM._garch_params(np.array([0.0, 0.0, ta, tb]))
         assert 1.0 - alpha - beta > 0.0
         assert math.isfinite(omega / (1.0 - alpha - beta))
+
+
+def test_dcc_likelihood_equals_plain_recursion():
+    z = np.random.default_rng(5).standard_normal((150, 4)) @ np.array([[1, 0.5, 0, 0], [0, 1, 0, 0.3], [0, 0, 1, 0], [0, 0, 0, 1]])
+    a, b = 0.04, 0.9
+    qbar = z.T @ z / len(z)
+    q, total = qbar, 0.0
+    for t, row in enumerate(z):
+        if t:
+            q = (1 - a - b) * qbar + a * np.outer(z[t - 1], z[t - 1]) + b * q
+        r = q / np.sqrt(np.outer(np.diag(q), np.diag(q)))
+        total -= 0.5 * (np.linalg.slogdet(r)[1] + row @ np.linalg.solve(r, row) - row @ row)
+    assert VM.DccLikelihood(z)(a, b) == pytest.approx(total, rel=1e-10)
