@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 # A vendor number after commas and outer white space are removed: optional sign,
 # digits with at most one decimal point, optional exponent, optional spaces and
-# then a suffix made of letters or percent signs.
-NUMBER_PATTERN = r"^([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *([\p{L}%]*)$"
+# then a suffix made of letters or percent signs, whose first letter is the second group.
+NUMBER_PATTERN = r"^([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *%*(\p{L}?)[\p{L}%]*$"
 
-# Multipliers for the first letter of a vendor number's suffix (upper case only).
-SUFFIX_MULTIPLIERS = {"K": 1e3, "M": 1e6, "B": 1e9}
+# First letters of a vendor number's suffix that scale it (upper case only), and how.
+SUFFIX_LETTERS = "KMB"
+SUFFIX_MULTIPLIERS = (1e3, 1e6, 1e9)
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
@@ -53,10 +54,10 @@ def number_from_text(text: Column | str) -> Column:
     """
     text = _col(text)
     number = F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double")
-    first_letter = F.regexp_extract(F.regexp_extract(text, NUMBER_PATTERN, 2), r"\p{L}", 0)
-    scale = F.lit(1.0)
-    for letter, factor in SUFFIX_MULTIPLIERS.items():
-        scale = F.when(first_letter == letter, F.lit(factor)).otherwise(scale)
+    # The place of the letter in " KMB" picks the factor, so the pattern runs once for it: 0 for
+    # other letters and 1 for none leave the number as it is.
+    place = F.instr(F.lit(" " + SUFFIX_LETTERS), F.regexp_extract(text, NUMBER_PATTERN, 2))
+    scale = F.get(F.array(*[F.lit(m) for m in (1.0, 1.0, *SUFFIX_MULTIPLIERS)]), place)
     return number * scale
 
 
