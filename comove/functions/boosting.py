@@ -57,61 +57,61 @@ def _cuts(col: np.ndarray, max_bins: int) -> np.ndarray:
 
 
 def _grow_tree(bins: np.ndarray, cuts: list[np.ndarray], target: np.ndarray, max_depth: int,
-               min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+               min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One tree as ``feature``, ``threshold`` and ``value`` of its nodes, and the node that every row ends in.
+
+    Histograms hold only the nodes of the level that is split, for all features at once.
+    """
     n, d = bins.shape
     nodes = 2 ** (max_depth + 1) - 1
+    widest = max(len(c) for c in cuts) + 1
     feature = np.full(nodes, -1, dtype=np.int64)
     threshold = np.zeros(nodes)
     value = np.zeros(nodes)
     node_of = np.zeros(n, dtype=np.int64)
+    cells = bins + np.arange(d) * widest
     for depth in range(max_depth + 1):
-        count = np.bincount(node_of, minlength=nodes).astype(float)
-        total = np.bincount(node_of, weights=target, minlength=nodes)
+        first, width = 2**depth - 1, 2**depth
+        # Rows that stopped in a leaf further up take no part.
+        inside = np.flatnonzero(node_of >= first)
+        everywhere = len(inside) == n
+        here = node_of - first if everywhere else node_of[inside] - first
+        wanted = target if everywhere else target[inside]
+        count = np.bincount(here, minlength=width).astype(float)
+        total = np.bincount(here, weights=wanted, minlength=width)
         present = count > 0
-        value[present] = total[present] / count[present]
-        if depth == max_depth:
+        value[first : first + width][present] = total[present] / count[present]
+        if depth == max_depth or widest < 2:
             break
-        level = np.zeros(nodes, dtype=bool)
-        level[2**depth - 1: 2 ** (depth + 1) - 1] = True
-        best_gain = np.zeros(nodes)
-        best_feature = np.full(nodes, -1, dtype=np.int64)
-        best_bin = np.zeros(nodes, dtype=np.int64)
+        cell = ((cells if everywhere else cells[inside]) + (here * (d * widest))[:, None]).ravel()
+        shape = (width, d, widest)
+        hc = np.bincount(cell, minlength=width * d * widest).reshape(shape)
+        hs = np.bincount(cell, weights=np.repeat(wanted, d), minlength=width * d * widest).reshape(shape)
+        lc, ls = np.cumsum(hc, axis=2)[..., :-1], np.cumsum(hs, axis=2)[..., :-1]
+        rc, rs = count[:, None, None] - lc, total[:, None, None] - ls
         with np.errstate(divide="ignore", invalid="ignore"):
             parent = np.where(present, total**2 / count, 0.0)
-            for j in range(d):
-                nb = len(cuts[j]) + 1
-                if nb < 2:
-                    continue
-                idx = node_of * nb + bins[:, j]
-                hc = np.bincount(idx, minlength=nodes * nb).reshape(nodes, nb)
-                hs = np.bincount(idx, weights=target, minlength=nodes * nb).reshape(nodes, nb)
-                lc = np.cumsum(hc, axis=1)[:, :-1]
-                ls = np.cumsum(hs, axis=1)[:, :-1]
-                rc = count[:, None] - lc
-                rs = total[:, None] - ls
-                gain = np.where(
-                    (lc >= min_leaf) & (rc >= min_leaf),
-                    ls**2 / lc + rs**2 / rc - parent[:, None],
-                    -np.inf,
-                )
-                k = np.argmax(gain, axis=1)
-                g = gain[np.arange(nodes), k]
-                better = level & (g > best_gain + 1e-15)
-                best_gain[better] = g[better]
-                best_feature[better] = j
-                best_bin[better] = k[better]
-        split = best_feature >= 0
-        if not split.any():
+            gain = np.where(
+                (lc >= min_leaf) & (rc >= min_leaf), ls**2 / lc + rs**2 / rc - parent[:, None, None], -np.inf
+            )
+        cut = np.argmax(gain, axis=2)
+        gains = np.take_along_axis(gain, cut[..., None], axis=2)[..., 0]
+        best_gain = np.zeros(width)
+        best_feature = np.full(width, -1, dtype=np.int64)
+        for j in range(d):
+            better = gains[:, j] > best_gain + 1e-15
+            best_gain[better] = gains[better, j]
+            best_feature[better] = j
+        best_bin = cut[np.arange(width), np.maximum(best_feature, 0)]
+        split = np.flatnonzero(best_feature >= 0)
+        if len(split) == 0:
             break
-        for node in np.flatnonzero(split):
-            j = best_feature[node]
-            feature[node] = j
-            threshold[node] = cuts[j][best_bin[node]]
-        f_row = best_feature[node_of]
-        moving = f_row >= 0
-        left = bins[np.arange(n), np.where(moving, f_row, 0)] <= best_bin[node_of]
-        node_of = np.where(moving, np.where(left, 2 * node_of + 1, 2 * node_of + 2), node_of)
-    return feature, threshold, value
+        feature[first + split] = best_feature[split]
+        threshold[first + split] = [cuts[best_feature[k]][best_bin[k]] for k in split]
+        chosen = best_feature[here]
+        left = bins[inside, np.maximum(chosen, 0)] <= best_bin[here]
+        node_of[inside] = np.where(chosen >= 0, 2 * node_of[inside] + np.where(left, 1, 2), node_of[inside])
+    return feature, threshold, value, node_of
 
 
 def fit_boosted_trees(x: np.ndarray, y: np.ndarray, n_trees: int = 50, max_depth: int = 5,
@@ -126,11 +126,10 @@ def fit_boosted_trees(x: np.ndarray, y: np.ndarray, n_trees: int = 50, max_depth
     for t in range(n_trees):
         w = 1.0 if t == 0 else step
         target = y if t == 0 else 2.0 * (y - prediction)
-        f, th, v = _grow_tree(bins, cuts, target, max_depth, min_leaf)
+        f, th, v, node_of = _grow_tree(bins, cuts, target, max_depth, min_leaf)
         features.append(f)
         thresholds.append(th)
         values.append(v)
         weights.append(w)
-        single = TreeEnsemble(max_depth, f[None, :], th[None, :], v[None, :], np.array([w]))
-        prediction += single.predict(x)
+        prediction += w * v[node_of]
     return TreeEnsemble(max_depth, np.array(features), np.array(thresholds), np.array(values), np.array(weights))

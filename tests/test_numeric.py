@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from comove.functions import volatility_models as VM
-from comove.functions.boosting import fit_boosted_trees
+from comove.functions.boosting import TreeEnsemble, _cuts, _grow_tree, fit_boosted_trees
 from comove.functions.numeric import chi2_sf, linear_scan, nelder_mead
 from comove.operators.causality import granger_tests
 
@@ -176,3 +176,14 @@ def test_dcc_likelihood_equals_plain_recursion():
         r = q / np.sqrt(np.outer(np.diag(q), np.diag(q)))
         total -= 0.5 * (np.linalg.slogdet(r)[1] + row @ np.linalg.solve(r, row) - row @ row)
     assert VM.DccLikelihood(z)(a, b) == pytest.approx(total, rel=1e-10)
+
+
+def test_rows_end_in_the_node_that_the_tree_sends_them_to():
+    rng = np.random.default_rng(2)
+    x, y = rng.integers(0, 9, (200, 3)).astype(float), rng.standard_normal(200)
+    cuts = [_cuts(x[:, j], 64) for j in range(3)]
+    bins = np.column_stack([np.searchsorted(cuts[j], x[:, j], side="left") for j in range(3)])
+    feature, threshold, value, node_of = _grow_tree(bins, cuts, y, 4, 1)
+    tree = TreeEnsemble(4, feature[None], threshold[None], value[None], np.ones(1))
+    assert np.array_equal(value[node_of], tree.predict(x))
+    assert np.allclose(value[node_of], [y[node_of == k].mean() for k in node_of])
