@@ -3,7 +3,7 @@
 * the chi-square upper tail, for Granger test p-values;
 * a linear-recurrence scan, so GARCH and DCC filters run as a few vectorised
   passes instead of a Python loop per day;
-* a bounded Nelder-Mead search for maximum-likelihood fits.
+* a bounded Nelder-Mead search and a gradient search for maximum-likelihood fits.
 """
 
 from __future__ import annotations
@@ -141,6 +141,53 @@ def nelder_mead(
     return simplex[best], float(values[best]), converged
 
 
+def descend(
+    f: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    x0: np.ndarray,
+    max_iter: int = 200,
+    ftol: float = 1e-9,
+) -> tuple[np.ndarray, float, bool]:
+    """Minimise ``f``, which gives its value and gradient, from ``x0`` by BFGS steps.
+
+    Returns the best point, its value and whether the steps ended because none lowers
+    ``f`` by more than ``ftol`` before ``max_iter`` steps were made.
+    """
+    x, unit = np.asarray(x0, dtype=float), np.eye(len(x0))
+    value, slope = f(x)
+    if not np.isfinite(value):
+        return x, np.inf, False
+    inverse, fresh = unit / max(1.0, 10.0 * float(np.linalg.norm(slope))), True
+    for _ in range(max_iter):
+        step = -inverse @ slope
+        if not slope @ step < 0:
+            step = -slope
+        # Far steps lead into flat corners of the parameter space.
+        step /= max(1.0, float(np.max(np.abs(step))) / 2.0)
+        share, promised = 1.0, float(slope @ step)
+        for _ in range(30):
+            new, at = f(x + share * step)
+            if new <= value + 1e-4 * share * promised:
+                break
+            share *= 0.3
+        else:
+            new = np.inf
+        if not value - new > ftol:
+            if fresh:
+                return x, value, True
+            inverse, fresh = unit / max(1.0, 10.0 * float(np.linalg.norm(slope))), True
+            continue
+        moved, turned = share * step, at - slope
+        x, value, slope = x + moved, new, at
+        curve = float(moved @ turned)
+        if curve > 1e-12:
+            if fresh:
+                inverse = unit * curve / float(turned @ turned)
+            left = unit - np.outer(moved, turned) / curve
+            inverse = left @ inverse @ left.T + np.outer(moved, moved) / curve
+            fresh = False
+    return x, value, False
+
+
 def minimise(
     f: Callable[[np.ndarray], float],
     starts: list[np.ndarray],

@@ -22,13 +22,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from comove.functions.numeric import linear_scan, multi_start, nelder_mead, scan_rows
+from comove.functions.numeric import best_starts, descend, linear_scan, multi_start, nelder_mead, scan_rows
 
 LOG_2PI = math.log(2.0 * math.pi)
 
 # Coarse grids scanned before the local search (persistence near 1 is common).
 GARCH_ALPHA_GRID = (0.01, 0.03, 0.06, 0.12, 0.25)
 GARCH_BETA_GRID = (0.3, 0.6, 0.8, 0.9, 0.95, 0.98)
+# Starts (alpha, beta) besides the grid's best: variance that hardly reacts and slowly moves to its long-run level.
+GARCH_SLOW_STARTS = ((0.004, 0.993), (0.0003, 0.999))
 EGARCH_ALPHA_GRID = (-0.1, 0.05, 0.1, 0.2, 0.4)
 EGARCH_BETA_GRID = (-0.95, -0.7, -0.3, 0.0, 0.5, 0.8, 0.9, 0.95, 0.98, 0.995)
 # The largest alpha + beta of a fit, so that every fit has a finite long-run variance.
@@ -92,17 +94,36 @@ def fit_garch(r: np.ndarray, min_rows: int = 10) -> GarchFit:
             return np.inf
         return -gaussian_loglik(e, h)
 
+    def with_gradient(theta: np.ndarray) -> tuple[float, np.ndarray]:
+        mu, omega, alpha, beta = _garch_params(theta)
+        e = r - mu
+        h = garch_variance(e, omega, alpha, beta, h1)
+        if not np.all(h > 0):
+            return np.inf, np.zeros(4)
+        squares, precision = e * e, 1.0 / h
+        scaled = squares * precision
+        value = 0.5 * float(n * LOG_2PI + np.sum(np.log(h)) + np.sum(scaled))
+        # What a day's variance adds to the loss, by itself and through all later days.
+        weight = scan_rows((0.5 * precision * (1.0 - scaled))[:0:-1], beta)[::-1]
+        by_alpha, by_beta = float(weight @ squares[:-1]), float(weight @ h[:-1])
+        mixed = (alpha * by_alpha + beta * by_beta) / MOST_PERSISTENCE
+        return value, np.array([
+            -float(e @ precision) - 2.0 * alpha * float(weight @ e[:-1]),
+            omega * float(np.sum(weight)),
+            alpha * (by_alpha - mixed),
+            beta * (by_beta - mixed),
+        ])
+
     mean = float(np.mean(r))
-    grid, persistent = [], []
-    for alpha in GARCH_ALPHA_GRID:
-        for beta in GARCH_BETA_GRID:
-            rest = 1.0 - alpha - beta
-            if rest <= 0.005:
-                continue
-            omega = h1 * rest
-            grid.append(np.array([mean, math.log(omega), math.log(alpha / rest), math.log(beta / rest)]))
-            persistent.append(alpha + beta >= 0.95)
-    theta, value, ok = multi_start(negloglik, grid, persistent, seeds=3)
+
+    def start(alpha: float, beta: float) -> np.ndarray:
+        rest = 1.0 - alpha - beta
+        return np.array([mean, math.log(h1 * rest), math.log(alpha / rest), math.log(beta / rest)])
+
+    pairs = [(a, b) for a in GARCH_ALPHA_GRID for b in GARCH_BETA_GRID if 1.0 - a - b > 0.005]
+    starts = best_starts(negloglik, [start(a, b) for a, b in pairs], 3, [a + b >= 0.95 for a, b in pairs])
+    starts += [start(a, b) for a, b in GARCH_SLOW_STARTS]
+    theta, value, ok = min((descend(with_gradient, x0) for x0 in starts), key=lambda found: found[1])
     mu, omega, alpha, beta = _garch_params(theta)
     return GarchFit(n, mu, omega, alpha, beta, -value, ok)
 
@@ -208,6 +229,8 @@ def _egarch_ascent(y: np.ndarray, starts: np.ndarray, log_h1: float, rounds: int
         near = _egarch_daily_losses(y, around, log_h1).reshape(len(y), len(active), 8)
         usable = np.isfinite(near[0]).all(axis=1)
         active, near = active[usable], near[:, usable]
+        if len(active) == 0:
+            break
         scores = ((near[..., :4] - near[..., 4:]) / 2e-5).transpose(1, 0, 2)
         gradient = scores.sum(axis=1)
         curvature = scores.transpose(0, 2, 1) @ scores

@@ -9,7 +9,7 @@ import pytest
 
 from comove.functions import volatility_models as VM
 from comove.functions.boosting import TreeEnsemble, _cuts, _grow_tree, fit_boosted_trees
-from comove.functions.numeric import chi2_sf, linear_scan, nelder_mead
+from comove.functions.numeric import chi2_sf, descend, linear_scan, nelder_mead
 from comove.operators.causality import granger_tests
 
 
@@ -178,6 +178,30 @@ def test_dcc_likelihood_equals_plain_recursion():
     assert VM.DccLikelihood(z)(a, b) == pytest.approx(total, rel=1e-10)
 
 
+def test_garch_fit_finds_variance_that_only_drifts():
+    """Variance falls slowly from a high first level and does not react to single days."""
+    rng = np.random.default_rng(5)
+    h = 4.0 + 60.0 * 0.999 ** np.arange(4000)
+    r = rng.standard_normal(4000) * np.sqrt(h)
+    fit = VM.fit_garch(r)
+    h1 = float(np.var(r, ddof=1))
+    slow = max(
+        VM.gaussian_loglik(r - r.mean(), VM.garch_variance(r - r.mean(), omega, alpha, beta, h1))
+        for omega in (1e-9, 1e-4, 1e-3, 4e-3, 0.02, 0.1) for alpha in (0.0, 0.002, 0.005, 0.01) for beta in (0.98, 0.99, 0.995, 0.999, 0.9995)
+        if alpha + beta < 1
+    )
+    assert fit.converged and fit.loglik >= slow - 1e-6
+
+
+def test_gradient_search_ends_at_the_least_value():
+    def bowl(x):
+        a, b = x[0] - 1.0, x[1] - x[0] ** 2
+        return a * a + 100.0 * b * b, np.array([2.0 * a - 400.0 * x[0] * b, 200.0 * b])
+
+    x, value, ended = descend(bowl, np.array([-1.2, 1.0]))
+    assert ended and value < 1e-8 and np.allclose(x, 1.0, atol=1e-3)
+
+
 def test_rows_end_in_the_node_that_the_tree_sends_them_to():
     rng = np.random.default_rng(2)
     x, y = rng.integers(0, 9, (200, 3)).astype(float), rng.standard_normal(200)
