@@ -11,7 +11,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +30,8 @@ SWEEP_COLUMNS = PIECE_COLUMNS | {
 SWEEP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SWEEP_COLUMNS.items())
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
 SWEEP_FIELDS = [(name, ARROW_TYPES[kind]) for name, kind in SWEEP_COLUMNS.items()]
+# Pieces and gaps are small: a task reads this many at least, where the cluster has no idle cores for fewer.
+ROWS_PER_TASK = 50_000
 # Pieces are placed in this many classes of length, each half as long as the one before; the last has all shorter ones.
 LENGTH_CLASSES = 4
 
@@ -103,11 +104,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
 
 def sweep(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Let every gap of a partition take the longest free pieces that fit, narrow gaps first.
+    """Let every gap of a task take the longest free pieces that fit, narrow gaps first.
 
     Rows come sorted by ``run`` and ``size``, pieces before gaps of equal size, so the
     pieces passed so far fit into the next gap, and the last of them fits best.  What
-    finds no partner in its run is numbered in ``nth``, gaps and pieces apart.
+    finds no partner in its run is numbered in ``nth``, for each ``part`` and gaps and pieces apart.
     """
     schema = pa.schema(SWEEP_FIELDS)
     table = pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=schema) for b in batches], schema)
@@ -126,12 +127,15 @@ def sweep(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Recor
             sequence[piece], offset[piece] = sequence[i], capacity - size[i]
             size[i] -= size[piece]
             idle[piece] = idle[i] = False
-    nth = np.where(is_gap, np.cumsum(idle & is_gap), np.cumsum(idle & ~is_gap)) - 1
+    kind = 2 * table["part"].to_numpy().astype(np.int64) + is_gap
+    waiting = np.flatnonzero(idle)
+    waiting = waiting[np.argsort(kind[waiting], kind="stable")]
+    nth = np.zeros(len(size), np.int64)
+    nth[waiting] = np.arange(len(waiting)) - np.searchsorted(kind[waiting], kind[waiting])
     new = {
         "sequence_id": pa.array(sequence, pa.int64()),
         "offset": pa.array(offset, pa.int64()),
         "size": pa.array(size, pa.int64()),
-        "part": pa.array(np.full(len(size), TaskContext.get().partitionId()), pa.int32()),
         "nth": pa.array(nth, pa.int64(), mask=~idle),
     }
     for name, values in new.items():
@@ -163,13 +167,30 @@ def partner_runs(left: list[tuple[int, int, int, int]], longest: int) -> list[tu
     return runs
 
 
-def _match_once(waiting: DataFrame, gaps: DataFrame, capacity: int, longest: int) -> DataFrame:
-    """One round: sort pieces and gaps together by size, match within partitions, then between them."""
-    matched = lambda rows: map_batches(rows, lambda batches: sweep(batches, capacity), SWEEP_SCHEMA)
+def _in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` read by as many tasks as ``count`` rows need.
+
+    Each round leaves its rows in the partitions of several tables, most of them nearly empty,
+    so that without this the tasks would grow in number from round to round.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // ROWS_PER_TASK)))
+
+
+def _match_once(waiting: DataFrame, gaps: DataFrame, capacity: int, longest: int, count: int) -> DataFrame:
+    """One round: sort pieces and gaps together by size, match within partitions, then between them.
+
+    ``count`` is the number of pieces and gaps.
+    """
+
+    def matched(rows: DataFrame) -> DataFrame:
+        ordered = _in_few_tasks(rows, count).sortWithinPartitions("run", "size", "is_gap")
+        return saved(map_batches(ordered, lambda batches: sweep(batches, capacity), SWEEP_SCHEMA))
+
     tie = F.xxhash64("doc_id", "piece", "ids_crc32", "sequence_id")
     order = ["size", "is_gap", tie]
-    rows = waiting.unionByName(gaps).withColumn("run", F.lit(0).cast("int"))
-    swept = saved(matched(rows.repartitionByRange(*order).sortWithinPartitions("size", "is_gap")))
+    rows = _in_few_tasks(waiting.unionByName(gaps), count).withColumn("run", F.lit(0).cast("int"))
+    # A task may read several parts, not always neighbours; their numbers still follow the sizes.
+    swept = matched(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     idle = swept.where("nth IS NOT NULL")
     left = idle.groupBy("part").agg(
         F.count_if("is_gap"), F.count_if(~F.col("is_gap")), F.coalesce(F.min(F.when(F.col("is_gap"), F.col("size"))), F.lit(0))
@@ -182,7 +203,7 @@ def _match_once(waiting: DataFrame, gaps: DataFrame, capacity: int, longest: int
     here = (F.col("part") == F.col("in_part")) & (F.col("is_gap") == F.col("of_gaps"))
     sent = idle.join(F.broadcast(runs), here & (F.col("nth") >= F.col("first")) & (F.col("nth") < F.col("end")), "left")
     sent = sent.withColumn("run", F.coalesce("to_run", -1 - F.col("part"))).select(swept.columns)
-    met = saved(matched(sent.repartition("run").sortWithinPartitions("run", "size", "is_gap")))
+    met = matched(sent.repartition("run"))
     return swept.where("nth IS NULL").unionByName(met)
 
 
@@ -218,14 +239,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     for (longest, _), here, left in zip(classes, within, counts):
         waiting = pieces.where(here).selectExpr(*(f"CAST({piece.get(c, 'NULL')} AS {t}) AS {c}" for c, t in SWEEP_COLUMNS.items()))
         while left:
-            rows = _match_once(waiting, gaps, capacity, longest)
+            rows = _match_once(waiting, gaps, capacity, longest, left + opened)
             placed.append(rows.where("NOT is_gap AND sequence_id IS NOT NULL"))
             waiting, gaps = rows.where("NOT is_gap AND sequence_id IS NULL"), rows.where("is_gap AND size > 0")
-            left, tokens, least, widest = rows.where("is_gap OR sequence_id IS NULL").agg(
+            left, tokens, least, widest = _in_few_tasks(rows.where("is_gap OR sequence_id IS NULL"), left + opened).agg(
                 F.count_if(~F.col("is_gap")), F.sum("length"), F.min("length"), F.coalesce(F.max(F.when(F.col("is_gap"), F.col("size"))), F.lit(0))
             ).first()
             if left and widest < least:
                 more = -(-tokens // capacity)
                 gaps, opened = gaps.unionByName(new_gaps(opened, opened + more)), opened + more
-    result = reduce(DataFrame.unionByName, placed) if placed else new_gaps(0, 0)
+    result = _in_few_tasks(reduce(DataFrame.unionByName, placed), sum(counts)) if placed else new_gaps(0, 0)
     return result.select(*PIECE_COLUMNS, "sequence_id", "offset")

@@ -135,6 +135,11 @@ def test_repeated_text_equals_comparing_all_strings(docs, texts):
     assert found == expected and any(len(found[i]) < len(texts[i].encode()) for i in texts)
 
 
+def test_rounds_of_packing_do_not_multiply_tasks(spark, docs):
+    placed = packing.pack_documents(docs.repartition(30), BYTE_MODEL, capacity=256)
+    assert placed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, texts):
     pieces = packing.pack_documents(docs, BYTE_MODEL, capacity=256).collect()
     tokenizer = Tokenizer.from_file(BYTE_MODEL)
