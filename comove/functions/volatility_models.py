@@ -182,110 +182,177 @@ def rescale_power(ret: np.ndarray) -> float:
 
 
 # Fixed EGARCH starts (alpha, beta): persistent, short-lived and alternating volatility.
-EGARCH_SEEDS = ((0.1, 0.9), (0.2, 0.995), (0.4, 0.97), (0.05, 0.5), (0.2, -0.7), (0.4, -0.95), (-0.1, 0.9), (0.3, 0.0))
+EGARCH_SEEDS = ((0.1, 0.9), (0.2, 0.995), (0.4, 0.97), (0.05, 0.5), (0.2, -0.7), (0.4, -0.95), (-0.1, 0.9), (0.3, 0.0),
+                (0.08, -0.98), (0.02, -0.998), (0.02, 0.998), (-0.03, 0.995))
 EGARCH_GRID_STARTS = 4
-EGARCH_STEPS = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.01])
-
-
-def _egarch_daily_losses(y: np.ndarray, points: np.ndarray, log_h1: float) -> np.ndarray:
-    """Negative log-likelihood of every day (rows) at many parameter points (columns).
-
-    ``points`` has one row ``(mu, omega, alpha, atanh beta)`` each.  Days follow one
-    another, so the loop runs over days once and numpy over all points together.
+# Starts of a series that are followed to their end.
+EGARCH_FINALISTS = 3
+# Shares of a Newton step that are tried, and moves of mu in standard errors of the mean.
+EGARCH_STEPS = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.0])
+EGARCH_MEAN_MOVES = np.array([-2.0, -0.5, -0.1, -0.02, 0.02, 0.1, 0.5, 2.0])
+# Points around another one whose losses give slopes and curvature: along each axis, and along pairs of axes.
+EGARCH_WIDTH = 1e-3
+_PAIRS = np.eye(3) + np.roll(np.eye(3), 1, axis=1)
+EGARCH_AROUND = EGARCH_WIDTH * np.vstack([np.eye(3), -np.eye(3), _PAIRS, -_PAIRS])
+
+
+class EgarchLikelihoods:
+    """EGARCH losses (negative log-likelihoods) of many series at many parameter points.
+
+    Days follow one another, so the loop runs over days once and numpy over all points
+    of all series together.  ``series`` come longest first; a series that has ended drops
+    out of the rest of the loop.  A point is a row ``(mu, long-run ln h, alpha,
+    atanh beta)`` and ``owner`` has its series' number; owners ascend.
     """
-    mu, omega, alpha, tb = points.T
-    beta = np.tanh(tb)
-    size = np.abs(y[:, None] - mu)
-    # With g = -ln(h) / 2 a day needs few operations: g' = beta g + level - alpha / 2 |e| exp(g).
-    level = 0.5 * (alpha * ABS_NORMAL_MEAN - omega)
-    reaction = -0.5 * alpha * size
-    g = np.empty_like(size)
-    g[0] = -0.5 * log_h1
-    shock = np.empty(len(points))
-    with np.errstate(all="ignore"):
-        for now, following, factor in zip(g[:-1], g[1:], reaction):
-            np.exp(now, shock)
-            np.multiply(shock, factor, shock)
-            np.multiply(now, beta, following)
-            np.add(following, level, following)
-            np.add(following, shock, following)
-        losses = 0.5 * (LOG_2PI + (size * np.exp(g)) ** 2) - g
-    # A path that overflows on any day is no candidate.
-    losses[:, ~np.isfinite(losses).all(axis=0)] = np.inf
-    return losses
-
-
-def _egarch_ascent(y: np.ndarray, starts: np.ndarray, log_h1: float, rounds: int = 16) -> np.ndarray:
-    """The best point reached from ``starts`` by Berndt-Hall-Hall-Hausman (1974) steps, all starts together."""
-    points = starts.copy()
-    values = _egarch_daily_losses(y, points, log_h1).sum(axis=0)
-    points, values = points[np.isfinite(values)], values[np.isfinite(values)]
-    offsets = 1e-5 * np.vstack([np.eye(4), -np.eye(4)])
-    active = np.arange(len(points))
-    for _ in range(rounds):
-        if len(active) == 0:
-            break
-        around = (points[active, None, :] + offsets).reshape(-1, 4)
-        near = _egarch_daily_losses(y, around, log_h1).reshape(len(y), len(active), 8)
-        usable = np.isfinite(near[0]).all(axis=1)
-        active, near = active[usable], near[:, usable]
-        if len(active) == 0:
-            break
-        scores = ((near[..., :4] - near[..., 4:]) / 2e-5).transpose(1, 0, 2)
-        gradient = scores.sum(axis=1)
-        curvature = scores.transpose(0, 2, 1) @ scores
-        curvature += 1e-8 * np.trace(curvature, axis1=1, axis2=2)[:, None, None] * np.eye(4) + 1e-12 * np.eye(4)
-        direction = -np.linalg.solve(curvature, gradient[..., None])[..., 0]
-        tried = points[active, None, :] + EGARCH_STEPS[:, None] * direction[:, None, :]
-        reached = _egarch_daily_losses(y, tried.reshape(-1, 4), log_h1).sum(axis=0).reshape(len(active), -1)
-        best = reached.argmin(axis=1)
-        gain = values[active] - reached[np.arange(len(active)), best]
-        better = gain > 0
-        moved = active[better]
-        points[moved] = tried[better, best[better]]
-        values[moved] = reached[better, best[better]]
-        active = active[gain > 1e-2]
-    return points[values.argmin()]
-
 
-def fit_egarch(ret: np.ndarray, min_rows: int = 10) -> EgarchFit:
-    """Maximum-likelihood symmetric EGARCH(1,1) on ``scale * ret``, ``|beta| < 1``.
+    def __init__(self, series: list[np.ndarray]):
+        self.days = np.array([len(y) for y in series])
+        self.values = np.zeros((self.days[0], len(series)))
+        for number, y in enumerate(series):
+            self.values[: len(y), number] = y
+        self.log_h1 = np.log([np.var(y, ddof=1) for y in series])
+
+    def _spans(self, owner: np.ndarray):
+        """Spans of days with the number of points whose series last through them."""
+        days, first = self.days[owner], 0
+        for last in np.unique(days):
+            yield self.values[first:last], int(np.sum(days >= last))
+            first = last
+
+    def losses(self, points: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        mu, long_run, alpha, tb = np.ascontiguousarray(points.T)
+        beta, reaction = np.tanh(tb), 0.5 * alpha
+        level = reaction * ABS_NORMAL_MEAN - 0.5 * long_run * (1.0 - beta)
+        # With g = -ln(h) / 2 a day needs few operations: g' = beta g + level - alpha / 2 |e| exp(g).
+        g = -0.5 * self.log_h1[owner]
+        squares, logs, work, scale = np.zeros((4, len(points)))
+        with np.errstate(all="ignore"):
+            for rows, n in self._spans(owner):
+                who, m, b, lv, re = owner[:n], mu[:n], beta[:n], level[:n], reaction[:n]
+                now, sq, lg, z, p = g[:n], squares[:n], logs[:n], work[:n], scale[:n]
+                for row in rows:
+                    np.subtract(row[who], m, z)
+                    np.exp(now, p)
+                    np.multiply(z, p, z)
+                    np.add(lg, now, lg)
+                    np.multiply(now, b, now)
+                    np.add(now, lv, now)
+                    np.abs(z, z)
+                    np.multiply(z, re, p)
+                    np.subtract(now, p, now)
+                    np.multiply(z, z, z)
+                    np.add(sq, z, sq)
+            found = 0.5 * (self.days[owner] * LOG_2PI + squares) - logs
+        return np.where(np.isfinite(found), found, np.inf)
+
+    def descend(self, points: np.ndarray, owner: np.ndarray, least_gain: float,
+                rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Newton steps from all points together, by differences of losses around each point.
+
+        The loss has a kink wherever ``mu`` equals a return, above all at 0 for series with many
+        unchanged days.  So ``mu`` moves by trial and the steps are those of the other three.
+        Returns the points reached, their losses and whether each ended because a round
+        gained no more than ``least_gain``.
+        """
+        points, values = points.copy(), self.losses(points, owner)
+        active, ended = np.flatnonzero(np.isfinite(values)), np.zeros(len(points), dtype=bool)
+        error = np.exp(0.5 * self.log_h1) / np.sqrt(self.days)
+        for _ in range(rounds):
+            if len(active) == 0:
+                break
+            every, who, at, value = np.arange(len(active)), owner[active], points[active], values[active]
+            means = np.hstack([np.zeros((len(at), 1)), at[:, :1] + error[who, None] * EGARCH_MEAN_MOVES])
+            around = np.repeat(at[:, None], len(EGARCH_AROUND) + means.shape[1], axis=1)
+            around[:, : len(EGARCH_AROUND), 1:] += EGARCH_AROUND
+            around[:, len(EGARCH_AROUND) :, 0] = means
+            near = self.losses(around.reshape(-1, 4), np.repeat(who, around.shape[1])).reshape(len(at), -1)
+            near, by_mean = near[:, : len(EGARCH_AROUND)], near[:, len(EGARCH_AROUND) :]
+            usable = np.isfinite(near).all(axis=1)
+            up, down, both = near[:, :3], near[:, 3:6], near[:, 6:9] + near[:, 9:]
+            curvature = np.tile(np.eye(3), (len(at), 1, 1))
+            with np.errstate(invalid="ignore"):
+                gradient = np.where(usable[:, None], (up - down) / (2 * EGARCH_WIDTH), 0.0)
+                bend = up + down - 2 * value[:, None]
+                for i in range(3):
+                    j = (i + 1) % 3
+                    curvature[usable, i, i] = (bend[:, i] / EGARCH_WIDTH**2)[usable]
+                    cross = (both[:, i] - 2 * value - bend[:, i] - bend[:, j]) / (2 * EGARCH_WIDTH**2)
+                    curvature[usable, i, j] = curvature[usable, j, i] = cross[usable]
+            # Where the loss bends downwards, the step still leads down.
+            bends, axes = np.linalg.eigh(curvature)
+            bends = np.maximum(np.abs(bends), 1e-3)
+            step = -np.einsum("nij,nj,nkj,nk->ni", axes, 1.0 / bends, axes, gradient)
+            step /= np.maximum(1.0, np.abs(step).max(axis=1, keepdims=True) / 2.0)
+            tried = np.repeat(at[:, None], 2 * len(EGARCH_STEPS), axis=1)
+            tried[..., 1:] += np.tile(EGARCH_STEPS, 2)[:, None] * step[:, None]
+            best = by_mean.argmin(axis=1)
+            moved = np.where(by_mean[every, best] < value, means[every, best], at[:, 0])
+            tried[:, len(EGARCH_STEPS) :, 0] = moved[:, None]
+            reached = self.losses(tried.reshape(-1, 4), np.repeat(who, tried.shape[1])).reshape(len(at), -1)
+            best = reached.argmin(axis=1)
+            gain = value - reached[every, best]
+            better = gain > 0
+            points[active[better]], values[active[better]] = tried[every, best][better], reached[every, best][better]
+            ended[active[gain <= least_gain]] = True
+            active = active[gain > least_gain]
+        return points, values, ended
+
+
+def _egarch_optima(series: list[np.ndarray]) -> list[tuple[np.ndarray, float, bool]]:
+    """The best point found for each series, its loss and whether the search ended there."""
+    model, count = EgarchLikelihoods(series), len(series)
+    means = np.array([np.mean(y) for y in series])
+
+    def starts(pairs: np.ndarray) -> np.ndarray:
+        """Points of every series (first axis) for rows (alpha, beta)."""
+        alpha, beta = np.broadcast_to(pairs, (count, *pairs.shape[-2:])).transpose(2, 0, 1)
+        level = np.broadcast_to(model.log_h1[:, None], alpha.shape)
+        return np.stack([np.broadcast_to(means[:, None], alpha.shape), level, alpha, np.arctanh(beta)], axis=-1)
+
+    grid = np.array([(a, b) for a in EGARCH_ALPHA_GRID for b in EGARCH_BETA_GRID])
+    scanned = model.losses(starts(grid).reshape(-1, 4), np.repeat(np.arange(count), len(grid))).reshape(count, -1)
+    chosen = grid[np.argsort(scanned, axis=1, kind="stable")[:, :EGARCH_GRID_STARTS]]
+    first = np.concatenate([starts(np.array(EGARCH_SEEDS)), starts(chosen)], axis=1)
+    owner = np.repeat(np.arange(count), first.shape[1])
+    points, values, _ = model.descend(first.reshape(-1, 4), owner, 1e-2, 8)
+    # Starts by series and loss.
+    ranked = np.lexsort((values, owner)).reshape(count, -1)[:, :EGARCH_FINALISTS].ravel()
+    points, values, ended = model.descend(points[ranked], owner[ranked], 1e-4, 60)
+    best = values.reshape(count, -1).argmin(axis=1) + EGARCH_FINALISTS * np.arange(count)
+    return list(zip(points[best], values[best], ended[best]))
+
+
+def fit_egarch_together(returns: list[np.ndarray], min_rows: int = 10) -> list[EgarchFit]:
+    """Maximum-likelihood symmetric EGARCH(1,1) on ``scale * ret`` of each series, ``|beta| < 1``.
 
     The likelihood often has several local optima (persistent, short-lived and
     alternating volatility).  Fixed starts in each regime and the best points of a
-    coarse grid climb together; Nelder-Mead then refines the highest end point.
+    coarse grid climb together; the highest end points then climb on until they gain
+    nothing that matters beside a likelihood of thousands of units.
     """
-    ret = np.asarray(ret, dtype=float)
-    n = len(ret)
-    scale = rescale_power(ret) if n > 1 else None
-    if n < min_rows:
-        return EgarchFit(n, scale, None, None, None, None, None, None)
-    y = ret * scale
-    var = float(np.var(y, ddof=1))
-    if not var > 0:
-        return EgarchFit(n, scale, None, None, None, None, None, False)
-    log_h1 = math.log(var)
-
-    def negloglik(theta: np.ndarray) -> float:
-        mu, omega, alpha, tb = theta
-        e = y - mu
-        lh = egarch_log_variance(e, omega, alpha, math.tanh(tb), log_h1)
-        if not np.all(np.abs(lh) < 700.0):
-            return np.inf
-        return float(0.5 * np.sum(LOG_2PI + lh + e * e * np.exp(-lh)))
-
-    mean = float(np.mean(y))
+    fits, scaled = [], {}
+    for number, ret in enumerate(returns):
+        ret = np.asarray(ret, dtype=float)
+        n = len(ret)
+        scale = rescale_power(ret) if n > 1 else None
+        usable = n >= min_rows and float(np.var(ret * scale, ddof=1)) > 0
+        fits.append(EgarchFit(n, scale, None, None, None, None, None, None if n < min_rows else False))
+        if usable:
+            scaled[number] = ret * scale
+    order = sorted(scaled, key=lambda number: -len(scaled[number]))
+    for number, (theta, loss, ended) in zip(order, _egarch_optima([scaled[k] for k in order]) if order else []):
+        if np.isfinite(loss):
+            mu, long_run, alpha, beta = *map(float, theta[:3]), math.tanh(theta[3])
+            omega = long_run * (1.0 - beta)
+            fits[number] = EgarchFit(
+                fits[number].n, fits[number].scale, mu, omega, alpha, beta, -float(loss), bool(ended)
+            )
+    return fits
 
-    def start(alpha: float, beta: float) -> list[float]:
-        return [mean, log_h1 * (1.0 - beta), alpha, math.atanh(beta)]
 
-    grid = np.array([start(a, b) for a in EGARCH_ALPHA_GRID for b in EGARCH_BETA_GRID])
-    order = np.argsort(_egarch_daily_losses(y, grid, log_h1).sum(axis=0), kind="stable")
-    starts = np.vstack([[start(a, b) for a, b in EGARCH_SEEDS], grid[order[:EGARCH_GRID_STARTS]]])
-    # A likelihood of thousands of units needs no finer tolerance.
-    theta, value, ok = nelder_mead(negloglik, _egarch_ascent(y, starts, log_h1), step=0.02, xatol=1e-3, fatol=1e-4)
-    mu, omega, alpha, tb = theta
-    return EgarchFit(n, scale, float(mu), float(omega), float(alpha), math.tanh(tb), -value, ok)
+def fit_egarch(ret: np.ndarray, min_rows: int = 10) -> EgarchFit:
+    """The fit of one series, see :func:`fit_egarch_together`."""
+    return fit_egarch_together([ret], min_rows)[0]
 
 
 # --- DCC ---------------------------------------------------------------------------

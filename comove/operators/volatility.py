@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions import volatility_models as VM
-from comove.functions.shipping import ship_package, spread_groups
+from comove.functions.shipping import apply_to_many_groups, ship_package, spread_groups
 
 GARCH_FIT_SCHEMA = (
     "panel string, series string, n long, mu double, omega double, alpha double, beta double, "
@@ -195,9 +195,8 @@ def fit_garch(returns: DataFrame) -> DataFrame:
     return spread_groups(returns, ("panel", "series")).groupBy("panel", "series").applyInPandas(_garch_fit_group, GARCH_FIT_SCHEMA)
 
 
-def _egarch_fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows = _clean(pdf, "ret")
-    fit = VM.fit_egarch(rows["ret"].to_numpy(dtype=float))
+def _egarch_fits(members: list[pd.DataFrame]) -> pd.DataFrame:
+    fits = VM.fit_egarch_together([_clean(pdf, "ret")["ret"].to_numpy(dtype=float) for pdf in members])
     return pd.DataFrame(
         [
             {
@@ -212,14 +211,15 @@ def _egarch_fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
                 "loglik": _none(fit.loglik),
                 "converged": fit.converged,
             }
+            for pdf, fit in zip(members, fits)
         ]
     )
 
 
 def fit_egarch(returns: DataFrame) -> DataFrame:
     """Maximum-likelihood symmetric EGARCH(1,1) per panel member on rescaled ``ret``."""
-    ship_package()
-    return spread_groups(returns, ("panel", "series")).groupBy("panel", "series").applyInPandas(_egarch_fit_group, EGARCH_FIT_SCHEMA)
+    rows = returns.select("panel", "series", "date", "ret")
+    return apply_to_many_groups(rows, ["panel", "series"], _egarch_fits, EGARCH_FIT_SCHEMA)
 
 
 MARGIN_SCHEMA = (

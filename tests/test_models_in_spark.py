@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from comove.functions import volatility_models as VM
+from comove.functions.shipping import apply_to_many_groups
 from comove.operators import causality as G
 from comove.operators import comovement as CM
 from comove.operators import regression as M
@@ -164,3 +165,32 @@ def test_series_folders_hold_one_sorted_file_and_are_overwritten(spark):
     assert [(r.series, r.close) for r in load_processed(spark, root).collect()] == [("007", 3.0)] * 3
     write_series_folders(bars(3.0).where("false"), root)
     assert load_processed(spark, root).count() == 0
+
+
+def test_egarch_fits_of_many_members_equal_single_fits(spark):
+    """Series of unlike length, one too short, one constant and one without a name."""
+    rng = np.random.default_rng(8)
+    members = {"long": 0.01 * rng.standard_normal(700), "short": 0.02 * rng.standard_normal(300),
+               "few": np.ones(4), "flat": np.zeros(50), None: 0.03 * rng.standard_normal(500)}
+    together = VM.fit_egarch_together(list(members.values()))
+    rows = VO.fit_egarch(_panel(spark, "p", members).withColumnRenamed("r", "ret")).collect()
+    assert {r.series: r.n for r in rows} == {name: len(r) for name, r in members.items()}
+    for (name, ret), fit in zip(members.items(), together):
+        alone, (row,) = VM.fit_egarch(ret), [r for r in rows if r.series == name]
+        assert fit.converged == alone.converged == row.converged
+        if alone.converged:
+            e = fit.scale * ret - fit.mu
+            log_h = VM.egarch_log_variance(e, fit.omega, fit.alpha, fit.beta, np.log(np.var(fit.scale * ret, ddof=1)))
+            assert fit.loglik == pytest.approx(-0.5 * np.sum(VM.LOG_2PI + log_h + e * e * np.exp(-log_h)))
+            assert fit.loglik == pytest.approx(alone.loglik, abs=1e-3) == row.loglik
+
+
+def test_many_groups_reach_a_function_whole_and_bounded_in_number(spark):
+    rows = spark.range(0, 30000).selectExpr("nullif(id % 7, 3) AS k", "id")
+    count = lambda groups: pd.DataFrame(
+        [(len(groups), g["k"].nunique(dropna=False), len(g), int(g["id"].sum())) for g in groups]
+    )
+    found = apply_to_many_groups(rows, ["k"], count, "together int, keys int, n long, total long", most=2).collect()
+    expected = [(len(range(k, 30000, 7)), sum(range(k, 30000, 7))) for k in range(7)]
+    assert sorted((r.n, r.total) for r in found) == sorted(expected)
+    assert all(r.together <= 2 and r["keys"] == 1 for r in found)
