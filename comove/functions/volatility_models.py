@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from comove.functions.numeric import best_starts, descend, linear_scan, multi_start, nelder_mead, scan_rows
+from comove.functions.numeric import best_starts, descend, linear_scan, scan_rows
 
 LOG_2PI = math.log(2.0 * math.pi)
 
@@ -441,6 +441,10 @@ def fit_dcc(z: np.ndarray) -> DccFit:
     def negloglik(theta: np.ndarray) -> float:
         return -loglik(*_dcc_params(theta))
 
+    def with_gradient(theta: np.ndarray) -> tuple[float, np.ndarray]:
+        value, width = negloglik(theta), 1e-6
+        return value, np.array([negloglik(theta + width * axis) - value for axis in np.eye(2)]) / width
+
     grid, persistent = [], []
     for a in DCC_A_GRID:
         for b in DCC_B_GRID:
@@ -448,7 +452,8 @@ def fit_dcc(z: np.ndarray) -> DccFit:
             if rest > 0.005:
                 grid.append(np.array([math.log(a / rest), math.log(b / rest)]))
                 persistent.append(a + b >= 0.95)
-    theta, value, ok = multi_start(negloglik, grid, persistent, seeds=2, coarse_iter=60, finalists=1)
+    starts = best_starts(negloglik, grid, 2, persistent)
+    theta, value, ok = min((descend(with_gradient, x0, ftol=1e-6) for x0 in starts), key=lambda found: found[1])
     a, b = _dcc_params(theta)
     return DccFit(a, b, -value, ok)
 

@@ -211,3 +211,13 @@ def test_rows_end_in_the_node_that_the_tree_sends_them_to():
     tree = TreeEnsemble(4, feature[None], threshold[None], value[None], np.ones(1))
     assert np.array_equal(value[node_of], tree.predict(x))
     assert np.allclose(value[node_of], [y[node_of == k].mean() for k in node_of])
+
+
+def test_dcc_fit_needs_few_likelihoods(monkeypatch):
+    z = np.random.default_rng(3).standard_normal((600, 3)) @ np.array([[1, 0.5, 0.2], [0, 1, 0.3], [0, 0, 1]])
+    calls, likelihood = [], VM.DccLikelihood.__call__
+    monkeypatch.setattr(VM.DccLikelihood, "__call__", lambda self, a, b: calls.append(a) or likelihood(self, a, b))
+    fit = VM.fit_dcc(z)
+    assert len(calls) < 400
+    best = max(VM.dcc_loglik(z, a, b) for a in (1e-6, 0.005, 0.02, 0.05, 0.1) for b in (0.01, 0.3, 0.6, 0.85))
+    assert fit.converged and fit.loglik >= best - 1e-3
