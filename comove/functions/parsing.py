@@ -75,7 +75,8 @@ def abbreviated_number(c: Column | str) -> Column:
 def iso_date_prefix(c: Column | str) -> Column:
     """The first ten characters read as ``yyyy-MM-dd``; NULL when unreadable."""
     head = F.substring(_col(c), 1, 10)
-    return F.when(head.rlike(ISO_DATE_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
+    # A cast reads this form several times faster than a date pattern does.
+    return F.when(head.rlike(ISO_DATE_PATTERN), head.try_cast("date"))
 
 
 def us_date(c: Column | str) -> Column:

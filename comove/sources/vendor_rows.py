@@ -90,13 +90,10 @@ def scan_text_quotes(rows: DataFrame) -> DataFrame:
         us_date("date_text").alias("date"),
         *[number_text(src).alias(f"_{dst}") for src, dst in TEXT_NUMBER_COLUMNS],
     )
-    return texts.select(
-        "series",
-        "file_path",
-        "file_modified",
-        "date",
-        *[number_from_text(f"_{dst}").alias(dst) for _, dst in TEXT_NUMBER_COLUMNS],
-    )
+    # Spark moves later filters on plain columns below the parsing and parses once more for
+    # them; it leaves those on the columns of an unpacked row where they are.
+    numbers = F.struct(*[number_from_text(f"_{dst}").alias(dst) for _, dst in TEXT_NUMBER_COLUMNS])
+    return texts.select("series", "file_path", "file_modified", "date", F.inline(F.array(numbers)))
 
 
 def scan_raw_tree(numeric_rows: DataFrame, text_rows: DataFrame) -> DataFrame:

@@ -79,3 +79,17 @@ def test_chronological_evaluation_splits_by_date(spark, wave):
     for row in jobs.gbt_chronological_evaluation(spark, wave).collect():
         assert (row.n_train, row.n_test) == (237, 60)
         assert 0 <= row.mae <= row.rmse < 0.2 and row.r2 > 0.5
+
+
+def _simple_plan(spark, build) -> str:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_text_numbers_are_not_parsed_again_for_the_filter(spark, wave):
+    plan = _simple_plan(spark, lambda: jobs.clean_quotes(spark, wave))
+    assert "regexp_extract" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract" in line]
