@@ -53,8 +53,10 @@ class QuoteStudy:
     # --- panels -------------------------------------------------------------
     @cached_property
     def members(self) -> DataFrame:
-        # A series has processed bars when it has a clean row, which is cheaper to find out.
-        return P.panel_members(self.tables.panels, self.tables.index_catalog, self.clean)
+        # A series has processed bars when it has a current quote.  Those have all columns, and asking for
+        # one lets Spark read the rows that it shuffled for the bars instead of parsing all files again.
+        quoted = self.current.where(F.col("close").isNotNull())
+        return P.panel_members(self.tables.panels, self.tables.index_catalog, quoted)
 
     @cached_property
     def aligned_bars(self) -> DataFrame:

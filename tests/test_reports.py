@@ -89,6 +89,12 @@ def _simple_plan(spark, build) -> str:
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_panels_and_bars_share_one_reading_of_quotes(spark, wave):
+    plan = _simple_plan(spark, lambda: jobs.daily_returns(spark, wave))
+    assert "ReusedExchange" in plan
+    assert sum("FileScan" in line and "quotes_numeric.parquet" in line for line in plan.splitlines()) == 1
+
+
 def test_text_numbers_are_not_parsed_again_for_the_filter(spark, wave):
     plan = _simple_plan(spark, lambda: jobs.clean_quotes(spark, wave))
     assert "regexp_extract" in plan
