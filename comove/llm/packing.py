@@ -199,7 +199,10 @@ def _match_once(waiting: DataFrame, gaps: DataFrame, capacity: int, longest: int
     if not runs:
         return swept
     # At most a few rows per partition.  What meets nothing stays with the rest of its partition.
-    runs = waiting.sparkSession.createDataFrame(runs, "to_run int, in_part int, of_gaps boolean, first long, end long")
+    # As an Arrow table, since rows of a list would start Python workers of their own on every executor.
+    names = ["to_run", "in_part", "of_gaps", "first", "end"]
+    kinds = [pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64()]
+    runs = waiting.sparkSession.createDataFrame(pa.table(list(map(pa.array, zip(*runs), kinds)), names))
     here = (F.col("part") == F.col("in_part")) & (F.col("is_gap") == F.col("of_gaps"))
     sent = idle.join(F.broadcast(runs), here & (F.col("nth") >= F.col("first")) & (F.col("nth") < F.col("end")), "left")
     sent = sent.withColumn("run", F.coalesce("to_run", -1 - F.col("part"))).select(swept.columns)

@@ -12,17 +12,20 @@ has become unique drop out at each step.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comove.llm.common import map_batches, saved, with_new_columns
+from comove.llm.common import in_rows_of, map_batches, saved, with_new_columns
 
 GRAM = 32
 # Bytes that a worker hashes at once; longer texts are cut into overlapping parts.
-PART = 1 << 21
+PART = 1 << 19
+# Anchors that a worker ranks at once, if no gram has more.
+ANCHORS = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -128,9 +131,23 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     return map_batches(docs, rows, "gram long, whole long, doc_id long, at long, more int")
 
 
-def _whole_partition(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    table = pa.Table.from_batches(batches)
-    return [column.to_numpy() for column in table.columns]
+def _whole_grams(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[np.ndarray]]:
+    """Columns of rows sorted by the first one, about ``rows`` at a time, with all rows of each of its values."""
+    held, size, enough = [], 0, rows
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size < enough:
+            continue
+        table = pa.Table.from_batches(held)
+        gram = table.column(0).to_numpy()
+        complete = int(np.searchsorted(gram, gram[-1]))
+        if complete:
+            yield [column.to_numpy() for column in table.slice(0, complete).columns]
+        held, size = table.slice(complete).to_batches(), size - complete
+        enough = max(rows, 2 * size)
+    if size:
+        yield [column.to_numpy() for column in pa.Table.from_batches(held).columns]
 
 
 def _starts_group(*keys: np.ndarray) -> np.ndarray:
@@ -148,26 +165,25 @@ def _rank_anchors(anchors: DataFrame) -> DataFrame:
     false, other strings share the gram, and parts of them may be equal.
     """
 
+    names = ["gram", "doc_id", "at", "more", "repeat"]
+
     def rank(batches):
-        batches = [b for b in batches if b.num_rows]
-        if not batches:
-            return
-        names = ["gram", "doc_id", "at", "more", "repeat"]
-        gram, whole, doc_id, at, more = _whole_partition(batches)
-        known = more < 0
-        columns = [gram[known], doc_id[known], at[known], ~more[known], np.ones(known.sum(), bool)]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
-        gram, whole, doc_id, at, more = (x[~known] for x in (gram, whole, doc_id, at, more))
-        seen = _seen_nearby(gram, whole, doc_id, at)
-        order = np.lexsort((whole, gram))
-        kinds = np.cumsum(_starts_group(gram[order])) - 1
-        several = np.empty(len(order), bool)
-        several[order] = (np.bincount(kinds, _starts_group(gram[order], whole[order])) > 1)[kinds]
-        keep = seen | several
-        columns = [x[keep] for x in (gram, doc_id, at, more, seen)]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
-
-    return map_batches(anchors.repartition("gram"), rank, "gram long, doc_id long, at long, more int, repeat boolean")
+        for gram, whole, doc_id, at, more in _whole_grams(batches, ANCHORS):
+            known = more < 0
+            columns = [gram[known], doc_id[known], at[known], ~more[known], np.ones(known.sum(), bool)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
+            gram, whole, doc_id, at, more = (x[~known] for x in (gram, whole, doc_id, at, more))
+            seen = _seen_nearby(gram, whole, doc_id, at)
+            order = np.lexsort((whole, gram))
+            kinds = np.cumsum(_starts_group(gram[order])) - 1
+            several = np.empty(len(order), bool)
+            several[order] = (np.bincount(kinds, _starts_group(gram[order], whole[order])) > 1)[kinds]
+            keep = seen | several
+            columns = [x[keep] for x in (gram, doc_id, at, more, seen)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
+
+    ordered = anchors.repartition("gram").sortWithinPartitions("gram")
+    return map_batches(ordered, rank, "gram long, doc_id long, at long, more int, repeat boolean")
 
 
 def _strings_of(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
@@ -194,46 +210,62 @@ def _strings_of(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     return map_batches(joined, read, "gram long, doc_id long, at long, string binary")
 
 
+def _windows_of(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of ``length`` bytes: the string that it lies in, its start there and its hash."""
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+    counts = sizes - length + 1
+    row = np.repeat(np.arange(len(sizes)), counts)
+    shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = np.repeat(np.cumsum(sizes) - sizes, counts) + shift
+    hashes = WindowHashes(np.frombuffer(b"".join(strings), np.uint8))
+    return row, shift, hashes.of(place, place + length)
+
+
 def _repeats_inside(strings: DataFrame, length: int) -> DataFrame:
     """Compare all strings of the exact length whose anchors have the same gram.
 
     Returns ``doc_id``, ``at`` and ``more`` of runs of starts whose string occurs earlier.
+    Strings come in order of gram and place, so a task holds a part of them and what it
+    has seen of the last gram.
     """
 
+    def in_parts(batches):
+        for batch in batches:
+            rows = max(1, PART * batch.num_rows // max(1, batch.nbytes))
+            yield from in_rows_of(batch, rows)
+
     def compare(batches):
-        batches = [b for b in batches if b.num_rows]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        gram, doc_id, at = (table.column(i).to_numpy() for i in range(3))
-        strings = table.column(3).to_pylist()
-        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
-        counts = sizes - length + 1
-        row = np.repeat(np.arange(len(sizes)), counts)
-        shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        place = np.repeat(np.cumsum(sizes) - sizes, counts) + shift
-        windows = np.empty(len(row), np.uint64)
-        ends = np.cumsum(sizes)
-        done = 0
-        while done < len(sizes):  # in parts, as the hashes of a buffer take many times its size
-            upto = max(done + 1, int(np.searchsorted(ends, ends[done] + PART)))
-            base = ends[done] - sizes[done]
-            hashes = WindowHashes(np.frombuffer(b"".join(strings[done:upto]), np.uint8))
-            here = slice(*np.searchsorted(row, [done, upto]))
-            windows[here] = hashes.of(place[here] - base, place[here] - base + length)
-            done = upto
-        start, owner = at[row] + shift, doc_id[row]
-        again = np.flatnonzero(_seen_nearby(gram[row], windows, owner, start))
-        if len(again):
-            new = np.ones(len(again), bool)
-            new[1:] = (np.diff(again) != 1) | (row[again][1:] != row[again][:-1])
-            begin = np.flatnonzero(new)
-            end = np.append(begin[1:], len(again)) - 1
-            begin, end = again[begin], again[end]
-            columns = [owner[begin], start[begin], (end - begin).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "at", "more"])
-
-    return map_batches(strings.repartition("gram"), compare, "doc_id long, at long, more int")
+        known = [np.empty(0, kind) for kind in (np.int64, np.uint64, np.int64, np.int64)]
+        held, size = [], 0
+        for part in chain(in_parts(batches), [None]):
+            if part is not None:
+                held.append(part)
+                size += part.nbytes
+                # Never less than what is known, which is sorted again with every part.
+                if size < max(PART, known[0].nbytes):
+                    continue
+            if not size:
+                return
+            table = pa.Table.from_batches(held)
+            held, size = [], 0
+            gram, doc_id, at = (table.column(i).to_numpy() for i in range(3))
+            row, shift, windows = _windows_of(table.column(3).to_pylist(), length)
+            places = [np.concatenate(pair) for pair in zip(known, (gram[row], windows, doc_id[row], at[row] + shift))]
+            seen = _seen_nearby(*places)
+            again = np.flatnonzero(seen[len(known[0]) :])
+            first = ~seen & (places[0] == gram[-1])
+            if len(again):
+                new = np.ones(len(again), bool)
+                new[1:] = (np.diff(again) != 1) | (row[again][1:] != row[again][:-1])
+                begin = np.flatnonzero(new)
+                end = np.append(begin[1:], len(again)) - 1
+                begin, end = again[begin] + len(known[0]), again[end] + len(known[0])
+                columns = [places[2][begin], places[3][begin], (end - begin).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "at", "more"])
+            known = [x[first] for x in places]
+
+    ordered = strings.repartition("gram").sortWithinPartitions("gram", "doc_id", "at")
+    return map_batches(ordered, compare, "doc_id long, at long, more int")
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.llm import jobs, line_dedup, packing, repeated_text, simhash
-from comove.llm.common import read_documents
+from comove.llm.common import read_documents, saved
 from comove.sources.storage import new_work_dir
 
 
@@ -42,7 +42,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     index = line_dedup.build_line_index(docs)
     bare = line_dedup.drop_widespread_lines(docs.select("doc_id", "text"), line_dedup.without_keepers(index))
-    groups = simhash.near_duplicate_groups(bare.select("doc_id", "text")).where("doc_id IS NOT NULL")
+    # Written first: a task that also took the fingerprints would need a second Python worker.
+    groups = simhash.near_duplicate_groups(saved(bare.select("doc_id", "text"))).where("doc_id IS NOT NULL")
     lasting = groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
     return _with_new_text(docs, line_dedup.drop_widespread_lines(docs, line_dedup.prefer_keepers(index, lasting)))
 

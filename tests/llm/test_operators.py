@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -135,6 +136,31 @@ def test_repeated_text_equals_comparing_all_strings(docs, texts):
     assert found == expected and any(len(found[i]) < len(texts[i].encode()) for i in texts)
 
 
+def test_repeated_text_is_compared_in_bounded_parts(docs, monkeypatch):
+    whole = {r.doc_id: (r.kept, r.n_spans) for r in repeated_text.remove_repeated_text(docs).collect()}
+    monkeypatch.setattr(repeated_text, "PART", 1000)
+    monkeypatch.setattr(repeated_text, "ANCHORS", 5)
+    assert {r.doc_id: (r.kept, r.n_spans) for r in repeated_text.remove_repeated_text(docs).collect()} == whole
+    grams = np.sort(np.random.default_rng(3).integers(0, 400, 3000))
+    batches = pa.table({"gram": grams}).to_batches(max_chunksize=50)
+    parts = [gram for gram, in repeated_text._whole_grams(iter(batches), 100)]
+    assert max(map(len, parts)) <= 200 and np.array_equal(np.concatenate(parts), grams)
+    assert all(a[-1] < b[0] for a, b in zip(parts, parts[1:]))
+
+
+def test_packing_starts_no_workers_for_rows_of_the_driver(spark, docs, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("rows of a list need Python workers of their own")
+
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", refuse)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # so that pieces have to go from one partition to gaps of another
+    try:
+        assert packing.pack_documents(docs, BYTE_MODEL, capacity=256).count() > 0
+    finally:
+        spark.conf.unset(merging)
+
+
 def test_rounds_of_packing_do_not_multiply_tasks(spark, docs):
     placed = packing.pack_documents(docs.repartition(30), BYTE_MODEL, capacity=256)
     assert placed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
